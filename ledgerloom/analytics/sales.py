@@ -1,8 +1,8 @@
 """The sales table and its summaries."""
 
-from itertools import combinations
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import month_start
@@ -35,6 +35,9 @@ FACT_COLUMNS = (
 
 CUBE_DIMENSIONS = ("month", "category_name", "customer_state_name")
 
+# Every subset of the dimensions is the beginning of one of these orders, so three sorts serve all eight levels.
+_CUBE_ORDERS = (CUBE_DIMENSIONS, ("category_name", "customer_state_name"), ("customer_state_name", "month"))
+
 
 def _one_per_key(stored: DataFrame, key: str, found: str, *attributes: str) -> DataFrame:
     """Of each key's rows, one from the last load: that with the least ``attributes``, nulls last."""
@@ -59,26 +62,46 @@ def sales_fact(staged: DataFrame, customers: DataFrame, products: DataFrame) ->
     return joined.fillna(False, ["customer_found", "product_found"]).selectExpr(*FACT_COLUMNS)
 
 
+def _level(dimensions: Sequence[str]) -> int:
+    return sum(2**place for place, name in enumerate(reversed(CUBE_DIMENSIONS)) if name not in dimensions)
+
+
 def sales_cube(fact: DataFrame) -> DataFrame:
     """Lines, revenue, and exact distinct invoices and customers for every subset of month, category and state.
 
-    ``level`` adds 4 if the month is left out, 2 for the category and 1 for the state. The cube is first taken per
-    invoice and per customer, so that even the grand total's distinct counts are spread over all tasks.
+    ``level`` adds 4 if the month is left out, 2 for the category and 1 for the state.
+
+    A cube with two distinct counts would shuffle every line 24 times. Here each invoice and each customer is first
+    reduced to the finest cells that it occurs in, which the size of the cube bounds. Of these, the first in each
+    group of each level is marked, and marks simply add up.
     """
     members = fact.withColumns({"month": month_start("invoice_day"), "amount": cents("item_total")}).selectExpr(
         *CUBE_DIMENSIONS,
         "stack(2, true, invoice_id, 1, amount, false, customer_id, 0, NULL) AS (is_invoice, member, lines, revenue)",
     )
-    subsets = [subset for size in range(len(CUBE_DIMENSIONS) + 1) for subset in combinations(CUBE_DIMENSIONS, size)]
     sums = [F.expr("sum(lines) AS lines"), F.expr("sum(revenue) AS revenue")]
-    per_member = members.groupingSets(
-        [("is_invoice", "member", *subset) for subset in subsets], "is_invoice", "member", *CUBE_DIMENSIONS
-    ).agg(F.expr("CAST(grouping_id() AS INT) AS level"), *sums)
-    return per_member.groupBy("level", *CUBE_DIMENSIONS).agg(
-        F.expr("sum(lines) AS lines"),
-        F.expr("count_if(is_invoice) AS invoices"),
-        F.expr("count_if(NOT is_invoice AND member IS NOT NULL) AS customers"),
-        money_sum("revenue").cast("double").alias("revenue"),
+    visits = members.where("is_invoice OR member IS NOT NULL").groupBy("is_invoice", "member", *CUBE_DIMENSIONS)
+    own_cells = Window.partitionBy("is_invoice", "member")
+    is_first = {_level([]): F.row_number().over(own_cells.orderBy(*_CUBE_ORDERS[0])) == 1}
+    for order in _CUBE_ORDERS:
+        for depth in range(1, len(order) + 1):
+            group = F.struct(*order[:depth])
+            is_first[_level(order[:depth])] = ~F.equal_null(group, F.lag(group).over(own_cells.orderBy(*order)))
+    marks = [f"first_{level}" for level in sorted(is_first)]
+    marked = visits.agg(*sums).withColumns({f"first_{level}": mark for level, mark in is_first.items()})
+    cells = marked.groupBy("is_invoice", *CUBE_DIMENSIONS).agg(*sums, *[F.count_if(name).alias(name) for name in marks])
+
+    def distinct(kind: str) -> Column:
+        return F.expr(f"array({', '.join(f'sum(IF({kind}, {name}, 0))' for name in marks)})[grouping_id()]")
+
+    cube = cells.cube(*CUBE_DIMENSIONS).agg(
+        F.expr("CAST(grouping_id() AS INT) AS level"),
+        distinct("is_invoice").alias("invoices"),
+        distinct("NOT is_invoice").alias("customers"),
+        *sums,
+    )
+    return cube.selectExpr(
+        "level", *CUBE_DIMENSIONS, "lines", "invoices", "customers", "double(coalesce(revenue, 0)) AS revenue"
     )
 
 

@@ -3,20 +3,18 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.analytics.products import baskets
+from ledgerloom.analytics.products import basket_rules
 from ledgerloom.functions.numbers import quantity_sum
 from ledgerloom.operators.keyed import lacking, lookup
 from ledgerloom.operators.ordered import in_blocks, scan_ordered, sum_before
-from ledgerloom.operators.pairs import co_occurrences
 from ledgerloom.workspace import materialize, side_by_side
 
 MIN_BASKETS = 3
-# The model remembers this many companions of each product.
-COMPANIONS = 20
+# The size of the model: each product is described by its strongest companions.
+COMPANIONS = 5
 # Imaginary lone sales added to each product, so that a few shared baskets of a rare one prove little.
 SHRINKAGE = 10
-# How far an affinity of 1 lifts a product over its plain popularity.
-AFFINITY_BOOST = 4
+AFFINITY_WEIGHT = 0.5
 
 
 def _best(scored: DataFrame, key: str, score: str, top: int) -> DataFrame:
@@ -25,47 +23,50 @@ def _best(scored: DataFrame, key: str, score: str, top: int) -> DataFrame:
 
 
 def companions(purchases: DataFrame) -> DataFrame:
-    """For each ``owned`` product, the products most often beside it, with the share of its baskets as ``affinity``."""
-    members = baskets(purchases)
-    directed = co_occurrences(members, MIN_BASKETS).selectExpr(
-        "stack(2, item, other, other, item) AS (owned, product_id)", "shared"
+    """For each ``owned`` product, those beside it most often beyond chance, with that excess share as ``affinity``."""
+    rated = basket_rules(purchases, MIN_BASKETS).selectExpr(
+        "product_id AS owned",
+        "other_product_id AS product_id",
+        f"baskets * (1 - 1 / lift) / (baskets / confidence + {SHRINKAGE}) AS affinity",
     )
-    rated = lookup(directed, members.groupBy(F.expr("item AS owned")).count(), ["owned"]).selectExpr(
-        "owned", "product_id", f"shared / (count + {SHRINKAGE}) AS affinity"
-    )
-    return materialize(_best(rated, "owned", "affinity", COMPANIONS).drop("position"))
+    return materialize(_best(rated.where("affinity > 0"), "owned", "affinity", COMPANIONS).drop("position"))
 
 
 def popularity(owned: DataFrame) -> DataFrame:
-    """Every product with its number of ``buyers`` and its ``rank`` by them, from 0."""
+    """Every product with its ``reach``, the share of customers who bought it, and its ``rank`` by that, from 0."""
+    customers = owned.select("customer_id").distinct().count()
     order = [F.desc("buyers"), "product_id"]
     buyers = in_blocks(owned.groupBy("product_id").agg(F.expr("count(1) AS buyers")), *order)
-    return materialize(scan_ordered(buyers, [], order, rank=sum_before(F.lit(1))).drop("block"))
+    ranked = scan_ordered(buyers, [], order, rank=sum_before(F.lit(1)))
+    return materialize(ranked.selectExpr("product_id", "rank", f"buyers / {max(customers, 1)} AS reach"))
 
 
 def recommend(lines: DataFrame, top: int = 10) -> DataFrame:
     """For each buying customer, the ``top`` products that others have bought and they have not, best first.
 
-    A product scores its number of buyers, raised by its affinity to the customer's own purchases. Candidates are
-    the companions of those purchases and the most popular products, just enough to leave ``top`` new ones. The work
-    thus grows with the purchases, not with customers times products.
+    A product scores its reach plus its affinities to the customer's own purchases. The best ones can only be
+    companions of those purchases or among the most popular products, as many as leave ``top`` new ones. So the
+    ranking is exact, and the work grows with the purchases, not with customers times products.
     """
     bought = lines.where("customer_id IS NOT NULL AND product_id IS NOT NULL AND item_quantity > 0")
     purchases = materialize(bought.select("invoice_id", "customer_id", "product_id", "item_quantity"))
     owned = purchases.select("customer_id", "product_id").distinct()
     related, popular = side_by_side(lines.sparkSession, lambda: companions(purchases), lambda: popularity(owned))
 
-    personal = lookup(owned.toDF("customer_id", "owned"), related, ["owned"], "inner").drop("owned")
+    personal = lookup(owned.toDF("customer_id", "owned"), lookup(related, popular, ["product_id"]), ["owned"], "inner")
     ranks = (
         owned.groupBy("customer_id")
         .agg(F.expr(f"count(1) + {top} - 1 AS last"))
         .selectExpr("*", "explode(sequence(0, last, 1000)) AS chunk")
         .selectExpr("customer_id", "explode(sequence(chunk, least(chunk + 999, last))) AS rank")
     )
-    general = lookup(ranks, popular, ["rank"], "inner").selectExpr("customer_id", "product_id", "0D AS affinity")
-    pair = ["customer_id", "product_id"]
-    candidates = personal.unionByName(general).groupBy(*pair).agg(quantity_sum("affinity").alias("affinity"))
-    scored = lookup(lacking(candidates, owned, pair), popular, ["product_id"]).selectExpr(
-        *pair, f"buyers * (1 + {AFFINITY_BOOST} * affinity) AS score"
+    general = lookup(ranks, popular, ["rank"], "inner")
+    candidates = (
+        personal.selectExpr("customer_id", "product_id", "reach", "affinity", "true AS is_new")
+        .union(general.selectExpr("customer_id", "product_id", "reach", "0D", "true"))
+        .union(owned.selectExpr("customer_id", "product_id", "0D", "0D", "false"))
+    )
+    scored = candidates.groupBy("customer_id", "product_id").agg(
+        (F.max("reach") + AFFINITY_WEIGHT * quantity_sum("affinity")).alias("score"), F.expr("every(is_new) AS is_new")
     )
-    return _best(scored, "customer_id", "score", top).select("customer_id", "position", "product_id")
+    return _best(scored.where("is_new"), "customer_id", "score", top).select("customer_id", "position", "product_id")

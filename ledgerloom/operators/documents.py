@@ -46,6 +46,11 @@ def carried(records: DataFrame) -> list[str]:
     return [name for name in records.columns if name not in ("doc", "record", "reason", "item_pos")]
 
 
+def drop_sound_docs(checked: DataFrame) -> DataFrame:
+    """Keep ``doc`` only where it is still needed, on malformed records, so that checked records cache small."""
+    return checked.withColumn("doc", F.expr("IF(reason IS NULL, NULL, doc)"))
+
+
 def rejects(checked: DataFrame) -> DataFrame:
     """The malformed ones among checked records: lineage, ``reason``, ``item_pos`` and ``doc`` as JSON text."""
     doc = "to_json(doc) AS doc" if is_variant(checked, "doc") else "doc"

@@ -1,7 +1,7 @@
 """The three kinds of record that the service delivers, and how each one gets into staging."""
 
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -17,7 +17,10 @@ from ledgerloom.operators.products import check_products, flatten_products
 
 @dataclass(frozen=True)
 class Entity:
-    """``key`` identifies a record. A load skips rows whose ``load_keys`` are stored; with none, it appends all."""
+    """``key`` identifies a record. A load skips rows whose ``load_keys`` are stored; with none, it appends all.
+
+    ``details`` are the columns that flattening adds besides those of ``layout``.
+    """
 
     name: str
     record_table: str
@@ -27,6 +30,7 @@ class Entity:
     load_keys: tuple[str, ...]
     check: Callable[[DataFrame], DataFrame]
     flatten: Callable[[DataFrame], DataFrame]
+    details: StructType = field(default_factory=StructType)
 
 
 CUSTOMERS = Entity(
@@ -60,6 +64,7 @@ INVOICES = Entity(
     load_keys=(),
     check=check_invoices,
     flatten=invoice_lines,
+    details=schemas.layout(item_pos=schemas.INT, source_id=schemas.TEXT),
 )
 
 UNSEEN_INVOICE_LINES = replace(INVOICES, load_keys=("invoice_id", "item_id"))

@@ -41,16 +41,6 @@ def new_rows(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFr
     return lookup(cleaning.string_keys(batch, keys), scan_keys(stored, keys), keys, "left_anti")
 
 
-def new_rows_by_run(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """What loading the runs one after the other, by ``started_at`` and ``run_id``, would insert.
-
-    A key that is not stored goes to the first run that has it, with all that run's rows for it. That takes one
-    aggregate and two joins, however many runs there are.
-    """
-    first_runs = rows.groupBy(*keys).agg(F.expr("min(struct(started_at, run_id)).run_id AS run_id"))
-    return lookup(rows, new_rows(first_runs, stored, keys), [*keys, "run_id"], "left_semi")
-
-
 def append_table(rows: DataFrame, target: Target, layout: StructType) -> int:
     """Append ``rows`` by the explicit columns of ``layout``, all or nothing, and return their number."""
     with target.begin() as change:

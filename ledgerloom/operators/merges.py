@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import non_blank
-from ledgerloom.operators.documents import rejects
+from ledgerloom.operators.documents import drop_sound_docs, rejects
 from ledgerloom.operators.entities import INVOICES, Entity
 from ledgerloom.operators.keyed import NEWEST, lacking, latest, lookup
 from ledgerloom.operators.loads import load_time
@@ -15,9 +15,8 @@ from ledgerloom.workspace import cached, materialize
 
 
 def _requiring_id(checked: DataFrame, identifier: Column) -> DataFrame:
-    """Also reject the records without an ``identifier``, and keep ``doc`` only where it is needed, on rejects."""
-    reason = F.coalesce("reason", F.when(F.isnull(identifier), "no_id"))
-    return checked.withColumn("reason", reason).withColumn("doc", F.expr("IF(reason IS NULL, NULL, doc)"))
+    """Also reject the records without an ``identifier``."""
+    return drop_sound_docs(checked.withColumn("reason", F.coalesce("reason", F.when(F.isnull(identifier), "no_id"))))
 
 
 def _stored(change: Change, entity: Entity) -> DataFrame:

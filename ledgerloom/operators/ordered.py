@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import ColumnOrName
-from ledgerloom.operators.keyed import lookup
 from ledgerloom.workspace import materialize
 
 
@@ -63,9 +62,11 @@ def scan_ordered(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrN
     ``rows`` need a ``block`` column that never falls along the order: from :func:`in_blocks`, or computed where the
     order has natural bounded ranges, such as page numbers. They are read twice, so they should be cheap to read.
     """
+    # One struct is the join key, so that null keys match and the window reuses the join's partitioning.
+    unit = F.struct(*keys, "block").alias("_unit")
     across = Window.partitionBy(*keys).orderBy("block")
-    within = Window.partitionBy(*keys, "block").orderBy(*order)
+    within = Window.partitionBy("_unit").orderBy(*order)
     summaries = rows.groupBy(*keys, "block").agg(*[m.summarize(m.value).alias(name) for name, m in measures.items()])
-    carried = summaries.select(*keys, "block", *[m.scan(name, across).alias(name) for name, m in measures.items()])
+    carried = summaries.select(unit, *[m.scan(name, across).alias(name) for name, m in measures.items()])
     scanned = {name: m.combine(m.scan(m.value, within), F.col(name)) for name, m in measures.items()}
-    return lookup(rows, carried, [*keys, "block"]).withColumns(scanned)
+    return rows.select("*", unit).join(carried, "_unit", "left").withColumns(scanned).drop("_unit")

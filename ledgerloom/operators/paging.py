@@ -57,7 +57,7 @@ def read_attempts(log: DataFrame, with_ids: bool = False) -> DataFrame:
 def answer_pages(attempts: DataFrame, max_retries: int = MAX_RETRIES) -> DataFrame:
     """One row per page, with the columns of its answer and ``failure``, the stop reason it would give.
 
-    Page 1 and the page after each logged one always get a row, ``logged`` or not. The first hole of an extract is
+    Page 1 and the page after each logged one always get a row, logged or not. The first hole of an extract is
     among those, so a plain minimum finds it. Every aggregate here is unaffected by repeated log rows.
     """
     details = [name for name in attempts.columns if name not in PAGE]
@@ -73,8 +73,7 @@ def answer_pages(attempts: DataFrame, max_retries: int = MAX_RETRIES) -> DataFra
     ).groupBy(*PAGE).agg(
         F.expr("min_by(answer, answer.attempt) AS answer"),
         F.expr("collect_set(throttled) AS throttled"),
-        F.expr("min(logged_at) AS first_logged_at"),
-        F.expr("max(logged_at) AS last_logged_at"),
+        F.expr("max(logged_at) AS logged_at"),
     )
     return pages.selectExpr(
         *PAGE,
@@ -83,18 +82,15 @@ def answer_pages(attempts: DataFrame, max_retries: int = MAX_RETRIES) -> DataFra
                  WHEN size(throttled) > {max_retries} THEN 'retries_exhausted'
                  ELSE 'gap' END AS failure""",
         "size(filter(throttled, n -> answer IS NULL OR n < answer.attempt)) AS waits",
-        "first_logged_at IS NOT NULL AS logged",
-        "first_logged_at",
-        "last_logged_at",
+        "logged_at",
     )
 
 
 def find_stops(pages: DataFrame) -> DataFrame:
-    """One row per extract of :func:`answer_pages`: where and why it stopped, and the span of its attempts."""
+    """One row per extract of :func:`answer_pages`: where and why it stopped, and when it was last heard of."""
     stops = pages.groupBy(*EXTRACT).agg(
         F.expr("min(struct(page, failure, status)) FILTER (WHERE failure IS NOT NULL) AS stop"),
-        F.expr("min(first_logged_at) AS started_at"),
-        F.expr("max(last_logged_at) AS last_fetched_at"),
+        F.expr("max(logged_at) AS last_fetched_at"),
     )
     return stops.selectExpr(
         "* EXCEPT (stop)", "stop.page AS stop_page", "stop.failure AS stop_reason", "stop.status AS stop_status"
@@ -114,7 +110,7 @@ def accepted_pages(log: DataFrame, max_retries: int = MAX_RETRIES) -> DataFrame:
 
 def summarize_extracts(attempts: DataFrame, max_retries: int = MAX_RETRIES) -> DataFrame:
     """One row per extract: its stop, what it kept, how often it waited, and the pages logged past the stop."""
-    stop = ["stop_page", "stop_reason", "stop_status", "started_at", "last_fetched_at"]
+    stop = ["stop_page", "stop_reason", "stop_status", "last_fetched_at"]
     return (
         judge_pages(attempts, max_retries)
         .groupBy(*EXTRACT, *stop)
@@ -122,7 +118,7 @@ def summarize_extracts(attempts: DataFrame, max_retries: int = MAX_RETRIES) -> D
             F.expr("count_if(kept) AS pages_kept"),
             F.expr("sum(IF(kept, records, 0)) AS records"),
             F.expr("sum(IF(page <= stop_page, waits, 0)) AS waits"),
-            F.expr("count_if(logged AND page > stop_page) AS stranded_pages"),
+            F.expr("count_if(logged_at IS NOT NULL AND page > stop_page) AS stranded_pages"),
         )
     )
 

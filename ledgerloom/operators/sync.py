@@ -10,28 +10,37 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, fields
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import paging
-from ledgerloom.operators.documents import rejects
+from ledgerloom.operators.documents import drop_sound_docs, rejects
 from ledgerloom.operators.entities import ENTITIES, Entity
 from ledgerloom.operators.keyed import lookup
-from ledgerloom.operators.loads import load_time, new_rows_by_run
+from ledgerloom.operators.loads import LoadCounts, load_time, new_rows
 from ledgerloom.schemas import INT, LONG, TEXT, TIME, layout
-from ledgerloom.sources.tables import small_table
-from ledgerloom.sources.target import REJECTS, ROWS, Change, Target
-from ledgerloom.workspace import cached, materialize, side_by_side
+from ledgerloom.sources.frames import small_table
+from ledgerloom.sources.target import REJECTS, Change, Target
+from ledgerloom.workspace import cached, materialize_with, side_by_side
 
 RUNS = "runs"
-RUN_LAYOUT = layout(run_id=TEXT, started_at=TIME, pages_loaded=LONG, stop_page=INT, stop_reason=TEXT, stop_status=INT)
+RUN_LAYOUT = layout(
+    run_id=TEXT, started_at=TIME, log_rows=LONG, pages_loaded=LONG, stop_page=INT, stop_reason=TEXT, stop_status=INT
+)
+LINEAGE_LAYOUT = layout(run_id=TEXT, page=INT, pos=INT)
+
+_PAGE_COUNTS = """array(
+    count_if(page = stop_page),
+    count_if(page = stop_page AND stop_reason != 'end'),
+    count_if(due),
+    sum(IF(due, records, 0)))"""
 
 logger = logging.getLogger(__name__)
 
 
 @dataclass
 class SyncReport:
-    """What one sync did for one entity. Runs that an earlier sync followed to their end are not counted again."""
+    """What one sync did for one entity. Runs with no new log rows since the last sync are not counted."""
 
     entity: str
     runs: int = 0
@@ -94,70 +103,72 @@ def stage_entity(
     log: DataFrame, entity: Entity, change: Change, report: SyncReport, max_retries: int = paging.MAX_RETRIES
 ) -> None:
     """Write one entity's sync into ``change`` without committing it, filling in ``report`` as it goes."""
-    change.declare(layout(entity.layout, loaded_at=TIME))
-    report.target_rows = change.read().count()
-    loaded = change.read(RUNS, RUN_LAYOUT)
-    finished = loaded.where("stop_reason = 'end'").select("run_id")
-    log = lookup(log.where(F.col("entity") == entity.name), finished, ["run_id"], "left_anti")
-
-    pages = materialize(paging.answer_pages(paging.read_attempts(log), max_retries))
-    runs = materialize(_compare_runs(paging.find_stops(pages), loaded))
-    change.upsert(runs.where("changed").select(*RUN_LAYOUT.names), ["run_id"], RUNS)
-    pages = lookup(pages, runs, ["run_id"]).selectExpr("*", "page > pages_before AND page < stop_page AS due")
-    report.runs, report.truncated_runs, report.pages, report.records, first_start = pages.selectExpr(
-        "count_if(page = stop_page)",
-        "count_if(page = stop_page AND stop_reason != 'end')",
-        "count_if(due)",
-        "coalesce(sum(records) FILTER (WHERE due), 0)",
-        "CAST(min(started_at) FILTER (WHERE due) AS STRING)",
-    ).first()
-
-    due = pages.where("due").select(*paging.ATTEMPT, "started_at")
-    bodies = paging.successful_responses(log).join(_with_load_times(due, first_start), list(paging.ATTEMPT))
-    records = paging.unnest_results(paging.with_results(bodies)).drop("attempt", "entity")
-    _stage_records(records, entity, change, report)
+    spark = log.sparkSession
+    log = log.where(F.col("entity") == entity.name)
+    change.declare(layout(entity.layout, entity.details, LINEAGE_LAYOUT, loaded_at=TIME))
+    change.declare(layout(LINEAGE_LAYOUT, reason=TEXT, item_pos=INT, doc=TEXT), REJECTS)
+    change.declare(RUN_LAYOUT, RUNS)
+    report.target_rows, (runs, first_start) = side_by_side(
+        spark,
+        change.read().count,
+        lambda: materialize_with(_runs_with_news(log, change.read(RUNS)), "CAST(min(started_at) AS STRING)"),
+    )
+    if first_start is not None:
+        log = log.where(f"fetched_at >= TIMESTAMP_NTZ '{first_start}'")
+        pages = lookup(paging.judge_pages(paging.read_attempts(log), max_retries), runs, ["run_id"], "inner")
+        pages, counts = materialize_with(pages.selectExpr("*", "kept AND page > pages_before AS due"), _PAGE_COUNTS)
+        report.runs, report.truncated_runs, report.pages, report.records = counts
+        states = pages.where("page = stop_page").selectExpr("*", "greatest(pages_before, page - 1) AS pages_loaded")
+        due = pages.where("due").select(*paging.ATTEMPT, "started_at", _run_load_time(first_start).alias("loaded_at"))
+        bodies = paging.successful_responses(log).join(due, list(paging.ATTEMPT)).drop("attempt", "entity")
+        side_by_side(
+            spark,
+            lambda: change.upsert(states.selectExpr(*RUN_LAYOUT.names), ["run_id"], RUNS),
+            lambda: _stage_records(paging.unnest_results(paging.with_results(bodies)), entity, change, report),
+        )
     change.report(**asdict(report))
 
 
-def _compare_runs(stops: DataFrame, loaded: DataFrame) -> DataFrame:
-    """Each run's state according to the log, with ``pages_before``, the pages loaded so far, and if it ``changed``."""
-    before = loaded.selectExpr("run_id", "struct(pages_loaded, stop_page, stop_reason) AS before")
-    return lookup(stops, before, ["run_id"]).selectExpr(
-        "run_id",
-        "started_at",
-        "stop_page",
-        "stop_reason",
-        "stop_status",
-        "coalesce(before.pages_loaded, 0) AS pages_before",
-        "greatest(before.pages_loaded, stop_page - 1) AS pages_loaded",
-        "NOT (stop_page <=> before.stop_page AND stop_reason <=> before.stop_reason) AS changed",
+def _runs_with_news(log: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The runs that have gained log rows since they were last synced, found without reading any body."""
+    logged = log.groupBy("run_id").agg(F.expr("min(fetched_at) AS started_at"), F.expr("count(1) AS log_rows"))
+    compared = lookup(logged, loaded.selectExpr("run_id", "log_rows AS rows_before", "pages_loaded"), ["run_id"])
+    return compared.where("NOT log_rows <=> rows_before").selectExpr(
+        *logged.columns, "coalesce(pages_loaded, 0) AS pages_before"
     )
 
 
-def _with_load_times(pages: DataFrame, first_start: str | None) -> DataFrame:
+def _run_load_time(first_start: str) -> Column:
     """Stamp each run as a load of its own, so that an invoice fetched by two runs has a last load.
 
     A run gets the present time plus a microsecond for every second that it started after the first one.
     """
-    later_by = F.timestamp_diff("SECOND", F.lit(first_start).cast(TIME), F.col("started_at"))
-    return pages.withColumn("loaded_at", load_time() + later_by * F.expr("INTERVAL 1 MICROSECOND"))
+    later_by = f"timestampdiff(SECOND, TIMESTAMP_NTZ '{first_start}', started_at)"
+    return load_time() + F.expr(f"{later_by} * INTERVAL 1 MICROSECOND")
 
 
 def _stage_records(records: DataFrame, entity: Entity, change: Change, report: SyncReport) -> None:
-    checked = entity.check(records).withColumn("doc", F.expr("IF(reason IS NULL, NULL, doc)"))
-    rows = entity.flatten(checked)
-    stored = change.read()
-    change.declare(rejects(checked).schema, REJECTS)
-    change.declare(rows.drop("started_at").schema, ROWS)
-    if not report.pages:
-        return
-    with cached(checked):
-        report.rejected = change.append(rejects(checked), REJECTS)
-        if entity.load_keys:
-            report.rows_extracted = rows.count()
-            with cached(new_rows_by_run(rows, stored, entity.load_keys).drop("started_at")) as fresh:
-                inserted = change.append(fresh) if fresh.count() else 0
-        else:
-            inserted = report.rows_extracted = change.append(rows.drop("started_at"))
-    report.rows_inserted, report.rows_skipped = inserted, report.rows_extracted - inserted
+    with cached(drop_sound_docs(entity.check(records))) as checked:
+        report.rejected, (extracted, inserted) = side_by_side(
+            records.sparkSession,
+            lambda: change.append(rejects(checked), REJECTS),
+            lambda: _append_rows(entity.flatten(checked), entity.load_keys, change),
+        )
+    report.rows_extracted, report.rows_skipped, report.rows_inserted = extracted, extracted - inserted, inserted
     report.target_rows += inserted
+
+
+def _append_rows(rows: DataFrame, keys: Sequence[str], change: Change) -> LoadCounts:
+    """Append what loading the runs one after the other, by ``started_at`` and ``run_id``, would insert.
+
+    A key that is not stored goes to the first run that has it, with all that run's rows for it. That takes one
+    aggregate and two joins, however many runs there are.
+    """
+    if not keys:
+        inserted = change.append(rows.drop("started_at"))
+        return LoadCounts(inserted, inserted)
+    rows, extracted = materialize_with(rows, "count(1)")
+    first_runs = rows.groupBy(*keys).agg(F.expr("min(struct(started_at, run_id)).run_id AS run_id"))
+    unseen, new_keys = materialize_with(new_rows(first_runs, change.read(), keys), "count(1)")
+    fresh = lookup(rows.drop("started_at"), unseen, [*keys, "run_id"], "left_semi")
+    return LoadCounts(extracted, change.append(fresh) if new_keys else 0)

@@ -20,12 +20,15 @@ def _shared_text(use: re.Match) -> str:
     return "\n".join(line for line in lines if not line.startswith("--")).replace("$1", use[2] or "")
 
 
-def statement_for(job: Callable) -> str | None:
-    """The complete statement for ``job`` over views named after the input tables, or None if it has none."""
-    path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
-    if not path.exists():
-        return None
-    statement, uses = path.read_text(encoding="utf-8"), 1
+def expand(statement: str) -> str:
+    """``statement`` with the shared rules written out."""
+    uses = 1
     while uses:
         statement, uses = _USE.subn(_shared_text, statement)
     return statement
+
+
+def statement_for(job: Callable) -> str | None:
+    """The complete statement for ``job`` over views named after the input tables, or None if it has none."""
+    path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
+    return expand(path.read_text(encoding="utf-8")) if path.exists() else None

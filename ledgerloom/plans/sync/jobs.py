@@ -17,7 +17,7 @@ from ledgerloom.operators.entities import (
 from ledgerloom.plans.outputs import output, staging
 from ledgerloom.sources.tables import read_table
 from ledgerloom.sources.target import Target
-from ledgerloom.workspace import new_folder
+from ledgerloom.workspace import new_folder, side_by_side
 
 BACKFILL_START = datetime.date(2021, 2, 17)
 
@@ -85,9 +85,12 @@ def sync_restart_after_stop(spark: SparkSession, data_dir: str, out_dir: str | N
     out_dir = out_dir or new_folder(spark, "recovery")
     log = read_table(spark, data_dir, "fetch_log")
     targets = _all_targets(spark, data_dir, out_dir)
-    sync.sync_entities(log, targets, [CUSTOMERS, PRODUCTS])
     never_committed = targets[INVOICES.name].begin()
-    sync.stage_entity(log, INVOICES, never_committed, sync.SyncReport(INVOICES.name))
+    side_by_side(
+        spark,
+        lambda: sync.sync_entities(log, targets, [CUSTOMERS, PRODUCTS]),
+        lambda: sync.stage_entity(log, INVOICES, never_committed, sync.SyncReport(INVOICES.name)),
+    )
     for _ in range(2):
         targets = _all_targets(spark, data_dir, out_dir)
         sync.sync_entities(log, targets)

@@ -13,7 +13,7 @@ from ledgerloom.operators.documents import decode
 from ledgerloom.operators.entities import Entity
 from ledgerloom.operators.keyed import NEWEST, lacking, latest, lookup
 from ledgerloom.schemas import FLAG, NO_KEY, TEXT, layout
-from ledgerloom.sources.tables import small_table
+from ledgerloom.sources.frames import small_table
 
 _COLUMNS = layout(table_name=TEXT, column_name=TEXT, is_text=FLAG)
 

@@ -27,7 +27,7 @@ from ledgerloom.operators import paging
 from ledgerloom.operators.keyed import lacking, lookup
 from ledgerloom.operators.paging import EXTRACT, MAX_RETRIES, RETRY_WAIT_SECONDS, THROTTLED
 from ledgerloom.schemas import FETCH_LOG, INT, LONG, TEXT, layout
-from ledgerloom.sources.tables import small_table
+from ledgerloom.sources.frames import small_table
 from ledgerloom.sources.target import Target
 from ledgerloom.workspace import materialize, materialize_with, side_by_side
 

@@ -1,34 +1,23 @@
-"""Readers for the input tables, and small frames for settings and reports."""
+"""Read the input tables of a data folder."""
 
-from collections.abc import Mapping, Sequence
-from typing import Any
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from ledgerloom.schemas import TABLES
+from ledgerloom.sources.target import ROWS, Target
 
 
 def table_path(data_dir: str, name: str) -> str:
-    """Where table ``name`` lies: a Parquet file or a folder of them."""
+    """Where table ``name`` lies as plain Parquet: a file, or a folder of them."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table under its declared schema, which also spares the job that would infer one."""
+    """Read an input table under its declared schema.
+
+    A target ``<data_dir>/<name>``, as jobs write it, takes precedence over plain Parquet. So one job reads what
+    another has committed if both use one folder for input and output.
+    """
+    committed = Target(spark, f"{data_dir}/{name}").begin()
+    if committed.has(ROWS):
+        return committed.read().select(TABLES[name].names)
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
-
-
-def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    """No rows, in a form that lets the optimizer remove joins against them."""
-    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
-
-
-def small_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: StructType) -> DataFrame:
-    """A few settings or report lines as a frame that needs no Python worker to be read."""
-    if not rows:
-        return empty_table(spark, schema)
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)

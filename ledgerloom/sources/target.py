@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from ledgerloom.operators.keyed import latest
 from ledgerloom.sources.files import Folder
-from ledgerloom.sources.tables import empty_table
+from ledgerloom.sources.frames import empty_table
 from ledgerloom.workspace import write_counted
 
 ROWS = "rows"
@@ -131,12 +131,13 @@ class Change:
         entry["schema"] = StructType(list(fields.values())).jsonValue()
 
     def append(self, rows: DataFrame, table: str = ROWS, partition_by: Sequence[str] = ()) -> int:
-        """Add ``rows`` and return their number. Large partitions are split over tasks, small ones get one file."""
+        """Add ``rows`` and return their number."""
         self.declare(rows.schema, table)
         entry = self._tables[table]
         if entry.setdefault("partition_by", list(partition_by)) != list(partition_by):
             raise ValueError(f"{table} is divided by {entry['partition_by']}, not by {list(partition_by)}")
-        if partition_by:
+        # One file per small partition and several per large one. The three entities alone are not worth a shuffle.
+        if set(partition_by) - {"entity"}:
             rows = rows.hint("rebalance", *partition_by)
         folder = f"{_WRITE_ID}={uuid.uuid4()}"
         count = write_counted(rows, f"{self._path}/{table}/{folder}", *partition_by)

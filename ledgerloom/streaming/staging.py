@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerloom.operators.documents import rejects
+from ledgerloom.operators.documents import drop_sound_docs, rejects
 from ledgerloom.operators.entities import INVOICES, Entity
 from ledgerloom.operators.keyed import earliest, lacking
 from ledgerloom.operators.loads import load_time, new_rows
@@ -17,10 +17,6 @@ DELIVERIES = "deliveries"
 DELIVERY = ("run_id", "page", "pos")
 
 
-def _checked(records: DataFrame, entity: Entity) -> DataFrame:
-    return entity.check(records).withColumn("doc", F.expr("IF(reason IS NULL, NULL, doc)"))
-
-
 def stream_new_rows(records: DataFrame, entity: Entity, target: Target, schedule: Schedule = DRAIN) -> StreamingQuery:
     """Append each customer or product id that ``target`` lacks, from its first well-formed record to land.
 
@@ -29,7 +25,7 @@ def stream_new_rows(records: DataFrame, entity: Entity, target: Target, schedule
     target.declare(entity.flatten(records).schema)
 
     def load(batch: DataFrame, change: Change) -> None:
-        with cached(_checked(batch, entity)) as checked:
+        with cached(drop_sound_docs(entity.check(batch))) as checked:
             unseen = new_rows(entity.flatten(checked), change.read(ROWS), [entity.key])
             firsts = earliest(unseen, [entity.key], ["record_id"]).withColumn("loaded_at", load_time())
             rejected, inserted = side_by_side(
@@ -51,7 +47,7 @@ def stream_invoice_lines(records: DataFrame, target: Target, schedule: Schedule
     def load(batch: DataFrame, change: Change) -> None:
         seen = change.read(DELIVERIES, batch.select(*DELIVERY).schema)
         firsts = earliest(lacking(batch, seen, DELIVERY), DELIVERY, ["record_id"])
-        with cached(_checked(firsts, INVOICES)) as checked:
+        with cached(drop_sound_docs(INVOICES.check(firsts))) as checked:
             delivered, rejected, inserted = side_by_side(
                 target.spark,
                 lambda: change.append(checked.select(*DELIVERY), DELIVERIES),
