@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ledgerloom.plans.statements import statement_for
+from ledgerloom.plans.statements import expand, statement_for
 from ledgerloom.schemas import FETCH_LOG, RECORDS, TABLES
-from ledgerloom.sources.tables import small_table, table_path
+from ledgerloom.sources.frames import small_table
+from ledgerloom.sources.tables import table_path
 
 START = datetime.datetime(2024, 1, 1)
 
@@ -100,6 +101,11 @@ def query_duckdb(data_dir: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def select(data_dir: str, statement: str) -> list[tuple]:
+    """The rows of a DuckDB statement, which may use the jobs' shared rules."""
+    return list(zip(*(column.to_pylist() for column in query_duckdb(data_dir, expand(statement)).columns), strict=True))
+
+
 def _multiset(rows: pa.Table) -> Counter:
     columns = [
         [float(f"{value:.12g}") if isinstance(value, float) else value for value in column.to_pylist()]
