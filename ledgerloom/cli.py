@@ -1,4 +1,4 @@
-"""The command line: list and run jobs, start streams, fetch from the service and look into targets."""
+"""The command line: list and run jobs, start streams, fetch from the service and look after targets."""
 
 import argparse
 import datetime
@@ -96,6 +96,13 @@ def _show(arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _compact(arguments: argparse.Namespace) -> int:
+    with Target(build_session(arguments.master), arguments.target).begin() as change:
+        change.compact(arguments.table)
+    print(*change.unused_folders(), sep="\n")
+    return 0
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ledgerloom", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default the one given to spark-submit, else local")
@@ -139,6 +146,10 @@ def _parser() -> argparse.ArgumentParser:
     show.add_argument("target")
     show.add_argument("--table", default=ROWS)
     show.add_argument("--rows", type=int, default=20)
+
+    compact = command("compact", _compact, "merge a table's small files, and list the folders no longer in use")
+    compact.add_argument("target")
+    compact.add_argument("--table", default=ROWS)
     return parser
 
 

@@ -1,5 +1,14 @@
 """Column expressions shared by the operators. All are built-in Spark functions, and none raises on bad data."""
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
+
+
+def once(value: Column) -> Column:
+    """``value`` as a column of a ``select``, computed once per row however often later steps use it.
+
+    The optimizer copies a projected expression into every filter on it, but pushes nothing through a generator.
+    """
+    return F.explode(F.array(value))

@@ -10,26 +10,21 @@ from ledgerloom.operators.ordered import in_blocks, scan_ordered, sum_before
 from ledgerloom.workspace import materialize, side_by_side
 
 MIN_BASKETS = 3
-# The size of the model: each product is described by its strongest companions.
-COMPANIONS = 5
+# Two products go together if one is in at least this share of the other's baskets, beyond what chance explains.
+MIN_AFFINITY = 0.05
 # Imaginary lone sales added to each product, so that a few shared baskets of a rare one prove little.
 SHRINKAGE = 10
 AFFINITY_WEIGHT = 0.5
 
 
-def _best(scored: DataFrame, key: str, score: str, top: int) -> DataFrame:
-    position = F.row_number().over(Window.partitionBy(key).orderBy(F.desc(score), "product_id"))
-    return scored.withColumn("position", position).where(f"position <= {top}")
-
-
 def companions(purchases: DataFrame) -> DataFrame:
-    """For each ``owned`` product, those beside it most often beyond chance, with that excess share as ``affinity``."""
+    """For each ``owned`` product, those beside it more often than by chance, with that excess share as ``affinity``."""
     rated = basket_rules(purchases, MIN_BASKETS).selectExpr(
         "product_id AS owned",
         "other_product_id AS product_id",
         f"baskets * (1 - 1 / lift) / (baskets / confidence + {SHRINKAGE}) AS affinity",
     )
-    return materialize(_best(rated.where("affinity > 0"), "owned", "affinity", COMPANIONS).drop("position"))
+    return materialize(rated.where(f"affinity >= {MIN_AFFINITY}"))
 
 
 def popularity(owned: DataFrame) -> DataFrame:
@@ -69,4 +64,6 @@ def recommend(lines: DataFrame, top: int = 10) -> DataFrame:
     scored = candidates.groupBy("customer_id", "product_id").agg(
         (F.max("reach") + AFFINITY_WEIGHT * quantity_sum("affinity")).alias("score"), F.expr("every(is_new) AS is_new")
     )
-    return _best(scored.where("is_new"), "customer_id", "score", top).select("customer_id", "position", "product_id")
+    position = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id"))
+    ranked = scored.where("is_new").select("customer_id", position.alias("position"), "product_id")
+    return ranked.where(f"position <= {top}")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
-from ledgerloom.functions import variants
+from ledgerloom.functions import once, variants
 
 # The columns that tell where a record came from. A table of records has those that apply to its source.
 LINEAGE = ("record_id", "response_id", "run_id", "entity", "page", "attempt", "pos")
@@ -27,8 +27,7 @@ def decode(rows: DataFrame, column: str, shape: str = "variant", into: str = "re
         rows = rows.withColumn("_boxed", F.expr(f"""try_parse_json(concat('[', `{column}`, ',"{_END_MARK}"]'))"""))
         complete = F.expr(f"try_variant_get(_boxed, '$[1]', 'string') = '{_END_MARK}'")
         value = F.when(complete, variants.member("_boxed", "$[0]", shape))
-    # Filters are not pushed through a generator; through a projection, each would get its own copy of the parse.
-    return rows.withColumn(into, F.explode(F.array(value))).drop("_boxed")
+    return rows.withColumn(into, once(value)).drop("_boxed")
 
 
 def is_variant(rows: DataFrame, column: str) -> bool:

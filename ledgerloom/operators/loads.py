@@ -13,7 +13,7 @@ from ledgerloom.operators import cleaning
 from ledgerloom.operators.customers import clean_customers
 from ledgerloom.operators.documents import lineage
 from ledgerloom.operators.entities import CUSTOMERS, INVOICES, PRODUCTS, UNSEEN_INVOICE_LINES, Entity
-from ledgerloom.operators.keyed import lacking, lookup
+from ledgerloom.operators.keyed import having, lacking, lookup
 from ledgerloom.operators.products import clean_products
 from ledgerloom.sources.target import REJECTS, ROWS, Target
 from ledgerloom.workspace import cached
@@ -41,6 +41,15 @@ def new_rows(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFr
     return lookup(cleaning.string_keys(batch, keys), scan_keys(stored, keys), keys, "left_anti")
 
 
+def new_rows_of_increment(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`new_rows` for a batch with text keys that is cheap to read twice and usually far smaller than ``stored``.
+
+    The stored keys are first narrowed to those of the batch. If it is small enough to broadcast, they are then only
+    scanned, not shuffled.
+    """
+    return new_rows(batch, having(cleaning.string_keys(stored.select(*keys), keys), batch, keys), keys)
+
+
 def append_table(rows: DataFrame, target: Target, layout: StructType) -> int:
     """Append ``rows`` by the explicit columns of ``layout``, all or nothing, and return their number."""
     with target.begin() as change:
@@ -50,7 +59,8 @@ def append_table(rows: DataFrame, target: Target, layout: StructType) -> int:
 def _load(rows: DataFrame, target: Target, entity: Entity) -> LoadCounts:
     with cached(cleaning.conform_columns(rows, entity.layout)) as batch, target.begin() as change:
         extracted = batch.count()
-        fresh = new_rows(batch, change.read(ROWS, entity.layout), entity.load_keys) if entity.load_keys else batch
+        stored = change.read(ROWS, entity.layout)
+        fresh = new_rows_of_increment(batch, stored, entity.load_keys) if entity.load_keys else batch
         counts = LoadCounts(extracted, change.append(fresh.withColumn("loaded_at", load_time())))
         change.report(**counts._asdict())
     return counts

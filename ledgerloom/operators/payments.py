@@ -1,9 +1,11 @@
 """The payment extract: single responses of invoices, flattened with their first payment and no defaults."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions import variants
+from ledgerloom.functions import once, variants
 from ledgerloom.operators import cleaning
 from ledgerloom.operators.documents import decode, rejects
 from ledgerloom.operators.paging import OK
@@ -43,10 +45,10 @@ def check_payment_invoices(checked_responses: DataFrame) -> DataFrame:
     invoices = checked_responses.where("problem IS NULL").selectExpr(
         "response_id", "fetched_at", "posexplode(results) AS (pos, doc)"
     )
-    parsed = decode(invoices, "doc", SHAPE).selectExpr(
-        "*",
-        "try_variant_get(record.payments, '$[0]', 'variant') AS payment",
-        f"explode(array(TRY_CAST(record.items AS {ITEMS_SHAPE}))) AS items",
+    parsed = (
+        decode(invoices, "doc", SHAPE)
+        .withColumn("payment", variants.member("record.payments", "$[0]"))
+        .withColumn("items", once(variants.read_as("record.items", ITEMS_SHAPE)))
     )
     incomplete = F.isnull(variants.member("payment", "$.name")) | F.isnull(variants.member("payment", "$.value"))
     reason = (
@@ -104,7 +106,9 @@ def payments_until_yesterday(invoices: DataFrame) -> DataFrame:
     return cleaning.created_until(dated, "day", F.col("fetched_at")).drop("day", "fetched_at")
 
 
-def extract_payments(responses: DataFrame, target: Target, flatten=payments_until_yesterday) -> None:
+def extract_payments(
+    responses: DataFrame, target: Target, flatten: Callable[[DataFrame], DataFrame] = payments_until_yesterday
+) -> None:
     """Replace the extract in ``target`` with ``flatten`` of the checked invoices.
 
     Unusable responses go to ``failed_responses`` with status and body, and malformed invoices to ``rejects``.

@@ -17,7 +17,7 @@ from ledgerloom.operators import paging
 from ledgerloom.operators.documents import drop_sound_docs, rejects
 from ledgerloom.operators.entities import ENTITIES, Entity
 from ledgerloom.operators.keyed import lookup
-from ledgerloom.operators.loads import LoadCounts, load_time, new_rows
+from ledgerloom.operators.loads import LoadCounts, load_time, new_rows_of_increment
 from ledgerloom.schemas import INT, LONG, TEXT, TIME, layout
 from ledgerloom.sources.frames import small_table
 from ledgerloom.sources.target import REJECTS, Change, Target
@@ -169,6 +169,6 @@ def _append_rows(rows: DataFrame, keys: Sequence[str], change: Change) -> LoadCo
         return LoadCounts(inserted, inserted)
     rows, extracted = materialize_with(rows, "count(1)")
     first_runs = rows.groupBy(*keys).agg(F.expr("min(struct(started_at, run_id)).run_id AS run_id"))
-    unseen, new_keys = materialize_with(new_rows(first_runs, change.read(), keys), "count(1)")
+    unseen, new_keys = materialize_with(new_rows_of_increment(first_runs, change.read(), keys), "count(1)")
     fresh = lookup(rows.drop("started_at"), unseen, [*keys, "run_id"], "left_semi")
     return LoadCounts(extracted, change.append(fresh) if new_keys else 0)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerloom.operators.keyed import latest
+from ledgerloom.operators.keyed import having, latest
 from ledgerloom.sources.files import Folder
 from ledgerloom.sources.frames import empty_table
 from ledgerloom.workspace import write_counted
@@ -99,8 +99,11 @@ class Change:
         """Whether ``table`` was ever written, even without rows."""
         return table in self._tables
 
-    def read(self, table: str = ROWS, schema: StructType | None = None) -> DataFrame:
-        """The rows of ``table`` as of now, unaffected by later writes. One never written is empty under ``schema``."""
+    def read(self, table: str = ROWS, schema: StructType | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The rows of ``table`` as of now, unaffected by later writes. One never written is empty under ``schema``.
+
+        Of an upserted table, only the keys in ``matching`` are read, if it is given.
+        """
         entry = self._tables.get(table)
         if entry is None:
             if schema is None:
@@ -114,6 +117,8 @@ class Change:
         rows = reader.parquet(*paths).drop(_WRITE_ID) if paths else empty_table(self._spark, stored)
         if "keys" not in entry:
             return rows
+        if matching is not None:
+            rows = having(rows, matching, entry["keys"])
         return (latest(rows, entry["keys"], ["_version"]) if len(paths) > 1 else rows).drop("_version")
 
     def share(self, parquet_path: str, schema: StructType, table: str = ROWS) -> None:
@@ -163,13 +168,28 @@ class Change:
 
         Only ``rows`` are written, and readers take each key's newest row. Now and then the table is compacted.
         """
-        version = F.lit(self._version + 1)
-        self.append(rows.withColumn("_version", version), table)
+        self.append(self._versioned(rows), table)
         self._tables[table]["keys"] = list(keys)
         if len(self._tables[table]["folders"]) > MAX_UPSERT_FOLDERS:
-            current = self.read(table).withColumn("_version", version)
-            self._tables[table]["folders"] = []
-            self.append(current, table)
+            self.compact(table)
+
+    def compact(self, table: str = ROWS) -> None:
+        """Rewrite ``table`` as one folder of well-sized files, with the same rows. Worthwhile after many small writes."""
+        rows, entry = self.read(table).hint("rebalance"), self._tables[table]
+        entry.update(shared=[], folders=[])
+        self.append(self._versioned(rows) if "keys" in entry else rows, table, entry.get("partition_by", ()))
+
+    def unused_folders(self) -> list[str]:
+        """The writes that no table uses: replaced, empty or never committed.
+
+        They may be deleted once no writer is at work and no reader of an earlier commit is left.
+        """
+        unused = []
+        for table, entry in self._tables.items():
+            used = {folder.split("/")[0] for folder in entry["folders"]}
+            writes = [name for name in self._folder.children(table) if name.startswith(f"{_WRITE_ID}=")]
+            unused += [f"{self._path}/{table}/{name}" for name in sorted(writes) if name not in used]
+        return unused
 
     def report(self, **figures: Any) -> None:
         """Log what this change did, and save it with the commit under the mark ``report``."""
@@ -184,6 +204,9 @@ class Change:
             self._version += 1
             self._committed = copy.deepcopy(state)
 
+    def _versioned(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_version", F.lit(self._version + 1))
+
     def _last_version(self) -> int:
         """Commits are numbered without gaps, so a few probes find the last one however many there are."""
         version, step = 0, 1

@@ -16,7 +16,7 @@ from ledgerloom.operators.keyed import NEWEST, having, lacking, latest, lookup
 from ledgerloom.schemas import DATE, LONG, TEXT, TIME, layout
 from ledgerloom.sources.target import Change, Target
 from ledgerloom.streaming.runner import DRAIN, Schedule, commit_batches
-from ledgerloom.workspace import cached, side_by_side
+from ledgerloom.workspace import cached, materialize, side_by_side
 
 EVIDENCE = "evidence"
 INVOICES = "invoices"
@@ -96,8 +96,8 @@ def stream_daily_sales(records: DataFrame, target: Target, schedule: Schedule =
     target.declare(DAILY_SALES)
 
     def update(batch: DataFrame, change: Change) -> None:
-        arrived = _newest_versions(batch)
-        counted = change.read(INVOICES, arrived.schema).selectExpr("source_id", "struct(*) AS old")
+        arrived = materialize(_newest_versions(batch))
+        counted = change.read(INVOICES, arrived.schema, matching=arrived).selectExpr("source_id", "struct(*) AS old")
         newer = lookup(arrived, counted, ["source_id"]).where(
             "old IS NULL OR (fetched_at, record_id) > (old.fetched_at, old.record_id)"
         )

@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.operators.documents import drop_sound_docs, rejects
 from ledgerloom.operators.entities import INVOICES, Entity
-from ledgerloom.operators.keyed import earliest, lacking
-from ledgerloom.operators.loads import load_time, new_rows
+from ledgerloom.operators.keyed import earliest, having, lacking
+from ledgerloom.operators.loads import load_time, new_rows_of_increment
 from ledgerloom.operators.products import latest_products
 from ledgerloom.sources.target import REJECTS, ROWS, Change, Target
 from ledgerloom.streaming.runner import DRAIN, Schedule, commit_batches
@@ -26,7 +26,7 @@ def stream_new_rows(records: DataFrame, entity: Entity, target: Target, schedule
 
     def load(batch: DataFrame, change: Change) -> None:
         with cached(drop_sound_docs(entity.check(batch))) as checked:
-            unseen = new_rows(entity.flatten(checked), change.read(ROWS), [entity.key])
+            unseen = new_rows_of_increment(entity.flatten(checked), change.read(ROWS), [entity.key])
             firsts = earliest(unseen, [entity.key], ["record_id"]).withColumn("loaded_at", load_time())
             rejected, inserted = side_by_side(
                 target.spark, lambda: change.append(rejects(checked), REJECTS), lambda: change.append(firsts)
@@ -45,7 +45,7 @@ def stream_invoice_lines(records: DataFrame, target: Target, schedule: Schedule
     target.declare(INVOICES.flatten(records).schema)
 
     def load(batch: DataFrame, change: Change) -> None:
-        seen = change.read(DELIVERIES, batch.select(*DELIVERY).schema)
+        seen = having(change.read(DELIVERIES, batch.select(*DELIVERY).schema), batch, DELIVERY)
         firsts = earliest(lacking(batch, seen, DELIVERY), DELIVERY, ["record_id"])
         with cached(drop_sound_docs(INVOICES.check(firsts))) as checked:
             delivered, rejected, inserted = side_by_side(

@@ -13,12 +13,7 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.sql.codegen.cache.maxEntries": "4000",
-        "spark.driver.memory": "6g",
-    }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("OFF")
     return session
 

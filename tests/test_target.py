@@ -73,6 +73,18 @@ def test_upserts_survive_compaction(spark, target, monkeypatch):
     assert len({Path(name).parent for name in target.read().inputFiles()}) == 3
 
 
+def test_compaction_keeps_the_rows_and_frees_the_old_folders(spark, target):
+    with target.begin() as change:
+        for month in ("2024-01", "2024-01", "2024-02"):
+            change.append(frame(spark, "id int, month string", (1, month)), partition_by=["month"])
+    before, folders = values(target.read()), sorted(map(str, Path(target.path, "rows").iterdir()))
+    assert change.unused_folders() == []
+    with target.begin() as change:
+        change.compact()
+    assert values(target.read()) == before and len(target.read().inputFiles()) == 2
+    assert change.unused_folders() == folders
+
+
 def test_the_last_of_many_commits_is_found(target):
     for step in range(20):
         with target.begin() as change:
