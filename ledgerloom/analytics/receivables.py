@@ -50,9 +50,10 @@ def invoice_balances(records: DataFrame) -> DataFrame:
 def total_reconciliation(balances: DataFrame) -> DataFrame:
     """Each invoice's stated total against its items and its payments, with the first thing that does not add up."""
     gaps = balances.selectExpr("*", "invoice_total - items_total AS items_gap", "invoice_total - paid_total AS balance")
+    amounts = ("invoice_total", "items_total", "paid_total", "items_gap", "balance")
     return gaps.selectExpr(
         "invoice_id",
-        *[f"double({name}) AS {name}" for name in ("invoice_total", "items_total", "paid_total", "items_gap", "balance")],
+        *[f"double({name}) AS {name}" for name in amounts],
         """CASE WHEN invoice_total IS NULL THEN 'no_total'
                 WHEN items_gap != 0 THEN 'items_differ'
                 WHEN balance != 0 THEN 'balance_open'

@@ -57,7 +57,8 @@ def sales_fact(staged: DataFrame, customers: DataFrame, products: DataFrame) ->
     lines = lines.withColumnsRenamed({"day": "invoice_day", "product_id": "product_code"})
     customers = customers.where("customer_id IS NOT NULL")
     buyers = _one_per_key(customers, "customer_id", "customer_found", "customer_state_name", "customer_city_name")
-    goods = _one_per_key(products.where("product_code != ''"), "product_code", "product_found", "category_name", "brand")
+    products = products.where("product_code != ''")
+    goods = _one_per_key(products, "product_code", "product_found", "category_name", "brand")
     joined = lookup(lookup(lines, buyers, ["customer_id"]), goods, ["product_code"])
     return joined.fillna(False, ["customer_found", "product_found"]).selectExpr(*FACT_COLUMNS)
 
@@ -126,6 +127,7 @@ def seller_monthly_sales(lines: DataFrame) -> DataFrame:
     )
     totals = monthly.groupBy("month").agg(F.expr("sum(revenue) AS total"))
     months = Window.partitionBy("seller_name").orderBy(F.expr("year(month) * 12 + month(month)"))
+    month_before = F.sum("revenue").over(months.rangeBetween(-1, -1))
     year = Window.partitionBy("seller_name", F.year("month")).orderBy("month")
     return lookup(monthly, totals, ["month"]).select(
         "seller_name",
@@ -133,7 +135,7 @@ def seller_monthly_sales(lines: DataFrame) -> DataFrame:
         "invoices",
         F.expr("double(revenue) AS revenue"),
         F.expr("try_divide(double(revenue), double(total)) AS share"),
-        F.coalesce(F.sum("revenue").over(months.rangeBetween(-1, -1)), F.lit(0)).cast("double").alias("previous_revenue"),
+        F.coalesce(month_before, F.lit(0)).cast("double").alias("previous_revenue"),
         F.sum("revenue").over(year).cast("double").alias("year_to_date"),
     )
 

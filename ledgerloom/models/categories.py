@@ -43,4 +43,4 @@ def predict_categories(staged: DataFrame, trained_before: datetime.date) -> Data
     model = NaiveBayes(smoothing=SMOOTHING).fit(categories.transform(_with_features(training)))
     names = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=categories.labels)
     predicted = names.transform(model.transform(_with_features(unseen)))
-    return predicted.select("product_id", "actual_category", F.col("predicted_category").alias("predicted_category", metadata={}))
+    return predicted.select("product_id", "actual_category", "predicted_category")

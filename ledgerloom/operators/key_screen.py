@@ -33,10 +33,15 @@ def save_key_summary(stored: DataFrame, key: str, target: Target) -> None:
         change.report(keys=keys, bytes=shards * SHARD_BITS // 8)
 
 
+def _is_set(position: str) -> str:
+    byte = f"int(conv(hex(substring(_bitmap, {position} DIV 8 + 1, 1)), 16, 10))"
+    return f"getbit({byte}, {position} % 8) = 1"
+
+
 def screen_keys(rows: DataFrame, key: str, summary: Target) -> DataFrame:
     """Add ``maybe_stored``, judged from the saved summary alone. False means that the key is certainly new."""
     saved = summary.begin()
-    hashed = rows.withColumn("_hash", F.xxhash64(key)).selectExpr("*", f"pmod(_hash, {saved.marks['shards']}) AS _shard")
-    is_set = [f"getbit(int(conv(hex(substring(_bitmap, {at} DIV 8 + 1, 1)), 16, 10)), {at} % 8) = 1" for at in _POSITIONS]
+    hashed = rows.withColumn("_hash", F.xxhash64(key)).withColumn("_shard", F.pmod("_hash", saved.marks["shards"]))
     probed = lookup(hashed, saved.read().toDF("_shard", "_bitmap"), ["_shard"])
-    return probed.select(*rows.columns, F.expr(f"coalesce({' AND '.join(is_set)}, false) AS maybe_stored"))
+    all_set = " AND ".join(_is_set(position) for position in _POSITIONS)
+    return probed.select(*rows.columns, F.expr(f"coalesce({all_set}, false) AS maybe_stored"))

@@ -27,7 +27,8 @@ def _publish(change: Change, kept: DataFrame, merged: DataFrame, actions: tuple[
     """Write the merged table and count its rows by action in the same pass."""
     by_action = Observation()
     counts = [F.expr(f"count_if(action = '{action}') AS {action}") for action in (*actions, "kept")]
-    change.overwrite(kept.unionByName(merged, allowMissingColumns=True).observe(by_action, *counts))
+    table = kept.unionByName(merged.withColumn("loaded_at", load_time()), allowMissingColumns=True)
+    change.overwrite(table.observe(by_action, *counts))
     return by_action.get
 
 
@@ -45,15 +46,15 @@ def upsert_latest(records: DataFrame, target: Target, entity: Entity) -> dict[st
         rejected = change.overwrite(rejects(checked), REJECTS)
         stored = _stored(change, entity)
         versions = entity.flatten(checked).selectExpr(*columns, *NEWEST)
-        before = stored.groupBy(key).agg(F.expr(f"IF(count(1) = 1, first({values}), NULL) AS only_row"), F.count("*"))
-        merged = lookup(latest(versions, [key]), before.toDF(key, "only_row", "copies"), [key]).selectExpr(
+        before = stored.groupBy(key).agg(F.expr("count(1) AS copies"), F.expr(f"any_value({values}) AS stored_row"))
+        merged = lookup(latest(versions, [key]), before, [key]).selectExpr(
             *columns,
             f"""CASE WHEN copies IS NULL THEN 'inserted'
-                     WHEN only_row <=> {values} THEN 'unchanged'
+                     WHEN copies = 1 AND stored_row <=> {values} THEN 'unchanged'
                      ELSE 'updated' END AS action""",
         )
         kept = lacking(stored, versions, [key])
-        counts = _publish(change, kept, merged.withColumn("loaded_at", load_time()), ("inserted", "updated", "unchanged"))
+        counts = _publish(change, kept, merged, ("inserted", "updated", "unchanged"))
         change.report(rejected=rejected, **counts)
     return counts
 
@@ -73,7 +74,7 @@ def replace_invoices(records: DataFrame, target: Target) -> dict[str, int]:
         newest = lookup(latest(versions, ["invoice_id"]), known, ["invoice_id"]).drop("invoice_id")
         lines = INVOICES.flatten(newest).selectExpr(*INVOICES.layout.names, "coalesce(action, 'inserted') AS action")
         kept = lacking(stored, versions, ["invoice_id"])
-        counts = _publish(change, kept, lines.withColumn("loaded_at", load_time()), ("inserted", "replaced"))
+        counts = _publish(change, kept, lines, ("inserted", "replaced"))
         change.report(rejected=rejected, **counts)
     return counts
 

@@ -17,7 +17,8 @@ SHAPE = """struct<
     prices: array<struct<price_list: array<struct<value: variant>>>>, warehouses: variant>"""
 
 PRICES_SHAPE = """struct<
-    id: string, prices: array<struct<currency_code: string, price_list: array<struct<name: string, value: variant>>>>>"""
+    id: string,
+    prices: array<struct<currency_code: string, price_list: array<struct<name: string, value: variant>>>>>"""
 
 
 def check_products(records: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from ledgerloom.operators.documents import drop_sound_docs, rejects
 from ledgerloom.operators.entities import ENTITIES, Entity
 from ledgerloom.operators.keyed import lookup
 from ledgerloom.operators.loads import LoadCounts, load_time, new_rows_of_increment
-from ledgerloom.schemas import INT, LONG, TEXT, TIME, layout
+from ledgerloom.schemas import FAULT, INT, LONG, TEXT, TIME, layout
 from ledgerloom.sources.frames import small_table
 from ledgerloom.sources.target import REJECTS, Change, Target
 from ledgerloom.workspace import cached, materialize_with, side_by_side
@@ -106,7 +106,7 @@ def stage_entity(
     spark = log.sparkSession
     log = log.where(F.col("entity") == entity.name)
     change.declare(layout(entity.layout, entity.details, LINEAGE_LAYOUT, loaded_at=TIME))
-    change.declare(layout(LINEAGE_LAYOUT, reason=TEXT, item_pos=INT, doc=TEXT), REJECTS)
+    change.declare(layout(LINEAGE_LAYOUT, FAULT), REJECTS)
     change.declare(RUN_LAYOUT, RUNS)
     report.target_rows, (runs, first_start) = side_by_side(
         spark,

@@ -1,6 +1,7 @@
 -- Values are compared by their JSON spelling. Adding 0 spells -0.0 like the equal 0.0.
 WITH newest AS (
-    SELECT * REPLACE (product_price + 0.0 AS product_price) FROM @products WHERE product_id <> 'None' @newest{product_id}
+    SELECT * REPLACE (product_price + 0.0 AS product_price)
+    FROM @products WHERE product_id <> 'None' @newest{product_id}
 ), stored AS (
     SELECT * REPLACE (product_price + 0.0 AS product_price, product_cost + 0.0 AS product_cost) FROM stg_products
 ), compared AS (

@@ -1,7 +1,9 @@
 WITH sides (entity, entity_id, delivered) AS (
-    SELECT 'customers', coalesce(doc ->> 'id', 'None'), true FROM @records{customer_records} WHERE json_type(doc) = 'OBJECT'
+    SELECT 'customers', coalesce(doc ->> 'id', 'None'), true
+    FROM @records{customer_records} WHERE json_type(doc) = 'OBJECT'
     UNION ALL
-    SELECT 'products', coalesce(doc ->> 'id', 'None'), true FROM @records{product_records} WHERE json_type(doc) = 'OBJECT'
+    SELECT 'products', coalesce(doc ->> 'id', 'None'), true
+    FROM @records{product_records} WHERE json_type(doc) = 'OBJECT'
     UNION ALL SELECT 'customers', customer_id, false FROM stg_customers
     UNION ALL SELECT 'products', product_id, false FROM stg_products
 )

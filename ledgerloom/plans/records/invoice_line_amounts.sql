@@ -1,5 +1,6 @@
 WITH source AS @records{invoice_records}, items AS (
-    SELECT *, [@cents{@amount{coalesce(json_extract(tax, '$.value'), tax)}} FOR tax IN @elements{item -> 'taxes'}] AS taxes
+    SELECT *, [@cents{@amount{coalesce(json_extract(tax, '$.value'), tax)}}
+               FOR tax IN @elements{item -> 'taxes'}] AS taxes
     FROM @items{source} WHERE json_type(item) = 'OBJECT'
 )
 SELECT record_id, item_pos, item ->> 'code' AS product_id,

@@ -13,10 +13,11 @@ def _documents(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def reject_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the malformed records of all entities to a quarantine table, each with its lineage and a reason."""
-    malformed = entities.for_each(
-        entities.ENTITIES, lambda entity: entities.reject_records(read_table(spark, data_dir, entity.record_table), entity)
-    )
-    return output(spark, out_dir, "quarantine").replace(malformed).drop("doc")
+
+    def malformed(entity: entities.Entity) -> DataFrame:
+        return entities.reject_records(read_table(spark, data_dir, entity.record_table), entity)
+
+    return output(spark, out_dir, "quarantine").replace(entities.for_each(entities.ENTITIES, malformed)).drop("doc")
 
 
 def flatten_customers(spark: SparkSession, data_dir: str) -> DataFrame:

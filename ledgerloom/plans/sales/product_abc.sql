@@ -1,7 +1,8 @@
 WITH revenues AS (
     SELECT product_id, @exact_sum{item_total} AS amount FROM @lines WHERE product_id IS NOT NULL GROUP BY ALL
 ), ranked AS (
-    SELECT *, row_number() OVER best_first AS position, sum(amount) OVER best_first AS held, sum(amount) OVER () AS total
+    SELECT *, row_number() OVER best_first AS position,
+           sum(amount) OVER best_first AS held, sum(amount) OVER () AS total
     FROM revenues WHERE amount > 0
     WINDOW best_first AS (ORDER BY amount DESC, product_id)
 )

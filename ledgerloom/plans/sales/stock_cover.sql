@@ -9,7 +9,9 @@ WITH sales AS (
     FROM @products WHERE product_id <> 'None' @newest{product_id}
 )
 SELECT product_id, product_code, product_stock, coalesce(units, 0) AS units_sold,
-       CASE WHEN product_stock <= 0 THEN 'out_of_stock' WHEN units_sold <= 0 THEN 'no_sales' ELSE 'selling' END AS state,
+       CASE WHEN product_stock <= 0 THEN 'out_of_stock'
+            WHEN units_sold <= 0 THEN 'no_sales'
+            ELSE 'selling' END AS state,
        IF(state = 'selling', 90 * CAST(product_stock AS DOUBLE) / units_sold, NULL) AS days_of_cover
 FROM newest LEFT JOIN sold USING (product_code)
 WHERE has_stock_control = 1 AND product_stock IS NOT NULL

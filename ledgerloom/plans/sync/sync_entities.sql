@@ -8,13 +8,15 @@ loads (entity, rejected, rows_extracted, rows_inserted, stored) AS (
     SELECT 'customers',
            (SELECT count(@customer_fault) FROM customers),
            (SELECT count(*) FROM customer_rows),
-           (SELECT count(*) FROM (FROM customer_rows ANTI JOIN stg_customers USING (customer_id) @first_run{customer_id})),
+           (SELECT count(*)
+            FROM (FROM customer_rows ANTI JOIN stg_customers USING (customer_id) @first_run{customer_id})),
            (SELECT count(*) FROM stg_customers)
     UNION ALL
     SELECT 'products',
            (SELECT count(@product_fault) FROM products),
            (SELECT count(*) FROM product_rows),
-           (SELECT count(*) FROM (FROM product_rows ANTI JOIN stg_products USING (product_id) @first_run{product_id})),
+           (SELECT count(*)
+            FROM (FROM product_rows ANTI JOIN stg_products USING (product_id) @first_run{product_id})),
            (SELECT count(*) FROM stg_products)
     UNION ALL
     SELECT 'invoices',

@@ -39,7 +39,9 @@ def double_billed(lines: DataFrame) -> DataFrame:
             money_sum("item_total").cast("double").alias("amount"),
         )
     )
-    groups = invoices.groupBy("high", "low").agg(F.expr("min(invoice_id) AS group_id"), F.expr("count(1) AS group_size"))
+    groups = invoices.groupBy("high", "low").agg(
+        F.expr("min(invoice_id) AS group_id"), F.expr("count(1) AS group_size")
+    )
     repeated = lookup(invoices, groups.where("group_size > 1"), ["high", "low"], "inner")
     return repeated.select("invoice_id", "group_id", "group_size", "amount")
 
@@ -49,7 +51,8 @@ def list_price_at_sale(lines: DataFrame, products: DataFrame) -> DataFrame:
 
     This as-of join runs on one row per code and day, which the calendar bounds however often a product sells.
     """
-    dated = lines.select("record_id", "item_pos", "product_id", parse_day("invoice_date").alias("invoice_day"), "item_price")
+    day = parse_day("invoice_date").alias("invoice_day")
+    dated = lines.select("record_id", "item_pos", "product_id", day, "item_price")
     sales = materialize(dated.where("product_id IS NOT NULL AND invoice_day IS NOT NULL AND item_price > 0"))
     code_day = ["product_id", "invoice_day"]
     observed = products.where("product_price > 0 AND product_code IS NOT NULL").selectExpr(

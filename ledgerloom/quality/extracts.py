@@ -49,9 +49,13 @@ def first_page_shortfall(log: DataFrame) -> DataFrame:
 def pagination_completeness(log: DataFrame) -> DataFrame:
     """Per extract, the ids on its kept pages against the declared total: ``repeats`` and ``shortfall``."""
     kept = paging.judge_pages(paging.read_attempts(log, with_ids=True)).where("kept")
-    received = kept.selectExpr(*EXTRACT, "explode(ids) AS id", "nvl2(declared_total, page, NULL) AS page", "declared_total")
+    received = kept.selectExpr(
+        *EXTRACT, "explode(ids) AS id", "IF(declared_total IS NULL, NULL, page) AS page", "declared_total"
+    )
     first_declared = F.expr("min_by(declared_total, page) AS declared_total")
-    per_id = received.groupBy(*EXTRACT, "id").agg(F.expr("count(1) AS copies"), F.expr("min(page) AS page"), first_declared)
+    per_id = received.groupBy(*EXTRACT, "id").agg(
+        F.expr("count(1) AS copies"), F.expr("min(page) AS page"), first_declared
+    )
     totals = per_id.groupBy(*EXTRACT).agg(
         F.expr("sum(copies) AS records"),
         F.expr("sum(IF(id IS NULL, copies, 0)) AS without_id"),

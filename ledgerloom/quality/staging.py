@@ -23,7 +23,8 @@ def _value_counts(name: str, table: DataFrame) -> DataFrame:
     texts = [f"CAST(`{column}`{' + 0' * (kind in ('double', 'float'))} AS STRING)" for column, kind in table.dtypes]
     cells = table.selectExpr(f"posexplode(array({', '.join(texts)})) AS (place, value)")
     column_name = F.get(F.lit(table.columns), "place").alias("column_name")
-    return cells.groupBy("place", "value").count().select(F.lit(name).alias("table_name"), column_name, "value", "count")
+    counts = cells.groupBy("place", "value").count()
+    return counts.select(F.lit(name).alias("table_name"), column_name, "value", "count")
 
 
 def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -44,7 +45,8 @@ def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
         for name, table in tables.items()
         for column, kind in table.dtypes
     ]
-    return lookup(small_table(values.sparkSession, columns, _COLUMNS), figures, ["table_name", "column_name"]).selectExpr(
+    every_column = small_table(values.sparkSession, columns, _COLUMNS)
+    return lookup(every_column, figures, ["table_name", "column_name"]).selectExpr(
         "table_name",
         "column_name",
         *[f"coalesce({name}, 0) AS {name}" for name in ("row_count", "null_count", "distinct_values")],

@@ -23,6 +23,9 @@ PAYMENT_RESPONSES = layout(response_id=LONG, fetched_at=TIME, status=INT, body=T
 
 RECORDS = layout(record_id=LONG, run_id=TEXT, page=INT, pos=INT, fetched_at=TIME, doc=TEXT)
 
+# What is kept of a malformed record besides its lineage.
+FAULT = layout(reason=TEXT, item_pos=INT, doc=TEXT)
+
 CUSTOMERS = layout(
     customer_id=TEXT,
     customer_type=TEXT,

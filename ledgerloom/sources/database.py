@@ -10,6 +10,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators.loads import LoadCounts, new_rows
+from ledgerloom.session import is_local
 from ledgerloom.workspace import materialize_with
 
 SETTING = "spark.ledgerloom.jdbc."
@@ -117,7 +118,7 @@ class DatabaseTable:
 
 
 def _in_memory_url(spark: SparkSession) -> str:
-    if not spark.sparkContext.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError(f"Set {SETTING}url to a database that all executors can reach.")
     # Otherwise Derby writes a log file into the working directory.
     spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")

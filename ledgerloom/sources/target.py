@@ -174,7 +174,7 @@ class Change:
             self.compact(table)
 
     def compact(self, table: str = ROWS) -> None:
-        """Rewrite ``table`` as one folder of well-sized files, with the same rows. Worthwhile after many small writes."""
+        """Rewrite ``table`` as one folder of well-sized files, which is worthwhile after many small writes."""
         rows, entry = self.read(table).hint("rebalance"), self._tables[table]
         entry.update(shared=[], folders=[])
         self.append(self._versioned(rows) if "keys" in entry else rows, table, entry.get("partition_by", ()))

@@ -76,7 +76,8 @@ def stream_fetch_health(log: DataFrame, target: Target, schedule: Schedule = DRA
         )
     )
     target.declare(hourly.schema)
-    return commit_batches(hourly, target, lambda rows, change: change.upsert(rows, ["entity", "window_start"]), schedule)
+    keys = ["entity", "window_start"]
+    return commit_batches(hourly, target, lambda updated, change: change.upsert(updated, keys), schedule)
 
 
 def _newest_versions(records: DataFrame) -> DataFrame:

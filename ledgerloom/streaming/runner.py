@@ -1,13 +1,13 @@
 """Read a landing folder as a stream, and commit each micro-batch to a target exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from ledgerloom.session import SHUFFLE_PARTITIONS, shuffle_partitions, unless_set
 from ledgerloom.sources.target import Change, Target
 
 # No record is ever too late, so state never expires. It must therefore live on disk, not on the executors' heap.
@@ -60,18 +60,6 @@ def commit_batches(
 
     trigger = {"processingTime": schedule.interval} if schedule.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(commit).trigger(**trigger)
-    with _unless_set(stream.sparkSession, STATE_SETTINGS):
+    spark = stream.sparkSession
+    with unless_set(spark, {**STATE_SETTINGS, SHUFFLE_PARTITIONS: shuffle_partitions(spark)}):
         return writer.option("checkpointLocation", schedule.checkpoint or f"{target.path}/_checkpoint").start()
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the ``settings`` that the session leaves open, for a query to copy as it starts."""
-    open_settings = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in open_settings:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in open_settings:
-            spark.conf.unset(name)

@@ -1,14 +1,14 @@
 """Load staging continuously from records as they land."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerloom.operators.documents import drop_sound_docs, rejects
+from ledgerloom.operators.documents import drop_sound_docs, lineage, rejects
 from ledgerloom.operators.entities import INVOICES, Entity
 from ledgerloom.operators.keyed import earliest, having, lacking
 from ledgerloom.operators.loads import load_time, new_rows_of_increment
 from ledgerloom.operators.products import latest_products
+from ledgerloom.schemas import FAULT, TIME, layout
 from ledgerloom.sources.target import REJECTS, ROWS, Change, Target
 from ledgerloom.streaming.runner import DRAIN, Schedule, commit_batches
 from ledgerloom.workspace import cached, side_by_side
@@ -17,19 +17,26 @@ DELIVERIES = "deliveries"
 DELIVERY = ("run_id", "page", "pos")
 
 
+def _declare_tables(target: Target, records: DataFrame, entity: Entity) -> None:
+    with target.begin() as change:
+        change.declare(layout(entity.layout, entity.details, records.drop("doc").schema, loaded_at=TIME))
+        change.declare(layout(records.select(lineage(records)).schema, FAULT), REJECTS)
+
+
 def stream_new_rows(records: DataFrame, entity: Entity, target: Target, schedule: Schedule = DRAIN) -> StreamingQuery:
     """Append each customer or product id that ``target`` lacks, from its first well-formed record to land.
 
     The target is the only state, so a late record loads like any other and replaying the stream adds no rows.
     """
-    target.declare(entity.flatten(records).schema)
+    _declare_tables(target, records, entity)
 
     def load(batch: DataFrame, change: Change) -> None:
         with cached(drop_sound_docs(entity.check(batch))) as checked:
             unseen = new_rows_of_increment(entity.flatten(checked), change.read(ROWS), [entity.key])
             firsts = earliest(unseen, [entity.key], ["record_id"]).withColumn("loaded_at", load_time())
+            unlisted = lacking(rejects(checked), change.read(REJECTS), ["record_id"])
             rejected, inserted = side_by_side(
-                target.spark, lambda: change.append(rejects(checked), REJECTS), lambda: change.append(firsts)
+                target.spark, lambda: change.append(unlisted, REJECTS), lambda: change.append(firsts)
             )
         change.report(rejected=rejected, rows_inserted=inserted)
 
@@ -42,7 +49,7 @@ def stream_invoice_lines(records: DataFrame, target: Target, schedule: Schedule
     A record is known by its run, page and place. These are kept in the table ``deliveries``, also for records that
     give no lines, and the first delivery to land counts.
     """
-    target.declare(INVOICES.flatten(records).schema)
+    _declare_tables(target, records, INVOICES)
 
     def load(batch: DataFrame, change: Change) -> None:
         seen = having(change.read(DELIVERIES, batch.select(*DELIVERY).schema), batch, DELIVERY)

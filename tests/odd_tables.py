@@ -148,10 +148,9 @@ class _Maker(random.Random):
         return self.sample(rows, len(rows))
 
     def payment_responses(self) -> list[dict]:
-        statuses = [200] * 9 + [503]
         return [
-            {"response_id": n, "fetched_at": self.time(), "status": self.choice(statuses), "body": self.body(self.invoice)}
-            for n in range(120)
+            {"response_id": number, "fetched_at": self.time(), "status": status, "body": self.body(self.invoice)}
+            for number, status in enumerate(self.choices([200, 503], [9, 1], k=120))
         ]
 
     def staged_customer(self) -> dict:
@@ -165,7 +164,7 @@ class _Maker(random.Random):
             "customer_city_name": self.maybe(["A", "a", "É"]),
             "customer_state_name": self.maybe(["B", "\xa0", "😀"]),
             "customer_phone_number": self.maybe(["000", f"(9) {self.randrange(150)}"]),
-            "customer_email": self.maybe([f" U{self.randrange(150)}@example.com", f"u{self.randrange(150)}@example.com"]),
+            "customer_email": self.maybe([f"{start}{self.randrange(150)}@example.com" for start in (" U", "u")]),
             "loaded_at": self.choice(LOADS[:2]),
         }
 

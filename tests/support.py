@@ -60,7 +60,8 @@ def log(spark: SparkSession, *attempts: dict) -> DataFrame:
 
 def values(rows: DataFrame, *columns: str) -> list:
     """The sorted values of one column, or tuples of several; nulls come first."""
-    found = sorted(map(tuple, rows.select(*columns or "*").collect()), key=lambda row: [(v is not None, v) for v in row])
+    found = [tuple(row) for row in (rows.select(*columns) if columns else rows).collect()]
+    found.sort(key=lambda row: [(value is not None, value) for value in row])
     return [row[0] for row in found] if len(columns) == 1 else found
 
 
@@ -123,11 +124,15 @@ def assert_matches_statement(spark: SparkSession, job: Callable, data_dir: str)
     assert not extra and not missing, f"extra: {sorted(extra, key=str)[:2]}\nmissing: {sorted(missing, key=str)[:2]}"
 
 
-def run_selected(request, check: Callable) -> dict[tuple, Future]:
-    """Run ``check`` side by side on the parameters of all selected tests that use the requesting fixture.
+def compare_selected(request, spark: SparkSession, jobs: dict, datasets: dict) -> dict[tuple[str, str], Future]:
+    """Compare jobs with their statements, for the ``name`` and ``dataset`` of each selected test of a fixture.
 
-    Jobs on small tables mostly wait for Spark's scheduling, so this is several times faster than one by one.
+    Jobs on small tables mostly wait for Spark's scheduling, so running them side by side is several times faster.
     """
-    cases = [item.callspec.params for item in request.session.items if request.fixturename in item.fixturenames]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected if request.fixturename in item.fixturenames]
     with ThreadPoolExecutor(6) as pool:
-        return {(case["name"], case["dataset"]): pool.submit(check, **case) for case in cases}
+        return {
+            (name, dataset): pool.submit(assert_matches_statement, spark, jobs[name], datasets[dataset])
+            for name, dataset in ((case["name"], case["dataset"]) for case in cases)
+        }

@@ -166,7 +166,8 @@ def test_approx_invoice_quantiles(spark, data_dir):
         assert count == len(ordered)
         for share, estimate in zip((0.5, 0.9, 0.99), estimates, strict=True):
             assert estimate in ordered
-            assert bisect_left(ordered, estimate) / count - 0.005 <= share <= bisect_right(ordered, estimate) / count + 0.005
+            assert bisect_left(ordered, estimate) / count <= share + 0.005
+            assert bisect_right(ordered, estimate) / count >= share - 0.005
     assert not exact
 
 

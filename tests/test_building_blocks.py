@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import pytest
 from pyspark.sql import Window
@@ -13,7 +13,9 @@ from tests.support import frame, settings, values
 
 
 def test_ordered_scans_equal_a_single_window(spark):
-    rows = spark.range(600).selectExpr("IF(id % 3 = 0, NULL, id % 7) AS key", "id * 37 % 601 AS place", "id - 99 AS value")
+    rows = spark.range(600).selectExpr(
+        "IF(id % 3 = 0, NULL, id % 7) AS key", "id * 37 % 601 AS place", "id - 99 AS value"
+    )
     whole = Window.partitionBy("key").orderBy("place")
     before = whole.rowsBetween(Window.unboundedPreceding, -1)
     scans = [F.coalesce(F.sum("value").over(before), F.lit(0)), F.max("value").over(before)]
@@ -29,10 +31,11 @@ def test_ordered_scans_equal_a_single_window(spark):
 
 def test_chains_stars_and_loners_are_grouped(spark):
     chain = random.Random(1).sample(range(300), 300)
-    edges = [*zip(chain, chain[1:], strict=False), *((400, leaf) for leaf in range(300, 400)), (500, 500), (1, 0), (0, 1)]
+    edges = [*pairwise(chain), *((400, leaf) for leaf in range(300, 400)), (500, 500), (1, 0), (0, 1)]
     nodes = frame(spark, "node int", *[(node,) for node in [*range(401), 500, 501]])
     groups = graph.group_nodes(nodes, frame(spark, "node int, other int", *edges))
-    assert Counter(values(groups, "group_id", "group_size")) == {(0, 300): 300, (300, 101): 101, (500, 1): 1, (501, 1): 1}
+    members = Counter(values(groups, "group_id", "group_size"))
+    assert members == {(0, 300): 300, (300, 101): 101, (500, 1): 1, (501, 1): 1}
 
 
 def test_walks_reach_their_root_or_a_loop(spark):
@@ -55,7 +58,8 @@ def test_co_occurrences_are_exact_in_crowded_groups(spark, monkeypatch, min_grou
 
 def test_two_giant_groups_are_never_paired(spark):
     members = spark.range(100_000).selectExpr("explode(array(-1, -2, id DIV 2)) AS group", "id AS item")
-    assert values(pairs.co_occurrences(members, 3).groupBy(F.expr("other - item"), "shared").count()) == [(1, 3, 50_000)]
+    found = pairs.co_occurrences(members, 3)
+    assert values(found.groupBy(F.expr("other - item"), "shared").count()) == [(1, 3, 50_000)]
 
 
 def test_splitting_crowded_buckets_loses_no_pair(spark, monkeypatch):

@@ -99,7 +99,12 @@ def test_only_whole_valid_documents_are_decoded(spark):
 
 def test_paths_match_exactly_and_never_fail(spark):
     rows = frame(spark, "doc string", ('{"A": [5], "a": [{"b": "1.5"}, true]}',), ('{"a": {"0": 1}}',), ("[",))
-    paths = {"b": ("a[0].b", "double"), "flag": ("a[1]", "boolean"), "upper": ("A[0]", "bigint"), "far": ("a[9]", "date")}
+    paths = {
+        "b": ("a[0].b", "double"),
+        "flag": ("a[1]", "boolean"),
+        "upper": ("A[0]", "bigint"),
+        "far": ("a[9]", "date"),
+    }
     assert values(cleaning.extract_paths(rows, "doc", paths), *paths) == [(None,) * 4] * 2 + [(1.5, True, 5, None)]
     with pytest.raises(ValueError, match="Unsupported"):
         cleaning.extract_paths(rows, "doc", {"a": ("a", "binary")})
@@ -116,7 +121,8 @@ def test_surrogates_are_distinct_and_stable(spark):
     rows = frame(spark, "pos int, id string", (1, " a "), (2, " "), (3, None))
     filled = dict(cleaning.fill_surrogate_ids(rows, "id", ["pos"]).collect())
     assert filled[1] == "a" and len({filled[2], filled[3], None, " "}) == 4
-    assert dict(cleaning.fill_surrogate_ids(rows.repartition(3), "id", ["pos"], trim=False).collect()) == filled | {1: " a "}
+    untrimmed = cleaning.fill_surrogate_ids(rows.repartition(3), "id", ["pos"], trim=False)
+    assert dict(untrimmed.collect()) == filled | {1: " a "}
 
 
 def test_columns_conform_by_exact_name(spark):

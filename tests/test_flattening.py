@@ -43,7 +43,8 @@ def test_products(spark):
 
     landed = records(
         spark,
-        {"id": "p1", "code": "A1", "available_quantity": 3.7, "tax_included": False, "warehouses": [1, 2]} | priced(2.675),
+        {"id": "p1", "code": "A1", "available_quantity": 3.7, "tax_included": False, "warehouses": [1, 2]}
+        | priced(2.675),
         {"id": "p2", "active": 1},
         {"id": "p3", "code": None, "available_quantity": "3.7", "tax_included": "false", "active": False},
         {"id": "p4", "available_quantity": -3.7} | priced("12.5"),

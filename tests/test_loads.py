@@ -22,7 +22,8 @@ def test_a_second_product_load_inserts_nothing(spark, target):
 
 
 def test_invoice_loads_repeat_unless_told_to_skip(spark, target):
-    batch = conform_columns(frame(spark, "invoice_id string, item_id string", (" i1 ", "a"), (" ", "a")), INVOICES.layout)
+    ids = frame(spark, "invoice_id string, item_id string", (" i1 ", "a"), (" ", "a"))
+    batch = conform_columns(ids, INVOICES.layout)
     assert [loads.load_invoices(batch, target, skip).rows_inserted for skip in (False, True, False)] == [2, 0, 2]
     assert values(target.read(), "invoice_id")[:2] == [" i1 "] * 2
 
@@ -42,7 +43,8 @@ def test_merging_again_changes_nothing(spark, target):
     landed = records(spark, {"id": "a", "email": "older"}, {"id": "a"}, {"id": "c"}, {}, {"id": "a", "city": 1})
     counts = [merges.upsert_latest(landed, target, CUSTOMERS) for _ in range(2)]
     assert [tuple(count.values()) for count in counts] == [(1, 1, 0, 2), (0, 0, 2, 2)]
-    assert values(target.read(), "customer_id", "customer_email") == [("a", None), ("b", "old"), ("b", "old"), ("c", None)]
+    found = values(target.read(), "customer_id", "customer_email")
+    assert found == [("a", None), ("b", "old"), ("b", "old"), ("c", None)]
     assert values(target.read(REJECTS), "record_id", "reason") == [(4, "no_id"), (5, "bad_city")]
 
 
@@ -52,7 +54,8 @@ def test_a_refetched_invoice_loses_its_removed_lines(spark, target):
     landed = records(spark, {"id": " i1", "items": [{"id": "a"}]}, {"id": "i1", "items": [{"id": "c"}, 4]}, {"id": " "})
     for _ in range(2):
         merges.replace_invoices(landed, target)
-        assert values(target.read(), "invoice_id", "item_id", "action") == [("I1", "z", "kept"), ("i1", "a", "replaced")]
+        found = values(target.read(), "invoice_id", "item_id", "action")
+        assert found == [("I1", "z", "kept"), ("i1", "a", "replaced")]
     assert values(target.read(REJECTS), "reason") == ["bad_item", "no_id"]
 
 
@@ -70,7 +73,8 @@ def test_a_refresh_rewrites_only_touched_months(spark, target):
     grown = table(spark, "stg_invoices", *first, line("moves", "2023-03-01", 0.75), line("new", "soon", 1))
     assert lines.refresh_monthly_lines(grown, target) == ["2023-02", "2023-03", "unknown"]
     assert lines.refresh_monthly_lines(grown, target) == []
-    assert values(target.read(), "month", "invoice_id") == [("2023-01", "stays"), ("2023-03", "moves"), ("unknown", "new")]
+    found = values(target.read(), "month", "invoice_id")
+    assert found == [("2023-01", "stays"), ("2023-03", "moves"), ("unknown", "new")]
     assert files("2023-01") == january and not files("2023-02")
 
 

@@ -49,7 +49,8 @@ def test_categories_of_later_products_are_mostly_right(results, large):
 
 def test_forecasts_beat_repeating_the_last_month(results, large):
     forecast = results["forecast_product_demand"]
-    monthly = f"SELECT product_id, @month{{day}}, sum(item_quantity) {PURCHASES} AND product_id IS NOT NULL GROUP BY ALL"
+    monthly = f"""SELECT product_id, @month{{day}}, sum(item_quantity) {PURCHASES}
+                  AND product_id IS NOT NULL GROUP BY ALL"""
     units = {row[:2]: row[2] for row in select(large, monthly)}
     assert Counter(forecast.product_id) == {product: 3 for product, month in units if month < jobs.FORECAST_START}
     assert list(forecast.actual_units) == [units.get((row.product_id, row.month), 0) for row in forecast.itertuples()]
@@ -98,11 +99,11 @@ def test_recommendations_are_new_and_beat_popularity(results, large):
 
 def test_misspelt_accounts_are_merged_without_a_shared_contact(spark, large):
     staged = read_rows(large, "stg_customers")
-    named = {row["customer_id"]: row for row in staged if len(row["customer_name"]) > 15 and row["customer_id"] != "None"}
+    names = {row["customer_id"]: row["customer_name"] for row in staged if len(row["customer_name"]) > 15}
     # Made-up second accounts: the name lacks a letter, and there is no address or contact.
     twins = [
-        {"customer_id": f"twin of {key}", "customer_name": named[key]["customer_name"][:5] + named[key]["customer_name"][6:]}
-        for key in random.Random(3).sample(sorted(named), 40)
+        {"customer_id": f"twin of {key}", "customer_name": names[key][:5] + names[key][6:]}
+        for key in random.Random(3).sample(sorted(names.keys() - {"None"}), 40)
     ]
     parties = match_customers(table(spark, "stg_customers", *staged, *twins)).toPandas().set_index("customer_id")
     merged = [parties.party_id[key] == parties.party_id[key[8:]] for key in (twin["customer_id"] for twin in twins)]
@@ -113,7 +114,8 @@ def test_misspelt_accounts_are_merged_without_a_shared_contact(spark, large):
 def test_predictions_depend_neither_on_row_order_nor_on_the_future(spark, datasets, tmp_path):
     names = ("stg_customers", "stg_products", "stg_invoices")
     tables = {name: read_rows(datasets["realistic"], name)[::-1] for name in names}
-    first_loads = dict(select(datasets["realistic"], "SELECT product_id, min(loaded_at) FROM stg_products GROUP BY ALL"))
+    loads = "SELECT product_id, min(loaded_at) FROM stg_products GROUP BY ALL"
+    first_loads = dict(select(datasets["realistic"], loads))
     for row in tables["stg_products"]:
         if first_loads[row["product_id"]].date() >= jobs.CATEGORY_CUT_OFF:
             row["category_name"] = "Changed"
@@ -124,19 +126,21 @@ def test_predictions_depend_neither_on_row_order_nor_on_the_future(spark, datase
     original, changed = run_models(spark, datasets["realistic"]), run_models(spark, write_tables(tmp_path, **tables))
     for name in original.keys() - {"customer_segments"}:
         outputs = [result[name].drop(columns=list(OUTCOMES), errors="ignore") for result in (original, changed)]
-        assert sorted(outputs[0].to_csv(index=False).splitlines()) == sorted(outputs[1].to_csv(index=False).splitlines())
+        before, after = (sorted(output.to_csv(index=False).splitlines()) for output in outputs)
+        assert before == after, name
 
 
 @pytest.mark.parametrize("dataset", ["odd", "empty"])
 def test_models_cope_with_odd_and_empty_tables(spark, datasets, dataset):
     for name, result in run_models(spark, datasets[dataset]).items():
         assert result.empty == (dataset == "empty"), name
-        assert result.drop(columns=["actual_category", "match_probability"], errors="ignore").notna().all(axis=None), name
+        required = result.drop(columns=["actual_category", "match_probability"], errors="ignore")
+        assert required.notna().all(axis=None), name
 
 
 @pytest.mark.parametrize("different", [1, 5, 400])
 def test_equal_customers_share_a_segment_however_they_are_partitioned(spark, different):
-    habits = spark.range(1200).selectExpr("id", "3 AS recency_days", f"id % {different} AS frequency", "-1D AS monetary")
+    habits = spark.range(1200).selectExpr("3 AS recency_days", f"id % {different} AS frequency", "-1D AS monetary")
     segments = [set(values(segment_customers(habits.repartition(n)), "frequency", "segment")) for n in (1, 7)]
     assert segments[0] == segments[1] and len(segments[0]) == different
     assert {segment for _, segment in segments[0]} == set(range(min(different, 5)))
@@ -146,7 +150,8 @@ def test_own_purchases_decide_the_ranking(spark):
     baskets = {"painter": ["paint"], "mason": ["brick"], "everything": ["paint", "brush", "brick", "mortar"]}
     baskets |= {f"{kit[0]} {n}": kit for kit in (["paint", "brush"], ["brick", "mortar"]) for n in range(20)}
     rows = [(buyer, buyer, product, 1.0) for buyer, products in baskets.items() for product in products]
-    offers = recommend(frame(spark, "invoice_id string, customer_id string, product_id string, item_quantity double", *rows))
+    lines = frame(spark, "invoice_id string, customer_id string, product_id string, item_quantity double", *rows)
+    offers = recommend(lines)
     assert values(offers.where("customer_id IN ('painter', 'mason', 'everything')")) == [
         *[("mason", 1, "mortar"), ("mason", 2, "paint"), ("mason", 3, "brush")],
         *[("painter", 1, "brush"), ("painter", 2, "brick"), ("painter", 3, "mortar")],

@@ -26,7 +26,9 @@ LARGE_TABLES = {
 
 HOT_KEY_USES = {
     "join to own aggregate, then aggregate": lambda rows: (
-        lookup(rows, rows.groupBy("invoice_id").count(), ["invoice_id"]).groupBy("invoice_id").agg(F.max("notes"), F.max("count"))
+        lookup(rows, rows.groupBy("invoice_id").count(), ["invoice_id"])
+        .groupBy("invoice_id")
+        .agg(F.max("notes"), F.max("count"))
     ),
     "anti-join": lambda rows: lacking(rows, rows.where("loaded_at = 1"), ["invoice_id"]),
     "current lines": lambda rows: current_lines(rows, "invoice_id").groupBy("invoice_id").count(),
@@ -42,7 +44,8 @@ def test_flattening_and_cleaning_stay_in_one_stage_and_parse_once(spark, dataset
 
 def test_key_scans_read_only_the_key(spark, datasets):
     plan = plan_of(all_jobs()["scan_keys"](spark, datasets["realistic"]))
-    assert re.findall(r"ReadSchema: struct<(.*?)>", plan) == ["customer_id:string", "product_id:string", "invoice_id:string"]
+    found = re.findall(r"ReadSchema: struct<(.*?)>", plan)
+    assert found == ["customer_id:string", "product_id:string", "invoice_id:string"]
 
 
 def test_the_first_page_filter_reaches_the_scan(spark, datasets):
@@ -51,7 +54,8 @@ def test_the_first_page_filter_reaches_the_scan(spark, datasets):
 
 
 def test_top_products_are_cut_before_the_last_shuffle(spark, datasets):
-    assert re.search("WindowGroupLimit.*Partial", plan_of(all_jobs()["top_products_by_month"](spark, datasets["realistic"])))
+    plan = plan_of(all_jobs()["top_products_by_month"](spark, datasets["realistic"]))
+    assert re.search("WindowGroupLimit.*Partial", plan)
 
 
 @pytest.mark.parametrize("use", HOT_KEY_USES)

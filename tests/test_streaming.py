@@ -103,7 +103,11 @@ def test_a_newer_invoice_withdraws_the_older_one(land, target):
 def test_a_late_announcement_shortens_the_wait(spark, land, target):
     staged = table(spark, "stg_customers", {"customer_id": "old"})
     billed = [record(second, {"customer": {"id": name}}) for second, name in [(10, 7), (20, "7"), (30, 7), (5, "old")]]
-    steps = [(billed, [], None, 3), ([], [record(30, {"id": "7"})], at(30), 2), ([], [record(15, {"id": 7})], at(15), 1)]
+    steps = [
+        (billed, [], None, 3),
+        ([], [record(30, {"id": "7"})], at(30), 2),
+        ([], [record(15, {"id": 7})], at(15), 1),
+    ]
     for invoices, customers, known_at, waiting in steps:
         streams = land("invoice_records", *invoices), land("customer_records", *customers)
         monitors.stream_late_customers(*streams, staged, target).awaitTermination()

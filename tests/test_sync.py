@@ -13,7 +13,8 @@ from tests.support import at, attempt, log, table, values
 
 
 def invoice_page(page: int, *item_ids: str, invoice_id: str | None = "i1", **columns) -> dict:
-    return attempt(page, [{"id": invoice_id, "items": [{"id": name} for name in item_ids]}], entity="invoices", **columns)
+    invoice = {"id": invoice_id, "items": [{"id": name} for name in item_ids]}
+    return attempt(page, [invoice], entity="invoices", **columns)
 
 
 def test_a_new_id_goes_to_the_first_run_that_has_it(spark, target):
@@ -30,7 +31,8 @@ def test_a_new_id_goes_to_the_first_run_that_has_it(spark, target):
 
     appended = [("A", "z-early"), ("None", "a-late"), ("a", None), ("b", "z-early"), ("b", "z-early")]
     assert values(target.read(), "product_id", "run_id") == appended
-    assert values(target.read(REJECTS), "run_id", "page", "pos", "reason", "doc") == [("z-early", 1, 4, "not_object", "5")]
+    found = values(target.read(REJECTS), "run_id", "page", "pos", "reason", "doc")
+    assert found == [("z-early", 1, 4, "not_object", "5")]
     assert values(target.read(sync.RUNS), "run_id", "stop_reason") == [("a-late", "http_error"), ("z-early", "end")]
     assert (report.records, report.rows_extracted, report.rows_skipped, report.rows_inserted) == (7, 6, 2, 4)
     assert target.marks["report"]["target_rows"] == 5
