@@ -5,11 +5,10 @@ import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.dates import month_start, parse_day
+from ledgerloom.functions.dates import month_start
 from ledgerloom.functions.numbers import money_sum, quantity_sum
-from ledgerloom.functions.text import non_blank
-from ledgerloom.operators.invoices import check_invoices, invoice_lines
-from ledgerloom.operators.keyed import latest, lookup
+from ledgerloom.operators.invoices import quantities_sold
+from ledgerloom.operators.keyed import lookup
 from ledgerloom.operators.ordered import in_blocks, scan_ordered, sum_before
 from ledgerloom.operators.pairs import co_occurrences
 from ledgerloom.operators.products import latest_products
@@ -51,13 +50,8 @@ def stock_cover(
 
     Each invoice counts once, by its newest record that has lines. Products that share a code each get all its sales.
     """
-    with_lines = check_invoices(invoice_records).where("NOT item_pos <=> 0").drop("doc")
-    versions = with_lines.withColumn("version_of", non_blank("record.id")).where("version_of IS NOT NULL")
-    recent = invoice_lines(latest(versions, ["version_of"])).where(
-        parse_day("invoice_date").between(last_day - datetime.timedelta(days - 1), last_day)
-    )
-    by_code = recent.where("product_id != ''").groupBy(F.expr("product_id AS product_code"))
-    sold = by_code.agg(quantity_sum("item_quantity").alias("units"))
+    recent = quantities_sold(invoice_records, last_day - datetime.timedelta(days - 1), last_day)
+    sold = recent.where("product_code != ''").groupBy("product_code").agg(quantity_sum("quantity").alias("units"))
     products = latest_products(product_records, "product_code", "product_stock", "has_stock_control")
     stocked = products.where("has_stock_control = 1 AND product_stock IS NOT NULL")
     return lookup(stocked, sold, ["product_code"]).selectExpr(

@@ -9,28 +9,13 @@ from ledgerloom.functions.dates import month_start
 from ledgerloom.functions.numbers import cents, money_sum
 from ledgerloom.operators.graph import trace_roots
 from ledgerloom.operators.keyed import earliest, having, latest, lookup
-from ledgerloom.operators.lines import current_lines
 from ledgerloom.workspace import materialize
 
 FACT_COLUMNS = (
-    "invoice_id",
-    "item_id",
-    "invoice_day",
-    "document_type",
-    "customer_id",
-    "customer_found",
-    "customer_state_name",
-    "customer_city_name",
-    "product_code",
-    "product_found",
-    "category_name",
-    "brand",
-    "seller_name",
-    "warehouse_name",
-    "item_quantity",
-    "item_total",
-    "item_tax",
-    "item_discount",
+    *("invoice_id", "item_id", "invoice_day", "document_type"),
+    *("customer_id", "customer_found", "customer_state_name", "customer_city_name"),
+    *("product_code", "product_found", "category_name", "brand"),
+    *("seller_name", "warehouse_name", "item_quantity", "item_total", "item_tax", "item_discount"),
 )
 
 CUBE_DIMENSIONS = ("month", "category_name", "customer_state_name")
@@ -47,20 +32,19 @@ def _one_per_key(stored: DataFrame, key: str, found: str, *attributes: str) -> D
     return chosen.selectExpr(key, *attributes, f"true AS {found}")
 
 
-def sales_fact(staged: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Every current line with its customer's place and its product's category and brand.
+def sales_fact(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Every line with its customer's place and its product's category and brand.
 
     Staging may hold an id or a code several times or not at all; neither multiplies nor loses a line.
     """
-    own = [name for name in FACT_COLUMNS if name in staged.columns]
-    lines = current_lines(staged, *own, "day", "product_id")
     lines = lines.withColumnsRenamed({"day": "invoice_day", "product_id": "product_code"})
     customers = customers.where("customer_id IS NOT NULL")
     buyers = _one_per_key(customers, "customer_id", "customer_found", "customer_state_name", "customer_city_name")
     products = products.where("product_code != ''")
     goods = _one_per_key(products, "product_code", "product_found", "category_name", "brand")
     joined = lookup(lookup(lines, buyers, ["customer_id"]), goods, ["product_code"])
-    return joined.fillna(False, ["customer_found", "product_found"]).selectExpr(*FACT_COLUMNS)
+    available = [name for name in FACT_COLUMNS if name in joined.columns]
+    return joined.fillna(False, ["customer_found", "product_found"]).selectExpr(*available)
 
 
 def _level(dimensions: Sequence[str]) -> int:

@@ -9,17 +9,20 @@ import os
 from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.operators.entities import ENTITIES
+from ledgerloom.operators.entities import CUSTOMERS, ENTITIES, PRODUCTS, UNSEEN_INVOICE_LINES
 from ledgerloom.plans.catalog import AREAS, Job, all_jobs, jobs_in
 from ledgerloom.plans.streams import Streams
 from ledgerloom.session import build_session
 from ledgerloom.sources import service
+from ledgerloom.sources.database import DatabaseTable
+from ledgerloom.sources.tables import read_table
 from ledgerloom.sources.target import ROWS, Target
 from ledgerloom.streaming.runner import Schedule
 
 TOKEN_VARIABLE = "LEDGERLOOM_TOKEN"
+EXPORTS = {entity.name: entity for entity in (CUSTOMERS, PRODUCTS, UNSEEN_INVOICE_LINES)}
 
 
 def _assignment(text: str) -> tuple[str, str]:
@@ -39,6 +42,10 @@ def job_options(job: Job, given: Mapping[str, str]) -> dict[str, Any]:
     return {name: readers.get(type(defaults[name]), str)(text) for name, text in given.items()}
 
 
+def _session(arguments: argparse.Namespace) -> SparkSession:
+    return build_session(arguments.master, dict(arguments.conf))
+
+
 def _describe(title: str, functions: Mapping[str, Callable]) -> None:
     print(title)
     for name, function in functions.items():
@@ -59,7 +66,7 @@ def _any(rows: DataFrame, column: str, condition: str) -> bool:
 def _run(arguments: argparse.Namespace) -> int:
     job = all_jobs()[arguments.job]
     options = job_options(job, dict(arguments.set) | ({"out_dir": arguments.out} if arguments.out else {}))
-    result = job(build_session(arguments.master), arguments.data, **options)
+    result = job(_session(arguments), arguments.data, **options)
     if arguments.result:
         result.write.parquet(arguments.result)
     else:
@@ -68,7 +75,7 @@ def _run(arguments: argparse.Namespace) -> int:
 
 
 def _stream(arguments: argparse.Namespace) -> int:
-    spark = build_session(arguments.master)
+    spark = _session(arguments)
     streams = Streams(spark, arguments.landing, arguments.data, Schedule(arguments.every), arguments.max_files)
     Streams.by_name()[arguments.name](streams).awaitTermination()
     return 0
@@ -77,7 +84,7 @@ def _stream(arguments: argparse.Namespace) -> int:
 def _fetch(arguments: argparse.Namespace) -> int:
     if TOKEN_VARIABLE not in os.environ:
         raise SystemExit(f"Put the service's access token in the environment variable {TOKEN_VARIABLE}.")
-    spark = build_session(arguments.master)
+    spark = _session(arguments)
     log = Target(spark, f"{arguments.data}/fetch_log")
     headers = {"Authorization": f"Bearer {os.environ[TOKEN_VARIABLE]}", **dict(arguments.header)}
     fetcher = service.Fetcher(service.HttpService(arguments.url, headers, dict(arguments.query)), arguments.connections)
@@ -89,15 +96,24 @@ def _fetch(arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _export(arguments: argparse.Namespace) -> int:
+    spark, entity = _session(arguments), EXPORTS[arguments.entity]
+    staged = read_table(spark, arguments.data, entity.staging_table).select(entity.layout.names)
+    table = DatabaseTable.from_settings(spark, entity.staging_table, entity.key)
+    table.create_if_missing(staged.limit(0))
+    print(table.load_new_rows(staged, entity.load_keys))
+    return 0
+
+
 def _show(arguments: argparse.Namespace) -> int:
-    committed = Target(build_session(arguments.master), arguments.target).begin()
+    committed = Target(_session(arguments), arguments.target).begin()
     print(json.dumps(committed.marks, indent=2))
     committed.read(arguments.table).show(arguments.rows)
     return 0
 
 
 def _compact(arguments: argparse.Namespace) -> int:
-    with Target(build_session(arguments.master), arguments.target).begin() as change:
+    with Target(_session(arguments), arguments.target).begin() as change:
         change.compact(arguments.table)
     print(*change.unused_folders(), sep="\n")
     return 0
@@ -105,9 +121,10 @@ def _compact(arguments: argparse.Namespace) -> int:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ledgerloom", description=__doc__)
+    pairs = {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
     parser.add_argument("--master", help="Spark master; by default the one given to spark-submit, else local")
+    parser.add_argument("--conf", help="a Spark setting", **pairs)
     commands = parser.add_subparsers(required=True)
-    pairs = {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
 
     def command(name: str, action: Callable[[argparse.Namespace], int], purpose: str) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=purpose)
@@ -142,6 +159,10 @@ def _parser() -> argparse.ArgumentParser:
     fetch.add_argument("--query", help="a further query parameter, such as page_size=100", **pairs)
     fetch.add_argument("--connections", type=int, default=8)
 
+    export = command("export", _export, "insert the staged rows that the configured database lacks, all or nothing")
+    export.add_argument("entity", choices=EXPORTS)
+    export.add_argument("--data", required=True, help="folder of the staging tables")
+
     show = command("show", _show, "show a target's last report and the first rows of one of its tables")
     show.add_argument("target")
     show.add_argument("--table", default=ROWS)

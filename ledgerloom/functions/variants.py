@@ -25,7 +25,7 @@ KINDS = {
 }
 
 
-def member(value: ColumnOrName, path: str, as_type: str = "variant") -> Column:
+def member(value: ColumnOrName, path: str | Column, as_type: str = "variant") -> Column:
     """The value at ``path``, such as ``$.prices[0].value``; null if a step is missing or in a wrong container."""
     return F.try_variant_get(value, path, as_type)
 

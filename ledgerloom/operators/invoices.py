@@ -1,13 +1,17 @@
-"""Check invoice records and expand them into headers and lines. Nothing here shuffles."""
+"""Check invoice records and expand them into headers and lines."""
+
+import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions import ColumnOrName, variants
+from ledgerloom.functions import ColumnOrName, once, variants
+from ledgerloom.functions.dates import parse_day
 from ledgerloom.functions.numbers import money_total
 from ledgerloom.functions.text import non_blank
 from ledgerloom.operators import cleaning
 from ledgerloom.operators.documents import carried, decode, lineage
+from ledgerloom.operators.keyed import NEWEST, latest
 from ledgerloom.schemas import INVOICE_LINES
 
 _HEADER_MEMBERS = """
@@ -27,11 +31,18 @@ AMOUNTS_SHAPE = "struct<items: array<struct<code: string, price: variant, discou
 
 HEADER_COLUMNS = [name for name in INVOICE_LINES.names if not name.startswith(("invoice_id", "item_", "product_"))]
 
+_WRAPPED = "struct<value: variant>"
+_USABLE_ITEMS = "IF(item_pos IS NULL, record.items, slice(record.items, 1, item_pos))"
+
+
+def _unwrapped(amount: ColumnOrName) -> Column:
+    return variants.read_as(amount, _WRAPPED)["value"]
+
 
 def _item_fault(item: Column) -> Column:
     return (
         F.when(F.isnull(item), "bad_item")
-        .when(variants.is_filled_container(variants.member(item["price"], "$.value")), "bad_price")
+        .when(variants.is_filled_container(_unwrapped(item["price"])), "bad_price")
         .when(variants.is_filled_container(F.get(item["taxes"], 0)["value"]), "bad_tax")
     )
 
@@ -96,14 +107,12 @@ def invoice_headers(records: DataFrame) -> DataFrame:
 
 def invoice_items(records: DataFrame, scalar_price: bool = False) -> DataFrame:
     """The rows of :func:`invoice_lines` before ids are filled in, each with its raw ``item`` (null if placeholder)."""
-    # An invoice whose very first item is bad has no lines, and must not get the placeholder of an empty one.
-    usable = check_invoices(records).selectExpr(
-        "*", "IF(item_pos IS NULL, record.items, slice(record.items, 1, item_pos)) AS _items"
-    )
-    price = "try_variant_get(item.price, '$.value', 'variant')"
+    usable = check_invoices(records).selectExpr("*", f"{_USABLE_ITEMS} AS _items")
+    price = f"TRY_CAST(item.price AS {_WRAPPED}).value"
     items = (
         _with_header(usable, *carried(records), "_items", "item_pos AS _bad_pos")
         .selectExpr("* EXCEPT (_items)", "posexplode_outer(_items) AS (_place, item)")
+        # An invoice whose very first item is bad has no lines, and must not get the placeholder of an empty one.
         .where("_place IS NOT NULL OR _bad_pos IS NULL")
         .selectExpr(
             "* EXCEPT (_place, _bad_pos)",
@@ -129,7 +138,7 @@ def invoice_lines(records: DataFrame, scalar_price: bool = False) -> DataFrame:
     An invoice without items keeps one placeholder line at ``item_pos`` -1. A bad item ends its invoice, and the
     lines before it stay. Each line of an invoice without an id gets its own surrogate, the same on every rerun.
     ``product_id`` holds the item's code. A price is read from ``price.value``; a plain number counts as 0
-    unless ``scalar_price`` is set.
+    unless ``scalar_price`` is set. Nothing is shuffled.
     """
     return (
         invoice_items(records, scalar_price)
@@ -139,8 +148,23 @@ def invoice_lines(records: DataFrame, scalar_price: bool = False) -> DataFrame:
     )
 
 
+def quantities_sold(records: DataFrame, first_day: datetime.date, last_day: datetime.date) -> DataFrame:
+    """``product_code`` and ``quantity`` of the lines dated in a period, by each invoice's newest record with lines."""
+    usable = check_invoices(records).select(
+        non_blank("record.id").alias("source_id"),
+        *NEWEST,
+        F.when(parse_day("record.date").between(first_day, last_day), F.expr(_USABLE_ITEMS)).alias("items"),
+        once(F.expr("NOT item_pos <=> 0")).alias("has_lines"),
+    )
+    versions = usable.where("has_lines AND source_id IS NOT NULL").selectExpr(
+        "source_id", *NEWEST, "transform(items, item -> struct(item.code AS product_code, item.quantity)) AS sold"
+    )
+    sold = latest(versions, ["source_id"]).selectExpr("inline(sold)")
+    return sold.withColumn("quantity", variants.number("quantity"))
+
+
 def _plain_or_wrapped(value: ColumnOrName) -> Column:
-    return variants.amount(F.coalesce(variants.member(value, "$.value"), value))
+    return variants.amount(F.coalesce(_unwrapped(value), value))
 
 
 def line_amounts(records: DataFrame) -> DataFrame:

@@ -15,8 +15,7 @@ LAST_LOAD = "last_loaded_at"
 def last_loads(staged: DataFrame) -> DataFrame:
     """The rows that each invoice got from its last load, repeats included.
 
-    It takes out the superseded loads instead of looking up the last ones: they are far fewer, so that the lines
-    can often stay where they are.
+    Only the invoices with several loads are joined back. They are few, so the lines can often stay where they are.
     """
     loads = staged.groupBy("invoice_id").agg(F.expr("max(loaded_at) AS _last"), F.expr("min(loaded_at) AS _first"))
     reloaded = loads.where("_first < _last").drop("_first")
@@ -28,10 +27,11 @@ def current_lines(staged: DataFrame, *columns: str) -> DataFrame:
 
     Rows are distinct by all their columns, but those not asked for are shuffled only as a 128-bit fingerprint.
     """
-    others = [name for name in staged.columns if name not in columns]
-    wanted = [parse_day("invoice_date").alias(name) if name == "day" else name for name in columns]
-    high, low = fingerprint(*others)
-    return last_loads(staged).select(*wanted, high.alias("_high"), low.alias("_low")).distinct().select(*columns)
+    kept = ["invoice_id", "loaded_at", *(name for name in columns if name not in ("invoice_id", "loaded_at"))]
+    high, low = fingerprint(*(name for name in staged.columns if name not in columns))
+    wanted = [parse_day("invoice_date").alias(name) if name == "day" else name for name in kept]
+    narrow = staged.select(*wanted, high.alias("_high"), low.alias("_low"))
+    return last_loads(narrow).select(*columns, "_high", "_low").distinct().select(*columns)
 
 
 def dedupe_lines(staged: DataFrame, target: Target) -> None:

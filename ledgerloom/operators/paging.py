@@ -31,27 +31,32 @@ EXTRACT = ("run_id", "entity")
 PAGE = (*EXTRACT, "page")
 ATTEMPT = (*PAGE, "attempt")
 
-_SUMMARY_SHAPE = "struct<results: variant, pagination: struct<total_results: variant>>"
-
 
 def read_attempts(log: DataFrame, with_ids: bool = False) -> DataFrame:
     """Each log row with its body reduced to ``records``, ``declared_total`` and ``failure`` (null for a good page).
 
     ``with_ids`` also keeps the records' ids as text, in the array ``ids``.
     """
-    answered = log.withColumn("body", F.expr(f"IF(status = {OK}, body, NULL)"))
-    parsed = decode(answered, "body", _SUMMARY_SHAPE, "content").withColumn(
-        "records", F.coalesce(variants.length("content.results"), F.lit(0))
-    )
+    element = "struct<id: string>" if with_ids else "struct<>"
+    shape = f"struct<results: array<{element}>, pagination: struct<total_results: variant>>"
+    parsed = decode(log.withColumn("body", F.expr(f"IF(status = {OK}, body, NULL)")), "body", shape, "content")
+    # Only the few bodies without a results array are read again, to tell an ending from a broken page.
+    unlisted = parsed.withColumn("body", F.expr("IF(content.results IS NULL, body, NULL)"))
     failure = (
-        F.when(F.expr("records > 0"), None)
+        F.when(F.expr("array_size(content.results) > 0"), None)
         .when(F.expr(f"status != {OK}"), "http_error")
-        .when(F.isnull("content") | variants.truthy("content.results"), "bad_body")
+        .when(F.isnull("content") | variants.truthy("odd.results"), "bad_body")
         .otherwise("end")
     )
-    ids = [F.expr("TRY_CAST(content.results AS array<struct<id: string>>).id AS ids")] if with_ids else []
-    declared_total = variants.strict_integer("content.pagination.total_results").alias("declared_total")
-    return parsed.select(*ATTEMPT, "status", "fetched_at", "records", declared_total, failure.alias("failure"), *ids)
+    return decode(unlisted, "body", "struct<results: variant>", "odd").select(
+        *ATTEMPT,
+        "status",
+        "fetched_at",
+        F.expr("coalesce(array_size(content.results), 0L) AS records"),
+        variants.strict_integer("content.pagination.total_results").alias("declared_total"),
+        failure.alias("failure"),
+        *([F.expr("content.results.id AS ids")] if with_ids else []),
+    )
 
 
 def answer_pages(attempts: DataFrame, max_retries: int = MAX_RETRIES) -> DataFrame:

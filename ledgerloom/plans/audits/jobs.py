@@ -4,14 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.analytics import duplicates, receivables
 from ledgerloom.operators.entities import CUSTOMERS, ENTITIES, INVOICES, PRODUCTS, Entity, for_each
-from ledgerloom.operators.lines import current_lines
 from ledgerloom.plans.outputs import output
 from ledgerloom.quality import billing, drift, payloads, staging
-from ledgerloom.sources.tables import read_table
-
-
-def _lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return current_lines(read_table(spark, data_dir, "stg_invoices"), *columns)
+from ledgerloom.sources.tables import read_lines, read_table
 
 
 def validate_invoice_schema(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -55,7 +50,7 @@ def ignored_product_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the customers and product codes that invoice lines name but staging lacks, with the revenue affected."""
-    lines = _lines(spark, data_dir, "invoice_id", "customer_id", "product_id", "item_total")
+    lines = read_lines(spark, data_dir, "invoice_id", "customer_id", "product_id", "item_total")
     customers, products = read_table(spark, data_dir, "stg_customers"), read_table(spark, data_dir, "stg_products")
     return staging.orphan_references(lines, customers, products)
 
@@ -73,7 +68,7 @@ def invoice_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def double_billed_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find different invoices that bill the same customer for the same goods on the same day."""
-    lines = _lines(spark, data_dir, "invoice_id", "customer_id", "day", "product_id", "item_quantity", "item_total")
+    lines = read_lines(spark, data_dir, "invoice_id", "customer_id", "day", "product_id", "item_quantity", "item_total")
     return billing.double_billed(lines)
 
 
@@ -85,7 +80,8 @@ def list_price_at_sale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_outliers(spark: SparkSession, data_dir: str, factor: int = 3) -> DataFrame:
     """Flag invoice lines whose unit price is far from the product's usual one, such as a slipped decimal point."""
-    return billing.price_outliers(_lines(spark, data_dir, "invoice_id", "item_id", "product_id", "item_price"), factor)
+    lines = read_lines(spark, data_dir, "invoice_id", "item_id", "product_id", "item_price")
+    return billing.price_outliers(lines, factor)
 
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,27 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.analytics import customers, estimates, products, receivables, sales
 from ledgerloom.functions.dates import month_label
-from ledgerloom.operators.lines import current_lines
 from ledgerloom.plans.outputs import output
-from ledgerloom.sources.tables import read_table
+from ledgerloom.sources.tables import read_lines, read_table
 
 SCORING_DAY = datetime.date(2023, 7, 1)
 LAST_SALES_DAY = datetime.date(2024, 3, 31)
 AGING_DAY = datetime.date(2024, 4, 1)
 
 
-def _lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return current_lines(read_table(spark, data_dir, "stg_invoices"), *columns)
-
-
-def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = (read_table(spark, data_dir, name) for name in ("stg_invoices", "stg_customers", "stg_products"))
-    return sales.sales_fact(*tables)
+def _fact(spark: SparkSession, data_dir: str, *details: str) -> DataFrame:
+    lines = read_lines(spark, data_dir, "invoice_id", "day", "customer_id", "product_id", "item_total", *details)
+    dimensions = (read_table(spark, data_dir, name) for name in ("stg_customers", "stg_products"))
+    return sales.sales_fact(lines, *dimensions)
 
 
 def build_sales_fact(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Join the three staging tables into one typed sales table, written by invoice month."""
-    fact = _fact(spark, data_dir).withColumn("month", month_label("invoice_day"))
+    labels = ("item_id", "document_type", "seller_name", "warehouse_name")
+    amounts = ("item_quantity", "item_tax", "item_discount")
+    fact = _fact(spark, data_dir, *labels, *amounts).withColumn("month", month_label("invoice_day"))
     return output(spark, out_dir, "sales_fact").replace(fact, ["month"]).drop("month")
 
 
@@ -37,29 +35,29 @@ def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tax_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the sales, tax and discounts of each month by document type and tax classification."""
-    lines = _lines(spark, data_dir, "day", "document_type", "product_id", "item_total", "item_tax", "item_discount")
+    lines = read_lines(spark, data_dir, "day", "document_type", "product_id", "item_total", "item_tax", "item_discount")
     return sales.tax_summary(lines, read_table(spark, data_dir, "stg_products"))
 
 
 def seller_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each seller's monthly revenue, share of the month and year-to-date total."""
-    return sales.seller_monthly_sales(_lines(spark, data_dir, "invoice_id", "seller_name", "day", "item_total"))
+    return sales.seller_monthly_sales(read_lines(spark, data_dir, "invoice_id", "seller_name", "day", "item_total"))
 
 
 def correction_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace credit and debit notes back to the original invoice, and net the amounts of each chain."""
-    return sales.correction_chains(_lines(spark, data_dir, "invoice_number", "reference_number", "item_total"))
+    return sales.correction_chains(read_lines(spark, data_dir, "invoice_number", "reference_number", "item_total"))
 
 
 def top_products_by_month(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """Rank the best-selling products of each month by net revenue."""
-    lines = _lines(spark, data_dir, "day", "product_id", "item_total", "item_quantity")
+    lines = read_lines(spark, data_dir, "day", "product_id", "item_total", "item_quantity")
     return products.top_products_by_month(lines, top)
 
 
 def product_abc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class products A, B or C by their cumulative share of revenue."""
-    return products.product_abc(_lines(spark, data_dir, "product_id", "item_total"))
+    return products.product_abc(read_lines(spark, data_dir, "product_id", "item_total"))
 
 
 def stock_cover(spark: SparkSession, data_dir: str, last_day: datetime.date = LAST_SALES_DAY) -> DataFrame:
@@ -70,17 +68,17 @@ def stock_cover(spark: SparkSession, data_dir: str, last_day: datetime.date = LA
 
 def basket_rules(spark: SparkSession, data_dir: str, min_baskets: int = 3) -> DataFrame:
     """Find products that are bought together on one invoice, with confidence and lift."""
-    return products.basket_rules(_lines(spark, data_dir, "invoice_id", "product_id", "item_quantity"), min_baskets)
+    return products.basket_rules(read_lines(spark, data_dir, "invoice_id", "product_id", "item_quantity"), min_baskets)
 
 
 def customer_rfm(spark: SparkSession, data_dir: str, as_of: datetime.date = SCORING_DAY) -> DataFrame:
     """Score every customer from 1 to 5 on how recently, how often and how much they buy."""
-    return customers.customer_rfm(_lines(spark, data_dir, "customer_id", "invoice_id", "day", "item_total"), as_of)
+    return customers.customer_rfm(read_lines(spark, data_dir, "customer_id", "invoice_id", "day", "item_total"), as_of)
 
 
 def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many customers from each first-purchase month come back in later months."""
-    return customers.customer_cohorts(_lines(spark, data_dir, "customer_id", "day", "item_quantity"))
+    return customers.customer_cohorts(read_lines(spark, data_dir, "customer_id", "day", "item_quantity"))
 
 
 def receivables_aging(spark: SparkSession, data_dir: str, as_of: datetime.date = AGING_DAY) -> DataFrame:
@@ -102,7 +100,7 @@ def approx_active_customers(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def approx_invoice_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and upper percentiles of invoice value per warehouse."""
-    lines = _lines(spark, data_dir, "invoice_id", "warehouse_name", "document_type", "item_total")
+    lines = read_lines(spark, data_dir, "invoice_id", "warehouse_name", "document_type", "item_total")
     return estimates.invoice_quantiles(lines)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerloom.functions import variants
+from ledgerloom.functions import once, variants
 from ledgerloom.operators.documents import carried, decode
 from ledgerloom.operators.invoices import invoice_items
 from ledgerloom.schemas import DOUBLE, TEXT, layout
@@ -55,31 +55,36 @@ def _json_type(declared: T.DataType) -> str:
     return next(name for spark_type, name in _JSON_TYPES.items() if isinstance(declared, spark_type))
 
 
-def _finding(path: Column, expected: str, found: Column) -> Column:
+def _skeleton(declared: T.DataType) -> str:
+    """The declared containers, with every other value left as it is."""
+    if isinstance(declared, T.StructType):
+        return "struct<" + ", ".join(f"`{field.name}`: {_skeleton(field.dataType)}" for field in declared) + ">"
+    return f"array<{_skeleton(declared.elementType)}>" if isinstance(declared, T.ArrayType) else "variant"
+
+
+def _violation(path: Column, expected: str, found: Column) -> Column:
     return F.struct(path.alias("path"), F.lit(expected).alias("expected"), found.alias("found"))
 
 
-def _findings(base: Column, label: Column, path: str, declared: T.DataType) -> list[Column]:
-    """Arrays of the expected and found type of the value at ``path`` under ``base``, and of all declared in it.
+def _violations(value: Column, path: Column, declared: T.DataType) -> list[Column]:
+    """Arrays of the violations at and below one ``value`` of the skeleton, with nulls for what passes.
 
-    A path into a value of the wrong type leads nowhere, so nothing is found inside such a value.
+    A container of the wrong type is null in the skeleton, so nothing inside it is checked, and only then is the
+    record consulted for what it is.
     """
-    found = variants.kind(variants.member(base, f"${path}"))
+    expected = _json_type(declared)
     inner = []
     if isinstance(declared, T.StructType):
-        found = F.when(F.isnotnull(variants.member(base, f"${path}", "struct<>")), "object").otherwise(found)
         for field in declared:
-            inner += _findings(base, label, f"{path}.{field.name}", field.dataType)
+            inner += _violations(value[field.name], F.concat(path, F.lit(f".{field.name}")), field.dataType)
     elif isinstance(declared, T.ArrayType):
-        found = F.when(F.isnotnull(variants.member(base, f"${path}", "array<struct<>>")), "array").otherwise(found)
 
         def in_element(element: Column, place: Column) -> Column:
-            indexed = F.concat(label, F.lit(f"{path}["), place.cast("string"), F.lit("]"))
-            return F.concat(*_findings(element, indexed, "", declared.elementType))
+            return F.concat(*_violations(element, F.format_string("%s[%d]", path, place), declared.elementType))
 
-        elements = variants.member(base, f"${path}", "array<variant>")
-        inner = [F.coalesce(F.flatten(F.transform(elements, in_element)), F.array())]
-    return [F.array(_finding(F.concat(label, F.lit(path)), _json_type(declared), found)), *inner]
+        inner = [F.coalesce(F.flatten(F.transform(value, in_element)), F.array())]
+    found = variants.kind(F.when(F.isnull(value), variants.member("record", path)) if inner else value)
+    return [F.array(F.when(~found.isin(expected, "null"), _violation(path, expected, found))), *inner]
 
 
 def with_violations(records: DataFrame, schema: T.StructType) -> DataFrame:
@@ -87,15 +92,11 @@ def with_violations(records: DataFrame, schema: T.StructType) -> DataFrame:
 
     Missing, null and undeclared members pass. The record itself must be an object.
     """
-    doc = F.col("record")
-    root = _finding(F.lit("$"), "object", F.coalesce(variants.kind(doc), F.lit("invalid")))
-    wrong = F.filter(
-        F.concat(*_findings(doc, F.lit("$"), "", schema)),
-        lambda finding: ~finding["found"].isin(finding["expected"], "null"),
-    )
-    violations = F.when(variants.is_object(doc), wrong).otherwise(F.array(root))
-    checked = decode(records, "doc").withColumn("violations", violations)
-    typed = F.when(F.expr("size(violations) = 0"), variants.read_as(doc, schema.simpleString()))
+    parsed = decode(records, "doc").withColumn("skeleton", once(variants.read_as("record", _skeleton(schema))))
+    no_object = _violation(F.lit("$"), "object", F.coalesce(variants.kind("record"), F.lit("invalid")))
+    inside = F.array_compact(F.concat(*_violations(F.col("skeleton"), F.lit("$"), schema)))
+    checked = parsed.withColumn("violations", F.when(F.isnull("skeleton"), F.array(no_object)).otherwise(inside))
+    typed = F.when(F.expr("size(violations) = 0"), variants.read_as("record", schema.simpleString()))
     return checked.select(*carried(records), "violations", typed.alias("typed"))
 
 

@@ -2,7 +2,7 @@
 
 import logging
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field, replace
 from itertools import pairwise
@@ -55,13 +55,13 @@ class DatabaseTable:
         """Create the table with ``rows``, whose keys must not be null. An existing table is left as it is."""
         self._write(rows, "ignore", createTableColumnTypes=f"{self.key} VARCHAR({key_length})")
 
-    def load_new_rows(self, rows: DataFrame) -> LoadCounts:
-        """Insert the rows whose key the table lacks, all or nothing.
+    def load_new_rows(self, rows: DataFrame, keys: Sequence[str] = ()) -> LoadCounts:
+        """Insert the rows whose ``keys``, by default the table's own key, it lacks, all or nothing.
 
         Spark compares the keys, so that case and trailing spaces count whatever the database's collation.
         """
         batch, extracted = materialize_with(rows, "count(1)")
-        counts = LoadCounts(extracted, self.append(new_rows(batch, self.read(), [self.key])))
+        counts = LoadCounts(extracted, self.append(new_rows(batch, self.read(), keys or [self.key])))
         logger.info("%s: %s", self.name, counts._asdict())
         return counts
 

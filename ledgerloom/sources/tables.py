@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.operators.lines import current_lines
 from ledgerloom.schemas import TABLES
 from ledgerloom.sources.target import ROWS, Target
 
@@ -21,3 +22,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if committed.has(ROWS):
         return committed.read().select(TABLES[name].names)
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+
+
+def read_lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """``columns`` of the staged invoice lines as reports count them; see :func:`current_lines`."""
+    return current_lines(read_table(spark, data_dir, "stg_invoices"), *columns)

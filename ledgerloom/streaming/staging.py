@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerloom.operators import paging
 from ledgerloom.operators.documents import drop_sound_docs, lineage, rejects
 from ledgerloom.operators.entities import INVOICES, Entity
 from ledgerloom.operators.keyed import earliest, having, lacking
@@ -23,18 +24,23 @@ def _declare_tables(target: Target, records: DataFrame, entity: Entity) -> None:
         change.declare(layout(records.select(lineage(records)).schema, FAULT), REJECTS)
 
 
-def stream_new_rows(records: DataFrame, entity: Entity, target: Target, schedule: Schedule = DRAIN) -> StreamingQuery:
+def stream_new_rows(landed: DataFrame, entity: Entity, target: Target, schedule: Schedule = DRAIN) -> StreamingQuery:
     """Append each customer or product id that ``target`` lacks, from its first well-formed record to land.
 
-    The target is the only state, so a late record loads like any other and replaying the stream adds no rows.
+    What lands is either single records, in order of ``record_id``, or the entity's accepted pages, in order of
+    ``fetched_at``. The target is the only state, so a late record loads like any other and a replay adds nothing.
     """
+    records, order = landed, ["record_id"]
+    if "body" in landed.columns:
+        records = paging.unnest_results(paging.with_results(landed.select("run_id", "page", "fetched_at", "body")))
+        order = ["fetched_at", *lineage(records)]
     _declare_tables(target, records, entity)
 
     def load(batch: DataFrame, change: Change) -> None:
         with cached(drop_sound_docs(entity.check(batch))) as checked:
             unseen = new_rows_of_increment(entity.flatten(checked), change.read(ROWS), [entity.key])
-            firsts = earliest(unseen, [entity.key], ["record_id"]).withColumn("loaded_at", load_time())
-            unlisted = lacking(rejects(checked), change.read(REJECTS), ["record_id"])
+            firsts = earliest(unseen, [entity.key], order).withColumn("loaded_at", load_time())
+            unlisted = lacking(rejects(checked), change.read(REJECTS), lineage(batch))
             rejected, inserted = side_by_side(
                 target.spark, lambda: change.append(unlisted, REJECTS), lambda: change.append(firsts)
             )

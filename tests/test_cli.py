@@ -2,13 +2,18 @@
 
 import datetime
 import json
+import re
+import shutil
 
 import pytest
 
 from ledgerloom.cli import job_options, main
 from ledgerloom.plans.catalog import all_jobs
 from ledgerloom.plans.streams import Streams
-from tests.support import attempt, values
+from ledgerloom.sources.database import SETTING, DatabaseTable
+from ledgerloom.sources.tables import table_path
+from ledgerloom.sources.target import Target
+from tests.support import attempt, settings, values
 
 
 def test_every_job_and_stream_is_listed_with_its_purpose(capsys):
@@ -38,3 +43,20 @@ def test_each_step_reads_what_the_one_before_committed(spark, tmp_path, capsys):
     assert values(spark.read.parquet(result), "product_id", "revenue") == [("B", 7)]
     assert main(["show", f"{lake}/stg_invoices", "--table", "rejects"]) == 0
     assert "not_object" in capsys.readouterr().out
+
+    assert main(["compact", f"{lake}/stg_invoices"]) == 0
+    with settings(spark, {SETTING + "url": DatabaseTable.from_settings(spark, "any", "id").url}):
+        assert [main(["export", "invoices", "--data", lake]) for _ in range(2)] == [0, 0]
+    assert re.findall(r"rows_inserted=(\d+)", capsys.readouterr().out) == ["2", "0"]
+
+
+def test_every_stream_fills_its_target(spark, datasets, tmp_path):
+    for name in ("fetch_log", "customer_records", "product_records", "invoice_records"):
+        (tmp_path / "landing" / name).mkdir(parents=True)
+        shutil.copy(table_path(datasets["odd"], name), tmp_path / "landing" / name)
+    shutil.copy(table_path(datasets["odd"], "stg_customers"), tmp_path)
+    streams = Streams(spark, tmp_path / "landing", tmp_path)
+    for query in [start(streams) for name, start in Streams.by_name().items() if name != "responses"]:
+        query.awaitTermination()
+    targets = [Target(spark, commits.parent) for commits in tmp_path.glob("*/_commits")]
+    assert len(targets) == 8 and all(target.read().count() for target in targets)

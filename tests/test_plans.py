@@ -53,6 +53,13 @@ def test_the_first_page_filter_reaches_the_scan(spark, datasets):
         assert "LessThanOrEqual(page,1)" in plan_of(all_jobs()["first_pages"](spark, datasets["realistic"]))
 
 
+def test_unused_line_columns_are_never_shuffled(spark, datasets, capsys):
+    with settings(spark, LARGE_TABLES):
+        all_jobs()["sales_cube"](spark, datasets["realistic"]).explain("formatted")
+    shuffled = " ".join(re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out))
+    assert "item_total" in shuffled and not re.search("notes|item_id|seller_name|customer_address", shuffled)
+
+
 def test_top_products_are_cut_before_the_last_shuffle(spark, datasets):
     plan = plan_of(all_jobs()["top_products_by_month"](spark, datasets["realistic"]))
     assert re.search("WindowGroupLimit.*Partial", plan)
