@@ -11,16 +11,17 @@ from ledgerloom.functions.text import fold
 from ledgerloom.workspace import materialize_with
 
 HASHED_FEATURES = 2**16
+HEAD_WORD_WEIGHT = 3
 SMOOTHING = 0.3
 
 
 def _with_features(products: DataFrame) -> DataFrame:
-    """The name's words, the brand, and the leading word again, since that usually says what the thing is."""
+    """The name's words and the brand. The leading word counts more, since it usually says what the thing is."""
     words = products.withColumn("words", F.split(fold(F.expr("coalesce(name, '')")), " "))
-    terms = words.selectExpr(
-        "*", "concat(words, array(concat('head ', words[0]), concat('brand ', coalesce(lower(brand), '')))) AS terms"
-    )
-    return HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES, binary=True).transform(terms)
+    head = f"array_repeat('head ' || words[0], {HEAD_WORD_WEIGHT})"
+    brand = "array('brand ' || coalesce(lower(brand), ''))"
+    terms = words.selectExpr("*", f"concat(array_distinct(words), {head}, {brand}) AS terms")
+    return HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES).transform(terms)
 
 
 def predict_categories(staged: DataFrame, trained_before: datetime.date) -> DataFrame:

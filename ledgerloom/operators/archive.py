@@ -34,7 +34,8 @@ def archive_records(log: DataFrame, target: Target) -> None:
     )
     with cached(pages), target.begin() as change:
         unreadable = change.overwrite(pages.where("NOT readable").select(*paging.ATTEMPT, "body"), UNREADABLE)
-        change.report(records=change.overwrite(records, partition_by=["entity"]), unreadable_responses=unreadable)
+        written = change.overwrite(records, partition_by=["entity"], regroup=False)
+        change.report(records=written, unreadable_responses=unreadable)
 
 
 def with_created_day(records: DataFrame, entity: Entity) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.keyed import lookup
 from ledgerloom.sources.target import Target
-from ledgerloom.workspace import materialize_with
 
 SHARD_BITS = 32768
 # Two and a half bytes per key, for about one false positive in five thousand.
@@ -22,15 +21,16 @@ _POSITIONS = [f"pmod(xxhash64(_hash, {probe}), {SHARD_BITS})" for probe in range
 
 def save_key_summary(stored: DataFrame, key: str, target: Target) -> None:
     """Summarize the values of ``key`` in ``target``, replacing an earlier summary."""
-    hashes, keys = materialize_with(stored.select(F.xxhash64(key).alias("_hash")).distinct(), "count(1)")
+    hashes = stored.select(F.xxhash64(key).alias("_hash"))
+    keys = hashes.agg(F.approx_count_distinct("_hash")).first()[0]
     shards = max(1, math.ceil(keys * BITS_PER_KEY / SHARD_BITS))
-    # Hashes spread evenly. Moving them first is far cheaper than moving a partial bitmap per task and shard.
-    placed = hashes.selectExpr(f"pmod(_hash, {shards}) AS shard", "_hash").repartition("shard")
+    # Distinct hashes spread evenly. Moving them is far cheaper than moving a partial bitmap per task and shard.
+    placed = hashes.distinct().selectExpr(f"pmod(_hash, {shards}) AS shard", "_hash").repartition("shard")
     bits = placed.selectExpr("shard", f"explode(array({', '.join(_POSITIONS)})) AS position")
     with target.begin() as change:
         change.overwrite(bits.groupBy("shard").agg(F.bitmap_construct_agg("position").alias("bitmap")))
         change.marks["shards"] = shards
-        change.report(keys=keys, bytes=shards * SHARD_BITS // 8)
+        change.report(estimated_keys=keys, bytes=shards * SHARD_BITS // 8)
 
 
 def _is_set(position: str) -> str:

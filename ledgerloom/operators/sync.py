@@ -19,6 +19,7 @@ from ledgerloom.operators.entities import ENTITIES, Entity
 from ledgerloom.operators.keyed import lookup
 from ledgerloom.operators.loads import LoadCounts, load_time, new_rows_of_increment
 from ledgerloom.schemas import FAULT, INT, LONG, TEXT, TIME, layout
+from ledgerloom.sources.fetch_log import fetched_since
 from ledgerloom.sources.frames import small_table
 from ledgerloom.sources.target import REJECTS, Change, Target
 from ledgerloom.workspace import cached, materialize_with, side_by_side
@@ -29,6 +30,7 @@ RUN_LAYOUT = layout(
 )
 LINEAGE_LAYOUT = layout(run_id=TEXT, page=INT, pos=INT)
 
+_RUN_BOUNDS = "array(CAST(min(started_at) AS STRING), min(run_id), max(run_id))"
 _PAGE_COUNTS = """array(
     count_if(page = stop_page),
     count_if(page = stop_page AND stop_reason != 'end'),
@@ -103,29 +105,19 @@ def stage_entity(
     log: DataFrame, entity: Entity, change: Change, report: SyncReport, max_retries: int = paging.MAX_RETRIES
 ) -> None:
     """Write one entity's sync into ``change`` without committing it, filling in ``report`` as it goes."""
-    spark = log.sparkSession
     log = log.where(F.col("entity") == entity.name)
     change.declare(layout(entity.layout, entity.details, LINEAGE_LAYOUT, loaded_at=TIME))
     change.declare(layout(LINEAGE_LAYOUT, FAULT), REJECTS)
     change.declare(RUN_LAYOUT, RUNS)
-    report.target_rows, (runs, first_start) = side_by_side(
-        spark,
-        change.read().count,
-        lambda: materialize_with(_runs_with_news(log, change.read(RUNS)), "CAST(min(started_at) AS STRING)"),
+    news = _runs_with_news(log, change.read(RUNS))
+    report.target_rows, (runs, (first_start, *run_range)) = side_by_side(
+        log.sparkSession, change.read().count, lambda: materialize_with(news, _RUN_BOUNDS)
     )
     if first_start is not None:
-        log = log.where(f"fetched_at >= TIMESTAMP_NTZ '{first_start}'")
-        pages = lookup(paging.judge_pages(paging.read_attempts(log), max_retries), runs, ["run_id"], "inner")
-        pages, counts = materialize_with(pages.selectExpr("*", "kept AND page > pages_before AS due"), _PAGE_COUNTS)
-        report.runs, report.truncated_runs, report.pages, report.records = counts
-        states = pages.where("page = stop_page").selectExpr("*", "greatest(pages_before, page - 1) AS pages_loaded")
-        due = pages.where("due").select(*paging.ATTEMPT, "started_at", _run_load_time(first_start).alias("loaded_at"))
-        bodies = paging.successful_responses(log).join(due, list(paging.ATTEMPT)).drop("attempt", "entity")
-        side_by_side(
-            spark,
-            lambda: change.upsert(states.selectExpr(*RUN_LAYOUT.names), ["run_id"], RUNS),
-            lambda: _stage_records(paging.unnest_results(paging.with_results(bodies)), entity, change, report),
-        )
+        recent = fetched_since(log, first_start).where(F.col("run_id").between(*run_range))
+        pages = paging.judge_pages(paging.read_attempts(recent), max_retries)
+        stamped = runs.withColumn("loaded_at", _run_load_time(first_start))
+        _stage_pages(recent, lookup(pages, stamped, ["run_id"], "inner"), entity, change, report)
     change.report(**asdict(report))
 
 
@@ -147,6 +139,20 @@ def _run_load_time(first_start: str) -> Column:
     return load_time() + F.expr(f"{later_by} * INTERVAL 1 MICROSECOND")
 
 
+def _stage_pages(log: DataFrame, pages: DataFrame, entity: Entity, change: Change, report: SyncReport) -> None:
+    """Record each run's new state, and load the pages that are due: kept, and beyond those loaded before."""
+    pages, counts = materialize_with(pages.selectExpr("*", "kept AND page > pages_before AS due"), _PAGE_COUNTS)
+    report.runs, report.truncated_runs, report.pages, report.records = counts
+    states = pages.where("page = stop_page").selectExpr("*", "greatest(pages_before, page - 1) AS pages_loaded")
+    due = pages.where("due").select(*paging.ATTEMPT, "started_at", "loaded_at")
+    bodies = paging.successful_responses(log).join(due, list(paging.ATTEMPT)).drop("attempt", "entity")
+    side_by_side(
+        log.sparkSession,
+        lambda: change.upsert(states.selectExpr(*RUN_LAYOUT.names), ["run_id"], RUNS),
+        lambda: _stage_records(paging.unnest_results(paging.with_results(bodies)), entity, change, report),
+    )
+
+
 def _stage_records(records: DataFrame, entity: Entity, change: Change, report: SyncReport) -> None:
     with cached(drop_sound_docs(entity.check(records))) as checked:
         report.rejected, (extracted, inserted) = side_by_side(

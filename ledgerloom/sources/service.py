@@ -27,8 +27,9 @@ from ledgerloom.operators import paging
 from ledgerloom.operators.keyed import lacking, lookup
 from ledgerloom.operators.paging import EXTRACT, MAX_RETRIES, RETRY_WAIT_SECONDS, THROTTLED
 from ledgerloom.schemas import FETCH_LOG, INT, LONG, TEXT, layout
+from ledgerloom.sources.fetch_log import LOG_TABLE, append_attempts
 from ledgerloom.sources.frames import small_table
-from ledgerloom.sources.target import Target
+from ledgerloom.sources.target import Change, Target
 from ledgerloom.workspace import materialize, materialize_with, side_by_side
 
 # Workers get this module's Python code with the task, so the package need not be installed on them.
@@ -128,7 +129,7 @@ def fetch_extracts(extracts: DataFrame, fetcher: Fetcher, log: Target) -> DataFr
     A later call carries on with the open ones, and never starts an extract twice.
     """
     change = log.begin()
-    change.declare(FETCH_LOG)
+    change.declare(LOG_TABLE)
     known = change.read(EXTRACTS, EXTRACT_STATE)
     started = lacking(extracts, known, EXTRACT).selectExpr(
         *NEW_EXTRACT.names,
@@ -140,11 +141,7 @@ def fetch_extracts(extracts: DataFrame, fetcher: Fetcher, log: Target) -> DataFr
     )
     state, unfinished = _stored(started.unionByName(known.where("stop_reason IS NULL")))
     while unfinished:
-        wave = state.where("stop_reason IS NULL")
-        attempts = materialize(fetcher.request(_wanted_pages(wave)))
-        _, (state, unfinished) = side_by_side(
-            log.spark, lambda: change.append(attempts), lambda: _stored(_advance(wave, attempts, fetcher.max_retries))
-        )
+        state, unfinished = _fetch_wave(state.where("stop_reason IS NULL"), fetcher, change)
         change.upsert(state, EXTRACT, EXTRACTS)
         change.commit()
     return change.read(EXTRACTS, EXTRACT_STATE).drop("wave_end")
@@ -154,6 +151,17 @@ def _stored(state: DataFrame) -> tuple[DataFrame, int]:
     return materialize_with(state, "count_if(stop_reason IS NULL)")
 
 
+def _fetch_wave(wave: DataFrame, fetcher: Fetcher, change: Change) -> tuple[DataFrame, int]:
+    """Send one wave's requests, once, and log them. Returns the extracts' new state and how many are still open."""
+    attempts = materialize(fetcher.request(_wanted_pages(wave)))
+    _, state = side_by_side(
+        wave.sparkSession,
+        lambda: append_attempts(change, attempts),
+        lambda: _stored(_advance(wave, attempts, fetcher.max_retries)),
+    )
+    return state
+
+
 def _wanted_pages(wave: DataFrame) -> DataFrame:
     chunks = wave.selectExpr("*", "explode(sequence(stop_page, wave_end, 1000)) AS chunk")
     pages = chunks.selectExpr("*", "explode(sequence(chunk, least(chunk + 999, wave_end))) AS page")

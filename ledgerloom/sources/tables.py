@@ -16,11 +16,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table under its declared schema.
 
     A target ``<data_dir>/<name>``, as jobs write it, takes precedence over plain Parquet. So one job reads what
-    another has committed if both use one folder for input and output.
+    another has committed if both use one folder for input and output. Its partition columns stay, for pruning.
     """
     committed = Target(spark, f"{data_dir}/{name}").begin()
     if committed.has(ROWS):
-        return committed.read().select(TABLES[name].names)
+        return committed.read().select(*dict.fromkeys([*TABLES[name].names, *committed.partition_columns()]))
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 

@@ -99,6 +99,10 @@ class Change:
         """Whether ``table`` was ever written, even without rows."""
         return table in self._tables
 
+    def partition_columns(self, table: str = ROWS) -> list[str]:
+        """The columns by which ``table`` is divided into folders."""
+        return self._tables[table].get("partition_by", [])
+
     def read(self, table: str = ROWS, schema: StructType | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The rows of ``table`` as of now, unaffected by later writes. One never written is empty under ``schema``.
 
@@ -112,7 +116,7 @@ class Change:
         stored = StructType.fromJson(entry["schema"])
         paths = entry.get("shared", []) + [f"{self._path}/{table}/{folder}" for folder in entry["folders"]]
         reader = self._spark.read.schema(stored)
-        if entry.get("partition_by"):
+        if self.partition_columns(table):
             reader = reader.option("basePath", f"{self._path}/{table}")
         rows = reader.parquet(*paths).drop(_WRITE_ID) if paths else empty_table(self._spark, stored)
         if "keys" not in entry:
@@ -135,14 +139,17 @@ class Change:
                 raise TypeError(f"{table}.{field.name} holds {stored}, not {field.dataType.simpleString()}")
         entry["schema"] = StructType(list(fields.values())).jsonValue()
 
-    def append(self, rows: DataFrame, table: str = ROWS, partition_by: Sequence[str] = ()) -> int:
-        """Add ``rows`` and return their number."""
+    def append(self, rows: DataFrame, table: str = ROWS, partition_by: Sequence[str] = (), regroup: bool = True) -> int:
+        """Add ``rows`` and return their number.
+
+        Regrouping gives a small partition one file and splits a large one over tasks. It costs a shuffle, which
+        a handful of partitions is not worth.
+        """
         self.declare(rows.schema, table)
         entry = self._tables[table]
         if entry.setdefault("partition_by", list(partition_by)) != list(partition_by):
             raise ValueError(f"{table} is divided by {entry['partition_by']}, not by {list(partition_by)}")
-        # One file per small partition and several per large one. The three entities alone are not worth a shuffle.
-        if set(partition_by) - {"entity"}:
+        if partition_by and regroup:
             rows = rows.hint("rebalance", *partition_by)
         folder = f"{_WRITE_ID}={uuid.uuid4()}"
         count = write_counted(rows, f"{self._path}/{table}/{folder}", *partition_by)
@@ -150,10 +157,12 @@ class Change:
             entry["folders"].append(folder)
         return count
 
-    def overwrite(self, rows: DataFrame, table: str = ROWS, partition_by: Sequence[str] = ()) -> int:
+    def overwrite(
+        self, rows: DataFrame, table: str = ROWS, partition_by: Sequence[str] = (), regroup: bool = True
+    ) -> int:
         """Replace all rows of ``table``. The new rows may be computed from the old ones."""
         self._tables.pop(table, None)
-        return self.append(rows, table, partition_by)
+        return self.append(rows, table, partition_by, regroup)
 
     def replace_partitions(self, rows: DataFrame, column: str, values: Sequence[str], table: str = ROWS) -> int:
         """Replace the partitions ``values`` of a table divided by ``column``; the files of the others stay in use."""
@@ -177,7 +186,7 @@ class Change:
         """Rewrite ``table`` as one folder of well-sized files, which is worthwhile after many small writes."""
         rows, entry = self.read(table).hint("rebalance"), self._tables[table]
         entry.update(shared=[], folders=[])
-        self.append(self._versioned(rows) if "keys" in entry else rows, table, entry.get("partition_by", ()))
+        self.append(self._versioned(rows) if "keys" in entry else rows, table, self.partition_columns(table))
 
     def unused_folders(self) -> list[str]:
         """The writes that no table uses: replaced, empty or never committed.

@@ -6,7 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.operators.keyed import lacking
 from ledgerloom.operators.paging import ATTEMPT
-from ledgerloom.schemas import DATE, FETCH_LOG, TEXT, layout
+from ledgerloom.schemas import FETCH_LOG, TEXT, layout
+from ledgerloom.sources.fetch_log import LOG_TABLE, append_attempts
 from ledgerloom.sources.target import REJECTS, ROWS, Change, Target
 from ledgerloom.streaming.runner import DRAIN, Schedule, commit_batches
 from ledgerloom.workspace import cached
@@ -36,15 +37,15 @@ def ingest_lines(lines: DataFrame, change: Change) -> None:
     with cached(checked):
         misfits = checked.where("reason IS NOT NULL").select(*lines.columns, "reason")
         rejected = change.append(lacking(misfits, change.read(REJECTS, misfits.schema), lines.columns), REJECTS)
-        attempts = checked.where("reason IS NULL").selectExpr(*FETCH_LOG.names, "to_date(fetched_at) AS day")
-        first_day, last_day = attempts.selectExpr("min(day)", "max(day)").first()
-        stored = change.read(ROWS, attempts.schema).where(F.col("day").between(first_day, last_day))
+        attempts = checked.where("reason IS NULL").select(FETCH_LOG.names)
+        first_day, last_day = attempts.selectExpr("to_date(min(fetched_at))", "to_date(max(fetched_at))").first()
+        stored = change.read(ROWS, LOG_TABLE).where(F.col("day").between(first_day, last_day))
         unseen = lacking(attempts, stored, ATTEMPT).dropDuplicates(list(ATTEMPT))
-        change.report(attempts_added=change.append(unseen, partition_by=["entity", "day"]), lines_rejected=rejected)
+        change.report(attempts_added=append_attempts(change, unseen), lines_rejected=rejected)
 
 
 def ingest_landed_files(spark: SparkSession, landing: str, log: Target, schedule: Schedule = DRAIN) -> StreamingQuery:
     """Keep ``log`` up to date with the JSON-lines files anywhere under ``landing``. No file is read twice."""
-    log.declare(layout(FETCH_LOG, day=DATE))
+    log.declare(LOG_TABLE)
     files = spark.readStream.option("recursiveFileLookup", "true").text(str(landing))
     return commit_batches(files.selectExpr("_metadata.file_path AS file", "value AS line"), log, ingest_lines, schedule)

@@ -3,11 +3,14 @@
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import sync
 from ledgerloom.operators.entities import CUSTOMERS, ENTITIES, INVOICES, PRODUCTS, UNSEEN_INVOICE_LINES
 from ledgerloom.operators.lines import current_lines
+from ledgerloom.sources.fetch_log import append_attempts
+from ledgerloom.sources.tables import read_table
 from ledgerloom.sources.target import REJECTS, Target
 from tests.support import at, attempt, log, table, values
 
@@ -57,6 +60,23 @@ def test_late_pages_complete_a_run_and_none_is_loaded_twice(spark, target):
     assert values(sync.loaded_runs(target)) == [("run", 3, 3)]
 
 
+def test_a_later_sync_does_not_read_the_bodies_of_earlier_days(spark, target, tmp_path):
+    stored_log = Target(spark, tmp_path / "fetch_log")
+
+    def log_and_sync(row: dict) -> int:
+        with stored_log.begin() as change:
+            append_attempts(change, log(spark, row))
+        return sync.sync_entity(read_table(spark, tmp_path, "fetch_log"), INVOICES, target).rows_inserted
+
+    assert log_and_sync(invoice_page(1, "a", run_id="monday")) == 1
+    # The first day's bodies are spoilt on purpose: as numbers, they would make any read of them fail.
+    (monday,) = Path(stored_log.path).rglob("*.parquet")
+    spoilt = spark.read.parquet(str(monday)).withColumn("body", F.lit(1)).toArrow()
+    monday.with_name(f".{monday.name}.crc").unlink()
+    pq.write_table(spoilt, monday)
+    assert log_and_sync(invoice_page(1, "b", run_id="tuesday", fetched_at=at(86400))) == 1
+
+
 def test_runs_of_one_sync_count_as_separate_loads(spark, target):
     logged = log(spark, invoice_page(1, "a", "b", run_id="r1"), invoice_page(1, "c", run_id="r2", fetched_at=at(60)))
     sync.sync_entity(logged, INVOICES, target)
