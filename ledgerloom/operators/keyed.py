@@ -33,6 +33,15 @@ def lacking(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame
     return lookup(rows, other.select(*keys).distinct(), keys, "left_anti")
 
 
+def stored_keys_of(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct non-null keys of ``batch`` that occur in ``stored``, which is usually far larger.
+
+    If the batch is small enough to broadcast, the optimizer applies it before the aggregate, so the stored keys
+    are scanned but not shuffled. Otherwise both sides shrink before their one shuffle.
+    """
+    return stored.select(*keys).distinct().join(batch.select(*keys).distinct(), list(keys), "left_semi")
+
+
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = NEWEST) -> DataFrame:
     """Each key's row with the greatest ``order``. Unlike a window, this reduces a hot key before the shuffle."""
     return _pick(rows, keys, order, F.max_by)

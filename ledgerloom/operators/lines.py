@@ -8,18 +8,19 @@ from ledgerloom.functions.text import fingerprint
 from ledgerloom.operators.cleaning import parse_dates
 from ledgerloom.operators.keyed import having, lacking, lookup
 from ledgerloom.sources.target import Target
+from ledgerloom.workspace import materialize
 
 LAST_LOAD = "last_loaded_at"
 
 
-def last_loads(staged: DataFrame) -> DataFrame:
-    """The rows that each invoice got from its last load, repeats included.
+def from_last_load(rows: DataFrame, staged: DataFrame) -> DataFrame:
+    """Those ``rows``, derived from ``staged``, that belong to their invoice's last load there.
 
     Only the invoices with several loads are joined back. They are few, so the lines can often stay where they are.
     """
     loads = staged.groupBy("invoice_id").agg(F.expr("max(loaded_at) AS _last"), F.expr("min(loaded_at) AS _first"))
     reloaded = loads.where("_first < _last").drop("_first")
-    return lookup(staged, reloaded, ["invoice_id"]).where("_last IS NULL OR loaded_at = _last").drop("_last")
+    return lookup(rows, reloaded, ["invoice_id"]).where("_last IS NULL OR loaded_at = _last").drop("_last")
 
 
 def current_lines(staged: DataFrame, *columns: str) -> DataFrame:
@@ -28,17 +29,17 @@ def current_lines(staged: DataFrame, *columns: str) -> DataFrame:
     Rows are distinct by all their columns, but those not asked for are shuffled only as a 128-bit fingerprint.
     """
     kept = ["invoice_id", "loaded_at", *(name for name in columns if name not in ("invoice_id", "loaded_at"))]
-    high, low = fingerprint(*(name for name in staged.columns if name not in columns))
+    high, low = fingerprint(*(name for name in staged.columns if name not in kept))
     wanted = [parse_day("invoice_date").alias(name) if name == "day" else name for name in kept]
-    narrow = staged.select(*wanted, high.alias("_high"), low.alias("_low"))
-    return last_loads(narrow).select(*columns, "_high", "_low").distinct().select(*columns)
+    distinct = staged.select(*wanted, high.alias("_high"), low.alias("_low")).distinct()
+    return from_last_load(distinct, staged).select(*columns)
 
 
 def dedupe_lines(staged: DataFrame, target: Target) -> None:
     """Write the current lines with all columns, and ``copies``, the equal rows that each one stands for."""
-    distinct = last_loads(staged).groupBy(*staged.columns).agg(F.expr("count(1) AS copies"))
+    current = from_last_load(staged.groupBy(*staged.columns).agg(F.expr("count(1) AS copies")), staged)
     with target.begin() as change:
-        change.report(rows_before=staged.count(), rows_after=change.overwrite(distinct))
+        change.report(rows_before=staged.count(), rows_after=change.overwrite(current))
 
 
 def regroup_fragments(staged: DataFrame) -> DataFrame:
@@ -48,9 +49,10 @@ def regroup_fragments(staged: DataFrame) -> DataFrame:
     invoice, named after the least id. ``is_current`` marks the fragments from that invoice's last load.
     """
     header = ["invoice_number", "invoice_date", "created_date", "customer_id"]
-    single = staged.groupBy("invoice_id").count().where("count = 1")
-    numbered = staged.where("invoice_number IS NOT NULL").select("invoice_id", *header, "loaded_at")
-    fragments = lookup(numbered, single, ["invoice_id"], "left_semi")
+    invoices = staged.groupBy("invoice_id").agg(
+        F.expr("count(1) AS size"), F.any_value(F.struct(*header, "loaded_at")).alias("row")
+    )
+    fragments = materialize(invoices.where("size = 1 AND row.invoice_number IS NOT NULL").select("invoice_id", "row.*"))
     groups = fragments.groupBy(*header).agg(
         F.expr("min(invoice_id) AS merged_id"), F.expr("count(1) AS fragments"), F.expr("max(loaded_at) AS last_load")
     )
@@ -61,7 +63,8 @@ def regroup_fragments(staged: DataFrame) -> DataFrame:
 
 def _typed_lines(staged: DataFrame) -> DataFrame:
     days = {"invoice_day": "invoice_date", "created_day": "created_date"}
-    return parse_dates(last_loads(staged).distinct(), days).withColumn("month", month_label("invoice_day"))
+    current = from_last_load(staged.distinct(), staged)
+    return parse_dates(current, days).withColumn("month", month_label("invoice_day"))
 
 
 def refresh_monthly_lines(staged: DataFrame, target: Target) -> list[str] | None:
@@ -78,9 +81,10 @@ def refresh_monthly_lines(staged: DataFrame, target: Target) -> list[str] | None
         if not applied:
             change.overwrite(_typed_lines(staged), partition_by=["month"])
             return None
+        placed = staged.select("invoice_id", month_label(parse_day("invoice_date")).alias("month")).distinct()
         # The calendar bounds this list, whatever the size of the increment.
-        touched = having(staged, increment, ["invoice_id"]).select(month_label(parse_day("invoice_date"))).distinct()
-        months = sorted(row[0] for row in touched.collect())
+        touched = having(placed, increment, ["invoice_id"]).select("month").distinct().collect()
+        months = sorted(row.month for row in touched)
         if months:
             unaffected = lacking(change.read().where(F.col("month").isin(months)), increment, ["invoice_id"])
             change.replace_partitions(unaffected.unionByName(_typed_lines(increment)), "month", months)

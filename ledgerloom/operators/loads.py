@@ -13,7 +13,7 @@ from ledgerloom.operators import cleaning
 from ledgerloom.operators.customers import clean_customers
 from ledgerloom.operators.documents import lineage
 from ledgerloom.operators.entities import CUSTOMERS, INVOICES, PRODUCTS, UNSEEN_INVOICE_LINES, Entity
-from ledgerloom.operators.keyed import having, lacking, lookup
+from ledgerloom.operators.keyed import lacking, lookup, stored_keys_of
 from ledgerloom.operators.products import clean_products
 from ledgerloom.sources.target import REJECTS, ROWS, Target
 from ledgerloom.workspace import cached
@@ -42,12 +42,8 @@ def new_rows(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFr
 
 
 def new_rows_of_increment(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """:func:`new_rows` for a batch with text keys that is cheap to read twice and usually far smaller than ``stored``.
-
-    The stored keys are first narrowed to those of the batch. If it is small enough to broadcast, they are then only
-    scanned, not shuffled.
-    """
-    return new_rows(batch, having(cleaning.string_keys(stored.select(*keys), keys), batch, keys), keys)
+    """:func:`new_rows` for a batch with text keys that is cheap to read twice and usually small."""
+    return new_rows(batch, stored_keys_of(batch, cleaning.string_keys(stored.select(*keys), keys), keys), keys)
 
 
 def append_table(rows: DataFrame, target: Target, layout: StructType) -> int:

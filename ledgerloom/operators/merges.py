@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.text import non_blank
 from ledgerloom.operators.documents import drop_sound_docs, rejects
 from ledgerloom.operators.entities import INVOICES, Entity
-from ledgerloom.operators.keyed import NEWEST, having, lacking, latest, lookup
+from ledgerloom.operators.keyed import NEWEST, lacking, latest, lookup, stored_keys_of
 from ledgerloom.operators.loads import load_time
 from ledgerloom.operators.ordered import following, in_blocks, previous, scan_ordered, sum_before
 from ledgerloom.schemas import NO_KEY, TIME, layout
@@ -46,9 +46,8 @@ def upsert_latest(records: DataFrame, target: Target, entity: Entity) -> dict[st
         rejected = change.overwrite(rejects(checked), REJECTS)
         stored = _stored(change, entity)
         versions = entity.flatten(checked).selectExpr(*columns, *NEWEST)
-        before = having(stored, versions, [key]).groupBy(key).agg(
-            F.expr("count(1) AS copies"), F.expr(f"any_value({values}) AS stored_row")
-        )
+        by_id = stored.groupBy(key).agg(F.expr("count(1) AS copies"), F.expr(f"any_value({values}) AS stored_row"))
+        before = by_id.join(versions.select(key).distinct(), key, "left_semi")
         merged = lookup(latest(versions, [key]), before, [key]).selectExpr(
             *columns,
             f"""CASE WHEN copies IS NULL THEN 'inserted'
@@ -72,7 +71,7 @@ def replace_invoices(records: DataFrame, target: Target) -> dict[str, int]:
         rejected = change.overwrite(rejects(checked), REJECTS)
         stored = _stored(change, INVOICES)
         versions = checked.where("reason IS NULL").withColumn("invoice_id", identifier)
-        known = having(stored, versions, ["invoice_id"]).selectExpr("invoice_id", "'replaced' AS action").distinct()
+        known = stored_keys_of(versions, stored, ["invoice_id"]).withColumn("action", F.lit("replaced"))
         newest = lookup(latest(versions, ["invoice_id"]), known, ["invoice_id"]).drop("invoice_id")
         lines = INVOICES.flatten(newest).selectExpr(*INVOICES.layout.names, "coalesce(action, 'inserted') AS action")
         kept = lacking(stored, versions, ["invoice_id"])

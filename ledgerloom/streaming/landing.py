@@ -40,7 +40,7 @@ def ingest_lines(lines: DataFrame, change: Change) -> None:
         attempts = checked.where("reason IS NULL").select(FETCH_LOG.names)
         first_day, last_day = attempts.selectExpr("to_date(min(fetched_at))", "to_date(max(fetched_at))").first()
         stored = change.read(ROWS, LOG_TABLE).where(F.col("day").between(first_day, last_day))
-        unseen = lacking(attempts, stored, ATTEMPT).dropDuplicates(list(ATTEMPT))
+        unseen = attempts.dropDuplicates(list(ATTEMPT)).join(stored, list(ATTEMPT), "left_anti")
         change.report(attempts_added=append_attempts(change, unseen), lines_rejected=rejected)
 
 

@@ -48,7 +48,7 @@ def stream_extract_progress(log: DataFrame, target: Target, schedule: Schedule =
     target.declare(PROGRESS)
 
     def update(batch: DataFrame, change: Change) -> None:
-        attempts = paging.read_attempts(batch)
+        attempts = paging.read_attempts(batch).distinct()
         _rejudge(attempts, change, paging.EXTRACT, lambda seen: paging.summarize_extracts(seen).select(PROGRESS.names))
 
     return commit_batches(log, target, update, schedule)
@@ -56,8 +56,11 @@ def stream_extract_progress(log: DataFrame, target: Target, schedule: Schedule =
 
 def stream_fetch_health(log: DataFrame, target: Target, schedule: Schedule = DRAIN) -> StreamingQuery:
     """Keep the requests, successes, throttles and failures per entity and clock hour, counting each attempt once."""
+    # Streaming deduplication does not shrink its input before the shuffle, so copies first meet per input split.
     hourly = (
         log.drop("body")
+        .withColumn("split", F.spark_partition_id())
+        .dropDuplicates([*paging.ATTEMPT, "split"])
         .dropDuplicates(list(paging.ATTEMPT))
         .groupBy("entity", F.window("fetched_at", "1 hour"))
         .agg(

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerloom.operators import paging
 from ledgerloom.operators.documents import drop_sound_docs, lineage, rejects
 from ledgerloom.operators.entities import INVOICES, Entity
-from ledgerloom.operators.keyed import earliest, having, lacking
+from ledgerloom.operators.keyed import earliest, lacking, stored_keys_of
 from ledgerloom.operators.loads import load_time, new_rows_of_increment
 from ledgerloom.operators.products import latest_products
 from ledgerloom.schemas import FAULT, TIME, layout
@@ -38,11 +38,11 @@ def stream_new_rows(landed: DataFrame, entity: Entity, target: Target, schedule:
 
     def load(batch: DataFrame, change: Change) -> None:
         with cached(drop_sound_docs(entity.check(batch))) as checked:
-            unseen = new_rows_of_increment(entity.flatten(checked), change.read(ROWS), [entity.key])
-            firsts = earliest(unseen, [entity.key], order).withColumn("loaded_at", load_time())
+            firsts = earliest(entity.flatten(checked), [entity.key], order).withColumn("loaded_at", load_time())
+            unseen = new_rows_of_increment(firsts, change.read(ROWS), [entity.key])
             unlisted = lacking(rejects(checked), change.read(REJECTS), lineage(batch))
             rejected, inserted = side_by_side(
-                target.spark, lambda: change.append(unlisted, REJECTS), lambda: change.append(firsts)
+                target.spark, lambda: change.append(unlisted, REJECTS), lambda: change.append(unseen)
             )
         change.report(rejected=rejected, rows_inserted=inserted)
 
@@ -58,8 +58,8 @@ def stream_invoice_lines(records: DataFrame, target: Target, schedule: Schedule
     _declare_tables(target, records, INVOICES)
 
     def load(batch: DataFrame, change: Change) -> None:
-        seen = having(change.read(DELIVERIES, batch.select(*DELIVERY).schema), batch, DELIVERY)
-        firsts = earliest(lacking(batch, seen, DELIVERY), DELIVERY, ["record_id"])
+        seen = stored_keys_of(batch, change.read(DELIVERIES, batch.select(*DELIVERY).schema), DELIVERY)
+        firsts = earliest(batch, DELIVERY, ["record_id"]).join(seen, list(DELIVERY), "left_anti")
         with cached(drop_sound_docs(INVOICES.check(firsts))) as checked:
             delivered, rejected, inserted = side_by_side(
                 target.spark,
