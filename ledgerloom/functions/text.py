@@ -45,3 +45,9 @@ def fingerprint(*columns: str) -> tuple[Column, Column]:
     """
     values = "".join(f", `{name}`, `{name}` IS NULL" for name in columns)
     return F.expr(f"xxhash64(1{values})"), F.expr(f"xxhash64(2{values})")
+
+
+def content_fingerprint(*columns: str) -> Column:
+    """Aggregate: a value that is equal for groups with the same multiset of rows, without gathering any group."""
+    high, low = (F.sum(half.cast("decimal(20,0)")) for half in fingerprint(*columns))
+    return F.struct(high.alias("high"), low.alias("low"))

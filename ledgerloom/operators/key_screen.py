@@ -39,7 +39,7 @@ def _is_set(position: str) -> str:
 
 
 def screen_keys(rows: DataFrame, key: str, summary: Target) -> DataFrame:
-    """Add ``maybe_stored``, judged from the saved summary alone. False means that the key is certainly new."""
+    """Add ``maybe_stored`` from the saved summary alone. False means that the key is certainly new."""
     saved = summary.begin()
     hashed = rows.withColumn("_hash", F.xxhash64(key)).withColumn("_shard", F.pmod("_hash", saved.marks["shards"]))
     probed = lookup(hashed, saved.read().toDF("_shard", "_bitmap"), ["_shard"])

@@ -75,6 +75,7 @@ def load_customers(rows: DataFrame, target: Target) -> LoadCounts:
 def load_invoices(lines: DataFrame, target: Target, skip_existing: bool = False) -> LoadCounts:
     """Append invoice lines, giving a surrogate to those with a blank id and leaving other ids untrimmed.
 
+    The surrogate is made from all of a line's columns, so ``lines`` should include their lineage.
     A rerun appends everything again unless ``skip_existing`` leaves out stored pairs of invoice and item id.
     """
     identified = cleaning.fill_surrogate_ids(lines, "invoice_id", lines.columns, trim=False)

@@ -102,7 +102,7 @@ def find_stops(pages: DataFrame) -> DataFrame:
     )
 
 
-def judge_pages(attempts: DataFrame, max_retries: int = MAX_RETRIES) -> DataFrame:
+def apply_paging_rule(attempts: DataFrame, max_retries: int = MAX_RETRIES) -> DataFrame:
     """Every page with its extract's stop and whether it is ``kept``. The bodies are read once."""
     pages = materialize(answer_pages(attempts, max_retries))
     return lookup(pages, find_stops(pages), EXTRACT).selectExpr("*", "page < stop_page AS kept")
@@ -110,14 +110,15 @@ def judge_pages(attempts: DataFrame, max_retries: int = MAX_RETRIES) -> DataFram
 
 def accepted_pages(log: DataFrame, max_retries: int = MAX_RETRIES) -> DataFrame:
     """The pages that belong to their extract, each with its answer's attempt, time and number of records."""
-    return judge_pages(read_attempts(log), max_retries).where("kept").select(*ATTEMPT, "fetched_at", "records")
+    pages = apply_paging_rule(read_attempts(log), max_retries)
+    return pages.where("kept").select(*ATTEMPT, "fetched_at", "records")
 
 
 def summarize_extracts(attempts: DataFrame, max_retries: int = MAX_RETRIES) -> DataFrame:
     """One row per extract: its stop, what it kept, how often it waited, and the pages logged past the stop."""
     stop = ["stop_page", "stop_reason", "stop_status", "last_fetched_at"]
     return (
-        judge_pages(attempts, max_retries)
+        apply_paging_rule(attempts, max_retries)
         .groupBy(*EXTRACT, *stop)
         .agg(
             F.expr("count_if(kept) AS pages_kept"),

@@ -115,7 +115,7 @@ def stage_entity(
     )
     if first_start is not None:
         recent = fetched_since(log, first_start).where(F.col("run_id").between(*run_range))
-        pages = paging.judge_pages(paging.read_attempts(recent), max_retries)
+        pages = paging.apply_paging_rule(paging.read_attempts(recent), max_retries)
         stamped = runs.withColumn("loaded_at", _run_load_time(first_start))
         _stage_pages(recent, lookup(pages, stamped, ["run_id"], "inner"), entity, change, report)
     change.report(**asdict(report))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import parse_day
 from ledgerloom.functions.numbers import cents, money_sum
-from ledgerloom.functions.text import fingerprint
+from ledgerloom.functions.text import content_fingerprint
 from ledgerloom.operators.keyed import lookup
 from ledgerloom.operators.ordered import in_blocks, previous, scan_ordered, sum_before
 from ledgerloom.workspace import materialize
@@ -31,18 +31,13 @@ def double_billed(lines: DataFrame) -> DataFrame:
     An invoice's content is the sum of its lines' 128-bit fingerprints, which needs no list of them in one place.
     """
     counted = lines.where("day IS NOT NULL AND customer_id IS NOT NULL AND product_id IS NOT NULL")
-    high, low = fingerprint("customer_id", "day", "product_id", "item_quantity", "item_total")
-    invoices = materialize(
-        counted.groupBy("invoice_id").agg(
-            F.sum(high.cast("decimal(20,0)")).alias("high"),
-            F.sum(low.cast("decimal(20,0)")).alias("low"),
-            money_sum("item_total").cast("double").alias("amount"),
-        )
-    )
-    groups = invoices.groupBy("high", "low").agg(
+    content = content_fingerprint("customer_id", "day", "product_id", "item_quantity", "item_total").alias("content")
+    amount = money_sum("item_total").cast("double").alias("amount")
+    invoices = materialize(counted.groupBy("invoice_id").agg(content, amount))
+    groups = invoices.groupBy("content").agg(
         F.expr("min(invoice_id) AS group_id"), F.expr("count(1) AS group_size")
     )
-    repeated = lookup(invoices, groups.where("group_size > 1"), ["high", "low"], "inner")
+    repeated = lookup(invoices, groups.where("group_size > 1"), ["content"], "inner")
     return repeated.select("invoice_id", "group_id", "group_size", "amount")
 
 

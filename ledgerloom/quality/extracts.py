@@ -48,7 +48,7 @@ def first_page_shortfall(log: DataFrame) -> DataFrame:
 
 def pagination_completeness(log: DataFrame) -> DataFrame:
     """Per extract, the ids on its kept pages against the declared total: ``repeats`` and ``shortfall``."""
-    kept = paging.judge_pages(paging.read_attempts(log, with_ids=True)).where("kept")
+    kept = paging.apply_paging_rule(paging.read_attempts(log, with_ids=True)).where("kept")
     received = kept.selectExpr(
         *EXTRACT, "explode(ids) AS id", "IF(declared_total IS NULL, NULL, page) AS page", "declared_total"
     )

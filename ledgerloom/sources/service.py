@@ -172,7 +172,8 @@ def _advance(wave: DataFrame, attempts: DataFrame, max_retries: int) -> DataFram
     """Apply the paging rule to one wave. If only the page after it is missing, the extract goes on."""
     in_wave = lookup(paging.read_attempts(attempts), wave.select(*EXTRACT, "stop_page"), EXTRACT)
     renumbered = in_wave.withColumn("page", F.expr("page - stop_page + 1")).drop("stop_page")
-    outcomes = paging.judge_pages(renumbered, max_retries).groupBy(*EXTRACT, F.expr("stop_reason AS outcome")).agg(
+    pages = paging.apply_paging_rule(renumbered, max_retries)
+    outcomes = pages.groupBy(*EXTRACT, F.expr("stop_reason AS outcome")).agg(
         F.expr("CAST(count_if(kept) AS INT) AS new_pages"),
         F.expr("sum(IF(kept, records, 0)) AS new_records"),
         F.expr("sum(waits) + count(status) AS new_requests"),

@@ -26,8 +26,8 @@ DAILY_SALES = layout(invoice_day=DATE, invoices=LONG, lines=LONG, revenue=Decima
 LATE_CUSTOMERS = layout(customer_id=TEXT, first_invoice_at=TIME, known_at=TIME, waiting_records=LONG)
 
 
-def _rejudge(new: DataFrame, change: Change, keys: Sequence[str], judge: Callable[[DataFrame], DataFrame]) -> None:
-    """Keep the ``new`` evidence, and upsert ``judge`` of all evidence on the keys that it touches.
+def _recompute(new: DataFrame, change: Change, keys: Sequence[str], derive: Callable[[DataFrame], DataFrame]) -> None:
+    """Keep the ``new`` evidence, and upsert what ``derive`` makes of all evidence on the keys that it touches.
 
     The evidence is a table and not per-key state, so no key's history has to fit in one task.
     """
@@ -36,10 +36,14 @@ def _rejudge(new: DataFrame, change: Change, keys: Sequence[str], judge: Callabl
         side_by_side(
             new.sparkSession,
             lambda: change.append(new, EVIDENCE),
-            lambda: change.upsert(judge(new.unionByName(earlier)), keys),
+            lambda: change.upsert(derive(new.unionByName(earlier)), keys),
         )
 
 
+def _progress(attempts: DataFrame) -> DataFrame:
+    return paging.summarize_extracts(attempts).select(PROGRESS.names)
+
+
 def stream_extract_progress(log: DataFrame, target: Target, schedule: Schedule = DRAIN) -> StreamingQuery:
     """Keep each extract's kept pages, records and stop reason current under the paging rule.
 
@@ -48,8 +52,7 @@ def stream_extract_progress(log: DataFrame, target: Target, schedule: Schedule =
     target.declare(PROGRESS)
 
     def update(batch: DataFrame, change: Change) -> None:
-        attempts = paging.read_attempts(batch).distinct()
-        _rejudge(attempts, change, paging.EXTRACT, lambda seen: paging.summarize_extracts(seen).select(PROGRESS.names))
+        _recompute(paging.read_attempts(batch).distinct(), change, paging.EXTRACT, _progress)
 
     return commit_batches(log, target, update, schedule)
 
@@ -141,6 +144,6 @@ def stream_late_customers(
     )
 
     def update(batch: DataFrame, change: Change) -> None:
-        _rejudge(lacking(batch, staged_customers, ["customer_id"]), change, ["customer_id"], _waiting_customers)
+        _recompute(lacking(batch, staged_customers, ["customer_id"]), change, ["customer_id"], _waiting_customers)
 
     return commit_batches(billed.unionByName(announced).where("customer_id IS NOT NULL"), target, update, schedule)

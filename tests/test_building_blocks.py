@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import graph, ordered, pairs
+from ledgerloom.operators import graph, ordered, pairs, similarity
 from tests.support import frame, settings, values
 
 
@@ -45,11 +45,12 @@ def test_walks_reach_their_root_or_a_loop(spark):
     assert values(graph.trace_roots(parents)) == expected
 
 
-@pytest.mark.parametrize("min_groups", [1, 3])
+@pytest.mark.parametrize("min_groups", [1, 3, 5])
 def test_co_occurrences_are_exact_in_crowded_groups(spark, monkeypatch, min_groups):
     monkeypatch.setattr(pairs, "CROWDED", 5)
     generator = random.Random(2)
     groups = [sorted(generator.sample(range(40), size)) for size in [40, 30, 30, 12, 12, 6] + [1, 2, 3, 5] * 10]
+    groups += [groups[1], groups[4], groups[4], groups[5], *[list(range(40, 48))] * 3, *[list(range(46, 56))] * 2]
     members = frame(spark, "group int, item int", *[(n, item) for n, group in enumerate(groups) for item in group])
     counts = Counter(pair for group in groups for pair in combinations(group, 2))
     expected = sorted((*pair, count) for pair, count in counts.items() if count >= min_groups)
@@ -62,12 +63,17 @@ def test_two_giant_groups_are_never_paired(spark):
     assert values(found.groupBy(F.expr("other - item"), "shared").count()) == [(1, 3, 50_000)]
 
 
+def test_copies_of_a_crowded_group_are_paired_once(spark):
+    members = spark.range(1_000_000).selectExpr("id DIV 500 AS group", "id % 500 AS item")
+    assert values(pairs.co_occurrences(members, 3).groupBy("shared").count()) == [(2000, 500 * 499 // 2)]
+
+
 def test_splitting_crowded_buckets_loses_no_pair(spark, monkeypatch):
     texts = frame(spark, "text string", *[(f"tornillo galvanizado {number * 37}",) for number in range(150)])
 
     def found():
-        return {frozenset(pair) for pair in values(pairs.similar_texts(texts, 0.8), "text", "other_text")}
+        return {frozenset(pair) for pair in values(similarity.similar_texts(texts, 0.8), "text", "other_text")}
 
     unsplit = found()
-    monkeypatch.setattr(pairs, "CROWDED", 3)
+    monkeypatch.setattr(similarity, "CROWDED", 3)
     assert found() == unsplit and len(unsplit) > 100

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.keyed import lacking, lookup
+from ledgerloom.operators.keyed import lacking, lookup, stored_keys_of
 from ledgerloom.operators.lines import current_lines
 from ledgerloom.plans.catalog import all_jobs, jobs_in
 from tests.support import plan_of, settings
@@ -60,6 +60,11 @@ def test_unused_line_columns_are_never_shuffled(spark, datasets, capsys):
     assert "item_total" in shuffled and not re.search("notes|item_id|seller_name|customer_address", shuffled)
 
 
+def test_a_small_batch_narrows_the_stored_keys_before_they_are_shuffled(spark):
+    plan = plan_of(stored_keys_of(spark.range(5), spark.range(10**12).selectExpr("id DIV 2 AS id"), ["id"]))
+    assert plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin") < plan.index("Range")
+
+
 def test_top_products_are_cut_before_the_last_shuffle(spark, datasets):
     plan = plan_of(all_jobs()["top_products_by_month"](spark, datasets["realistic"]))
     assert re.search("WindowGroupLimit.*Partial", plan)
