@@ -16,7 +16,7 @@ from ledgerloom.plans.catalog import AREAS, Job, all_jobs, jobs_in
 from ledgerloom.plans.streams import Streams
 from ledgerloom.session import build_session
 from ledgerloom.sources import service
-from ledgerloom.sources.database import DatabaseTable
+from ledgerloom.sources.database import SETTING, DatabaseTable
 from ledgerloom.sources.tables import read_table
 from ledgerloom.sources.target import ROWS, Target
 from ledgerloom.streaming.runner import Schedule
@@ -39,7 +39,10 @@ def job_options(job: Job, given: Mapping[str, str]) -> dict[str, Any]:
     if unknown := sorted(given.keys() - defaults.keys()):
         raise SystemExit(f"{job.__name__} has no option {', '.join(unknown)}; it takes {sorted(defaults) or 'none'}")
     readers = {datetime.date: datetime.date.fromisoformat, bool: json.loads, int: int, float: float}
-    return {name: readers.get(type(defaults[name]), str)(text) for name, text in given.items()}
+    try:
+        return {name: readers.get(type(defaults[name]), str)(text) for name, text in given.items()}
+    except ValueError as error:
+        raise SystemExit(f"Bad option for {job.__name__}: {error}") from error
 
 
 def _session(arguments: argparse.Namespace) -> SparkSession:
@@ -98,6 +101,8 @@ def _fetch(arguments: argparse.Namespace) -> int:
 
 def _export(arguments: argparse.Namespace) -> int:
     spark, entity = _session(arguments), EXPORTS[arguments.entity]
+    if not spark.conf.get(f"{SETTING}url", None):
+        raise SystemExit(f"Name the database in the setting {SETTING}url.")
     staged = read_table(spark, arguments.data, entity.staging_table).select(entity.layout.names)
     table = DatabaseTable.from_settings(spark, entity.staging_table, entity.key)
     table.create_if_missing(staged.limit(0))

@@ -4,6 +4,7 @@ import datetime
 import json
 import re
 import shutil
+from pathlib import Path
 
 import pytest
 
@@ -60,3 +61,8 @@ def test_every_stream_fills_its_target(spark, datasets, tmp_path):
         query.awaitTermination()
     targets = [Target(spark, commits.parent) for commits in tmp_path.glob("*/_commits")]
     assert len(targets) == 8 and all(target.read().count() for target in targets)
+
+
+def test_every_job_and_stream_is_documented():
+    guide = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert re.findall(r"^(?:\*\*|\| `)(\w+)", guide, re.MULTILINE) == [*all_jobs(), *Streams.by_name()]

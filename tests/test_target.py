@@ -96,11 +96,18 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in name for name in materialize(spark.range(3)).inputFiles())
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    def cluster(settings):
-        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-        return SimpleNamespace(conf=settings, sparkContext=context)
+def session_on(master: str, settings: dict) -> SimpleNamespace:
+    chosen = [None]
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    return SimpleNamespace(conf=settings, sparkContext=context)
+
 
-    assert shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
+def test_a_cluster_must_name_its_shared_folder():
+    assert shared_folder(session_on("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster({}))
+        shared_folder(session_on("yarn", {}))
+
+
+def test_a_local_session_falls_back_to_one_temporary_folder():
+    local = session_on("local[2]", {})
+    assert shared_folder(local) == shared_folder(local) and Path(shared_folder(local)).is_dir()
