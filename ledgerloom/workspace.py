@@ -54,11 +54,16 @@ def materialize_with(rows: DataFrame, measure: str) -> tuple[DataFrame, Any]:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for several actions. Lineage stays, so partitions on a lost executor are recomputed."""
+    """Keep ``rows`` for several actions. Lineage stays, so partitions on a lost executor are recomputed.
+
+    They are computed up front, so that actions running side by side do not each start on them, and so that joins
+    are planned by their true size.
+    """
     # By default a cache keeps every shuffle partition, however small, and each would become a file of its own.
     with unless_set(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
         rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()
