@@ -47,7 +47,9 @@ def draw_examples(
     sizes = docs.select("doc_id", document_key().alias("document"), F.octet_length("text").alias("bytes")).distinct()
     candidates = materialize(lookup(sizes, known, ["doc_id"], "inner").where(F.col("bytes").between(1, max_bytes)))
     counted = lookup(candidates, candidates.groupBy("label").count(), ["label"])
-    ranked = counted.orderBy(uniform("document") * F.col("count"), "document").select("document", "label", "bytes")
+    # A document's expected place among those of its label. Those far beyond the bound need not be ranked.
+    place = uniform("document") * F.col("count")
+    ranked = counted.where(place < 2 * max_examples).orderBy(place, "document").select("document", "label", "bytes")
 
     first = [row.asDict(recursive=True) for row in ranked.limit(max_examples).collect()]
     fitting = [row for row, used in zip(first, accumulate(row["bytes"] for row in first)) if used <= max_bytes]
