@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 # The ASCII white space that separates words.
 SPACES = " \t\n\x0b\x0c\r"
-WORD = r"[^\x20\x09-\x0D]+"
 
 
 def whole_text() -> Column:
@@ -18,8 +17,8 @@ def whole_text() -> Column:
 
 
 def words(text: Column) -> Column:
-    """The runs of anything but ASCII white space."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    """The runs of anything but ASCII white space. Splitting at one character spares a regex match per word."""
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
 
 
 def document_key() -> Column:
