@@ -3,7 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import byte_pairs, language, mixing, repeated_lines, simhash, token_counts
+from ledgerloom.llm import (
+    byte_pairs,
+    language,
+    mixing,
+    neighbours,
+    repeated_lines,
+    secret_scan,
+    simhash,
+    text_quality,
+    token_counts,
+    toxicity,
+)
 from ledgerloom.llm.columns import whole_text
 from ledgerloom.llm.examples import is_held_out
 from ledgerloom.llm.vocabulary import Vocabulary
@@ -21,6 +32,23 @@ def _sha256(value: Column | str) -> Column:
     return F.sha2(value, 256)
 
 
+def learn_toxicity(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The model of the folder's ``labels``, leaving out those of the held-out fifth of its documents."""
+    return toxicity.fit_toxicity(_read(spark, data_dir), _read(spark, data_dir, "labels").where(~is_held_out()))
+
+
+def default_rates(docs: DataFrame) -> DataFrame:
+    """The rates at which the sources, weighted by :data:`SOURCE_WEIGHTS`, supply as many words as they have."""
+    return mixing.repetition_rates(mixing.cycling_weights(mixing.source_sizes(docs), SOURCE_WEIGHTS))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxicity from the labels of four fifths of the documents, and score every document."""
+    scored = toxicity.score_toxicity(_read(spark, data_dir), learn_toxicity(spark, data_dir))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def token_length_histogram(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Count the documents of each encoded length, with what a context of that length would cover and keep."""
     counted = token_counts.count_tokens(_read(spark, data_dir), Vocabulary.load(ranks_path))
@@ -49,6 +77,29 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str, ranks_path: str | N
     )
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str, query_step: int = 20, k: int = 20) -> DataFrame:
+    """Search all embeddings for the ``k`` nearest of each one whose id is divisible by ``query_step``."""
+    vectors = _read(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % query_step == 0), k)
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every document's secrets as ``kind:start:end``, with counts and a digest of those of a known form."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"])), ",")
+
+    return secret_scan.find_secrets(_read(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.KNOWN_FORMS),
+        _sha256(listed(of_kinds(*secret_scan.KNOWN_FORMS))).alias("base_sha256"),
+        listed("secrets").alias("spans"),
+    )
+
+
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the languages from four fifths of the documents, and predict that of every document."""
     docs = _read(spark, data_dir)
@@ -56,11 +107,19 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure every document against what is usual in the corpus's languages, and say whether to keep it."""
+    docs = _read(spark, data_dir)
+    judged = text_quality.judge_quality(docs, text_quality.fit_references(docs))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select("doc_id", *counts, "base_failed", "kept", "class_distance", "word_distance")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the sources by weights 1, 2, 3 in turn, and report how many words the mix takes from every document."""
     docs = _read(spark, data_dir)
-    rates = mixing.repetition_rates(mixing.cycling_weights(mixing.source_sizes(docs), SOURCE_WEIGHTS))
-    return mixing.count_copies(docs, rates).selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken")
+    counted = mixing.count_copies(docs, default_rates(docs))
+    return counted.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken")
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,10 @@ from ledgerloom.operators.keyed import lookup
 from ledgerloom.workspace import materialize
 
 
-def drop_repeated_lines(docs: DataFrame, min_documents: int = 5, min_length: int = 40) -> DataFrame:
-    """Take common lines out of ``text``, and add ``n_lines`` (as it was) and ``n_dropped``.
+def drop_repeated_lines(
+    docs: DataFrame, min_documents: int = 5, min_length: int = 40, with_counts: bool = True
+) -> DataFrame:
+    """Take common lines out of ``text``. ``with_counts`` adds ``n_lines`` (as it was) and ``n_dropped``.
 
     Lines end at ``\\n`` and compare with ASCII white space stripped and A-Z lower-cased. One of at least
     ``min_length`` code points that occurs under at least ``min_documents`` ids stays only under the largest of them.
@@ -35,11 +37,10 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 5, min_length: int
 
     lines = F.split(whole_text(), "\n")
     kept = let(lines, lambda every: F.transform(F.array_except(indexes(F.size(every)), dropped), lambda at: every[at]))
-    results = {
-        "text": F.when(F.isnull(dropped), F.col("text")).otherwise(F.array_join(kept, "\n")),
-        "n_lines": F.size(lines).cast("long"),
-        "n_dropped": F.coalesce(F.array_size(dropped), F.lit(0)).cast("long"),
-    }
+    results = {"text": F.when(F.isnull(dropped), F.col("text")).otherwise(F.array_join(kept, "\n"))}
+    if with_counts:
+        results["n_lines"] = F.size(lines).cast("long")
+        results["n_dropped"] = F.coalesce(F.array_size(dropped), F.lit(0)).cast("long")
     return marked.withColumns(results).drop(key, dropped)
 
 
