@@ -1,6 +1,6 @@
 """Parse JSON documents once, strictly, into the shape that a job needs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
@@ -9,7 +9,15 @@ from ledgerloom.functions import once, variants
 # The columns that tell where a record came from. A table of records has those that apply to its source.
 LINEAGE = ("record_id", "response_id", "run_id", "entity", "page", "attempt", "pos")
 
-_END_MARK = "end of document 7f3a9c41"
+# The reason given for valid JSON that Spark cannot hold as a VARIANT.
+OVER_LIMIT = "over_limit"
+
+_UNLIMITED = {
+    **dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1)),
+    **dict.fromkeys(("allowSingleQuotes", "allowNonNumericNumbers"), "false"),
+}
+# No option lifts the limit on the length of a member's name.
+_LONG_NAME = r'"[^"]{50000,}+"\s*:'
 
 
 def decode(rows: DataFrame, column: str, shape: str = "variant", into: str = "record") -> DataFrame:
@@ -23,13 +31,26 @@ def decode(rows: DataFrame, column: str, shape: str = "variant", into: str = "re
         value = variants.read_as(column, shape)
     else:
         rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-        # The parser ignores whatever follows a complete value. Reaching a mark behind it proves that nothing did.
-        rows = rows.withColumn("_boxed", F.expr(f"""try_parse_json(concat('[', `{column}`, ',"{_END_MARK}"]'))"""))
-        complete = F.expr(f"try_variant_get(_boxed, '$[1]', 'string') = '{_END_MARK}'")
+        # The parser ignores whatever follows a complete value. Reaching a mark behind it proves that nothing did,
+        # and no text can fake a mark that is its own hash.
+        mark = f"xxhash64(`{column}`)"
+        rows = rows.withColumn("_boxed", F.expr(f"try_parse_json(concat('[', `{column}`, ',', {mark}, ']'))"))
+        complete = F.expr(f"try_variant_get(_boxed, '$[1]', 'bigint') = {mark}")
         value = F.when(complete, variants.member("_boxed", "$[0]", shape))
     return rows.withColumn(into, once(value)).drop("_boxed")
 
 
+def is_over_limit(text: str) -> Column:
+    """For a column ``text`` that :func:`decode` found to be no object: is it one after all, but too large to parse?
+
+    The parser gives up on a string of 20 million characters, a name of 50,000, a number of 1,000 digits and a depth
+    of 1,000. Here the text is only skipped over, with those limits lifted.
+    """
+    boxed = F.expr(f"""concat('{{"content":', `{text}`, ',"mark":', xxhash64(`{text}`), '}}')""")
+    skipped = F.from_json(boxed, "mark bigint", _UNLIMITED)["mark"] == F.xxhash64(text)
+    return F.col(text).rlike(r"\A\s*\{") & (skipped | F.col(text).rlike(_LONG_NAME))
+
+
 def is_variant(rows: DataFrame, column: str) -> bool:
     """Whether ``column`` is already parsed."""
     return isinstance(rows.schema[column].dataType, VariantType)
@@ -52,6 +73,9 @@ def drop_sound_docs(checked: DataFrame) -> DataFrame:
 
 def rejects(checked: DataFrame) -> DataFrame:
     """The malformed ones among checked records: lineage, ``reason``, ``item_pos`` and ``doc`` as JSON text."""
-    doc = "to_json(doc) AS doc" if is_variant(checked, "doc") else "doc"
     item_pos = "item_pos" if "item_pos" in checked.columns else "CAST(NULL AS INT) AS item_pos"
-    return checked.where("reason IS NOT NULL").selectExpr(*lineage(checked), "reason", item_pos, doc)
+    malformed = checked.where("reason IS NOT NULL").selectExpr(*lineage(checked), "reason", item_pos, "doc")
+    if is_variant(checked, "doc"):
+        return malformed.withColumn("doc", F.to_json("doc"))
+    too_large = F.expr("reason = 'not_object'") & is_over_limit("doc")
+    return malformed.withColumn("reason", F.when(too_large, OVER_LIMIT).otherwise(F.col("reason")))

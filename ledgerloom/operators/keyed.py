@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # The order in which versions of one record supersede each other.
 NEWEST = ("fetched_at", "record_id")
 
+# Keys are sifted by so many hash values, which bounds the broadcast however many keys there are.
+SIEVE_SLOTS = 1 << 22
+
 
 def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, which may have hot keys, to ``other``, which has few rows per key. Null matches null.
@@ -33,6 +36,13 @@ def lacking(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame
     return lookup(rows, other.select(*keys).distinct(), keys, "left_anti")
 
 
+def sift(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split wide ``rows``, without a shuffle, into those whose key may occur in ``other`` and those whose cannot."""
+    slot = F.pmod(F.xxhash64(*keys), F.lit(SIEVE_SLOTS))
+    taken = F.broadcast(other.select(slot.alias("_slot")).distinct())
+    return rows.join(taken, slot == F.col("_slot"), "left_semi"), rows.join(taken, slot == F.col("_slot"), "left_anti")
+
+
 def stored_keys_of(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct non-null keys of ``batch`` that occur in ``stored``, which is usually far larger.
 

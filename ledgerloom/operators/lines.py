@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import month_label, parse_day
-from ledgerloom.functions.text import fingerprint
+from ledgerloom.functions.text import content_fingerprint, fingerprint
 from ledgerloom.operators.cleaning import parse_dates
 from ledgerloom.operators.keyed import having, lacking, lookup
 from ledgerloom.sources.target import Target
 from ledgerloom.workspace import materialize
 
-LAST_LOAD = "last_loaded_at"
+# The table in which the monthly lines record what each load held, and the mark that names their source.
+LOADS = "loads"
+SOURCE = "source"
 
 
 def from_last_load(rows: DataFrame, staged: DataFrame) -> DataFrame:
@@ -67,25 +69,29 @@ def _typed_lines(staged: DataFrame) -> DataFrame:
     return parse_dates(current, days).withColumn("month", month_label("invoice_day"))
 
 
-def refresh_monthly_lines(staged: DataFrame, target: Target) -> list[str] | None:
+def refresh_monthly_lines(staged: DataFrame, target: Target, source: str | None = None) -> list[str] | None:
     """Bring a table of current lines, with real dates and divided by month, up to date with ``staged``.
 
-    The target remembers the last load it applied. Later loads are the increment, and only the months in which
-    their invoices ever had a line are written again. Returns those months, or None after a first, full build.
-    Loads must reach ``staged`` whole and in order of ``loaded_at``.
+    The target remembers which invoices each load held. The invoices of loads that are new or have changed since,
+    however old their ``loaded_at``, are derived afresh, and only the months in which they ever had a line are written
+    again. Returns those months, or None after a first, full build. An invoice must not leave ``staged`` altogether.
+    ``source`` is saved as a mark, by which readers can tell that the table is up to date.
     """
+    loads = materialize(staged.groupBy("loaded_at").agg(content_fingerprint("invoice_id").alias("content")))
     with target.begin() as change:
-        applied = change.marks.get(LAST_LOAD)
-        increment = staged.where(f"loaded_at > TIMESTAMP_NTZ '{applied}'") if applied else staged
-        change.marks[LAST_LOAD] = increment.selectExpr("CAST(max(loaded_at) AS STRING)").first()[0] or applied
-        if not applied:
+        change.marks[SOURCE] = source
+        if not change.has(LOADS):
             change.overwrite(_typed_lines(staged), partition_by=["month"])
+            change.overwrite(loads, LOADS)
             return None
-        placed = staged.select("invoice_id", month_label(parse_day("invoice_date")).alias("month")).distinct()
+        increment = having(staged, lacking(loads, change.read(LOADS), loads.columns), ["loaded_at"])
+        affected = materialize(having(staged, increment, ["invoice_id"]))
+        placed = affected.select(month_label(parse_day("invoice_date")).alias("month"))
         # The calendar bounds this list, whatever the size of the increment.
-        touched = having(placed, increment, ["invoice_id"]).select("month").distinct().collect()
+        touched = placed.union(having(change.read(), affected, ["invoice_id"]).select("month")).distinct().collect()
         months = sorted(row.month for row in touched)
         if months:
-            unaffected = lacking(change.read().where(F.col("month").isin(months)), increment, ["invoice_id"])
-            change.replace_partitions(unaffected.unionByName(_typed_lines(increment)), "month", months)
+            unaffected = lacking(change.read().where(F.col("month").isin(months)), affected, ["invoice_id"])
+            change.replace_partitions(unaffected.unionByName(_typed_lines(affected)), "month", months)
+            change.overwrite(loads, LOADS)
     return months

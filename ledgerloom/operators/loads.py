@@ -1,22 +1,25 @@
 """Insert-only loads of flat rows into staging, and previews of them."""
 
 from collections.abc import Mapping, Sequence
-from datetime import UTC, datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerloom import schemas
+from ledgerloom.functions.text import content_fingerprint
 from ledgerloom.operators import cleaning
 from ledgerloom.operators.customers import clean_customers
 from ledgerloom.operators.documents import lineage
 from ledgerloom.operators.entities import CUSTOMERS, INVOICES, PRODUCTS, UNSEEN_INVOICE_LINES, Entity
-from ledgerloom.operators.keyed import lacking, lookup, stored_keys_of
+from ledgerloom.operators.keyed import having, lacking, lookup, stored_keys_of
+from ledgerloom.operators.load_order import load_time
 from ledgerloom.operators.products import clean_products
 from ledgerloom.sources.target import REJECTS, ROWS, Target
-from ledgerloom.workspace import cached
+from ledgerloom.workspace import cached, cached_with
+
+RUNS = "runs"
 
 
 class LoadCounts(NamedTuple):
@@ -26,30 +29,32 @@ class LoadCounts(NamedTuple):
     rows_inserted: int
 
 
-def load_time() -> Column:
-    """The present moment in UTC, as one constant for all rows of a load."""
-    return F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast(schemas.TIME)
-
-
 def scan_keys(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct stored keys as text, ``'None'`` standing for null. Only the key columns are read."""
     return cleaning.string_keys(stored.select(*keys), keys).distinct()
 
 
 def new_rows(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``batch`` whose key is not stored, compared as exact text. Repeats within the batch all stay."""
-    return lookup(cleaning.string_keys(batch, keys), scan_keys(stored, keys), keys, "left_anti")
+    """The rows of ``batch``, unchanged, whose key is not stored, compared as exact text. Repeats within it all stay."""
+    copies = {f"_key_{key}": F.col(key) for key in keys}
+    keyed = cleaning.string_keys(batch.withColumns(copies), list(copies))
+    return lookup(keyed, scan_keys(stored, keys).toDF(*copies), list(copies), "left_anti").drop(*copies)
+
+
+def known_keys(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of :func:`scan_keys` that ``batch`` has too. A small batch spares the stored keys a shuffle."""
+    return stored_keys_of(*(cleaning.string_keys(rows.select(*keys), keys) for rows in (batch, stored)), keys)
 
 
 def new_rows_of_increment(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """:func:`new_rows` for a batch with text keys that is cheap to read twice and usually small."""
-    return new_rows(batch, stored_keys_of(batch, cleaning.string_keys(stored.select(*keys), keys), keys), keys)
+    """:func:`new_rows` for a batch that is cheap to read twice and usually small."""
+    return new_rows(batch, known_keys(batch, stored, keys), keys)
 
 
 def append_table(rows: DataFrame, target: Target, layout: StructType) -> int:
     """Append ``rows`` by the explicit columns of ``layout``, all or nothing, and return their number."""
     with target.begin() as change:
-        return change.append(cleaning.conform_columns(rows, layout).withColumn("loaded_at", load_time()))
+        return change.append(cleaning.conform_columns(rows, layout).withColumn("loaded_at", load_time(change)))
 
 
 def _load(rows: DataFrame, target: Target, entity: Entity) -> LoadCounts:
@@ -57,7 +62,7 @@ def _load(rows: DataFrame, target: Target, entity: Entity) -> LoadCounts:
         extracted = batch.count()
         stored = change.read(ROWS, entity.layout)
         fresh = new_rows_of_increment(batch, stored, entity.load_keys) if entity.load_keys else batch
-        counts = LoadCounts(extracted, change.append(fresh.withColumn("loaded_at", load_time())))
+        counts = LoadCounts(extracted, change.append(fresh.withColumn("loaded_at", load_time(change))))
         change.report(**counts._asdict())
     return counts
 
@@ -72,13 +77,13 @@ def load_customers(rows: DataFrame, target: Target) -> LoadCounts:
     return _load(clean_customers(rows), target, CUSTOMERS)
 
 
-def load_invoices(lines: DataFrame, target: Target, skip_existing: bool = False) -> LoadCounts:
+def load_invoices(lines: DataFrame, target: Target, origin: Sequence[str], skip_existing: bool = False) -> LoadCounts:
     """Append invoice lines, giving a surrogate to those with a blank id and leaving other ids untrimmed.
 
-    The surrogate is made from all of a line's columns, so ``lines`` should include their lineage.
+    The surrogate is made from the columns ``origin``, which must tell any two lines apart, even equal ones.
     A rerun appends everything again unless ``skip_existing`` leaves out stored pairs of invoice and item id.
     """
-    identified = cleaning.fill_surrogate_ids(lines, "invoice_id", lines.columns, trim=False)
+    identified = cleaning.fill_surrogate_ids(lines, "invoice_id", origin, trim=False)
     return _load(identified, target, UNSEEN_INVOICE_LINES if skip_existing else INVOICES)
 
 
@@ -115,18 +120,26 @@ def append_runs(records: DataFrame, target: Target, entity: Entity, max_lengths:
 
     The target refuses a row with text longer than ``max_lengths`` allows for its column. One refused row rolls
     back its whole run and is kept, with its lineage, in the table ``rejects``. All runs are validated before any is
-    written, so they share one commit without affecting each other. A run offered before is not offered again.
+    written, so they share one commit without affecting each other. A run is offered again if it was rolled back or
+    its records have changed since, and that offer replaces the earlier one.
     """
     too_long = F.coalesce(*[F.when(F.length(name) > limit, f"{name}_too_long") for name, limit in max_lengths.items()])
+    runs = records.groupBy("run_id").agg(content_fingerprint(*lineage(records), "doc").alias("content"))
     with target.begin() as change:
-        pending = lacking(records, change.read("runs", schemas.layout(run_id=schemas.TEXT)), ["run_id"])
-        with cached(entity.flatten(pending).withColumn("reason", too_long)) as rows:
+        earlier = change.read(RUNS, schemas.layout(runs.schema, rows_refused=schemas.LONG))
+        pending = lacking(runs, earlier.where("rows_refused = 0"), runs.columns)
+        rows = entity.flatten(having(records, pending, ["run_id"])).withColumn("reason", too_long)
+        with cached_with(pending, "count(1)") as any_pending, cached(rows):
+            if any_pending:
+                change.delete(pending, ["run_id"])
+                change.delete(pending, ["run_id"], REJECTS)
             offered = rows.selectExpr("run_id", "1 AS rows_offered", "IF(reason IS NULL, 0, 1) AS rows_refused")
-            change.append(_totals_by_run(pending.select("run_id"), offered), "runs")
+            change.upsert(pending.join(_totals_by_run(pending.select("run_id"), offered), "run_id"), ["run_id"], RUNS)
             refused = rows.where("reason IS NOT NULL")
             change.append(refused.select(*lineage(rows), "reason", entity.key, *max_lengths), REJECTS)
             change.append(lacking(rows, refused, ["run_id"]).selectExpr(*entity.layout.names, "run_id"))
-    return _totals_by_run(target.read("runs"), target.read().selectExpr("run_id", "1 AS rows_stored")).selectExpr(
+    stored = target.read().selectExpr("run_id", "1 AS rows_stored")
+    return _totals_by_run(target.read(RUNS).drop("content"), stored).selectExpr(
         "*",
         """CASE WHEN rows_offered = 0 THEN 'empty'
                 WHEN rows_refused > 0 THEN 'rolled_back'

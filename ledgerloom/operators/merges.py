@@ -1,17 +1,20 @@
 """Loads that let newer versions of a record take effect, where the sync only ever inserts."""
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import non_blank
-from ledgerloom.operators.documents import drop_sound_docs, rejects
+from ledgerloom.operators.documents import drop_sound_docs, lineage, rejects
 from ledgerloom.operators.entities import INVOICES, Entity
-from ledgerloom.operators.keyed import NEWEST, lacking, latest, lookup, stored_keys_of
-from ledgerloom.operators.loads import load_time
+from ledgerloom.operators.keyed import NEWEST, latest, lookup
+from ledgerloom.operators.load_order import load_time
 from ledgerloom.operators.ordered import following, in_blocks, previous, scan_ordered, sum_before
 from ledgerloom.schemas import NO_KEY, TIME, layout
 from ledgerloom.sources.target import REJECTS, ROWS, Change, Target
-from ledgerloom.workspace import cached, materialize
+from ledgerloom.workspace import cached, cached_with, materialize, side_by_side
+
+# What the last merge did with each id that it was given.
+ACTIONS = "actions"
 
 
 def _requiring_id(checked: DataFrame, identifier: Column) -> DataFrame:
@@ -19,65 +22,80 @@ def _requiring_id(checked: DataFrame, identifier: Column) -> DataFrame:
     return drop_sound_docs(checked.withColumn("reason", F.coalesce("reason", F.when(F.isnull(identifier), "no_id"))))
 
 
-def _stored(change: Change, entity: Entity) -> DataFrame:
-    return change.read(ROWS, layout(entity.layout, loaded_at=TIME)).withColumn("action", F.lit("kept"))
+def _stored_versions(change: Change, entity: Entity, delivered: DataFrame) -> DataFrame:
+    """For each ``delivered`` id that is stored, its number of rows, ``copies``, and the values of one of them."""
+    stored = change.read(ROWS, layout(entity.layout, loaded_at=TIME)).groupBy(entity.key)
+    by_id = stored.agg(F.expr("count(1) AS copies"), F.any_value(F.struct(*entity.layout.names)).alias("stored_row"))
+    return by_id.join(delivered.select(entity.key).distinct(), entity.key, "left_semi")
+
 
+def _merge(change: Change, entity: Entity, checked: DataFrame, rows: DataFrame, *actions: str) -> dict[str, int]:
+    """Put ``rows`` in place of those stored under their ids, unless their ``action`` is ``unchanged``.
 
-def _publish(change: Change, kept: DataFrame, merged: DataFrame, actions: tuple[str, ...]) -> dict[str, int]:
-    """Write the merged table and count its rows by action in the same pass."""
-    by_action = Observation()
-    counts = [F.expr(f"count_if(action = '{action}') AS {action}") for action in (*actions, "kept")]
-    table = kept.unionByName(merged.withColumn("loaded_at", load_time()), allowMissingColumns=True)
-    change.overwrite(table.observe(by_action, *counts))
-    return by_action.get
+    Only the files that hold a replaced row are written again. New rows name their source in ``record_id``, and the
+    rejects of ``checked`` are added to those already listed.
+    """
+    rows = rows.select(*entity.layout.names, "record_id", "action")
+    changed = rows.where("action != 'unchanged'").withColumn("loaded_at", load_time(change))
+
+    def replace_rows() -> int:
+        change.delete(changed.where("action != 'inserted'"), [entity.key])
+        change.append(changed.drop("action"))
+        return change.read().count()
+
+    by_action = ", ".join(f"count_if(action = '{action}') AS {action}" for action in actions)
+    with cached_with(rows, f"struct({by_action})") as merged:
+        total, rejected, _ = side_by_side(
+            rows.sparkSession,
+            replace_rows,
+            lambda: change.append_unlisted(rejects(checked), lineage(checked), REJECTS),
+            lambda: change.overwrite(rows.select(entity.key, "action").distinct(), ACTIONS),
+        )
+    counts = {**merged.asDict(), "kept": total - sum(merged)}
+    change.report(rejected=rejected, **counts)
+    return counts
 
 
 def upsert_latest(records: DataFrame, target: Target, entity: Entity) -> dict[str, int]:
     """Merge the newest version of every customer or product into ``target``, all or nothing.
 
-    It replaces all stored rows with its id, nulls included. ``action`` tells for each row of the result whether it
-    was ``inserted``, ``updated``, ``unchanged`` (one equal row was stored) or ``kept`` (the id was not delivered).
-    Malformed records and those without an id go to ``rejects``. Returns the number of rows by action.
+    It replaces all stored rows with its id, nulls included. Returns the number of rows that were ``inserted``,
+    ``updated``, ``unchanged`` (one equal row was stored, and stays as it is) or ``kept`` (the id was not delivered).
+    Malformed records and those without an id go to ``rejects``.
     """
     key, columns = entity.key, entity.layout.names
-    values = f"struct({', '.join(columns)})"
     checked = _requiring_id(entity.check(records), F.nullif("record.id", F.lit(NO_KEY)))
     with cached(checked), target.begin() as change:
-        rejected = change.overwrite(rejects(checked), REJECTS)
-        stored = _stored(change, entity)
         versions = entity.flatten(checked).selectExpr(*columns, *NEWEST)
-        by_id = stored.groupBy(key).agg(F.expr("count(1) AS copies"), F.expr(f"any_value({values}) AS stored_row"))
-        before = by_id.join(versions.select(key).distinct(), key, "left_semi")
-        merged = lookup(latest(versions, [key]), before, [key]).selectExpr(
-            *columns,
+        merged = lookup(latest(versions, [key]), _stored_versions(change, entity, versions), [key]).selectExpr(
+            "*",
             f"""CASE WHEN copies IS NULL THEN 'inserted'
-                     WHEN copies = 1 AND stored_row <=> {values} THEN 'unchanged'
+                     WHEN copies = 1 AND stored_row <=> struct({', '.join(columns)}) THEN 'unchanged'
                      ELSE 'updated' END AS action""",
         )
-        kept = lacking(stored, versions, [key])
-        counts = _publish(change, kept, merged, ("inserted", "updated", "unchanged"))
-        change.report(rejected=rejected, **counts)
-    return counts
+        return _merge(change, entity, checked, merged, "inserted", "updated", "unchanged")
 
 
 def replace_invoices(records: DataFrame, target: Target) -> dict[str, int]:
     """Replace all stored lines of every delivered invoice with those of its newest version, all or nothing.
 
-    ``action`` tells for each row of the result whether it ``replaced`` a stored invoice, was ``inserted`` or ``kept``.
-    Malformed invoices and those without an id go to ``rejects``. Returns the number of rows by action.
+    Returns the number of lines that were ``inserted``, that ``replaced`` a stored invoice, or that were ``kept``.
+    Malformed invoices and those without an id go to ``rejects``.
     """
     identifier = non_blank("record.id")
     with cached(_requiring_id(INVOICES.check(records), identifier)) as checked, target.begin() as change:
-        rejected = change.overwrite(rejects(checked), REJECTS)
-        stored = _stored(change, INVOICES)
         versions = checked.where("reason IS NULL").withColumn("invoice_id", identifier)
-        known = stored_keys_of(versions, stored, ["invoice_id"]).withColumn("action", F.lit("replaced"))
-        newest = lookup(latest(versions, ["invoice_id"]), known, ["invoice_id"]).drop("invoice_id")
-        lines = INVOICES.flatten(newest).selectExpr(*INVOICES.layout.names, "coalesce(action, 'inserted') AS action")
-        kept = lacking(stored, versions, ["invoice_id"])
-        counts = _publish(change, kept, lines, ("inserted", "replaced"))
-        change.report(rejected=rejected, **counts)
-    return counts
+        newest = lookup(latest(versions, ["invoice_id"]), _stored_versions(change, INVOICES, versions), ["invoice_id"])
+        judged = newest.selectExpr(
+            "* EXCEPT (invoice_id, copies, stored_row)", "IF(copies IS NULL, 'inserted', 'replaced') AS action"
+        )
+        return _merge(change, INVOICES, checked, INVOICES.flatten(judged), "inserted", "replaced")
+
+
+def with_actions(target: Target, entity: Entity) -> DataFrame:
+    """The rows of a merged ``target``, each with the ``action`` that the last merge took on its id."""
+    committed = target.begin()
+    return lookup(committed.read(), committed.read(ACTIONS), [entity.key]).fillna("kept", ["action"])
 
 
 def version_history(records: DataFrame, entity: Entity) -> DataFrame:

@@ -7,6 +7,7 @@ first that is not good or not logged, and that page tells why it stopped:
 ``end``                the service had no more records
 ``http_error``         it answered with another status
 ``bad_body``           a 200 whose body is no page
+``over_limit``         a 200 whose body is valid JSON, but beyond the size limits of Spark's parser
 ``retries_exhausted``  every allowed attempt was throttled
 ``gap``                the log holds no answer yet
 
@@ -18,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import variants
-from ledgerloom.operators.documents import decode
-from ledgerloom.operators.keyed import lookup
+from ledgerloom.operators.documents import OVER_LIMIT, decode, is_over_limit
+from ledgerloom.operators.keyed import lookup, sift
 from ledgerloom.workspace import materialize
 
 OK = 200
@@ -45,6 +46,7 @@ def read_attempts(log: DataFrame, with_ids: bool = False) -> DataFrame:
     failure = (
         F.when(F.expr("array_size(content.results) > 0"), None)
         .when(F.expr(f"status != {OK}"), "http_error")
+        .when(F.isnull("content") & is_over_limit("body"), OVER_LIMIT)
         .when(F.isnull("content") | variants.truthy("odd.results"), "bad_body")
         .otherwise("end")
     )
@@ -63,7 +65,8 @@ def answer_pages(attempts: DataFrame, max_retries: int = MAX_RETRIES) -> DataFra
     """One row per page, with the columns of its answer and ``failure``, the stop reason it would give.
 
     Page 1 and the page after each logged one always get a row, logged or not. The first hole of an extract is
-    among those, so a plain minimum finds it. Every aggregate here is unaffected by repeated log rows.
+    among those, so a plain minimum finds it. Repeated log rows affect only ``responses``, the page's rows with
+    status 200.
     """
     details = [name for name in attempts.columns if name not in PAGE]
     allowed = f"own AND attempt <= {max_retries + 1}"
@@ -75,10 +78,12 @@ def answer_pages(attempts: DataFrame, max_retries: int = MAX_RETRIES) -> DataFra
         f"IF({allowed} AND status != {THROTTLED}, struct({', '.join(details)}), NULL) AS answer",
         f"IF({allowed} AND status = {THROTTLED}, attempt, NULL) AS throttled",
         "IF(own, fetched_at, NULL) AS logged_at",
+        f"own AND status = {OK} AS successful",
     ).groupBy(*PAGE).agg(
         F.expr("min_by(answer, answer.attempt) AS answer"),
         F.expr("collect_set(throttled) AS throttled"),
         F.expr("max(logged_at) AS logged_at"),
+        F.expr("count_if(successful) AS responses"),
     )
     return pages.selectExpr(
         *PAGE,
@@ -88,6 +93,7 @@ def answer_pages(attempts: DataFrame, max_retries: int = MAX_RETRIES) -> DataFra
                  ELSE 'gap' END AS failure""",
         "size(filter(throttled, n -> answer IS NULL OR n < answer.attempt)) AS waits",
         "logged_at",
+        "responses",
     )
 
 
@@ -102,12 +108,16 @@ def find_stops(pages: DataFrame) -> DataFrame:
     )
 
 
-def apply_paging_rule(attempts: DataFrame, max_retries: int = MAX_RETRIES) -> DataFrame:
-    """Every page with its extract's stop and whether it is ``kept``. The bodies are read once."""
-    pages = materialize(answer_pages(attempts, max_retries))
+def with_stops(pages: DataFrame) -> DataFrame:
+    """Every page of :func:`answer_pages` with its extract's stop and whether it is ``kept``. They are read twice."""
     return lookup(pages, find_stops(pages), EXTRACT).selectExpr("*", "page < stop_page AS kept")
 
 
+def apply_paging_rule(attempts: DataFrame, max_retries: int = MAX_RETRIES) -> DataFrame:
+    """:func:`with_stops` of the pages of ``attempts``, whose bodies are read once."""
+    return with_stops(materialize(answer_pages(attempts, max_retries)))
+
+
 def accepted_pages(log: DataFrame, max_retries: int = MAX_RETRIES) -> DataFrame:
     """The pages that belong to their extract, each with its answer's attempt, time and number of records."""
     pages = apply_paging_rule(read_attempts(log), max_retries)
@@ -130,8 +140,24 @@ def summarize_extracts(attempts: DataFrame, max_retries: int = MAX_RETRIES) -> D
 
 
 def successful_responses(log: DataFrame) -> DataFrame:
-    """One copy of every attempt with status 200."""
-    return log.where(f"status = {OK}").select(*ATTEMPT, "body").dropDuplicates(list(ATTEMPT))
+    """One copy of every attempt with status 200. Repeats are found by their keys, and only their bodies move."""
+    responses = _responses(log)
+    repeated, single = sift(responses, responses.groupBy(*ATTEMPT).count().where("count > 1"), ATTEMPT)
+    return single.union(repeated.dropDuplicates(list(ATTEMPT)))
+
+
+def answers_of(log: DataFrame, pages: DataFrame, wanted: str) -> DataFrame:
+    """The body of the answer to each page that meets ``wanted``. ``pages`` are all of the log's, with their answers.
+
+    Most pages are wanted and have one successful response. Their bodies pass without a shuffle.
+    """
+    doubtful, plain = sift(_responses(log), pages.where(f"responses > IF({wanted}, 1, 0)"), PAGE)
+    chosen = doubtful.join(pages.where(wanted), list(ATTEMPT), "left_semi")
+    return plain.union(chosen.dropDuplicates(list(ATTEMPT)))
+
+
+def _responses(log: DataFrame) -> DataFrame:
+    return log.where(f"status = {OK}").select(*ATTEMPT, "body")
 
 
 def with_results(responses: DataFrame) -> DataFrame:

@@ -1,48 +1,68 @@
 """The sync: from logged responses to staging, incrementally and restartably.
 
-Each entity has its own target with three tables that are committed together: ``rows``, ``rejects`` and ``runs``,
-which records how many pages of each run are loaded and why its paging stopped. A sync loads only pages beyond
-that record, so it can be stopped at any point and started again, and a run whose pages land late is completed later.
+Each entity has its own target with four tables that are committed together: ``rows``, ``rejects``, ``pages``, which
+lists every page loaded, and ``runs``, which records how far each run is loaded and why its paging stopped. A sync
+loads only pages beyond that record, so it can be stopped at any point and started again, and a run whose pages land
+late is completed later.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, fields
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import paging
 from ledgerloom.operators.documents import drop_sound_docs, rejects
-from ledgerloom.operators.entities import ENTITIES, Entity
-from ledgerloom.operators.keyed import lookup
-from ledgerloom.operators.loads import LoadCounts, load_time, new_rows_of_increment
+from ledgerloom.operators.entities import ENTITIES, INVOICES, Entity
+from ledgerloom.operators.keyed import lacking, lookup, sift
+from ledgerloom.operators.lines import from_last_load
+from ledgerloom.operators.load_order import load_time, stamp_runs
+from ledgerloom.operators.loads import LoadCounts, known_keys
 from ledgerloom.schemas import FAULT, INT, LONG, TEXT, TIME, layout
 from ledgerloom.sources.fetch_log import fetched_since
-from ledgerloom.sources.frames import small_table
+from ledgerloom.sources.frames import empty_table, small_table
 from ledgerloom.sources.target import REJECTS, Change, Target
-from ledgerloom.workspace import cached, materialize_with, side_by_side
+from ledgerloom.workspace import cached_with, materialize_with, side_by_side
 
 RUNS = "runs"
+PAGES = "pages"
+# The mark that counts the committed syncs.
+SYNCS = "syncs"
+
 RUN_LAYOUT = layout(
-    run_id=TEXT, started_at=TIME, log_rows=LONG, pages_loaded=LONG, stop_page=INT, stop_reason=TEXT, stop_status=INT
+    run_id=TEXT,
+    started_at=TIME,
+    loaded_at=TIME,
+    log_fingerprint=LONG,
+    pages_loaded=LONG,
+    stop_page=INT,
+    stop_reason=TEXT,
+    stop_status=INT,
 )
+PAGE_LAYOUT = layout(run_id=TEXT, page=INT, sync=INT, attempt=INT)
 LINEAGE_LAYOUT = layout(run_id=TEXT, page=INT, pos=INT)
 
-_RUN_BOUNDS = "array(CAST(min(started_at) AS STRING), min(run_id), max(run_id))"
 _PAGE_COUNTS = """array(
-    count_if(page = stop_page),
-    count_if(page = stop_page AND stop_reason != 'end'),
+    count_if(has_news AND page = stop_page),
+    count_if(has_news AND page = stop_page AND stop_reason != 'end'),
     count_if(due),
     sum(IF(due, records, 0)))"""
 
 logger = logging.getLogger(__name__)
 
+Stamp = Callable[[DataFrame], DataFrame]
+
 
 @dataclass
 class SyncReport:
-    """What one sync did for one entity. Runs with no new log rows since the last sync are not counted."""
+    """What one sync did for one entity. Runs whose attempts are the same as at the last sync are not counted.
+
+    ``target_rows`` is counted in the target, and is None if that cannot be read.
+    """
 
     entity: str
     runs: int = 0
@@ -53,12 +73,12 @@ class SyncReport:
     rows_extracted: int = 0
     rows_skipped: int = 0
     rows_inserted: int = 0
-    target_rows: int = 0
+    target_rows: int | None = 0
     outcome: str = "ok"
     error: str | None = None
 
 
-REPORT_LAYOUT = layout(**{field.name: LONG if field.type is int else TEXT for field in fields(SyncReport)})
+REPORT_LAYOUT = layout(**{field.name: LONG if field.default == 0 else TEXT for field in fields(SyncReport)})
 
 
 def sync_entity(log: DataFrame, entity: Entity, target: Target, max_retries: int = paging.MAX_RETRIES) -> SyncReport:
@@ -71,25 +91,23 @@ def sync_entity(log: DataFrame, entity: Entity, target: Target, max_retries: int
 
 def sync_entities(
     log: DataFrame,
-    targets: Mapping[str, Target],
+    targets: Mapping[str, Target] | Callable[[Entity], Target],
     entities: Sequence[Entity] = ENTITIES,
     max_retries: int = paging.MAX_RETRIES,
 ) -> DataFrame:
-    """Sync several entities side by side into the targets named after them, and return a report row for each.
+    """Sync several entities side by side, and return a report row for each.
 
-    An entity whose load raises inserts nothing and is reported as ``failed`` with its error; the others carry on.
+    ``targets`` are named after the entities, or is a function that opens an entity's target. If that or the load
+    raises, the entity inserts nothing and is reported as ``failed`` with its error; the others carry on.
     """
 
     def attempt(entity: Entity) -> dict:
-        report = SyncReport(entity.name)
+        open_target = partial(targets, entity) if callable(targets) else lambda: targets[entity.name]
         try:
-            with targets[entity.name].begin() as change:
-                stage_entity(log, entity, change, report, max_retries)
+            return asdict(sync_entity(log, entity, open_target(), max_retries))
         except Exception as error:
             logger.exception("The sync of %s failed", entity.name)
-            report.target_rows -= report.rows_inserted
-            report.rows_inserted, report.outcome, report.error = 0, "failed", f"{type(error).__name__}: {error}"
-        return asdict(report)
+            return asdict(_failure_report(log, entity, open_target, error, max_retries))
 
     spark = log.sparkSession
     return small_table(spark, side_by_side(spark, *[partial(attempt, entity) for entity in entities]), REPORT_LAYOUT)
@@ -101,80 +119,137 @@ def loaded_runs(target: Target) -> DataFrame:
     return lookup(target.read(RUNS).select("run_id", "pages_loaded"), found, ["run_id"]).fillna(0, ["rows_loaded"])
 
 
+def loaded_pages(target: Target, entity: Entity) -> DataFrame:
+    """Per loaded page, the number of its ``sync``, its ``attempt``, and the rows found from it in ``target``.
+
+    For invoices, ``current_lines`` are those of invoices that no later run has loaded.
+    """
+    page = ["run_id", "page"]
+    synced = target.read().where("run_id IS NOT NULL")
+    pages = lookup(target.read(PAGES), synced.groupBy(*page).agg(F.expr("count(1) AS rows_loaded")), page)
+    if entity.name != INVOICES.name:
+        return pages.fillna(0).withColumn("current_lines", F.lit(None).cast(LONG))
+    current = from_last_load(synced, synced).groupBy(*page).agg(F.expr("count(1) AS current_lines"))
+    return lookup(pages, current, page).fillna(0)
+
+
 def stage_entity(
     log: DataFrame, entity: Entity, change: Change, report: SyncReport, max_retries: int = paging.MAX_RETRIES
 ) -> None:
     """Write one entity's sync into ``change`` without committing it, filling in ``report`` as it goes."""
-    log = log.where(F.col("entity") == entity.name)
     change.declare(layout(entity.layout, entity.details, LINEAGE_LAYOUT, loaded_at=TIME))
     change.declare(layout(LINEAGE_LAYOUT, FAULT), REJECTS)
     change.declare(RUN_LAYOUT, RUNS)
-    news = _runs_with_news(log, change.read(RUNS))
-    report.target_rows, (runs, (first_start, *run_range)) = side_by_side(
-        log.sparkSession, change.read().count, lambda: materialize_with(news, _RUN_BOUNDS)
-    )
-    if first_start is not None:
-        recent = fetched_since(log, first_start).where(F.col("run_id").between(*run_range))
-        pages = paging.apply_paging_rule(paging.read_attempts(recent), max_retries)
-        stamped = runs.withColumn("loaded_at", _run_load_time(first_start))
-        _stage_pages(recent, lookup(pages, stamped, ["run_id"], "inner"), entity, change, report)
+    change.declare(PAGE_LAYOUT, PAGES)
+    change.marks[SYNCS] = change.marks.get(SYNCS, 0) + 1
+    if found := _find_news(log, entity, change.read(RUNS)):
+        recent, news = found
+        pages, stamp = side_by_side(
+            log.sparkSession,
+            lambda: _judge_pages(recent, news, report, max_retries),
+            lambda: _stamper(news, entity, change),
+        )
+        states = pages.where("has_news AND page = stop_page").selectExpr(
+            "*", "greatest(pages_before, page - 1) AS pages_loaded"
+        )
+        due = pages.where("due").withColumn("sync", F.lit(change.marks[SYNCS]))
+        side_by_side(
+            log.sparkSession,
+            lambda: _stage_records(_due_records(recent, pages), news, stamp, entity, change, report),
+            lambda: change.upsert(stamp(states).select(RUN_LAYOUT.names), ["run_id"], RUNS),
+            lambda: change.append(due.select(PAGE_LAYOUT.names), PAGES),
+        )
+    report.target_rows = change.read().count()
     change.report(**asdict(report))
 
 
-def _runs_with_news(log: DataFrame, loaded: DataFrame) -> DataFrame:
-    """The runs that have gained log rows since they were last synced, found without reading any body."""
-    logged = log.groupBy("run_id").agg(F.expr("min(fetched_at) AS started_at"), F.expr("count(1) AS log_rows"))
-    compared = lookup(logged, loaded.selectExpr("run_id", "log_rows AS rows_before", "pages_loaded"), ["run_id"])
-    return compared.where("NOT log_rows <=> rows_before").selectExpr(
-        *logged.columns, "coalesce(pages_loaded, 0) AS pages_before"
+def _find_news(log: DataFrame, entity: Entity, known: DataFrame) -> tuple[DataFrame, DataFrame] | None:
+    """The log rows to parse, and the runs whose set of attempts is not the one ``known``. No body is read for this."""
+    log = log.where(F.col("entity") == entity.name)
+    attempts = log.select("run_id", "page", "attempt", "fetched_at").distinct()
+    logged = attempts.groupBy("run_id").agg(
+        F.expr("min(fetched_at) AS first_logged"), F.expr("bit_xor(xxhash64(page, attempt)) AS logged")
     )
+    changed = lookup(logged, known, ["run_id"]).where("NOT logged <=> log_fingerprint").selectExpr(
+        "run_id",
+        "least(first_logged, started_at) AS started_at",
+        "first_logged < started_at AND pages_loaded > 0 AS moved",
+        "logged AS log_fingerprint",
+        "coalesce(pages_loaded, 0) AS pages_before",
+        "IF(pages_loaded > 0, loaded_at, NULL) AS stamped_at",
+    )
+    news, first_start = materialize_with(changed, "string(min(started_at))")
+    return (sift(fetched_since(log, first_start), news, ["run_id"])[0], news) if first_start else None
 
 
-def _run_load_time(first_start: str) -> Column:
-    """Stamp each run as a load of its own, so that an invoice fetched by two runs has a last load.
-
-    A run gets the present time plus a microsecond for every second that it started after the first one.
-    """
-    later_by = f"timestampdiff(SECOND, TIMESTAMP_NTZ '{first_start}', started_at)"
-    return load_time() + F.expr(f"{later_by} * INTERVAL 1 MICROSECOND")
-
-
-def _stage_pages(log: DataFrame, pages: DataFrame, entity: Entity, change: Change, report: SyncReport) -> None:
-    """Record each run's new state, and load the pages that are due: kept, and beyond those loaded before."""
-    pages, counts = materialize_with(pages.selectExpr("*", "kept AND page > pages_before AS due"), _PAGE_COUNTS)
-    report.runs, report.truncated_runs, report.pages, report.records = counts
-    states = pages.where("page = stop_page").selectExpr("*", "greatest(pages_before, page - 1) AS pages_loaded")
-    due = pages.where("due").select(*paging.ATTEMPT, "started_at", "loaded_at")
-    bodies = paging.successful_responses(log).join(due, list(paging.ATTEMPT)).drop("attempt", "entity")
-    side_by_side(
-        log.sparkSession,
-        lambda: change.upsert(states.selectExpr(*RUN_LAYOUT.names), ["run_id"], RUNS),
-        lambda: _stage_records(paging.unnest_results(paging.with_results(bodies)), entity, change, report),
+def _judge_pages(recent: DataFrame, news: DataFrame, report: SyncReport, max_retries: int) -> DataFrame:
+    """All pages of ``recent``. Those are ``due`` that a run with news keeps beyond the ones loaded before."""
+    pages = lookup(paging.apply_paging_rule(paging.read_attempts(recent), max_retries), news, ["run_id"]).selectExpr(
+        "*", "pages_before IS NOT NULL AS has_news", "has_news AND kept AND page > pages_before AS due"
     )
+    pages, (report.runs, report.truncated_runs, report.pages, report.records) = materialize_with(pages, _PAGE_COUNTS)
+    return pages
+
 
+def _due_records(recent: DataFrame, pages: DataFrame) -> DataFrame:
+    bodies = paging.answers_of(recent, pages, "due").drop("attempt", "entity")
+    return paging.unnest_results(paging.with_results(bodies))
 
-def _stage_records(records: DataFrame, entity: Entity, change: Change, report: SyncReport) -> None:
-    with cached(drop_sound_docs(entity.check(records))) as checked:
-        report.rejected, (extracted, inserted) = side_by_side(
+
+def _stamper(news: DataFrame, entity: Entity, change: Change) -> Stamp:
+    """A function that adds ``loaded_at`` by ``run_id``. Only an invoice can come from several runs, in an order."""
+    if entity.name != INVOICES.name:
+        now = load_time(change)
+        return lambda rows: rows.withColumn("loaded_at", now)
+    settled = lacking(change.read(RUNS).where("pages_loaded > 0"), news, ["run_id"])
+    runs = settled.selectExpr("run_id", "started_at", "loaded_at", "false AS moved")
+    stamps = stamp_runs(runs.union(news.select("run_id", "started_at", "stamped_at", "moved")), change)
+    return lambda rows: lookup(rows, stamps, ["run_id"])
+
+
+def _stage_records(
+    records: DataFrame, news: DataFrame, stamp: Stamp, entity: Entity, change: Change, report: SyncReport
+) -> None:
+    checked = drop_sound_docs(entity.check(records))
+    with cached_with(checked, "count(reason)") as report.rejected:
+        (extracted, inserted), _ = side_by_side(
             records.sparkSession,
-            lambda: change.append(rejects(checked), REJECTS),
-            lambda: _append_rows(entity.flatten(checked), entity.load_keys, change),
+            lambda: _append_rows(entity.flatten(checked), news, stamp, entity.load_keys, change),
+            lambda: report.rejected and change.append(rejects(checked), REJECTS),
         )
     report.rows_extracted, report.rows_skipped, report.rows_inserted = extracted, extracted - inserted, inserted
-    report.target_rows += inserted
 
 
-def _append_rows(rows: DataFrame, keys: Sequence[str], change: Change) -> LoadCounts:
+def _append_rows(rows: DataFrame, news: DataFrame, stamp: Stamp, keys: Sequence[str], change: Change) -> LoadCounts:
     """Append what loading the runs one after the other, by ``started_at`` and ``run_id``, would insert.
 
     A key that is not stored goes to the first run that has it, with all that run's rows for it. That takes one
-    aggregate and two joins, however many runs there are.
+    aggregate and three joins, however many runs there are.
     """
     if not keys:
-        inserted = change.append(rows.drop("started_at"))
+        inserted = change.append(stamp(rows))
         return LoadCounts(inserted, inserted)
-    rows, extracted = materialize_with(rows, "count(1)")
-    first_runs = rows.groupBy(*keys).agg(F.expr("min(struct(started_at, run_id)).run_id AS run_id"))
-    unseen, new_keys = materialize_with(new_rows_of_increment(first_runs, change.read(), keys), "count(1)")
-    fresh = lookup(rows.drop("started_at"), unseen, [*keys, "run_id"], "left_semi")
-    return LoadCounts(extracted, change.append(fresh) if new_keys else 0)
+    offers = lookup(rows.select(*keys, "run_id"), news.select("run_id", "started_at"), ["run_id"]).groupBy(*keys)
+    first_runs = offers.agg(F.expr("min(struct(started_at, run_id)).run_id AS run_id"), F.expr("count(1) AS offered"))
+    judged = lookup(first_runs, known_keys(rows, change.read(), keys).withColumn("known", F.lit(True)), keys)
+    with cached_with(judged, "array(coalesce(sum(offered), 0), count_if(known IS NULL))") as (extracted, new_keys):
+        fresh = lookup(rows, judged.where("known IS NULL"), [*keys, "run_id"], "left_semi")
+        return LoadCounts(extracted, change.append(stamp(fresh)) if new_keys else 0)
+
+
+def _failure_report(
+    log: DataFrame, entity: Entity, open_target: Callable[[], Target], error: Exception, max_retries: int
+) -> SyncReport:
+    """What the target holds and what the log offered it, as far as the cause of the failure lets that be found."""
+    report = SyncReport(entity.name, target_rows=None, outcome="failed", error=f"{type(error).__name__}: {error}")
+    known = empty_table(log.sparkSession, RUN_LAYOUT)
+    with suppress(Exception):
+        committed = open_target().begin()
+        report.target_rows = committed.read(schema=entity.layout).count()
+        known = committed.read(RUNS, RUN_LAYOUT)
+    with suppress(Exception):
+        if found := _find_news(log, entity, known):
+            checked = entity.check(_due_records(found[0], _judge_pages(*found, report, max_retries)))
+            report.rejected = checked.where("reason IS NOT NULL").count()
+            report.rows_extracted = entity.flatten(checked).count()
+    return report

@@ -13,7 +13,7 @@ from ledgerloom.operators.key_screen import save_key_summary, screen_keys
 from ledgerloom.operators.keyed import lookup
 from ledgerloom.plans.outputs import output, staging
 from ledgerloom.sources.database import DatabaseTable
-from ledgerloom.sources.tables import read_table
+from ledgerloom.sources.tables import MONTHLY_LINES, read_table, table_version
 
 INCREMENT_START = datetime.date(2023, 6, 1)
 
@@ -90,7 +90,7 @@ def load_invoices(
     """Append the lines of all invoice records as one batch, and return all of staging."""
     target = staging(spark, data_dir, out_dir, INVOICES)
     batch = INVOICES.flatten(_records(spark, data_dir, INVOICES).select("record_id", "doc"))
-    loads.load_invoices(batch, target, skip_existing)
+    loads.load_invoices(batch, target, ["record_id", "item_pos"], skip_existing)
     return target.read().selectExpr(*INVOICES.layout.names)
 
 
@@ -118,7 +118,7 @@ def append_all_or_nothing(
 def _upserted(spark: SparkSession, data_dir: str, out_dir: str | None, entity: Entity) -> DataFrame:
     target = staging(spark, data_dir, out_dir, entity)
     merges.upsert_latest(_records(spark, data_dir, entity), target, entity)
-    return target.read().selectExpr(*entity.layout.names, "action")
+    return merges.with_actions(target, entity).selectExpr(*entity.layout.names, "action")
 
 
 def upsert_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -135,7 +135,7 @@ def replace_invoices(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Replace all staged lines of re-fetched invoices, so that edits and removed lines take effect."""
     target = staging(spark, data_dir, out_dir, INVOICES)
     merges.replace_invoices(_records(spark, data_dir, INVOICES), target)
-    return target.read().selectExpr(*INVOICES.layout.names, "action")
+    return merges.with_actions(target, INVOICES).selectExpr(*INVOICES.layout.names, "action")
 
 
 def customer_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -163,11 +163,12 @@ def refresh_monthly_lines(
 
     A table that does not exist yet is first built from the loads before ``increment_start``.
     """
+    version = table_version(spark, data_dir, INVOICES.staging_table)
     staged = _stored(spark, data_dir, INVOICES)
-    target = output(spark, out_dir, "monthly_lines")
-    if lines.LAST_LOAD not in target.marks:
+    target = output(spark, out_dir, MONTHLY_LINES)
+    if not target.begin().has(lines.LOADS):
         lines.refresh_monthly_lines(staged.where(F.col("loaded_at") < increment_start), target)
-    months = lines.refresh_monthly_lines(staged, target)
+    months = lines.refresh_monthly_lines(staged, target, version)
     totals = target.read().groupBy("month").agg(
         F.expr("count(1) AS lines"),
         F.expr("count(DISTINCT invoice_id) AS invoices"),

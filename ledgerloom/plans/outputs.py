@@ -4,8 +4,10 @@ from pyspark.sql import SparkSession
 
 from ledgerloom.operators.entities import Entity
 from ledgerloom.schemas import TABLES
-from ledgerloom.sources.tables import table_path
-from ledgerloom.sources.target import Target
+from ledgerloom.sources.fetch_log import append_attempts
+from ledgerloom.sources.files import Folder
+from ledgerloom.sources.tables import read_table, table_path
+from ledgerloom.sources.target import ROWS, Target
 from ledgerloom.workspace import new_folder
 
 
@@ -18,3 +20,12 @@ def staging(spark: SparkSession, data_dir: str, out_dir: str | None, entity: Ent
     """The entity's staging target. A new one starts as a copy of the table in ``data_dir``, if that exists."""
     name = entity.staging_table
     return output(spark, out_dir, name).start_from(table_path(data_dir, name), TABLES[name])
+
+
+def fetch_log(spark: SparkSession, data_dir: str) -> Target:
+    """The folder's log as a target. It hides a plain table of that name, so a new one first takes over its rows."""
+    log = output(spark, data_dir, "fetch_log")
+    with log.begin() as change:
+        if not change.has(ROWS) and Folder(spark, table_path(data_dir, "fetch_log")).exists():
+            append_attempts(change, read_table(spark, data_dir, "fetch_log"))
+    return log

@@ -45,7 +45,8 @@ class Streams:
     def responses(self) -> StreamingQuery:
         """Compact the JSON lines landing in ``responses`` into the fetch log, dropping double deliveries."""
         folder = f"{self.landing_dir}/responses"
-        return landing.ingest_landed_files(self.spark, folder, self._target("fetch_log"), self.schedule)
+        log = outputs.fetch_log(self.spark, self.data_dir)
+        return landing.ingest_landed_files(self.spark, folder, log, self.schedule)
 
     def new_products(self) -> StreamingQuery:
         """Add products with unseen ids to staging as their records land."""

@@ -1,10 +1,11 @@
 """Jobs that follow logged responses all the way into written tables."""
 
 import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.operators import archive, payments, sync
+from ledgerloom.operators import archive, paging, payments, sync
 from ledgerloom.operators.entities import (
     CUSTOMERS,
     ENTITIES,
@@ -14,12 +15,15 @@ from ledgerloom.operators.entities import (
     Entity,
     for_each,
 )
+from ledgerloom.operators.keyed import lookup
 from ledgerloom.plans.outputs import output, staging
+from ledgerloom.sources.fetch_log import landed_before
 from ledgerloom.sources.tables import read_table
 from ledgerloom.sources.target import Target
 from ledgerloom.workspace import new_folder, side_by_side
 
 BACKFILL_START = datetime.date(2021, 2, 17)
+FIRST_SYNC_DAY = datetime.date(2023, 12, 1)
 
 
 def _synced(spark: SparkSession, data_dir: str, out_dir: str | None, entity: Entity) -> Target:
@@ -28,10 +32,6 @@ def _synced(spark: SparkSession, data_dir: str, out_dir: str | None, entity: Ent
     return target
 
 
-def _all_targets(spark: SparkSession, data_dir: str, out_dir: str | None) -> dict[str, Target]:
-    return {entity.name: staging(spark, data_dir, out_dir, entity) for entity in ENTITIES}
-
-
 def _synced_lines(target: Target) -> DataFrame:
     appended = target.read().where("run_id IS NOT NULL")
     return appended.selectExpr("run_id", "page", "pos", "item_pos", "source_id", *INVOICES.layout.names)
@@ -72,7 +72,7 @@ def sync_invoices_skip_existing(spark: SparkSession, data_dir: str, out_dir: str
 
 def sync_entities(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sync customers, products and invoices, each all or nothing, and write and return a report row for each."""
-    report = sync.sync_entities(read_table(spark, data_dir, "fetch_log"), _all_targets(spark, data_dir, out_dir))
+    report = sync.sync_entities(read_table(spark, data_dir, "fetch_log"), partial(staging, spark, data_dir, out_dir))
     reports = output(spark, out_dir, "sync_report")
     return reports.replace(report).drop("rows_skipped", "error")
 
@@ -84,17 +84,34 @@ def sync_restart_after_stop(spark: SparkSession, data_dir: str, out_dir: str | N
     """
     out_dir = out_dir or new_folder(spark, "recovery")
     log = read_table(spark, data_dir, "fetch_log")
-    targets = _all_targets(spark, data_dir, out_dir)
-    never_committed = targets[INVOICES.name].begin()
+    target_of = partial(staging, spark, data_dir, out_dir)
+    never_committed = target_of(INVOICES).begin()
     side_by_side(
         spark,
-        lambda: sync.sync_entities(log, targets, [CUSTOMERS, PRODUCTS]),
+        lambda: sync.sync_entities(log, target_of, [CUSTOMERS, PRODUCTS]),
         lambda: sync.stage_entity(log, INVOICES, never_committed, sync.SyncReport(INVOICES.name)),
     )
     for _ in range(2):
-        targets = _all_targets(spark, data_dir, out_dir)
-        sync.sync_entities(log, targets)
-    return for_each(ENTITIES, lambda entity: sync.loaded_runs(targets[entity.name]))
+        sync.sync_entities(log, target_of)
+    return for_each(ENTITIES, lambda entity: sync.loaded_runs(target_of(entity)))
+
+
+def sync_late_pages(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, first_sync: datetime.date = FIRST_SYNC_DAY
+) -> DataFrame:
+    """Sync the log as it stood when the day ``first_sync`` began, then all of it, and list every page loaded.
+
+    Each page is loaded once, and one that lands late supersedes no invoice of a newer run. A page is ``withdrawn``
+    if attempts that landed after its load mean that the paging rule no longer keeps it; its rows stay.
+    """
+    log = read_table(spark, data_dir, "fetch_log")
+    target_of = partial(staging, spark, data_dir, out_dir or new_folder(spark, "late-pages"))
+    for visible in (landed_before(log, read_table(spark, data_dir, "fetch_landings"), first_sync), log):
+        if failure := sync.sync_entities(visible, target_of).where("outcome = 'failed'").first():
+            raise RuntimeError(f"The sync of {failure.entity} failed: {failure.error}")
+    loaded = for_each(ENTITIES, lambda entity: sync.loaded_pages(target_of(entity), entity))
+    judged = lookup(loaded, paging.accepted_pages(log), paging.ATTEMPT)
+    return judged.selectExpr(*loaded.columns, "records IS NULL AS withdrawn")
 
 
 def extract_invoice_payments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -19,6 +19,9 @@ def layout(*bases: T.StructType, **columns: T.DataType) -> T.StructType:
 
 FETCH_LOG = layout(run_id=TEXT, entity=TEXT, page=INT, attempt=INT, status=INT, body=TEXT, fetched_at=TIME)
 
+# When each logged attempt reached storage. An attempt may have several receipts, or none.
+FETCH_LANDINGS = layout(landing_id=LONG, run_id=TEXT, entity=TEXT, page=INT, attempt=INT, landed_at=TIME)
+
 PAYMENT_RESPONSES = layout(response_id=LONG, fetched_at=TIME, status=INT, body=TEXT)
 
 RECORDS = layout(record_id=LONG, run_id=TEXT, page=INT, pos=INT, fetched_at=TIME, doc=TEXT)
@@ -87,8 +90,20 @@ INVOICE_LINES = layout(
     notes=TEXT,
 )
 
+# Accounts opened at the counter, as the clerk typed them.
+CUSTOMER_ACCOUNTS = layout(
+    account_id=LONG,
+    customer_name=TEXT,
+    customer_address=TEXT,
+    customer_city_name=TEXT,
+    checked_identification=TEXT,
+    opened_at=TIME,
+)
+
 TABLES = {
     "fetch_log": FETCH_LOG,
+    "fetch_landings": FETCH_LANDINGS,
+    "customer_accounts": CUSTOMER_ACCOUNTS,
     "payment_responses": PAYMENT_RESPONSES,
     "customer_records": RECORDS,
     "product_records": RECORDS,

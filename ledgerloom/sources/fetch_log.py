@@ -1,10 +1,15 @@
 """The fetch log as a written table: divided by entity and day, so that a sync reads only what it needs."""
 
+import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.keyed import lookup, sift
+from ledgerloom.operators.paging import ATTEMPT
 from ledgerloom.schemas import DATE, FETCH_LOG, layout
 from ledgerloom.sources.target import Change
+from ledgerloom.workspace import materialize
 
 LOG_TABLE = layout(FETCH_LOG, day=DATE)
 
@@ -20,3 +25,15 @@ def fetched_since(log: DataFrame, moment: str) -> DataFrame:
     start = F.lit(moment).cast("timestamp_ntz")
     recent = log.where(F.col("day") >= start.cast("date")) if "day" in log.columns else log
     return recent.where(F.col("fetched_at") >= start)
+
+
+def landed_before(log: DataFrame, landings: DataFrame, day: datetime.date) -> DataFrame:
+    """The log as it stood when ``day`` began. A row lands with its first receipt, or without one when it is fetched."""
+    start = F.lit(day).cast("timestamp_ntz")
+    receipts = landings.groupBy(*ATTEMPT).agg(F.expr("min(landed_at) AS landed_at"))
+    timed = lookup(log.select(*ATTEMPT, "fetched_at").distinct(), receipts, ATTEMPT, "inner")
+    # Few rows are fetched on one side of the day and land on the other. Only they need their receipt.
+    crossing = materialize(timed.where((F.col("fetched_at") < start) != (F.col("landed_at") < start)).drop("fetched_at"))
+    doubtful, plain = sift(log, crossing, ATTEMPT)
+    landed = lookup(doubtful, crossing, ATTEMPT).where(F.coalesce("landed_at", "fetched_at") < start)
+    return plain.where(F.col("fetched_at") < start).union(landed.drop("landed_at"))

@@ -30,6 +30,10 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._system.listStatus(self._locate(name))]
 
+    def size(self, name: str) -> int:
+        """The bytes of all files under folder ``name``."""
+        return self._system.getContentSummary(self._locate(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._system.open(self._locate(name))

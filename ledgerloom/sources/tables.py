@@ -1,11 +1,15 @@
 """Read the input tables of a data folder."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.operators.lines import current_lines
+from ledgerloom.operators.lines import SOURCE, current_lines
 from ledgerloom.schemas import TABLES
 from ledgerloom.sources.target import ROWS, Target
 
+MONTHLY_LINES = "monthly_lines"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where table ``name`` lies as plain Parquet: a file, or a folder of them."""
@@ -24,6 +28,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def table_version(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """A name for the rows that the target ``name`` holds now; None for plain Parquet, which may change unnoticed."""
+    committed = Target(spark, f"{data_dir}/{name}").begin()
+    return hashlib.sha256(repr(committed.paths()).encode()).hexdigest() if committed.has(ROWS) else None
+
+
 def read_lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """``columns`` of the staged invoice lines as reports count them; see :func:`current_lines`."""
+    """``columns`` of the staged invoice lines as reports count them; see :func:`current_lines`.
+
+    If the folder's ``monthly_lines`` are up to date, they are read instead, with no shuffle and no other columns.
+    """
+    version = table_version(spark, data_dir, "stg_invoices")
+    if version and (monthly := Target(spark, f"{data_dir}/{MONTHLY_LINES}").begin()).marks.get(SOURCE) == version:
+        return monthly.read().withColumnRenamed("invoice_day", "day").select(*columns)
     return current_lines(read_table(spark, data_dir, "stg_invoices"), *columns)

@@ -11,13 +11,15 @@ import json
 import logging
 import uuid
 from collections.abc import Sequence
+from itertools import accumulate
 from typing import Any
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerloom.operators.keyed import having, latest
+from ledgerloom.operators.keyed import having, lacking, latest
 from ledgerloom.sources.files import Folder
 from ledgerloom.sources.frames import empty_table
 from ledgerloom.workspace import write_counted
@@ -27,6 +29,9 @@ REJECTS = "rejects"
 
 # Upserts kept as separate folders before they are folded into one.
 MAX_UPSERT_FOLDERS = 16
+# Appends under this size are merged with each other once there are too many of them.
+SMALL_APPEND_BYTES = 256 << 20
+MAX_SMALL_APPENDS = 16
 
 # Folders are named like partitions, so that Spark reads several divided writes as one table.
 _WRITE_ID = "write_id"
@@ -99,6 +104,11 @@ class Change:
         """Whether ``table`` was ever written, even without rows."""
         return table in self._tables
 
+    def paths(self, table: str = ROWS) -> list[str]:
+        """The folders and files that make up ``table``. They are never changed, so equal paths mean equal rows."""
+        entry = self._tables[table]
+        return entry.get("shared", []) + [f"{self._path}/{table}/{folder}" for folder in entry["folders"]]
+
     def partition_columns(self, table: str = ROWS) -> list[str]:
         """The columns by which ``table`` is divided into folders."""
         return self._tables[table].get("partition_by", [])
@@ -113,12 +123,8 @@ class Change:
             if schema is None:
                 raise FileNotFoundError(f"{self._path} has no committed table '{table}'")
             return empty_table(self._spark, schema)
-        stored = StructType.fromJson(entry["schema"])
-        paths = entry.get("shared", []) + [f"{self._path}/{table}/{folder}" for folder in entry["folders"]]
-        reader = self._spark.read.schema(stored)
-        if self.partition_columns(table):
-            reader = reader.option("basePath", f"{self._path}/{table}")
-        rows = reader.parquet(*paths).drop(_WRITE_ID) if paths else empty_table(self._spark, stored)
+        paths = self.paths(table)
+        rows = self._scan(table, paths)
         if "keys" not in entry:
             return rows
         if matching is not None:
@@ -140,7 +146,7 @@ class Change:
         entry["schema"] = StructType(list(fields.values())).jsonValue()
 
     def append(self, rows: DataFrame, table: str = ROWS, partition_by: Sequence[str] = (), regroup: bool = True) -> int:
-        """Add ``rows`` and return their number.
+        """Add ``rows`` and return their number. Small appends are merged as they accumulate.
 
         Regrouping gives a small partition one file and splits a large one over tasks. It costs a shuffle, which
         a handful of partitions is not worth.
@@ -155,8 +161,39 @@ class Change:
         count = write_counted(rows, f"{self._path}/{table}/{folder}", *partition_by)
         if count:
             entry["folders"].append(folder)
+            if "keys" not in entry:
+                self._merge_small_appends(table, folder)
         return count
 
+    def append_unlisted(self, rows: DataFrame, keys: Sequence[str], table: str) -> int:
+        """Add those ``rows`` whose ``keys`` ``table`` does not hold yet, and return their number."""
+        self.declare(rows.schema, table)
+        return self.append(lacking(rows, self.read(table), keys), table)
+
+    def delete(self, doomed: DataFrame, keys: Sequence[str], table: str = ROWS) -> None:
+        """Remove the rows whose ``keys`` occur in ``doomed`` from a table that is not divided.
+
+        Only the files that hold such a row are written again; the commit carries the others over.
+        """
+        if not self.has(table) or not self.paths(table):
+            return
+        located = self._scan(table, self.paths(table), F.col("_metadata.file_name").alias("_file"))
+        # The driver lists the table's files for every scan anyway, and these are some of them.
+        hit = {unquote(name) for name, in having(located, doomed, keys).select("_file").distinct().collect()}
+        entry, rewritten = self._tables[table], []
+
+        def spared(path: str) -> list[str]:
+            files = [unquote(file) for file in self._scan(table, [path]).inputFiles()]
+            touched = {file for file in files if _last_name(file) in hit}
+            rewritten.extend(touched)
+            return sorted(set(files) - touched) if touched else [path]
+
+        entry["shared"] = [kept for path in entry.get("shared", []) for kept in spared(path)]
+        own = [kept for folder in entry["folders"] for kept in spared(f"{self._path}/{table}/{folder}")]
+        entry["folders"] = [path[path.rindex(f"{_WRITE_ID}=") :] for path in own]
+        if rewritten:
+            self.append(lacking(self._scan(table, rewritten), doomed, keys), table)
+
     def overwrite(
         self, rows: DataFrame, table: str = ROWS, partition_by: Sequence[str] = (), regroup: bool = True
     ) -> int:
@@ -213,6 +250,30 @@ class Change:
             self._version += 1
             self._committed = copy.deepcopy(state)
 
+    def _scan(self, table: str, paths: Sequence[str], *extra: Column) -> DataFrame:
+        stored = StructType.fromJson(self._tables[table]["schema"])
+        if not paths:
+            return empty_table(self._spark, stored)
+        reader = self._spark.read.schema(stored)
+        if self.partition_columns(table):
+            reader = reader.option("basePath", f"{self._path}/{table}")
+        return reader.parquet(*paths).select("*", *extra).drop(_WRITE_ID)
+
+    def _merge_small_appends(self, table: str, newest: str) -> None:
+        """A folder joins a merge only if it at least doubles by that, so no row is rewritten often."""
+        entry = self._tables[table]
+        sizes = {**entry.get("small", {}), newest: self._folder.size(f"{table}/{newest}")}
+        small = {name: size for name, size in sizes.items() if size < SMALL_APPEND_BYTES and name in entry["folders"]}
+        entry["small"] = small
+        if len(small) <= MAX_SMALL_APPENDS:
+            return
+        rising = sorted(small, key=small.get)
+        totals = enumerate(accumulate(map(small.get, rising)))
+        merged = rising[: 1 + max((at for at, total in totals if total >= 2 * small[rising[at]]), default=1)]
+        entry["folders"] = [name for name in entry["folders"] if name not in merged]
+        rows = self._scan(table, [f"{self._path}/{table}/{name}" for name in merged])
+        self.append(rows.hint("rebalance"), table, self.partition_columns(table))
+
     def _versioned(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("_version", F.lit(self._version + 1))
 
@@ -237,5 +298,9 @@ class Change:
         return leaves
 
 
+def _last_name(path: str) -> str:
+    return path.rpartition("/")[2]
+
+
 def _commit_file(version: int) -> str:
     return f"_commits/{version:010d}.json"

@@ -6,8 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerloom.operators import paging
 from ledgerloom.operators.documents import drop_sound_docs, lineage, rejects
 from ledgerloom.operators.entities import INVOICES, Entity
-from ledgerloom.operators.keyed import earliest, lacking, stored_keys_of
-from ledgerloom.operators.loads import load_time, new_rows_of_increment
+from ledgerloom.operators.keyed import earliest, stored_keys_of
+from ledgerloom.operators.load_order import load_time
+from ledgerloom.operators.loads import new_rows_of_increment
 from ledgerloom.operators.products import latest_products
 from ledgerloom.schemas import FAULT, TIME, layout
 from ledgerloom.sources.target import REJECTS, ROWS, Change, Target
@@ -38,11 +39,12 @@ def stream_new_rows(landed: DataFrame, entity: Entity, target: Target, schedule:
 
     def load(batch: DataFrame, change: Change) -> None:
         with cached(drop_sound_docs(entity.check(batch))) as checked:
-            firsts = earliest(entity.flatten(checked), [entity.key], order).withColumn("loaded_at", load_time())
+            firsts = earliest(entity.flatten(checked), [entity.key], order).withColumn("loaded_at", load_time(change))
             unseen = new_rows_of_increment(firsts, change.read(ROWS), [entity.key])
-            unlisted = lacking(rejects(checked), change.read(REJECTS), lineage(batch))
             rejected, inserted = side_by_side(
-                target.spark, lambda: change.append(unlisted, REJECTS), lambda: change.append(unseen)
+                target.spark,
+                lambda: change.append_unlisted(rejects(checked), lineage(batch), REJECTS),
+                lambda: change.append(unseen),
             )
         change.report(rejected=rejected, rows_inserted=inserted)
 
@@ -65,7 +67,7 @@ def stream_invoice_lines(records: DataFrame, target: Target, schedule: Schedule
                 target.spark,
                 lambda: change.append(checked.select(*DELIVERY), DELIVERIES),
                 lambda: change.append(rejects(checked), REJECTS),
-                lambda: change.append(INVOICES.flatten(checked).withColumn("loaded_at", load_time())),
+                lambda: change.append(INVOICES.flatten(checked).withColumn("loaded_at", load_time(change))),
             )
         change.report(records=delivered, rejected=rejected, rows_inserted=inserted)
 

@@ -59,12 +59,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     They are computed up front, so that actions running side by side do not each start on them, and so that joins
     are planned by their true size.
     """
+    with cached_with(rows, "count(1)"):
+        yield rows
+
+
+@contextmanager
+def cached_with(rows: DataFrame, measure: str) -> Iterator[Any]:
+    """Keep ``rows`` as :func:`cached` does, and give the SQL aggregate ``measure`` taken while computing them."""
     # By default a cache keeps every shuffle partition, however small, and each would become a file of its own.
     with unless_set(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
         rows.persist()
     try:
-        rows.count()
-        yield rows
+        yield rows.selectExpr(measure).collect()[0][0]
     finally:
         rows.unpersist()
 

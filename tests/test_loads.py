@@ -2,12 +2,13 @@
 
 import datetime
 
-from ledgerloom.operators import archive, lines, loads, merges
-from ledgerloom.operators.cleaning import conform_columns
+from ledgerloom.operators import archive, lines, loads, merges, sync
 from ledgerloom.operators.entities import CUSTOMERS, INVOICES, PRODUCTS
 from ledgerloom.operators.products import product_fields
-from ledgerloom.sources.target import REJECTS
-from tests.support import at, frame, record, records, table, values
+from ledgerloom.plans.loads import jobs
+from ledgerloom.sources.tables import read_lines
+from ledgerloom.sources.target import REJECTS, Target
+from tests.support import at, attempt, frame, log, plan_of, record, records, table, values
 
 
 def test_keys_compare_as_exact_text(spark):
@@ -22,12 +23,18 @@ def test_a_second_product_load_inserts_nothing(spark, target):
 
 
 def test_invoice_loads_repeat_unless_told_to_skip(spark, target):
-    ids = frame(spark, "invoice_id string, item_id string", (" i1 ", "a"), (" ", "a"))
-    batch = conform_columns(ids, INVOICES.layout)
-    assert [loads.load_invoices(batch, target, skip).rows_inserted for skip in (False, True, False)] == [2, 0, 2]
+    batch = frame(spark, "line int, invoice_id string, item_id string", (1, " i1 ", "a"), (2, " ", "a"))
+    inserted = [loads.load_invoices(batch, target, ["line"], skip).rows_inserted for skip in (False, True, False)]
+    assert inserted == [2, 0, 2]
     assert values(target.read(), "invoice_id")[:2] == [" i1 "] * 2
 
 
+def test_equal_lines_get_their_own_surrogates_and_null_item_ids_stay_null(spark, target):
+    batch = frame(spark, "line int, invoice_id string, item_id string", (1, None, None), (2, None, None))
+    assert [loads.load_invoices(batch, target, ["line"], skip_existing=True) for _ in range(2)] == [(2, 2), (2, 0)]
+    assert len(set(values(target.read(), "invoice_id"))) == 2 and values(target.read(), "item_id") == [None, None]
+
+
 def test_one_refused_row_rolls_back_only_its_run(spark, target):
     docs = [("good", {"name": "😀" * 3}), ("good", {"name": None}), ("bad", {}), ("bad", {"name": "long"}), ("none", 5)]
     landed = table(spark, "product_records", *[record(n, doc, run_id=run) for n, (run, doc) in enumerate(docs)])
@@ -37,6 +44,39 @@ def test_one_refused_row_rolls_back_only_its_run(spark, target):
     assert values(target.read(REJECTS), "record_id", "reason") == [(3, "product_name_too_long")]
 
 
+def test_a_run_is_offered_again_when_it_grows_or_was_rolled_back(spark, target):
+    landed = [record(0, {"name": "abc"}), record(1, {"name": "abcd"}), record(2, {"name": "abcde"})]
+    steps = [(1, 4, (1, 0, 1, "committed")), (2, 4, (2, 0, 2, "committed")), (3, 4, (3, 1, 0, "rolled_back"))]
+    for count, limit, expected in [*steps, (3, 5, (3, 0, 3, "committed"))]:
+        offered = table(spark, "product_records", *landed[:count])
+        assert values(loads.append_runs(offered, target, PRODUCTS, {"product_name": limit})) == [("run", *expected)]
+    assert values(target.read(REJECTS)) == []
+
+
+def test_a_merge_keeps_the_rejects_and_the_unchanged_rows_of_the_sync(spark, target):
+    sync.sync_entity(log(spark, attempt(1, [{"id": "same"}, {"id": "edited"}, 5])), PRODUCTS, target)
+    same = values(target.read().where("product_id = 'same'"), "run_id", "loaded_at")
+    merges.upsert_latest(records(spark, {"id": "same"}, {"id": "edited", "code": "new"}, {}), target, PRODUCTS)
+    assert values(target.read(REJECTS), "reason") == ["no_id", "not_object"]
+    assert values(target.read(), "product_id", "product_code", "record_id") == [("edited", "new", 2), ("same", "", None)]
+    assert values(target.read().where("product_id = 'same'"), "run_id", "loaded_at") == same
+
+
+def test_a_merge_rewrites_only_the_files_that_hold_its_invoices(spark, tmp_path):
+    target, shared = Target(spark, tmp_path / "with space"), str(tmp_path / "shared 100%")
+    stored = [table(spark, "stg_invoices", *({"invoice_id": f"{load}{n}"} for n in range(9))) for load in "ab"]
+    stored[0].repartition(3).write.parquet(shared)
+    with target.start_from(shared, stored[0].schema).begin() as change:
+        change.append(stored[1].repartition(3))
+    for invoice_id in ("a4", "b4"):
+        before = set(target.read().inputFiles())
+        counts = merges.replace_invoices(records(spark, {"id": invoice_id, "items": [{"id": "new"}]}), target)
+        assert counts == {"inserted": 0, "replaced": 1, "kept": 17}
+        assert len(before - set(target.read().inputFiles())) == 1
+    assert values(target.read().where("item_id = 'new'"), "invoice_id") == ["a4", "b4"]
+    assert len(set(values(target.read(), "invoice_id"))) == 18
+
+
 def test_merging_again_changes_nothing(spark, target):
     stored = [{"customer_id": name, "customer_email": "old"} for name in ("a", "a", "b", "b")]
     target.replace(table(spark, "stg_customers", *stored))
@@ -54,7 +94,7 @@ def test_a_refetched_invoice_loses_its_removed_lines(spark, target):
     landed = records(spark, {"id": " i1", "items": [{"id": "a"}]}, {"id": "i1", "items": [{"id": "c"}, 4]}, {"id": " "})
     for _ in range(2):
         merges.replace_invoices(landed, target)
-        found = values(target.read(), "invoice_id", "item_id", "action")
+        found = values(merges.with_actions(target, INVOICES), "invoice_id", "item_id", "action")
         assert found == [("I1", "z", "kept"), ("i1", "a", "replaced")]
     assert values(target.read(REJECTS), "reason") == ["bad_item", "no_id"]
 
@@ -78,6 +118,19 @@ def test_a_refresh_rewrites_only_touched_months(spark, target):
     assert files("2023-01") == january and not files("2023-02")
 
 
+def test_reports_read_the_monthly_lines_only_while_they_are_up_to_date(spark, tmp_path):
+    def merge(date: str) -> None:
+        merges.replace_invoices(records(spark, {"id": "i1", "date": date}), Target(spark, tmp_path / "stg_invoices"))
+
+    for month in (1, 2):
+        merge(f"2024-{month}-05")
+        derived = read_lines(spark, tmp_path, "invoice_id", "day")
+        jobs.refresh_monthly_lines(spark, tmp_path, tmp_path)
+        reused = read_lines(spark, tmp_path, "invoice_id", "day")
+        assert values(derived) == values(reused) == [("i1", datetime.date(2024, month, 5))]
+        assert "Exchange" in plan_of(derived) and "Exchange" not in plan_of(reused)
+
+
 def test_backfill_keeps_documents_and_counts_the_undated(spark, target):
     docs = ['{ "date" : "2021-03-01" }', '{"created_at": "2021-02-28", "date": "2022-01-01"}', '{"date": 5}', "["]
     archive.backfill({"invoices": records(spark, *docs)}, target, datetime.date(2021, 3, 1))

@@ -4,15 +4,18 @@ from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import sync
+from ledgerloom.operators import merges, paging, sync
 from ledgerloom.operators.entities import CUSTOMERS, ENTITIES, INVOICES, PRODUCTS, UNSEEN_INVOICE_LINES
-from ledgerloom.operators.lines import current_lines
+from ledgerloom.operators.lines import current_lines, refresh_monthly_lines
+from ledgerloom.operators.loads import load_invoices
+from ledgerloom.plans.sync import jobs
 from ledgerloom.sources.fetch_log import append_attempts
 from ledgerloom.sources.tables import read_table
 from ledgerloom.sources.target import REJECTS, Target
-from tests.support import at, attempt, log, table, values
+from tests.support import at, attempt, frame, log, records, table, values, write_tables
 
 
 def invoice_page(page: int, *item_ids: str, invoice_id: str | None = "i1", **columns) -> dict:
@@ -83,6 +86,83 @@ def test_runs_of_one_sync_count_as_separate_loads(spark, target):
     assert values(current_lines(target.read(), "item_id"), "item_id") == ["c"]
 
 
+def priced(run_id: str, second: float, page: int = 1, number: int = 1, **totals: int) -> dict:
+    """A page of invoices with one line each, named and priced by ``totals``; a throttled attempt without any."""
+    invoices = [{"id": name, "date": "2024-01-05", "items": [{"total": total}]} for name, total in totals.items()]
+    columns = {"run_id": run_id, "attempt": number, "status": 200 if totals else 429, "fetched_at": at(second)}
+    return attempt(page, invoices, entity="invoices", **columns)
+
+
+YEAR = 365 * 86400
+
+# The log rows that land before each sync, and the totals that must be current in the end.
+LANDINGS = {
+    "runs within one second": (
+        [[priced("b", 0, x=100), priced("a", 0.5, x=120), priced("c", 0.5, y=1)], [priced("d", 0.5, y=2)]],
+        {"x": 120, "y": 2},
+    ),
+    "a backfill of years": (
+        [[priced("a", -4 * YEAR, x=90), priced("b", 0, x=100)], [priced("c", 60, x=120, y=1)]],
+        {"x": 120, "y": 1},
+    ),
+    "a late page of an older run": (
+        [[priced("a", 0, y=1), priced("b", 60, x=120)], [priced("a", 1, page=2, x=100, z=3)]],
+        {"x": 120, "y": 1, "z": 3},
+    ),
+    "whole runs that land late": (
+        [
+            [priced("b", 10, x=2), priced("e", 90, z=5)],
+            [priced("a", 0, w=1, x=1), priced("d", 10, y=4, z=4), priced("f", 99, v=6)],
+            [priced("c", 10, x=3, y=3)],
+        ],
+        {"v": 6, "w": 1, "x": 3, "y": 4, "z": 5},
+    ),
+    "a late attempt that reorders two runs": (
+        [[priced("a", 70, number=2, x=100, y=1), priced("b", 60, x=120)], [priced("a", 10)]],
+        {"x": 120, "y": 1},
+    ),
+}
+
+
+@pytest.mark.parametrize("case", LANDINGS)
+def test_the_newest_run_wins_in_whatever_steps_the_log_is_synced(spark, target, tmp_path, case):
+    steps, expected = LANDINGS[case]
+    monthly, landed = Target(spark, tmp_path / "monthly"), []
+    for step in steps:
+        landed += step
+        sync.sync_entity(log(spark, *landed), INVOICES, target)
+        refresh_monthly_lines(target.read(), monthly)
+    assert values(current_lines(target.read(), "invoice_id", "item_total")) == sorted(expected.items())
+    assert values(monthly.read(), "invoice_id", "item_total") == sorted(expected.items())
+
+
+def test_syncs_and_other_loads_supersede_each_other_whatever_the_clock_says(spark, target):
+    def current() -> list[float]:
+        return values(current_lines(target.read(), "item_total"), "item_total")
+
+    merges.replace_invoices(records(spark, {"id": "x", "items": [{"total": 1}]}), target)
+    sync.sync_entity(log(spark, priced("a", 0, x=2)), INVOICES, target)
+    assert current() == [2]
+    sync.sync_entity(log(spark, priced("b", 100 * YEAR, x=3)), INVOICES, target)
+    load_invoices(frame(spark, "invoice_id string, item_total double", ("x", 4.0)), target, ["invoice_id"])
+    assert current() == [4]
+
+
+def test_a_deduplicated_log_hides_no_new_page(spark, target):
+    first, second = invoice_page(1, "a"), invoice_page(2, "b")
+    assert [sync.sync_entity(log(spark, first, other), INVOICES, target).pages for other in (first, second)] == [1, 1]
+    assert values(target.read(sync.PAGES), "page", "sync") == [(1, 1), (2, 2)]
+
+
+def test_only_runs_with_news_are_parsed(spark, target, monkeypatch):
+    old = [priced(run_id, second, x=second) for second, run_id in enumerate("abc")]
+    sync.sync_entity(log(spark, *old), INVOICES, target)
+    parsed, read_attempts = [], paging.read_attempts
+    monkeypatch.setattr(paging, "read_attempts", lambda rows: parsed.extend(values(rows, "run_id")) or read_attempts(rows))
+    sync.sync_entity(log(spark, *old, old[1], priced("a", 1, page=2, y=1), priced("d", 9, x=9)), INVOICES, target)
+    assert parsed == ["a", "a", "d"]
+
+
 def test_stored_keys_alone_make_a_rerun_harmless(spark, target, tmp_path):
     logged = log(spark, invoice_page(1, "a", "a"), invoice_page(2, "a", invoice_id=None))
     assert sync.sync_entity(logged, UNSEEN_INVOICE_LINES, target).rows_inserted == 3
@@ -107,3 +187,18 @@ def test_a_failing_entity_does_not_stop_the_others(spark, tmp_path):
     assert "disk full" in values(report, "error")[-1]
     retried = sync.sync_entities(logged, targets)
     assert values(retried, "entity", "rows_inserted") == [("customers", 0), ("invoices", 0), ("products", 1)]
+
+
+def test_an_unreadable_or_mistyped_target_fails_alone_and_is_still_reported(spark, tmp_path):
+    pages = [attempt(1, [{"id": "x"}, 5], entity=entity.name) for entity in ENTITIES]
+    lake = write_tables(tmp_path, fetch_log=pages)
+    Target(spark, tmp_path / "stg_customers").replace(frame(spark, "customer_id int", (1,), (2,)))
+    # A commit file that is spoilt on purpose.
+    (tmp_path / "stg_products" / "_commits").mkdir(parents=True)
+    (tmp_path / "stg_products" / "_commits" / "0000000001.json").write_text("{cut off")
+    report = jobs.sync_entities(spark, lake, lake)
+    assert values(report, "entity", "outcome", "runs", "rejected", "rows_extracted", "rows_inserted", "target_rows") == [
+        ("customers", "failed", 1, 1, 1, 0, 2),
+        ("invoices", "ok", 1, 1, 1, 1, 1),
+        ("products", "failed", 1, 1, 1, 0, None),
+    ]
