@@ -145,3 +145,33 @@ def correction_chains(lines: DataFrame) -> DataFrame:
     )
     chains = traced.where("NOT looped").groupBy("root_number").agg(F.expr("double(sum(amount)) AS chain_amount"))
     return lookup(traced, chains, ["root_number"]).withColumn("amount", F.expr("double(amount)"))
+
+
+def restated_sales(lines: DataFrame) -> DataFrame:
+    """Per month and invoice, its lines and revenue when the month closed and now, where the two differ.
+
+    ``lines`` are the distinct lines of all loads. A month closes as the second day of the next one begins. ``change``
+    is ``added`` for an invoice that the month then lacked, ``moved`` for one that it has lost, and else ``edited``.
+    """
+    versions = lines.groupBy("invoice_id", "loaded_at", month_start("day").alias("month"))
+    versions = materialize(versions.agg(F.struct(F.expr("count(1) AS lines"), money_sum("item_total").alias("revenue")).alias("sales")))
+    # Only the last load between two closes can count, so the calendar bounds the loads that a month is compared with.
+    period = month_start(F.date_sub(F.to_date("loaded_at"), 1))
+    loads = versions.groupBy("invoice_id", period).agg(F.expr("max(loaded_at) AS loaded_at")).select("invoice_id", "loaded_at")
+    months = versions.where("month IS NOT NULL").select("month", "invoice_id").distinct()
+    compared = lookup(months, loads, ["invoice_id"]).groupBy("month", "invoice_id").agg(
+        F.expr("max(loaded_at) FILTER (WHERE to_date(loaded_at) <= add_months(month, 1)) AS closed_at"),
+        F.expr("max(loaded_at) AS current_at"),
+    )
+    for moment in ("closed", "current"):
+        sales = versions.withColumnsRenamed({"loaded_at": f"{moment}_at", "sales": f"{moment}_sales"})
+        compared = lookup(compared, sales, ["month", "invoice_id", f"{moment}_at"])
+    return compared.where("NOT closed_sales <=> current_sales").selectExpr(
+        "month",
+        "invoice_id",
+        "coalesce(closed_sales.lines, 0) AS closed_lines",
+        "coalesce(current_sales.lines, 0) AS current_lines",
+        "coalesce(double(closed_sales.revenue), 0) AS closed_revenue",
+        "coalesce(double(current_sales.revenue), 0) AS current_revenue",
+        "CASE WHEN closed_lines = 0 THEN 'added' WHEN current_lines = 0 THEN 'moved' ELSE 'edited' END AS change",
+    )

@@ -12,6 +12,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators.entities import CUSTOMERS, ENTITIES, PRODUCTS, UNSEEN_INVOICE_LINES
+from ledgerloom.operators.loads import LoadCounts
+from ledgerloom.plans import outputs
 from ledgerloom.plans.catalog import AREAS, Job, all_jobs, jobs_in
 from ledgerloom.plans.streams import Streams
 from ledgerloom.session import build_session
@@ -88,13 +90,13 @@ def _fetch(arguments: argparse.Namespace) -> int:
     if TOKEN_VARIABLE not in os.environ:
         raise SystemExit(f"Put the service's access token in the environment variable {TOKEN_VARIABLE}.")
     spark = _session(arguments)
-    log = Target(spark, f"{arguments.data}/fetch_log")
+    log = outputs.fetch_log(spark, arguments.data)
     headers = {"Authorization": f"Bearer {os.environ[TOKEN_VARIABLE]}", **dict(arguments.header)}
-    fetcher = service.Fetcher(service.HttpService(arguments.url, headers, dict(arguments.query)), arguments.connections)
+    fetcher = service.Fetcher(service.HttpService(arguments.url, headers), arguments.connections)
     if arguments.resume:
         extracts = service.resumed_extracts(log.read(service.EXTRACTS, service.EXTRACT_STATE))
     else:
-        extracts = service.new_extracts(spark, arguments.run_id, arguments.entities)
+        extracts = service.new_extracts(spark, arguments.run_id, arguments.entities, dict(arguments.query))
     service.fetch_extracts(extracts, fetcher, log).show()
     return 0
 
@@ -106,7 +108,11 @@ def _export(arguments: argparse.Namespace) -> int:
     staged = read_table(spark, arguments.data, entity.staging_table).select(entity.layout.names)
     table = DatabaseTable.from_settings(spark, entity.staging_table, entity.key)
     table.create_if_missing(staged.limit(0))
-    print(table.load_new_rows(staged, entity.load_keys))
+    if arguments.append:
+        appended = table.append(staged)
+        print(LoadCounts(appended, appended))
+    else:
+        print(table.load_new_rows(staged, entity.load_keys))
     return 0
 
 
@@ -161,12 +167,13 @@ def _parser() -> argparse.ArgumentParser:
     what.add_argument("--resume", action="store_true", help="follow up the extracts that the service cut short")
     fetch.add_argument("--entities", nargs="+", default=[entity.name for entity in ENTITIES])
     fetch.add_argument("--header", help="a further request header", **pairs)
-    fetch.add_argument("--query", help="a further query parameter, such as page_size=100", **pairs)
+    fetch.add_argument("--query", help="a query parameter for all entities or for one, as in invoices:page_size=100", **pairs)
     fetch.add_argument("--connections", type=int, default=8)
 
     export = command("export", _export, "insert the staged rows that the configured database lacks, all or nothing")
     export.add_argument("entity", choices=EXPORTS)
     export.add_argument("--data", required=True, help="folder of the staging tables")
+    export.add_argument("--append", action="store_true", help="insert every row, without comparing keys")
 
     show = command("show", _show, "show a target's last report and the first rows of one of its tables")
     show.add_argument("target")

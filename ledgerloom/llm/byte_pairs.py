@@ -166,22 +166,23 @@ def _frequent_words(docs: DataFrame, splitter: WordSplitter, max_bytes: int) ->
 
 
 def _with_whole_tokens(folded: pa.Table, vocabulary: Vocabulary) -> pa.Table:
-    """``word`` and ``ids`` of every token, and of the folded words that are not tokens."""
+    """``word`` and ``ids`` of every token, followed by the folded words. No data is copied."""
     tokens = pa.table([list(vocabulary.ranks), [[rank] for rank in vocabulary.ranks.values()]], _KNOWN_WORDS)
-    folded = folded.cast(_KNOWN_WORDS)
-    return pa.concat_tables([tokens, folded.filter(pc.invert(pc.is_in(folded["word"], tokens["word"])))]).combine_chunks()
+    return pa.concat_tables([tokens, folded.cast(_KNOWN_WORDS)])
 
 
 def _known_ids(words: pa.BinaryArray, known: pa.Table, vocabulary: Vocabulary) -> pa.ListArray:
     """The ids of those distinct ``words`` that are in ``known`` or too long to fold, and null for the others."""
-    # The smaller side is the one that gets hashed.
+    # The smaller side is the one that gets hashed. Of two entries for one word the first counts.
     matches = pc.index_in(known["word"], words).fill_null(-1).to_numpy()
     entries = np.flatnonzero(matches >= 0)
-    long_words = np.setdiff1d(np.flatnonzero(pc.binary_length(words).to_numpy() > LONG_WORD), matches[entries])
+    found, firsts = np.unique(matches[entries], return_index=True)
+    long_words = np.setdiff1d(np.flatnonzero(pc.binary_length(words).to_numpy() > LONG_WORD), found, assume_unique=True)
     long_ids = pa.array([vocabulary.encode_long_word(words[at].as_py()) for at in long_words], pa.list_(pa.int32()))
     source = np.full(len(words), -1)
-    source[np.concatenate([matches[entries], long_words])] = np.arange(len(entries) + len(long_words))
-    return pa.concat_arrays([known["ids"].chunk(0).take(entries), long_ids]).take(pa.array(source, mask=source < 0))
+    source[np.concatenate([found, long_words])] = np.arange(len(found) + len(long_words))
+    ids = pa.concat_arrays([*known["ids"].take(entries[firsts]).chunks, long_ids])
+    return ids.take(pa.array(source, mask=source < 0))
 
 
 def _look_up(words: pa.BinaryArray, offsets: np.ndarray, known: pa.Table, vocabulary: Vocabulary) -> pa.StructArray:

@@ -1,9 +1,11 @@
 """The bounded sample of labelled documents on which a classifier is fitted."""
 
-from collections.abc import Callable
+import pickle
+from collections.abc import Callable, Iterator
 from itertools import accumulate
-from typing import Any, NamedTuple
+from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,18 +19,29 @@ from ledgerloom.workspace import materialize
 FOLDS = 5
 
 
-class Examples(NamedTuple):
-    """Labels and features, in an order that looks random and does not depend on how the input was partitioned."""
-
-    labels: list
-    features: pa.Array
-
-
 def is_held_out() -> Column:
     """Whether the document is in the fifth that is kept for evaluation. One without an id is not."""
     return (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(0)
 
 
+def fit_on_sample(examples: DataFrame, fit: Callable[[list[tuple[np.ndarray, ...]], list], dict]) -> dict:
+    """``fit(features, labels)`` for the rows of :func:`draw_examples`, whose features must be structs of arrays.
+
+    It runs in one task, on examples in an order that looks random and does not depend on how the input was
+    partitioned. Only its result, a dictionary of plain values and arrays, comes back to the session.
+    """
+
+    def fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        features, labels = [], []
+        for batch in batches:
+            features += [tuple(field.values.to_numpy() for field in row.values()) for row in batch["features"]]
+            labels += batch["label"].to_pylist()
+        yield pa.record_batch({"model": [pickle.dumps(fit(features, labels))]})
+
+    fitted = examples.repartition(1).sortWithinPartitions("order").mapInArrow(fit_batches, "model binary").collect()
+    return pickle.loads(fitted[0]["model"]) if fitted else fit([], [])
+
+
 def draw_examples(
     docs: DataFrame,
     labels: DataFrame,
@@ -36,12 +49,12 @@ def draw_examples(
     feature_type: str,
     max_examples: int,
     max_bytes: int,
-) -> Examples:
-    """Collect ``describe(text)`` for at most ``max_examples`` documents with at most ``max_bytes`` of text in all.
+) -> DataFrame:
+    """``order``, ``label`` and ``features`` of at most ``max_examples`` documents, with ``max_bytes`` of text in all.
 
-    ``labels`` has ``doc_id`` and ``label``. Documents are drawn by hash and, as far as they last, equally many of each
-    label. Those without an id, a label or any text are not drawn. Repeated rows count once, and an id with several
-    labels takes the greatest. Only ids and sizes are shuffled to choose, and the executors compute the features.
+    ``labels`` has ``doc_id`` and ``label``, and the features are ``describe(text)``. Documents are drawn by hash and,
+    as far as they last, equally many of each label. Those without an id, a label or any text are not drawn. Repeated
+    rows count once, and an id with several labels takes the greatest. Only ids and sizes are shuffled to choose.
     """
     known = labels.dropna().groupBy("doc_id").agg(F.max("label").alias("label"))
     sizes = docs.select("doc_id", document_key().alias("document"), F.octet_length("text").alias("bytes")).distinct()
@@ -59,5 +72,4 @@ def draw_examples(
         "label",
         per_text(describe, feature_type).alias("features"),
     )
-    examples = described.dropDuplicates(["order"]).toArrow().sort_by("order")
-    return Examples(examples["label"].to_pylist(), examples["features"].combine_chunks())
+    return described.dropDuplicates(["order"])

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import per_text, read_text, text_bytes
 from ledgerloom.llm.columns import with_fields
-from ledgerloom.llm.examples import draw_examples
+from ledgerloom.llm.examples import draw_examples, fit_on_sample
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 3
@@ -123,8 +124,11 @@ def fit_languages(
     idf = _inverse_frequencies(labelled)
     labels = labelled.select("doc_id", F.col("lang").alias("label"))
     drawn = draw_examples(labelled, labels, count_grams, "buckets array<int>, counts array<int>", max_examples, max_bytes)
-    counted = [[grams[field].values.to_numpy() for field in ("buckets", "counts")] for grams in drawn.features]
-    usable = [(_tf_idf(*grams, idf), label) for grams, label in zip(counted, drawn.labels) if len(grams[0])]
+    return LanguageModel(idf=idf, **fit_on_sample(drawn, partial(_fit_weights, idf, learner)))
+
+
+def _fit_weights(idf: np.ndarray, learner: Ftrl, examples: Sequence[Features], labels: Sequence[str]) -> dict:
+    usable = [(_tf_idf(*grams, idf), label) for grams, label in zip(examples, labels) if len(grams[0])]
     languages = sorted({label for _, label in usable})
 
     fitting, calibrating, seen = [], [], dict.fromkeys(languages, 0)
@@ -136,7 +140,12 @@ def fit_languages(
     kept = np.flatnonzero(weights.any(axis=1))
     rows = np.full(len(weights), len(kept), np.int32)
     rows[kept] = np.arange(len(kept))
-    return LanguageModel(languages, idf, rows, np.pad(weights[kept], ((0, 1), (0, 0))), _calibrate(weights, calibrating))
+    return {
+        "languages": languages,
+        "rows": rows,
+        "weights": np.pad(weights[kept], ((0, 1), (0, 0))),
+        "temperature": _calibrate(weights, calibrating),
+    }
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

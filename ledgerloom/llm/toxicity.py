@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import per_text
-from ledgerloom.llm.examples import draw_examples
+from ledgerloom.llm.examples import draw_examples, fit_on_sample
 
 THRESHOLD = 0.5
 # So many first letters of a longer word are a term too, which carries what is learned over to its other forms.
@@ -145,8 +145,7 @@ def fit_toxicity(
     """
     marked = labels.select("doc_id", (F.col("toxic") == 1).alias("label"))
     drawn = draw_examples(docs, marked, count_terms, "hashes array<int>, counts array<int>", max_examples, max_bytes)
-    examples = [(terms["hashes"].values.to_numpy(), terms["counts"].values.to_numpy()) for terms in drawn.features]
-    return learner.fit(examples, drawn.labels)
+    return ToxicityModel(**fit_on_sample(drawn, lambda examples, toxic: vars(learner.fit(examples, toxic))))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

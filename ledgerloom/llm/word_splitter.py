@@ -16,7 +16,7 @@ class WordSplitter:
     """Finds the matches of ``vocabulary.SPLIT_PATTERN`` with array operations, creating no object per word."""
 
     def __init__(self):
-        every_character = "".join(map(chr, range(sys.maxunicode + 1)))
+        every_character = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
         self._kinds = np.full(len(every_character), OTHER, np.uint8)
         for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\s+")):
             for run in regex.finditer(pattern, every_character):

@@ -7,27 +7,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.numbers import quantity_sum
-from ledgerloom.workspace import materialize
+from ledgerloom.workspace import materialize_with
 
 # How much of its weight a month keeps for each month that passes. A backtest picks one.
 DECAYS = (0.6, 0.75, 0.85, 0.92)
-# Months of history after which even the slowest decay has left no weight to speak of.
-MEMORY_MONTHS = 240
-MIN_SEASON_MONTHS = 18
+# The season is shrunk as if so many further months had shown none, which flattens that of a short history.
+SEASON_RIDGE_MONTHS = 1
 # Products are first seen in a month with a sale, which overstates new ones. Empty months before it make up for that.
 LEAD_IN_MONTHS = 3
 
 
 def fit_season(history: DataFrame) -> np.ndarray:
     """Twelve factors by ``step`` modulo 12: a yearly wave, fitted beside a trend to the total units per month."""
-    totals = np.array(sorted(history.groupBy("step").agg(quantity_sum("units")).collect()), dtype=float)
-    if len(totals) < MIN_SEASON_MONTHS:
-        return np.ones(12)
-    steps, units = totals.T
+    totals = sorted(history.groupBy("step").agg(quantity_sum("units")).collect())
+    steps, units = np.array(totals, dtype=float).reshape(-1, 2).T
     wave = np.column_stack([np.sin(np.arange(12) * np.pi / 6), np.cos(np.arange(12) * np.pi / 6)])
     terms = np.column_stack([wave[steps.astype(int) % 12], np.ones_like(steps), steps])
-    weights = np.sqrt(units)
-    fitted = np.linalg.lstsq(terms * weights[:, None], np.log1p(units) * weights, rcond=None)[0]
+    weights = np.sqrt(units * len(units) / (units.sum() or 1))
+    ridge = np.sqrt(SEASON_RIDGE_MONTHS) * np.eye(2, 4)
+    fitted = np.linalg.lstsq(np.vstack([terms * weights[:, None], ridge]), [*np.log1p(units) * weights, 0, 0])[0]
     return np.exp(np.clip(wave @ fitted[:2], -1, 1))
 
 
@@ -35,21 +33,24 @@ def _doubles(values: np.ndarray) -> str:
     return f"CAST(split('{' '.join(f'{value:.9f}' for value in values)}', ' ') AS array<double>)"
 
 
-def _level(origin: int, decay: float, season: np.ndarray) -> Column:
-    """Aggregate: a product's units per unit of season in the steps before ``origin``, recent ones weighing more."""
-    ages = np.arange(MEMORY_MONTHS)
+def _level(origin: int, decay: float, season: np.ndarray, span: int) -> Column:
+    """Aggregate: a product's units per unit of season in the steps before ``origin``, recent ones weighing more.
+
+    ``span`` is the length of the whole history in months.
+    """
+    ages = np.arange(span + LEAD_IN_MONTHS)
     exposure = np.cumsum(decay**ages * season[(origin - 1 - ages) % 12])
     weighted = quantity_sum(F.expr(f"IF(step < {origin}, units * pow({decay}, {origin} - 1 - step), 0)"))
-    lifetime = f"greatest(1, least({origin} - min(step) + {LEAD_IN_MONTHS}, {MEMORY_MONTHS}))"
+    lifetime = f"greatest(1, {origin} - min(step) + {LEAD_IN_MONTHS})"
     return weighted / F.expr(f"element_at({_doubles(exposure)}, {lifetime})")
 
 
-def choose_decay(history: DataFrame, season: np.ndarray, months: int) -> float:
+def choose_decay(history: DataFrame, season: np.ndarray, span: int, months: int) -> float:
     """The decay with the least squared error when the last ``months`` of the history are forecast from the rest."""
     held_out = quantity_sum(F.expr(f"IF(step >= {-months}, units, 0)"))
     exposure = float(season[np.arange(-months, 0) % 12].sum())
-    misses = [(_level(-months, decay, season) * exposure - held_out).alias(f"_{n}") for n, decay in enumerate(DECAYS)]
-    per_product = history.groupBy("product_id").agg(*misses)
+    misses = [_level(-months, decay, season, span) * exposure - held_out for decay in DECAYS]
+    per_product = history.groupBy("product_id").agg(*[miss.alias(f"_{n}") for n, miss in enumerate(misses)])
     errors = per_product.agg(*[quantity_sum(F.pow(f"_{n}", 2)) for n in range(len(DECAYS))]).first()
     return DECAYS[int(np.argmin(errors))]
 
@@ -62,13 +63,13 @@ def forecast_demand(lines: DataFrame, first_month: datetime.date, months: int =
     start = f"DATE '{first_month.replace(day=1)}'"
     bought = lines.where("product_id IS NOT NULL AND day IS NOT NULL AND item_quantity > 0")
     by_step = bought.groupBy("product_id", F.expr(f"CAST(months_between(trunc(day, 'month'), {start}) AS INT) AS step"))
-    monthly = materialize(by_step.agg(quantity_sum("item_quantity").alias("units")))
+    monthly, span = materialize_with(by_step.agg(quantity_sum("item_quantity").alias("units")), "greatest(-min(step), 0)")
     history = monthly.where("step < 0")
     season = fit_season(history)
     actual = [quantity_sum(F.expr(f"IF(step = {step}, units, 0)")) for step in range(months)]
     products = monthly.groupBy("product_id").agg(
         F.expr("min(step) < 0 AS known"),
-        _level(0, choose_decay(history, season, months), season).alias("level"),
+        _level(0, choose_decay(history, season, span, months), season, span).alias("level"),
         F.array(*actual).alias("actual"),
     )
     return (

@@ -1,13 +1,16 @@
-"""Recommend products from what goes together on invoices, backed by what many customers buy."""
+"""Recommend products from what goes together on invoices, backed by what many customers buy.
+
+A basket is modelled as a lead product, its best seller, and the others that come along with it. So each purchase is
+one observation, and learning costs the same per purchase however large the baskets are.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.analytics.products import basket_rules
 from ledgerloom.functions.numbers import quantity_sum
 from ledgerloom.operators.keyed import lookup
 from ledgerloom.operators.ordered import in_blocks, scan_ordered, sum_before
-from ledgerloom.workspace import materialize, side_by_side
+from ledgerloom.workspace import materialize, materialize_with, side_by_side
 
 MIN_BASKETS = 3
 # Two products go together if one is in at least this share of the other's baskets, beyond what chance explains.
@@ -18,13 +21,20 @@ AFFINITY_WEIGHT = 0.5
 
 
 def companions(purchases: DataFrame) -> DataFrame:
-    """For each ``owned`` product, those beside it more often than by chance, with that excess share as ``affinity``."""
-    rated = basket_rules(purchases, MIN_BASKETS).selectExpr(
-        "product_id AS owned",
-        "other_product_id AS product_id",
-        f"baskets * (1 - 1 / lift) / (baskets / confidence + {SHRINKAGE}) AS affinity",
+    """For each ``owned`` product, those that it leads or follows beyond chance, with that excess as ``affinity``."""
+    items = purchases.select("invoice_id", "product_id").distinct()
+    sold = items.groupBy("product_id").agg(F.expr("count(1) AS baskets"))
+    items = materialize(lookup(items, sold, ["product_id"]).selectExpr("invoice_id", "struct(baskets, product_id) AS item"))
+    leads, baskets = materialize_with(items.groupBy("invoice_id").agg(F.expr("max(item) AS lead")), "count(1)")
+    together = lookup(items, leads, ["invoice_id"]).where("item != lead").groupBy("item", "lead").count()
+    rated = together.where(f"count >= {MIN_BASKETS}").selectExpr(
+        "stack(2, item, lead, lead, item) AS (owned, other)",
+        f"count - item.baskets / {max(baskets, 1)} * lead.baskets AS excess",
+    )
+    related = rated.selectExpr(
+        "owned.product_id AS owned", "other.product_id", f"excess / (owned.baskets + {SHRINKAGE}) AS affinity"
     )
-    return materialize(rated.where(f"affinity >= {MIN_AFFINITY}"))
+    return materialize(related.where(f"affinity >= {MIN_AFFINITY}"))
 
 
 def popularity(owned: DataFrame) -> DataFrame:

@@ -1,9 +1,12 @@
 """Cluster customers by how recently, how often and how much they buy.
 
-This is k-means with one aggregate per step. MLlib's version seeds from the partitioning and may leave clusters
-empty; here the seeds come from hashes and the sums are exact, so the segments depend on the data alone.
+This is k-means from several starts at once, with one aggregate over all points per step. MLlib's version seeds from the
+partitioning and may leave clusters empty; here the seeds come from hashes and the sums are exact, so the segments
+depend on the data alone.
 """
 
+import json
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +16,7 @@ from ledgerloom.workspace import materialize
 
 AXES = {"x": "log1p(recency_days)", "y": "log1p(frequency)", "z": "log1p(greatest(double(monetary), 0))"}
 
-SEED_POINTS = 256
-SEED_TRIALS = 24
+TRIALS = 12
 MAX_STEPS = 30
 # Refining stops when a step lowers the sum of squared distances by less than this share.
 TOLERANCE = 0.005
@@ -32,55 +34,45 @@ def _standardized(habits: DataFrame) -> DataFrame:
     return points.withColumns(scaled)
 
 
+def _assign(points: DataFrame, trials: np.ndarray) -> DataFrame:
+    """Each point once per trial's centres, with its nearest as ``segment`` and the squared ``distance`` to that."""
+    centres = F.from_json(F.lit(json.dumps(trials.tolist())), "array<array<array<double>>>")
+    squared = " + ".join(f"({axis} - centre[{at}]) * ({axis} - centre[{at}])" for at, axis in enumerate(AXES))
+    return points.select("*", F.posexplode(centres).alias("trial", "centres")).selectExpr(
+        "*",
+        f"transform(centres, centre -> {squared}) AS distances",
+        "array_min(distances) AS distance",
+        "CAST(array_position(distances, distance) - 1 AS INT) AS segment",
+    )
+
+
 def _seed_centres(points: DataFrame, segments: int) -> np.ndarray:
-    """The best of several k-means++ runs on a few distinct points, picked by hash."""
-    distinct = points.select(*AXES).distinct().orderBy(F.xxhash64(*AXES), *AXES)
-    sample = np.array(distinct.take(max(SEED_POINTS, segments))).reshape(-1, len(AXES))
-    if len(sample) <= segments:
-        return sample
-    random = np.random.default_rng(0)
-    trials = []
-    for _ in range(SEED_TRIALS):
-        centres = sample[[random.integers(len(sample))]]
-        while len(centres) < segments:
-            gaps = _distances(sample, centres).min(axis=1)
-            centres = np.vstack([centres, random.choice(sample, p=gaps / gaps.sum())])
-        for _ in range(MAX_STEPS):
-            nearest = _distances(sample, centres).argmin(axis=1)
-            moved = np.array([sample[nearest == segment].mean(axis=0) for segment in range(segments)])
-            if np.array_equal(moved, centres) or len(set(_distances(sample, moved).argmin(axis=1))) < segments:
-                break
-            centres = moved
-        trials.append(centres)
-    return min(trials, key=lambda trial: _distances(sample, trial).min(axis=1).sum())
-
-
-def _distances(sample: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((sample[:, None] - centres) ** 2).sum(axis=2)
-
-
-def _assign(points: DataFrame, centres: np.ndarray) -> DataFrame:
-    squared = [
-        " + ".join(f"({axis} - {at}D) * ({axis} - {at}D)" for axis, at in zip(AXES, centre, strict=True))
-        for centre in centres.tolist()
-    ]
-    measured = points.selectExpr("*", f"CAST(array({', '.join(squared)}) AS array<double>) AS distances")
-    return measured.selectExpr("*", "CAST(array_position(distances, array_min(distances)) - 1 AS INT) AS segment")
-
-
-def _refine(points: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """Move the centres to their segments' means over all points, but never to where a segment would be empty."""
-    best, best_cost = centres, np.inf
-    sums = [F.count("*"), quantity_sum(F.array_min("distances")), *map(quantity_sum, AXES)]
-    for _ in range(MAX_STEPS):
-        totals = np.array(sorted(_assign(points, centres).groupBy("segment").agg(*sums).collect()))
-        if not 0 < len(centres) == len(totals):
+    """k-means++ for every trial: each next centre is drawn from all points, by their distance to the earlier ones."""
+    trials = np.empty((TRIALS, 0, len(AXES)))
+    for drawn in range(segments):
+        chance = f"(shiftrightunsigned(xxhash64(trial, {drawn}, {', '.join(AXES)}), 11) + 1) / pow(2, 53)"
+        winner = F.expr(f"min(struct(-ln({chance}) / coalesce(distance, 1), array({', '.join(AXES)}) AS point)).point")
+        picks = _assign(points, trials).where("NOT distance <=> 0").groupBy("trial").agg(winner).collect()
+        if not picks:
             break
-        cost = totals[:, 2].sum()
-        settled = cost >= best_cost * (1 - TOLERANCE)
-        best, best_cost, centres = centres, cost, totals[:, 3:] / totals[:, [1]]
-        if settled:
+        trials = np.concatenate([trials, [[point] for _, point in sorted(picks)]], axis=1)
+    return trials
+
+
+def _refine(points: DataFrame, trials: np.ndarray) -> np.ndarray:
+    """Move all centres to their segments' means, and return the best ones seen that leave no segment empty."""
+    best, best_cost = trials[0], np.inf
+    sums = [F.count("*"), quantity_sum("distance"), *map(quantity_sum, AXES)]
+    for _ in range(MAX_STEPS if trials.size else 0):
+        totals = np.zeros((*trials.shape[:2], len(sums)))
+        for trial, segment, *figures in _assign(points, trials).groupBy("trial", "segment").agg(*sums).collect():
+            totals[trial, segment] = figures
+        whole = totals[..., 0].all(axis=1)
+        trials, totals = trials[whole], totals[whole]
+        costs = totals[..., 1].sum(axis=1)
+        if not whole.any() or costs.min() >= best_cost * (1 - TOLERANCE):
             break
+        best, best_cost, trials = trials[costs.argmin()], costs.min(), totals[..., 2:] / totals[..., :1]
     return best
 
 
@@ -90,5 +82,5 @@ def segment_customers(habits: DataFrame, segments: int = 5) -> DataFrame:
     Distances are taken between the standardized logarithms of the three figures.
     """
     points = _standardized(materialize(habits))
-    assigned = _assign(points, _refine(points, _seed_centres(points, segments)))
+    assigned = _assign(points, _refine(points, _seed_centres(points, segments))[np.newaxis])
     return assigned.select(*habits.columns, "segment").withColumn("monetary", F.expr("double(monetary)"))

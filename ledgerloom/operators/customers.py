@@ -23,6 +23,14 @@ def _bad_parent(name: str) -> Column:
     return F.when(F.isnotnull(f"record.{name}") & ~variants.is_object(f"record.{name}"), f"bad_{name}")
 
 
+def _faults() -> dict[str, Column]:
+    """For each member that can make a record malformed, the reason if it does."""
+    return {
+        **{name: _bad_first_element(name) for name in ("phones", "fiscal_responsibilities")},
+        **{name: _bad_parent(name) for name in ("id_type", "address", "city")},
+    }
+
+
 def check_customers(records: DataFrame) -> DataFrame:
     """Parse ``doc`` into ``record`` and add ``reason``: why the record is malformed, or null.
 
@@ -31,11 +39,7 @@ def check_customers(records: DataFrame) -> DataFrame:
     """
     if "record" in records.columns:
         return records
-    reason = F.coalesce(
-        F.when(F.isnull("record"), "not_object"),
-        *[_bad_first_element(name) for name in ("phones", "fiscal_responsibilities")],
-        *[_bad_parent(name) for name in ("id_type", "address", "city")],
-    )
+    reason = F.coalesce(F.when(F.isnull("record"), "not_object"), *_faults().values())
     return decode(records, "doc", SHAPE).withColumn("reason", reason)
 
 
@@ -82,3 +86,12 @@ def clean_customers(rows: DataFrame) -> DataFrame:
 def flatten_customers(records: DataFrame) -> DataFrame:
     """The 13 staging columns of every well-formed record, after the records' own columns. Nothing is shuffled."""
     return clean_customers(customer_fields(records))
+
+
+def recover_customers(rejects: DataFrame) -> DataFrame:
+    """The rows that malformed records give once every member at fault is removed."""
+    repaired = F.col("record")
+    for name, fault in _faults().items():
+        repaired = repaired.withField(name, F.when(F.isnull(fault), F.col(f"record.{name}")))
+    reason = F.when(F.isnull("record"), F.col("reason"))
+    return flatten_customers(check_customers(rejects).withColumns({"record": repaired, "reason": reason}))

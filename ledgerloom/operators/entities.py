@@ -9,16 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerloom import schemas
-from ledgerloom.operators.customers import check_customers, flatten_customers
+from ledgerloom.operators.customers import check_customers, flatten_customers, recover_customers
 from ledgerloom.operators.documents import rejects
-from ledgerloom.operators.invoices import check_invoices, invoice_lines
-from ledgerloom.operators.products import check_products, flatten_products
+from ledgerloom.operators.invoices import check_invoices, invoice_lines, recover_lines
+from ledgerloom.operators.products import check_products, flatten_products, recover_products
 
 
 @dataclass(frozen=True)
 class Entity:
     """``key`` identifies a record. A load skips rows whose ``load_keys`` are stored; with none, it appends all.
 
+    ``recover`` gives the rows that malformed records held back from ``flatten``.
     ``details`` are the columns that flattening adds besides those of ``layout``.
     """
 
@@ -30,6 +31,7 @@ class Entity:
     load_keys: tuple[str, ...]
     check: Callable[[DataFrame], DataFrame]
     flatten: Callable[[DataFrame], DataFrame]
+    recover: Callable[[DataFrame], DataFrame]
     details: StructType = field(default_factory=StructType)
 
 
@@ -42,6 +44,7 @@ CUSTOMERS = Entity(
     load_keys=("customer_id",),
     check=check_customers,
     flatten=flatten_customers,
+    recover=recover_customers,
 )
 
 PRODUCTS = Entity(
@@ -53,6 +56,7 @@ PRODUCTS = Entity(
     load_keys=("product_id",),
     check=check_products,
     flatten=flatten_products,
+    recover=recover_products,
 )
 
 INVOICES = Entity(
@@ -64,6 +68,7 @@ INVOICES = Entity(
     load_keys=(),
     check=check_invoices,
     flatten=invoice_lines,
+    recover=recover_lines,
     details=schemas.layout(item_pos=schemas.INT, source_id=schemas.TEXT),
 )
 

@@ -22,10 +22,11 @@ _HEADER_MEMBERS = """
 
 HEADER_SHAPE = f"struct<{_HEADER_MEMBERS}>"
 
-SHAPE = f"""struct<{_HEADER_MEMBERS},
-    items: array<struct<
-        id: string, code: string, description: string, quantity: variant, total: variant, discount: variant,
-        price: variant, taxes: array<struct<value: variant>>>>>"""
+_ITEM = """struct<
+    id: string, code: string, description: string, quantity: variant, total: variant, discount: variant,
+    price: variant, taxes: array<struct<value: variant>>>"""
+
+SHAPE = f"struct<{_HEADER_MEMBERS}, items: array<{_ITEM}>>"
 
 AMOUNTS_SHAPE = "struct<items: array<struct<code: string, price: variant, discount: variant, taxes: array<variant>>>>"
 
@@ -148,6 +149,16 @@ def invoice_lines(records: DataFrame, scalar_price: bool = False) -> DataFrame:
     )
 
 
+def recover_lines(rejects: DataFrame) -> DataFrame:
+    """The lines that malformed invoices held back: their good items after the first bad one, each in its place."""
+    checked = check_invoices(rejects).where("item_pos IS NOT NULL")
+    empty_item = variants.read_as(F.parse_json(F.lit("{}")), _ITEM)
+    padded = F.col("record").withField("items", F.transform("record.items", lambda item: F.coalesce(item, empty_item)))
+    held_back = F.transform("record.items", lambda item, at: (at > F.col("item_pos")) & F.isnull(_item_fault(item)))
+    whole = checked.withColumns({"_held_back": held_back, "record": padded, "item_pos": F.lit(None).cast("int")})
+    return invoice_lines(whole).where("get(_held_back, item_pos)").drop("_held_back")
+
+
 def quantities_sold(records: DataFrame, first_day: datetime.date, last_day: datetime.date) -> DataFrame:
     """``product_code`` and ``quantity`` of the lines dated in a period, by each invoice's newest record with lines."""
     usable = check_invoices(records).select(

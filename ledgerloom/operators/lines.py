@@ -25,16 +25,20 @@ def from_last_load(rows: DataFrame, staged: DataFrame) -> DataFrame:
     return lookup(rows, reloaded, ["invoice_id"]).where("_last IS NULL OR loaded_at = _last").drop("_last")
 
 
-def current_lines(staged: DataFrame, *columns: str) -> DataFrame:
-    """``columns`` of the distinct rows of each invoice's last load. ``day`` names the parsed ``invoice_date``.
+def distinct_lines(staged: DataFrame, *columns: str) -> DataFrame:
+    """``invoice_id``, ``loaded_at`` and ``columns`` of the distinct rows. ``day`` names the parsed ``invoice_date``.
 
     Rows are distinct by all their columns, but those not asked for are shuffled only as a 128-bit fingerprint.
     """
     kept = ["invoice_id", "loaded_at", *(name for name in columns if name not in ("invoice_id", "loaded_at"))]
     high, low = fingerprint(*(name for name in staged.columns if name not in kept))
     wanted = [parse_day("invoice_date").alias(name) if name == "day" else name for name in kept]
-    distinct = staged.select(*wanted, high.alias("_high"), low.alias("_low")).distinct()
-    return from_last_load(distinct, staged).select(*columns)
+    return staged.select(*wanted, high.alias("_high"), low.alias("_low")).distinct().select(*kept)
+
+
+def current_lines(staged: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of the :func:`distinct_lines` of each invoice's last load."""
+    return from_last_load(distinct_lines(staged, *columns), staged).select(*columns)
 
 
 def dedupe_lines(staged: DataFrame, target: Target) -> None:

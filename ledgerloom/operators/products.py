@@ -86,6 +86,13 @@ def flatten_products(records: DataFrame) -> DataFrame:
     return clean_products(product_fields(records))
 
 
+def recover_products(rejects: DataFrame) -> DataFrame:
+    """The rows that malformed records give once their ``warehouses`` are removed."""
+    checked = check_products(rejects).where("reason = 'bad_warehouses'")
+    repaired = F.col("record").withField("warehouses", F.lit(None).cast("variant"))
+    return flatten_products(checked.withColumns({"record": repaired, "reason": F.lit(None)}))
+
+
 def latest_products(records: DataFrame, *columns: str) -> DataFrame:
     """``columns`` of the newest well-formed version of every product that has an id, with its time and record."""
     identified = flatten_products(records).where(F.col("product_id") != NO_KEY)

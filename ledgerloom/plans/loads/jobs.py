@@ -16,6 +16,8 @@ from ledgerloom.sources.database import DatabaseTable
 from ledgerloom.sources.tables import MONTHLY_LINES, read_table, table_version
 
 INCREMENT_START = datetime.date(2023, 6, 1)
+# What tells where a landed record came from, in the order in which a run delivered them.
+ORIGIN = ("page", "pos", "record_id")
 
 
 def _records(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
@@ -94,17 +96,61 @@ def load_invoices(
     return target.read().selectExpr(*INVOICES.layout.names)
 
 
+def _database_copy(staged: DataFrame, entity: Entity) -> DatabaseTable:
+    table = DatabaseTable.from_settings(staged.sparkSession, entity.staging_table, entity.key)
+    table.create_if_missing(staged.select(entity.layout.names))
+    return table
+
+
+def _new_in_database(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
+    staged, origin = _stored(spark, data_dir, entity), ["run_id", *ORIGIN]
+    table = _database_copy(staged, entity)
+    batch = entity.flatten(_records(spark, data_dir, entity)).select(*entity.layout.names, *origin)
+    table.load_new_rows(batch, origin=origin)
+    earlier = loads.scan_keys(staged, entity.load_keys).withColumn("is_new", F.lit(False))
+    return lookup(table.read(), earlier, entity.load_keys).fillna(True, ["is_new"])
+
+
 def load_products_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the products with unseen ids into a database table in one transaction, and return that table.
 
     The session's ``spark.ledgerloom.jdbc.*`` settings name it. If it does not exist, it is created from staging.
     """
-    staged = _stored(spark, data_dir, PRODUCTS).selectExpr(*PRODUCTS.layout.names)
-    table = DatabaseTable.from_settings(spark, PRODUCTS.staging_table, PRODUCTS.key)
-    table.create_if_missing(staged)
-    table.load_new_rows(PRODUCTS.flatten(_records(spark, data_dir, PRODUCTS)).selectExpr(*PRODUCTS.layout.names))
-    earlier = loads.scan_keys(staged, PRODUCTS.load_keys).withColumn("is_new", F.lit(False))
-    return lookup(table.read(), earlier, PRODUCTS.load_keys).fillna(True, ["is_new"])
+    return _new_in_database(spark, data_dir, PRODUCTS)
+
+
+def load_customers_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insert the customers with unseen ids into a database table in one transaction, and return that table."""
+    return _new_in_database(spark, data_dir, CUSTOMERS)
+
+
+def load_invoices_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append all invoice lines to a database table in one transaction, with no key check, and return that table.
+
+    ``source_id`` repeats the invoice id, and is null where this load made that up.
+    """
+    table, origin = _database_copy(_stored(spark, data_dir, INVOICES), INVOICES), ["record_id", "item_pos"]
+    batch = INVOICES.flatten(_records(spark, data_dir, INVOICES).select("record_id", "doc"))
+    table.append(batch.select(*INVOICES.layout.names, *origin), origin)
+    surrogates = batch.where("source_id IS NULL").selectExpr("invoice_id", "true AS made_up")
+    stored = lookup(table.read(), surrogates, ["invoice_id"])
+    return stored.selectExpr("IF(made_up, NULL, invoice_id) AS source_id", *INVOICES.layout.names)
+
+
+def name_refused_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load each run's products into a database table, all or nothing, and name the row for which a run was refused.
+
+    A table that does not exist yet is created with a rule against negative stock. The loader knows no such rule: it
+    finds the row by trials that it rolls back. The refused rows are also written, with all their values.
+    """
+    records = _records(spark, data_dir, PRODUCTS)
+    rows = PRODUCTS.flatten(records).select(*PRODUCTS.layout.names, "run_id", *ORIGIN)
+    table = DatabaseTable.from_settings(spark, "product_runs", PRODUCTS.key)
+    table.create_if_missing(rows.drop(*ORIGIN).limit(0), checks={"product_stock": ">= 0"})
+    refused = output(spark, out_dir, "refused_products").replace(table.append_loads(rows, ["run_id"], ORIGIN)[1])
+    stored = lookup(records.select("run_id").distinct(), table.read().groupBy("run_id").count(), ["run_id"])
+    named = lookup(stored, refused, ["run_id"])
+    return named.selectExpr("run_id", "coalesce(count, 0) AS rows_stored", "record_id", "page", "pos", "product_id", "error")
 
 
 def append_all_or_nothing(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.operators import customers, entities, invoices, payments, products
+from ledgerloom.operators import customers, entities, invoices, payments, products, quarantine
 from ledgerloom.plans.outputs import output
 from ledgerloom.sources.tables import read_table
 
@@ -11,13 +11,27 @@ def _documents(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_table(spark, data_dir, table).select("record_id", "doc")
 
 
+def _quarantined(spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
+    def malformed(entity: entities.Entity) -> DataFrame:
+        return entities.reject_records(read_table(spark, data_dir, entity.record_table), entity)
+
+    return output(spark, out_dir, "quarantine").replace(entities.for_each(entities.ENTITIES, malformed))
+
+
 def reject_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the malformed records of all entities to a quarantine table, each with its lineage and a reason."""
+    return _quarantined(spark, data_dir, out_dir).drop("doc")
 
-    def malformed(entity: entities.Entity) -> DataFrame:
-        return entities.reject_records(read_table(spark, data_dir, entity.record_table), entity)
 
-    return output(spark, out_dir, "quarantine").replace(entities.for_each(entities.ENTITIES, malformed)).drop("doc")
+def replay_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Work off the quarantine: close the rejects that a newer good record supersedes, and repair the others.
+
+    The quarantine is brought up to date first. The rows that repairs recover are written beside the outcomes.
+    """
+    records = {entity.name: read_table(spark, data_dir, entity.record_table) for entity in entities.ENTITIES}
+    target = output(spark, out_dir, "quarantine_outcomes")
+    quarantine.replay(_quarantined(spark, data_dir, out_dir), records, target)
+    return quarantine.replayed(target)
 
 
 def flatten_customers(spark: SparkSession, data_dir: str) -> DataFrame:

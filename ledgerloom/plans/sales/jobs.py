@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.analytics import customers, estimates, products, receivables, sales
 from ledgerloom.functions.dates import month_label
+from ledgerloom.operators.lines import distinct_lines
 from ledgerloom.plans.outputs import output
 from ledgerloom.sources.tables import read_lines, read_table
 
@@ -49,6 +50,11 @@ def correction_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.correction_chains(read_lines(spark, data_dir, "invoice_number", "reference_number", "item_total"))
 
 
+def restated_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the invoices whose late or repeated loads changed a month's sales after that month was closed."""
+    return sales.restated_sales(distinct_lines(read_table(spark, data_dir, "stg_invoices"), "day", "item_total"))
+
+
 def top_products_by_month(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """Rank the best-selling products of each month by net revenue."""
     lines = read_lines(spark, data_dir, "day", "product_id", "item_total", "item_quantity")

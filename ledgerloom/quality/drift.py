@@ -1,73 +1,68 @@
 """Discover the JSON paths and types in raw records, and the month in which each first appears."""
 
-import json
-import sys
-from collections import Counter
-from collections.abc import Iterator
+from functools import reduce
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
+from ledgerloom.functions import variants
 from ledgerloom.functions.dates import month_start
+from ledgerloom.operators.documents import decode
 from ledgerloom.operators.keyed import lookup
-from ledgerloom.schemas import DATE, LONG, TEXT, layout
-from ledgerloom.workspace import materialize
+from ledgerloom.workspace import materialize, materialize_with
 
-# Workers get this module's Python code with the task, so the package need not be installed on them.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# So many levels of nesting are walked in one pass. Deeper documents take further passes.
+LEVELS_PER_PASS = 6
 
-_COUNTS = layout(entity=TEXT, month=DATE, path=TEXT, kind=TEXT, occurrences=LONG, records=LONG)
-_KINDS = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
+_CHILDREN = """flatten(transform(pending, node -> CASE node.kind
+    WHEN 'object' THEN transform(
+        map_entries(CAST(node.value AS map<string, variant>)),
+        member -> struct(concat(node.path, '.', member.key) AS path, member.value AS value))
+    WHEN 'array' THEN transform(
+        CAST(node.value AS array<variant>), element -> struct(concat(node.path, '[]') AS path, element AS value))
+    ELSE array() END))"""
 
 
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
+def _descend(walks: DataFrame) -> DataFrame:
+    """Add the path and kind of each record's ``pending`` values to those ``seen``, and go on to their children."""
+    typed = F.transform("pending", lambda node: node.withField("kind", variants.kind(node["value"])))
+    return walks.withColumn("pending", typed).selectExpr(
+        "entity",
+        "month",
+        "concat(seen, transform(pending, node -> struct(node.path AS path, node.kind AS kind))) AS seen",
+        f"{_CHILDREN} AS pending",
+    )
 
 
-def typed_paths(doc: str) -> list[tuple[str, str]]:
-    """The path and kind of every value in a JSON text, containers included; nothing if it is not valid."""
-    try:
-        values = [("$", json.loads(doc, parse_int=float, parse_constant=_refuse))]
-    except (TypeError, ValueError, RecursionError):
-        return []
-    for path, value in values:
-        if isinstance(value, dict):
-            values += [(f"{path}.{name}", child) for name, child in value.items()]
-        elif isinstance(value, list):
-            values += [(f"{path}[]", child) for child in value]
-    return [(path, _KINDS[type(value)]) for path, value in values]
-
-
-def _count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        tallies = {}
-        for entity, month, doc in zip(*batch.to_pydict().values(), strict=True):
-            occurrences, records = tallies.setdefault((entity, month), (Counter(), Counter()))
-            found = typed_paths(doc)
-            occurrences.update(found)
-            records.update(set(found))
-        rows = [
-            (*group, path.encode(errors="replace").decode(), kind, count, records[path, kind])
-            for group, (occurrences, records) in tallies.items()
-            for (path, kind), count in occurrences.items()
-        ]
-        if rows:
-            yield pa.record_batch(list(zip(*rows, strict=True)), schema=to_arrow_schema(_COUNTS))
+def _count_finished(walks: DataFrame) -> DataFrame:
+    both_ways = "stack(2, seen, false, array_distinct(seen), true) AS (listed, once)"
+    listed = walks.where("size(pending) = 0").selectExpr("entity", "month", both_ways)
+    return listed.selectExpr("entity", "month", "once", "inline(listed)")
 
 
 def schema_drift(records: DataFrame) -> DataFrame:
     """Count values and records by ``entity``, month of ``fetched_at``, path and kind.
 
-    ``is_new`` marks the first month of a path and kind, unless that is the entity's first month. The depth of the
-    documents is unknown, so they are walked in Python; each batch is counted on the spot and only counts are shuffled.
+    ``is_new`` marks the first month of a path and kind, unless that is the entity's first month. Each document is
+    walked level by level within its row until no container is left, and only counts are shuffled.
     """
-    docs = records.select("entity", month_start(F.expr("CAST(fetched_at AS DATE)")).alias("month"), "doc")
-    partial = docs.mapInArrow(_count_paths, _COUNTS).groupBy("entity", "month", "path", "kind")
-    counts = materialize(partial.agg(F.expr("sum(occurrences) AS occurrences"), F.expr("sum(records) AS records")))
+    walks = decode(records, "doc").where("record IS NOT NULL").select(
+        "entity",
+        month_start(F.expr("CAST(fetched_at AS DATE)")).alias("month"),
+        F.array().cast("array<struct<path: string, kind: string>>").alias("seen"),
+        F.expr("array(struct('$' AS path, record AS value)) AS pending"),
+    )
+    finished, deeper = [], True
+    while deeper:
+        for _ in range(LEVELS_PER_PASS):
+            walks = _descend(walks)
+        walks, deeper = materialize_with(walks, "bool_or(size(pending) > 0)")
+        finished.append(_count_finished(walks))
+        walks = walks.where("size(pending) > 0")
+
+    values = reduce(DataFrame.union, finished).groupBy("entity", "month", "path", "kind")
+    counts = materialize(values.agg(F.expr("count_if(NOT once) AS occurrences"), F.expr("count_if(once) AS records")))
     starts = counts.groupBy("entity").agg(F.expr("min(month) AS entity_start"))
     first_seen = F.min("month").over(Window.partitionBy("entity", "path", "kind"))
     dated = lookup(counts, starts, ["entity"]).withColumn("first_seen", first_seen)
-    return dated.selectExpr(*_COUNTS.names, "month = first_seen AND month > entity_start AS is_new")
+    return dated.selectExpr(*counts.columns, "month = first_seen AND month > entity_start AS is_new")

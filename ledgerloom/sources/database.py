@@ -2,15 +2,20 @@
 
 import logging
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field, replace
 from itertools import pairwise
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerloom.operators.keyed import lookup
 from ledgerloom.operators.loads import LoadCounts, new_rows
+from ledgerloom.schemas import LONG, TEXT, layout
 from ledgerloom.session import is_local
+from ledgerloom.sources.frames import small_table
 from ledgerloom.workspace import materialize_with
 
 SETTING = "spark.ledgerloom.jdbc."
@@ -19,9 +24,22 @@ SETTING = "spark.ledgerloom.jdbc."
 KEY_SPLITS = ("2", "4", "6", "8", "a", "c", "e")
 MAX_UPLOADS = 3
 
+# The SQLSTATE classes that blame the connection, the transaction, the statement or the server, and not a row.
+GENERAL_FAILURES = ("08", "25", "28", "40", "42", "53", "57", "58", "HY")
+
+_REFUSAL = layout(load_row=LONG, error=TEXT)
+
 logger = logging.getLogger(__name__)
 
 
+class RefusedRow(RuntimeError):
+    """The database refused a load. ``row`` has the values and lineage of the row at fault, and the ``error``."""
+
+    def __init__(self, table: str, row: dict):
+        super().__init__(f"{table} refused the row {row}")
+        self.row = row
+
+
 @dataclass(frozen=True)
 class DatabaseTable:
     """A table with a text ``key``. ``properties`` go to the JDBC connection; they hold any user and password."""
@@ -51,48 +69,114 @@ class DatabaseTable:
         ranges += [f"{key} < '{KEY_SPLITS[0]}' OR {key} IS NULL", f"{key} >= '{KEY_SPLITS[-1]}'"]
         return self.spark.read.jdbc(self.url, self.name, predicates=ranges, properties=dict(self.properties))
 
-    def create_if_missing(self, rows: DataFrame, key_length: int = 4000) -> None:
-        """Create the table with ``rows``, whose keys must not be null. An existing table is left as it is."""
-        self._write(rows, "ignore", createTableColumnTypes=f"{self.key} VARCHAR({key_length})")
+    def create_if_missing(self, rows: DataFrame, key_length: int = 4000, checks: Mapping[str, str] | None = None) -> None:
+        """Create the table with ``rows``, whose keys must not be null. An existing table is left as it is.
 
-    def load_new_rows(self, rows: DataFrame, keys: Sequence[str] = ()) -> LoadCounts:
-        """Insert the rows whose ``keys``, by default the table's own key, it lacks, all or nothing.
+        ``checks`` maps columns to conditions that the database is to enforce on them, such as ``">= 0"``.
+        """
+        if self._exists():
+            return
+        self._write(rows, "errorifexists", createTableColumnTypes=f"{self.key} VARCHAR({key_length})")
+        for column, condition in (checks or {}).items():
+            self._execute(f"ALTER TABLE {self.name} ADD CHECK ({self._quote(column)} {condition})")
+
+    def load_new_rows(self, rows: DataFrame, keys: Sequence[str] = (), origin: Sequence[str] = ()) -> LoadCounts:
+        """:meth:`append` the rows whose ``keys``, by default the table's own key, it lacks.
 
         Spark compares the keys, so that case and trailing spaces count whatever the database's collation.
         """
         batch, extracted = materialize_with(rows, "count(1)")
-        counts = LoadCounts(extracted, self.append(new_rows(batch, self.read(), keys or [self.key])))
+        counts = LoadCounts(extracted, self.append(new_rows(batch, self.read(), keys or [self.key]), origin))
         logger.info("%s: %s", self.name, counts._asdict())
         return counts
 
-    def append(self, rows: DataFrame) -> int:
+    def append(self, rows: DataFrame, origin: Sequence[str] = ()) -> int:
         """Insert ``rows`` by explicit column list in one transaction, and return their number.
 
-        Spark commits each partition on its own. So the rows are uploaded in parallel to a scratch table, and a
-        single ``INSERT ... SELECT`` moves them inside the database. A task that is retried after its commit leaves
-        extra rows there; the count shows it, and the upload starts over.
+        The columns ``origin`` are not stored. They tell where a row came from if it raises :class:`RefusedRow`.
+        """
+        inserted, refused = self.append_loads(rows, [], origin)
+        if not inserted and (row := refused.first()):
+            raise RefusedRow(self.name, row.asDict())
+        return inserted
+
+    def append_loads(self, rows: DataFrame, load: Sequence[str], origin: Sequence[str]) -> tuple[int, DataFrame]:
+        """Insert the rows of each value of ``load`` all or nothing, leaving it to the database to refuse any.
+
+        Returns the number of rows stored, and each refused load's first refused row, in order of ``origin``, with
+        the database's ``error``.
+
+        Spark commits each partition on its own. So the rows are numbered and uploaded in parallel to a scratch table,
+        and ``INSERT ... SELECT`` moves them inside the database. A task that is retried after its commit leaves extra
+        rows there; the count shows it, and the upload starts over.
         """
-        rows, count = materialize_with(rows, "count(1)")
-        if not count:
-            return 0
-        columns = ", ".join(self._quote(name) for name in rows.columns)
+        ordered = rows.orderBy(*load, *origin, self.key).withColumn("load_row", F.monotonically_increasing_id())
+        numbered, (count, last) = materialize_with(ordered, "array(count(1), max(load_row))")
+        bounds = numbered.groupBy(*load).agg(F.expr("min(load_row) AS load_start"), F.expr("max(load_row) AS load_end"))
+        whole = {"load_start": F.lit(0).cast(LONG), "load_end": F.lit(last).cast(LONG)}
+        upload = (lookup(numbered, bounds, load) if load else numbered.withColumns(whole)).drop(*origin)
+
+        inserted, refusals = 0, []
+        if count:
+            with self._uploaded(upload, count) as scratch:
+                inserted, refusals = self._move_loads(scratch, rows.drop(*origin).columns, last)
+        logger.info("%s: %s of %s rows inserted, %s loads refused", self.name, inserted, count, len(refusals))
+        return inserted, numbered.join(small_table(self.spark, refusals, _REFUSAL), "load_row").drop("load_row")
+
+    def _move_loads(self, scratch: "DatabaseTable", columns: Sequence[str], last: int) -> tuple[int, list[dict]]:
+        """Try all remaining loads at once. On a refusal, store those before the one at fault and go on behind it."""
+        listed, number = ", ".join(map(self._quote, columns)), self._quote("load_row")
+        bounds = f"SELECT {self._quote('load_start')}, {self._quote('load_end')} FROM {scratch.name} WHERE {number} = "
+        inserted, refusals, start = 0, [], 0
+        with self._connect() as connection:
+            connection.setAutoCommit(False)
+            insert = connection.prepareStatement(
+                f"INSERT INTO {self.name} ({listed}) SELECT {listed} FROM {scratch.name} WHERE {number} BETWEEN ? AND ?"
+            )
+
+            def offer(low: int, high: int, keep: bool = False) -> str | None:
+                nonlocal inserted
+                insert.setLong(1, low)
+                insert.setLong(2, high)
+                try:
+                    count = insert.executeUpdate()
+                    if keep:
+                        connection.commit()
+                        inserted += count
+                except Py4JJavaError as failure:
+                    if (failure.java_exception.getSQLState() or "").startswith(GENERAL_FAILURES):
+                        raise
+                    return failure.java_exception.toString()
+                finally:
+                    connection.rollback()
+                return None
+
+            while offer(start, last, keep=True):
+                culprit = _first_refused(offer, start, last)
+                load_start, load_end = self._numbers(f"{bounds}{culprit}")
+                error = offer(culprit, culprit)
+                if not error or offer(start, load_start - 1, keep=True):
+                    raise RuntimeError(f"{self.name} refuses rows only together: {offer(start, last)}")
+                refusals.append({"load_row": culprit, "error": error})
+                start = load_end + 1
+        return inserted, refusals
+
+    @contextmanager
+    def _uploaded(self, rows: DataFrame, count: int) -> Iterator["DatabaseTable"]:
         for _ in range(MAX_UPLOADS):
-            with self._scratch_table(rows) as scratch:
+            suffix = f"load_{uuid.uuid4().hex[:12]}"
+            scratch = replace(self, name=f"{self.name}_{suffix}")
+            scratch._write(rows.limit(0), "errorifexists")
+            try:
                 scratch._write(rows, "append")
-                if scratch._count() == count:
-                    self._execute(f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {scratch.name}")
-                    return count
+                if self._numbers(f"SELECT COUNT(*) FROM {scratch.name}") == [count]:
+                    self._execute(f"CREATE INDEX {suffix} ON {scratch.name} ({self._quote('load_row')})")
+                    yield scratch
+                    return
+            finally:
+                self._execute(f"DROP TABLE {scratch.name}")
         raise RuntimeError(f"{MAX_UPLOADS} uploads for {self.name} did not hold exactly {count} rows")
 
-    @contextmanager
-    def _scratch_table(self, like: DataFrame) -> Iterator["DatabaseTable"]:
-        scratch = replace(self, name=f"{self.name}_load_{uuid.uuid4().hex[:12]}")
-        scratch._write(like.limit(0), "errorifexists")
-        try:
-            yield scratch
-        finally:
-            self._execute(f"DROP TABLE {scratch.name}")
-
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
         writer = rows.write.options(numPartitions=self.connections, **options)
         writer.jdbc(self.url, self.name, mode, dict(self.properties))
@@ -110,11 +194,26 @@ class DatabaseTable:
         with self._connect() as connection:
             connection.createStatement().executeUpdate(statement)
 
-    def _count(self) -> int:
+    def _numbers(self, query: str) -> list[int]:
         with self._connect() as connection:
-            result = connection.createStatement().executeQuery(f"SELECT COUNT(*) FROM {self.name}")
+            result = connection.createStatement().executeQuery(query)
             result.next()
-            return result.getLong(1)
+            return [result.getLong(1 + column) for column in range(result.getMetaData().getColumnCount())]
+
+    def _exists(self) -> bool:
+        """If the probe fails for another reason, so does creating the table, and that reports it."""
+        try:
+            return bool(self._numbers(f"SELECT COUNT(*) FROM {self.name} WHERE 1 = 0"))
+        except Py4JJavaError:
+            return False
+
+
+def _first_refused(offer: Callable[[int, int], str | None], low: int, high: int) -> int:
+    """Halve a range that holds a refused row until only the first such row is left. Every trial is rolled back."""
+    while low < high:
+        middle = (low + high) // 2
+        low, high = (low, middle) if offer(low, middle) else (middle + 1, high)
+    return low
 
 
 def _in_memory_url(spark: SparkSession) -> str:

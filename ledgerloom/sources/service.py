@@ -36,7 +36,7 @@ from ledgerloom.workspace import materialize, materialize_with, side_by_side
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 EXTRACTS = "extracts"
-NEW_EXTRACT = layout(run_id=TEXT, entity=TEXT, first_page=INT)
+NEW_EXTRACT = layout(run_id=TEXT, entity=TEXT, first_page=INT, query=TEXT)
 EXTRACT_STATE = layout(NEW_EXTRACT, stop_page=INT, wave_end=INT, stop_reason=TEXT, requests=LONG, records=LONG)
 
 # The status logged for a request that got no HTTP answer at all.
@@ -49,18 +49,14 @@ Send = Callable[[Mapping[str, Any]], tuple[int, str | None]]
 
 @dataclass(frozen=True)
 class HttpService:
-    """Sends ``GET <base_url>/<entity>?page=<n>``.
-
-    ``headers`` carry the bearer token. ``parameters`` go with every request, e.g. ``page_size`` or date filters.
-    """
+    """Sends ``GET <base_url>/<entity>?<the extract's query>&page=<n>``. ``headers`` carry the bearer token."""
 
     base_url: str
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
-    parameters: Mapping[str, Any] = field(default_factory=dict)
     timeout_seconds: float = 120
 
     def __call__(self, request: Mapping[str, Any]) -> tuple[int, str | None]:
-        query = urllib.parse.urlencode({**self.parameters, "page": request["service_page"]})
+        query = "&".join(filter(None, [request["query"], f"page={request['service_page']}"]))
         get = urllib.request.Request(f"{self.base_url.rstrip('/')}/{request['entity']}?{query}")
         for name, value in self.headers.items():
             get.add_unredirected_header(name, value)
@@ -105,9 +101,22 @@ def _attempts(page: dict, send: Send, max_retries: int, wait_seconds: float) ->
             return
 
 
-def new_extracts(spark: SparkSession, run_id: str, entities: Sequence[str]) -> DataFrame:
-    """One extract per entity, each from the service's first page."""
-    return small_table(spark, [{"run_id": run_id, "entity": name, "first_page": 1} for name in entities], NEW_EXTRACT)
+def new_extracts(
+    spark: SparkSession, run_id: str, entities: Sequence[str], parameters: Mapping[str, Any] | None = None
+) -> DataFrame:
+    """One extract per entity, each from the service's first page.
+
+    ``parameters``, such as a page size or date filters, go with every request; one named ``invoices:page_size`` only
+    with that entity's. They are saved with the extract, so that it is resumed in the same paging.
+    """
+
+    def query(entity: str) -> str:
+        scoped = [(*name.rpartition(":"), value) for name, value in (parameters or {}).items()]
+        chosen = {name: value for wanted in ("", entity) for scope, _, name, value in scoped if scope == wanted}
+        return urllib.parse.urlencode(chosen)
+
+    rows = [{"run_id": run_id, "entity": name, "first_page": 1, "query": query(name)} for name in entities]
+    return small_table(spark, rows, NEW_EXTRACT)
 
 
 def resumed_extracts(stops: DataFrame) -> DataFrame:
@@ -117,8 +126,9 @@ def resumed_extracts(stops: DataFrame) -> DataFrame:
     log counts pages from 1. ``stops`` come from :func:`paging.find_stops` or from a log's ``extracts`` table.
     """
     first_page = "first_page" if "first_page" in stops.columns else "1"
+    query = "query" if "query" in stops.columns else "'' AS query"
     return stops.where("stop_reason != 'end'").selectExpr(
-        "concat(run_id, '+', stop_page) AS run_id", "entity", f"{first_page} + stop_page - 1 AS first_page"
+        "concat(run_id, '+', stop_page) AS run_id", "entity", f"{first_page} + stop_page - 1 AS first_page", query
     )
 
 
@@ -165,7 +175,7 @@ def _fetch_wave(wave: DataFrame, fetcher: Fetcher, change: Change) -> tuple[Data
 def _wanted_pages(wave: DataFrame) -> DataFrame:
     chunks = wave.selectExpr("*", "explode(sequence(stop_page, wave_end, 1000)) AS chunk")
     pages = chunks.selectExpr("*", "explode(sequence(chunk, least(chunk + 999, wave_end))) AS page")
-    return pages.selectExpr(*paging.PAGE, "first_page + page - 1 AS service_page")
+    return pages.selectExpr(*paging.PAGE, "query", "first_page + page - 1 AS service_page")
 
 
 def _advance(wave: DataFrame, attempts: DataFrame, max_retries: int) -> DataFrame:

@@ -116,7 +116,7 @@ class Change:
     def read(self, table: str = ROWS, schema: StructType | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The rows of ``table`` as of now, unaffected by later writes. One never written is empty under ``schema``.
 
-        Of an upserted table, only the keys in ``matching`` are read, if it is given.
+        Of an upserted table, only the keys in ``matching`` are read, if it is given. It may lack some key columns.
         """
         entry = self._tables.get(table)
         if entry is None:
@@ -128,7 +128,7 @@ class Change:
         if "keys" not in entry:
             return rows
         if matching is not None:
-            rows = having(rows, matching, entry["keys"])
+            rows = having(rows, matching, [key for key in entry["keys"] if key in matching.columns])
         return (latest(rows, entry["keys"], ["_version"]) if len(paths) > 1 else rows).drop("_version")
 
     def share(self, parquet_path: str, schema: StructType, table: str = ROWS) -> None:

@@ -1,7 +1,8 @@
 """Live figures on extracts and sales. Their final values do not depend on the order or batching of the input."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,58 +13,81 @@ from ledgerloom.functions.numbers import money_sum
 from ledgerloom.operators import paging
 from ledgerloom.operators.documents import decode
 from ledgerloom.operators.invoices import check_invoices, invoice_lines
-from ledgerloom.operators.keyed import NEWEST, having, lacking, latest, lookup
+from ledgerloom.operators.keyed import NEWEST, lacking, latest, lookup
 from ledgerloom.schemas import DATE, LONG, TEXT, TIME, layout
 from ledgerloom.sources.target import Change, Target
 from ledgerloom.streaming.runner import DRAIN, Schedule, commit_batches
-from ledgerloom.workspace import cached, materialize, side_by_side
+from ledgerloom.workspace import cached, cached_with, side_by_side
 
-EVIDENCE = "evidence"
+BLOCKS = "blocks"
 INVOICES = "invoices"
+SIGHTED = "sighted"
+WAITS = "waits"
+
+# An extract's progress is kept in blocks of so many pages, and a micro-batch judges only the blocks that it touches.
+PAGES_PER_BLOCK = 256
 
 PROGRESS = layout(run_id=TEXT, entity=TEXT, pages_kept=LONG, records=LONG, stop_reason=TEXT, last_fetched_at=TIME)
 DAILY_SALES = layout(invoice_day=DATE, invoices=LONG, lines=LONG, revenue=DecimalType(38, 2))
 LATE_CUSTOMERS = layout(customer_id=TEXT, first_invoice_at=TIME, known_at=TIME, waiting_records=LONG)
 
 
-def _recompute(new: DataFrame, change: Change, keys: Sequence[str], derive: Callable[[DataFrame], DataFrame]) -> None:
-    """Keep the ``new`` evidence, and upsert what ``derive`` makes of all evidence on the keys that it touches.
-
-    The evidence is a table and not per-key state, so no key's history has to fit in one task.
-    """
-    with cached(new):
-        earlier = having(change.read(EVIDENCE, new.schema), new, keys)
-        side_by_side(
-            new.sparkSession,
-            lambda: change.append(new, EVIDENCE),
-            lambda: change.upsert(derive(new.unionByName(earlier)), keys),
-        )
+def _judge_blocks(touched: DataFrame) -> DataFrame:
+    """Apply the paging rule to each block as if it were an extract. One that keeps all its pages has no ``failure``."""
+    attempts = touched.selectExpr("struct(run_id, block, last_fetched_at) AS run_id", "entity", "inline(attempts)")
+    pages = paging.with_stops(paging.answer_pages(attempts))
+    return pages.groupBy("run_id", "entity", "stop_reason").agg(
+        F.expr("count_if(kept) AS pages_kept"), F.expr("sum(IF(kept, records, 0)) AS records")
+    ).selectExpr(
+        "run_id.*", "entity", "pages_kept", "records", f"IF(pages_kept < {PAGES_PER_BLOCK}, stop_reason, NULL) AS failure"
+    )
 
 
-def _progress(attempts: DataFrame) -> DataFrame:
-    return paging.summarize_extracts(attempts).select(PROGRESS.names)
+def _join_blocks(blocks: DataFrame) -> DataFrame:
+    """Apply the paging rule to each extract as if its blocks were pages. The block that stops it counts in part."""
+    as_attempts = blocks.selectExpr(
+        "* EXCEPT (block)", "block + 1 AS page", "1 AS attempt", f"{paging.OK} AS status", "last_fetched_at AS fetched_at"
+    )
+    reached = paging.with_stops(paging.answer_pages(as_attempts.drop("last_fetched_at"))).where("page <= stop_page")
+    totals = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("pages_kept", "records")]
+    return reached.groupBy(*paging.EXTRACT, "stop_reason", "last_fetched_at").agg(*totals).select(PROGRESS.names)
 
 
 def stream_extract_progress(log: DataFrame, target: Target, schedule: Schedule = DRAIN) -> StreamingQuery:
     """Keep each extract's kept pages, records and stop reason current under the paging rule.
 
-    A late attempt may fill a hole and release the pages behind it, or change an answer and withdraw them.
+    A late attempt may fill a hole and release the pages behind it, or change an answer and withdraw them. The state
+    store holds the attempts by block, without their bodies, and the table ``blocks`` one row of results for each.
     """
     target.declare(PROGRESS)
+    attempt = f"struct((page - 1) % {PAGES_PER_BLOCK} + 1 AS page, attempt, status, fetched_at, records, failure)"
+    by_block = paging.read_attempts(log).groupBy(*paging.EXTRACT, F.expr(f"int((page - 1) DIV {PAGES_PER_BLOCK}) AS block"))
+    blocks = by_block.agg(F.expr(f"collect_set({attempt}) AS attempts"), F.expr("max(fetched_at) AS last_fetched_at"))
+    keys = [*paging.EXTRACT, "block"]
+
+    def update(touched: DataFrame, change: Change) -> None:
+        with cached(touched), cached(_judge_blocks(touched)) as judged:
+            others = lacking(change.read(BLOCKS, judged.schema, matching=judged.select(*paging.EXTRACT)), judged, keys)
+            side_by_side(
+                target.spark,
+                lambda: change.upsert(judged, keys, BLOCKS),
+                lambda: change.upsert(_join_blocks(judged.unionByName(others)), paging.EXTRACT),
+            )
 
-    def update(batch: DataFrame, change: Change) -> None:
-        _recompute(paging.read_attempts(batch).distinct(), change, paging.EXTRACT, _progress)
-
-    return commit_batches(log, target, update, schedule)
+    return commit_batches(blocks, target, update, schedule)
 
 
 def stream_fetch_health(log: DataFrame, target: Target, schedule: Schedule = DRAIN) -> StreamingQuery:
     """Keep the requests, successes, throttles and failures per entity and clock hour, counting each attempt once."""
-    # Streaming deduplication does not shrink its input before the shuffle, so copies first meet per input split.
+
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    # Streaming deduplication does not shrink its input before the shuffle, so a flood of copies is thinned first.
+    attempts = log.drop("body")
     hourly = (
-        log.drop("body")
-        .withColumn("split", F.spark_partition_id())
-        .dropDuplicates([*paging.ATTEMPT, "split"])
+        attempts.mapInArrow(drop_nearby_copies, attempts.schema)
         .dropDuplicates(list(paging.ATTEMPT))
         .groupBy("entity", F.window("fetched_at", "1 hour"))
         .agg(
@@ -102,13 +126,14 @@ def stream_daily_sales(records: DataFrame, target: Target, schedule: Schedule =
     """
     target.declare(DAILY_SALES)
 
-    def update(batch: DataFrame, change: Change) -> None:
-        arrived = materialize(_newest_versions(batch))
+    def superseding(arrived: DataFrame, change: Change) -> DataFrame:
         counted = change.read(INVOICES, arrived.schema, matching=arrived).selectExpr("source_id", "struct(*) AS old")
-        newer = lookup(arrived, counted, ["source_id"]).where(
+        return lookup(arrived, counted, ["source_id"]).where(
             "old IS NULL OR (fetched_at, record_id) > (old.fetched_at, old.record_id)"
         )
-        with cached(newer):
+
+    def update(batch: DataFrame, change: Change) -> None:
+        with cached(_newest_versions(batch)) as arrived, cached(superseding(arrived, change)) as newer:
             added = newer.selectExpr("invoice_day", "1", "lines", "revenue")
             withdrawn = newer.where("old IS NOT NULL").selectExpr("old.invoice_day", "-1", "-old.lines", "-old.revenue")
             sums = [F.sum(name).alias(name) for name in DAILY_SALES.names[1:]]
@@ -122,13 +147,39 @@ def stream_daily_sales(records: DataFrame, target: Target, schedule: Schedule =
     return commit_batches(records, target, update, schedule)
 
 
-def _waiting_customers(sightings: DataFrame) -> DataFrame:
-    known = sightings.where("NOT billed").groupBy("customer_id").agg(F.expr("min(fetched_at) AS known_at"))
-    waiting = lookup(sightings.where("billed").distinct(), known, ["customer_id"]).groupBy("customer_id", "known_at")
-    return waiting.agg(
-        F.expr("min(fetched_at) AS first_invoice_at"),
-        F.expr("count_if(known_at IS NULL OR fetched_at < known_at) AS waiting_records"),
-    ).select(LATE_CUSTOMERS.names)
+def _count_waits(sightings: DataFrame, change: Change) -> None:
+    """Add one micro-batch to its customers' figures.
+
+    The table ``waits`` keeps the times of the invoices that came too early. It is read only if some customer turns out
+    to have been known sooner, so that some of those no longer count.
+    """
+    key = ["customer_id"]
+    seen = sightings.groupBy(*key).agg(
+        F.expr("min(IF(billed, fetched_at, NULL)) AS billed_at"), F.expr("min(IF(billed, NULL, fetched_at)) AS named_at")
+    )
+    customers = lookup(seen, change.read(SIGHTED, LATE_CUSTOMERS, matching=seen), key).selectExpr(
+        *key,
+        "waiting_records > 0 AND NOT least(known_at, named_at) <=> known_at AS recount",
+        "least(first_invoice_at, billed_at) AS first_invoice_at",
+        "least(known_at, named_at) AS known_at",
+        "IF(recount, 0, coalesce(waiting_records, 0)) AS counted",
+    )
+
+    def early(invoices: DataFrame, of: DataFrame) -> DataFrame:
+        return lookup(invoices, of, key, "inner").where("known_at IS NULL OR fetched_at < known_at").select(invoices.columns)
+
+    with cached_with(customers, "bool_or(recount)") as any_recount:
+        waits = new = early(sightings.where("billed").groupBy(*key, "fetched_at").count(), customers)
+        if any_recount:
+            waits = new.union(early(change.read(WAITS), customers.where("recount")))
+        totals = lookup(customers, waits.groupBy(*key).agg(F.expr("sum(count) AS added")), key)
+        figures = totals.selectExpr(*LATE_CUSTOMERS.names[:-1], "counted + coalesce(added, 0) AS waiting_records")
+        side_by_side(
+            sightings.sparkSession,
+            lambda: change.append(new, WAITS),
+            lambda: change.upsert(figures, key, SIGHTED),
+            lambda: change.upsert(figures.where("first_invoice_at IS NOT NULL"), key),
+        )
 
 
 def stream_late_customers(
@@ -144,6 +195,7 @@ def stream_late_customers(
     )
 
     def update(batch: DataFrame, change: Change) -> None:
-        _recompute(lacking(batch, staged_customers, ["customer_id"]), change, ["customer_id"], _waiting_customers)
+        with cached(lacking(batch, staged_customers, ["customer_id"]).distinct()) as sightings:
+            _count_waits(sightings, change)
 
     return commit_batches(billed.unionByName(announced).where("customer_id IS NOT NULL"), target, update, schedule)

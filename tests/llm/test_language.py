@@ -63,7 +63,7 @@ def test_windows_do_not_change_the_counts(monkeypatch):
 def test_the_sample_is_bounded_balanced_and_independent_of_partitioning(spark):
     docs = documents(spark, *(f"{number:010}" for number in range(2000)))
     labels = docs.select("doc_id", (F.col("doc_id") < 100).alias("label"))
-    drawn = draw_examples(docs, labels, str, "string", 100, 10**6)
-    assert len(drawn.labels) == 100 and 35 <= sum(drawn.labels) <= 65
-    assert drawn == draw_examples(docs.union(docs).repartition(7), labels, str, "string", 100, 10**6)
-    assert len(draw_examples(docs, labels, str, "string", 100, 255).labels) == 25
+    drawn = values(draw_examples(docs, labels, str, "string", 100, 10**6))
+    assert len(drawn) == 100 and 35 <= sum(label for _, label, _ in drawn) <= 65
+    assert drawn == values(draw_examples(docs.union(docs).repartition(7), labels, str, "string", 100, 10**6))
+    assert draw_examples(docs, labels, str, "string", 100, 255).count() == 25

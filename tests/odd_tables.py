@@ -168,6 +168,16 @@ class _Maker(random.Random):
             "loaded_at": self.choice(LOADS[:2]),
         }
 
+    def landings(self, log: list[dict]) -> list[dict]:
+        """No, one or two receipts per logged row, some of them months early or late."""
+        moments = [at(days * 86400) for days in (-200, -200, -200, -31, 100)]
+        receipts = [row | {"landed_at": self.choice(moments)} for row in log for _ in range(self.choice([0, 1, 1, 2]))]
+        return [receipt | {"landing_id": number} for number, receipt in enumerate(receipts)]
+
+    def counter_account(self, number: int) -> dict:
+        shown = self.choice([None, "1", "2", "3"])
+        return self.staged_customer() | {"account_id": number, "checked_identification": shown, "opened_at": self.time()}
+
     def staged_product(self) -> dict:
         return {
             "product_id": self.choice(PRODUCT_IDS[10:]),
@@ -215,9 +225,9 @@ class _Maker(random.Random):
 
 
 def build(seed: int) -> dict[str, list[dict]]:
-    """The rows of all eight input tables."""
+    """The rows of all input tables."""
     maker = _Maker(seed)
-    return {
+    tables = {
         "fetch_log": maker.fetch_log(),
         "payment_responses": maker.payment_responses(),
         "customer_records": maker.records(maker.customer),
@@ -227,3 +237,7 @@ def build(seed: int) -> dict[str, list[dict]]:
         "stg_products": [maker.staged_product() for _ in range(30)],
         "stg_invoices": maker.staged_invoices(),
     }
+    return tables | {
+        "fetch_landings": maker.landings(tables["fetch_log"]),
+        "customer_accounts": [maker.counter_account(number) for number in range(60)],
+    }

@@ -8,6 +8,7 @@ from itertools import combinations
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom.operators.archive import UNREADABLE
 from ledgerloom.operators.entities import ENTITIES
@@ -17,8 +18,9 @@ from ledgerloom.plans.cleaning.jobs import nan_to_null
 from ledgerloom.plans.extracts.jobs import scan_records
 from ledgerloom.plans.loads.jobs import approx_new_key_screen
 from ledgerloom.plans.sales import jobs as sales
+from ledgerloom.quality.drift import schema_drift
 from ledgerloom.sources.target import Target
-from tests.support import read_rows, select, values
+from tests.support import read_rows, records, select, values
 
 INVALID = object()
 KINDS = {dict: "object", list: "array", str: "string", int: "number", float: "number", bool: "boolean"}
@@ -110,6 +112,12 @@ def test_payload_schema_drift(spark, data_dir):
     assert values(audits.payload_schema_drift(spark, data_dir)) == expected
 
 
+def test_schema_drift_reaches_any_depth_without_python(spark):
+    deep = records(spark, '{"a": [' * 10 + "null" + "]}" * 10, {"a[].a": 1, "a": [{"a": 2}]})
+    found = values(schema_drift(deep.withColumn("entity", F.lit("e"))), "path", "kind", "occurrences", "records")
+    assert ("$" + ".a[]" * 10, "null", 1, 1) in found and ("$.a[].a", "number", 2, 1) in found and len(found) == 22
+
+
 def test_staging_profile(spark, data_dir):
     expected = []
     for entity in ENTITIES:

@@ -12,9 +12,9 @@ from ledgerloom.cli import job_options, main
 from ledgerloom.plans.catalog import all_jobs
 from ledgerloom.plans.streams import Streams
 from ledgerloom.sources.database import SETTING, DatabaseTable
-from ledgerloom.sources.tables import table_path
+from ledgerloom.sources.tables import read_table, table_path
 from ledgerloom.sources.target import Target
-from tests.support import attempt, settings, values
+from tests.support import attempt, settings, values, write_tables
 
 
 def test_every_job_and_stream_is_listed_with_its_purpose(capsys):
@@ -47,8 +47,16 @@ def test_each_step_reads_what_the_one_before_committed(spark, tmp_path, capsys):
 
     assert main(["compact", f"{lake}/stg_invoices"]) == 0
     with settings(spark, {SETTING + "url": DatabaseTable.from_settings(spark, "any", "id").url}):
-        assert [main(["export", "invoices", "--data", lake]) for _ in range(2)] == [0, 0]
-    assert re.findall(r"rows_inserted=(\d+)", capsys.readouterr().out) == ["2", "0"]
+        assert [main(["export", "invoices", "--data", lake, *more]) for more in ([], [], ["--append"])] == [0, 0, 0]
+    assert re.findall(r"rows_inserted=(\d+)", capsys.readouterr().out) == ["2", "0", "2"]
+
+
+def test_starting_the_log_as_a_target_hides_none_of_its_rows(spark, tmp_path):
+    lake = write_tables(tmp_path, fetch_log=[attempt(1), attempt(2)])
+    (tmp_path / "responses").mkdir()
+    for _ in range(2):
+        Streams(spark, lake, lake).responses().awaitTermination()
+        assert values(read_table(spark, lake, "fetch_log"), "page") == [1, 2]
 
 
 def test_every_stream_fills_its_target(spark, datasets, tmp_path):

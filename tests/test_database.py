@@ -2,8 +2,9 @@
 
 import pytest
 
-from ledgerloom.sources.database import SETTING, DatabaseTable
-from tests.support import frame, settings, values
+from ledgerloom.plans.loads.jobs import name_refused_rows
+from ledgerloom.sources.database import SETTING, DatabaseTable, RefusedRow
+from tests.support import frame, select, settings, values
 
 COLUMNS = "id string, name string"
 
@@ -30,6 +31,29 @@ def test_one_refused_row_inserts_nothing(spark, products):
     assert values(spark.read.jdbc(products.url, "SYS.SYSTABLES").where("TABLETYPE = 'T'"), "TABLENAME") == ["PRODUCTS"]
 
 
+def test_the_first_refused_row_is_named_with_its_lineage(spark, products):
+    rows = [(f"{n} is too long" if n in (170, 290) else f"k{n}", "name", n) for n in range(300)]
+    with pytest.raises(RefusedRow, match="truncation") as refusal:
+        products.append(frame(spark, f"{COLUMNS}, line int", *rows).repartition(4), origin=["line"])
+    assert (refusal.value.row["id"], refusal.value.row["line"]) == ("170 is too long", 170)
+    assert values(products.read(), "id") == ["a"]
+
+
+@pytest.mark.parametrize("dataset", ["realistic", "odd", "empty"])
+def test_a_refused_run_stores_nothing_and_the_others_everything(spark, datasets, dataset):
+    expected = select(
+        datasets[dataset],
+        """WITH offered AS @products, refused AS (
+               FROM offered WHERE product_stock < 0
+               QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY page, pos, record_id) = 1)
+           SELECT run_id, IF(record_id IS NULL, (SELECT count(*) FROM offered WHERE run_id = runs.run_id), 0),
+                  record_id, page, pos, product_id, record_id IS NOT NULL
+           FROM (SELECT DISTINCT run_id FROM product_records) AS runs LEFT JOIN refused USING (run_id)""",
+    )
+    found = [(*row, "check constraint" in (error or "")) for *row, error in values(name_refused_rows(spark, datasets[dataset]))]
+    assert found == sorted(expected)
+
+
 def test_a_task_retried_after_its_commit_adds_no_duplicates(spark, products, monkeypatch):
     write, retries = DatabaseTable._write, [1]
 

@@ -6,6 +6,7 @@ from ledgerloom.operators import archive, lines, loads, merges, sync
 from ledgerloom.operators.entities import CUSTOMERS, INVOICES, PRODUCTS
 from ledgerloom.operators.products import product_fields
 from ledgerloom.plans.loads import jobs
+from ledgerloom.plans.records.jobs import replay_quarantine
 from ledgerloom.sources.tables import read_lines
 from ledgerloom.sources.target import REJECTS, Target
 from tests.support import at, attempt, frame, log, plan_of, record, records, table, values
@@ -131,6 +132,17 @@ def test_reports_read_the_monthly_lines_only_while_they_are_up_to_date(spark, tm
         assert "Exchange" in plan_of(derived) and "Exchange" not in plan_of(reused)
 
 
+def test_replaying_the_quarantine_recovers_held_back_rows_once(spark, tmp_path):
+    items = [{"id": "a"}, 7, {"id": "b"}, {"id": "bad", "price": {"value": [1]}}, {"id": "c"}]
+    customer = {"id": "c", "phones": ["1"], "city": None, "address": {"address": "Street 1"}}
+    lake = write_tables(tmp_path, invoice_records=[record(1, {"items": items})], customer_records=[record(1, customer)])
+    for _ in range(2):
+        assert values(replay_quarantine(spark, lake, lake), "outcome", "rows_recovered") == [("repaired", 1), ("repaired", 2)]
+    outcomes = Target(spark, tmp_path / "quarantine_outcomes")
+    assert values(outcomes.read("recovered_invoices"), "item_pos", "item_id") == [(2, "b"), (4, "c")]
+    assert values(outcomes.read("recovered_customers"), "customer_address", "customer_phone_number") == [("Street 1", None)]
+
+
 def test_backfill_keeps_documents_and_counts_the_undated(spark, target):
     docs = ['{ "date" : "2021-03-01" }', '{"created_at": "2021-02-28", "date": "2022-01-01"}', '{"date": 5}', "["]
     archive.backfill({"invoices": records(spark, *docs)}, target, datetime.date(2021, 3, 1))

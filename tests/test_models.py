@@ -8,7 +8,8 @@ from concurrent.futures import ThreadPoolExecutor
 import numpy as np
 import pytest
 
-from ledgerloom.models.matching import match_customers
+from ledgerloom.models.demand import fit_season
+from ledgerloom.models.matching import match_counter_accounts, match_customers
 from ledgerloom.models.recommendations import recommend
 from ledgerloom.models.segments import segment_customers
 from ledgerloom.plans.catalog import jobs_in
@@ -111,8 +112,52 @@ def test_misspelt_accounts_are_merged_without_a_shared_contact(spark, large):
     assert parties.match_probability.notna().mean() < 0.1 and parties.party_size.max() < 40
 
 
+def test_namesakes_stay_apart_and_duplicates_behind_them_merge(spark, large):
+    # Made-up accounts. In each group the first is a namesake with its own number, address and city.
+    planted = []
+    for name, size in (("Wyxana Quobbleworth", 10), ("Hypatio Zwickleford", 11)):
+        planted += [
+            {"customer_id": f"{name} {n:02}", "customer_name": name, "customer_address": f"{size} Wyx Lane, flat {n % 2}"}
+            for n in range(size)
+        ]
+        planted[-size] |= {"customer_identification": f"1{size}", "customer_address": "Quob Hill", "customer_city_name": "Far"}
+        planted[-1] |= {"customer_identification": f"2{size}"}
+    parties = match_customers(table(spark, "stg_customers", *read_rows(large, "stg_customers"), *planted))
+    sizes = dict(values(parties, "customer_id", "party_size"))
+    assert [sizes[row["customer_id"]] for row in planted] == [1, *[9] * 9, 1, *[10] * 10]
+
+
+def test_counter_accounts_are_matched_precisely_when_their_documents_are_hidden(spark, large):
+    accounts = read_rows(large, "customer_accounts")
+    truth = {row["account_id"]: row["checked_identification"] for row in accounts if row["checked_identification"]}
+    hidden = set(random.Random(5).sample(sorted(truth), len(truth) // 2))
+    shown = [row | {"checked_identification": None} if row["account_id"] in hidden else row for row in accounts]
+    party = dict(values(match_counter_accounts(table(spark, "customer_accounts", *shown)), "account_id", "party_id"))
+
+    def pairs(*labels: dict) -> int:
+        """Those that agree in all ``labels`` and have a hidden document."""
+        sizes = (Counter(tuple(label[key] for label in labels) for key in keys) for keys in (truth, truth.keys() - hidden))
+        every, known = (sum(size * (size - 1) // 2 for size in counted.values()) for counted in sizes)
+        return every - known
+
+    precision, recall = pairs(party, truth) / pairs(party), pairs(party, truth) / pairs(truth)
+    assert precision > 0.9 and recall > 0.8, (precision, recall)
+    known = {(party[key], truth[key]) for key in truth.keys() - hidden}
+    assert len(known) == len({found for found, _ in known}) == len({number for _, number in known})
+
+
+def test_the_season_grows_with_the_history_without_a_jump(spark):
+    def amplitude(months: int) -> float:
+        units = [(step, float(100 * np.exp(0.5 * np.sin(step * np.pi / 6)))) for step in range(-months, 0)]
+        return np.log(fit_season(frame(spark, "step int, units double", *units))).max()
+
+    none, one, seventeen, eighteen, long = map(amplitude, (0, 1, 17, 18, 300))
+    assert none == pytest.approx(one, abs=1e-9) == 0
+    assert 0.4 < seventeen < eighteen + 0.02 < long + 0.02 < 0.52 and eighteen - seventeen < 0.02
+
+
 def test_predictions_depend_neither_on_row_order_nor_on_the_future(spark, datasets, tmp_path):
-    names = ("stg_customers", "stg_products", "stg_invoices")
+    names = ("stg_customers", "stg_products", "stg_invoices", "customer_accounts")
     tables = {name: read_rows(datasets["realistic"], name)[::-1] for name in names}
     loads = "SELECT product_id, min(loaded_at) FROM stg_products GROUP BY ALL"
     first_loads = dict(select(datasets["realistic"], loads))

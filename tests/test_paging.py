@@ -19,6 +19,12 @@ SECOND_PAGE = {
     "no results": ([{"body": "{}"}], 1, "end", 0),
     "text results": ([{"results": "soon"}], 1, "bad_body", 0),
     "cut off": ([{"body": '{"results": [{"id"'}], 1, "bad_body", 0),
+    "huge string": ([{"results": ["x" * 20_000_001]}], 1, "over_limit", 0),
+    "huge name": ([{"results": [{"x" * 50_001: 1}]}], 1, "over_limit", 0),
+    "huge number": ([{"results": [10**1100]}], 1, "over_limit", 0),
+    "huge number, cut off": ([{"body": '{"results": [' + "1" * 1100}], 1, "bad_body", 0),
+    "deep": ([{"body": '{"results": ' + "[" * 1100 + "]" * 1100 + "}"}], 1, "over_limit", 0),
+    "second value": ([{"body": '{"results": [1]}, 0'}], 1, "bad_body", 0),
     "no body": ([{"body": None}], 1, "bad_body", 0),
     "still throttled": ([THROTTLED] * 2, 1, "gap", 120),
     "not logged": ([], 1, "gap", 0),

@@ -5,10 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom.operators import paging
 from ledgerloom.operators.keyed import lacking, lookup, stored_keys_of
 from ledgerloom.operators.lines import current_lines
 from ledgerloom.plans.catalog import all_jobs, jobs_in
-from tests.support import plan_of, settings
+from tests.support import attempt, log, plan_of, settings, values
 
 NARROW = [
     *jobs_in("cleaning"),
@@ -60,6 +61,28 @@ def test_unused_line_columns_are_never_shuffled(spark, datasets, capsys):
     assert "item_total" in shuffled and not re.search("notes|item_id|seller_name|customer_address", shuffled)
 
 
+def shuffled_bodies(rows) -> int:
+    """Run ``rows``, and count the records in shuffles that carry more text than run and entity."""
+    rows.collect()
+    count, nodes = 0, [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    for node in nodes:
+        if node.nodeName() == "Exchange" and node.schema().simpleString().count(":string") > 2:
+            count += node.metrics().apply("shuffleRecordsWritten").value()
+        children = node.children()
+        nodes += [node.plan()] if "QueryStage" in node.nodeName() else map(children.apply, range(children.size()))
+    return count
+
+
+def test_only_the_bodies_of_repeated_or_unwanted_responses_are_shuffled(spark, tmp_path):
+    pages = [attempt(page, [page]) for page in range(1, 201)]
+    log(spark, *pages, pages[0], attempt(201, [])).write.parquet(str(tmp_path / "log"))
+    logged = spark.read.parquet(str(tmp_path / "log"))
+    with settings(spark, LARGE_TABLES):
+        kept = paging.answers_of(logged, paging.apply_paging_rule(paging.read_attempts(logged)), "kept")
+        for responses, last in ((kept, 200), (paging.successful_responses(logged), 201)):
+            assert 0 < shuffled_bodies(responses) <= 5 and values(responses, "page") == list(range(1, last + 1))
+
+
 def test_a_small_batch_narrows_the_stored_keys_before_they_are_shuffled(spark):
     plan = plan_of(stored_keys_of(spark.range(5), spark.range(10**12).selectExpr("id DIV 2 AS id"), ["id"]))
     assert plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin") < plan.index("Range")

@@ -49,6 +49,18 @@ def test_a_stopped_extract_is_resumed_where_it_stopped(spark, target):
     assert fetched_ids(target) == list(range(1, 19))
 
 
+def test_each_entity_keeps_its_own_parameters_when_it_is_resumed(spark, target):
+    def echo(request):
+        return 500, request["query"]
+
+    parameters = {"invoices:page_size": 100, "page_size": 5, "since": "2021-02-17"}
+    extracts = service.new_extracts(spark, "run", ["invoices", "products"], parameters)
+    stops = service.fetch_extracts(extracts, service.Fetcher(echo), target)
+    service.fetch_extracts(service.resumed_extracts(stops), service.Fetcher(echo), target)
+    sent = [("invoices", "page_size=100&since=2021-02-17"), ("products", "page_size=5&since=2021-02-17")]
+    assert values(target.read(), "run_id", "entity", "body") == [(run, *row) for run in ("run", "run+1") for row in sent]
+
+
 def test_every_http_outcome_becomes_a_status_and_a_body(monkeypatch):
     seen = []
 
@@ -62,7 +74,7 @@ def test_every_http_outcome_becomes_a_status_and_a_body(monkeypatch):
 
     monkeypatch.setattr(urllib.request, "urlopen", open_url)
     # A made-up address and token.
-    send = service.HttpService("https://service.example/v1/", {"Authorization": "Bearer made-up"}, {"page_size": 100})
-    answers = [send({"entity": "invoices", "service_page": 3}) for _ in range(3)]
+    send = service.HttpService("https://service.example/v1/", {"Authorization": "Bearer made-up"})
+    answers = [send({"entity": "invoices", "query": "page_size=100", "service_page": 3}) for _ in range(3)]
     assert answers == [(200, "é"), (429, "wait"), (service.NO_ANSWER, None)]
     assert seen[0] == ("https://service.example/v1/invoices?page_size=100&page=3", "Bearer made-up")

@@ -2,15 +2,17 @@
 
 import datetime
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from ledgerloom.operators.entities import PRODUCTS
 from ledgerloom.schemas import FETCH_LOG, TABLES
-from ledgerloom.sources.target import REJECTS, Change
+from ledgerloom.sources.target import MAX_SMALL_APPENDS, REJECTS, Change, Target
 from ledgerloom.streaming import landing, monitors, staging
-from ledgerloom.streaming.runner import Schedule, read_landing
+from ledgerloom.streaming.runner import Schedule, commit_batches, read_landing
+from ledgerloom.workspace import new_folder
 from tests.support import at, attempt, record, table, values
 
 
@@ -38,6 +40,54 @@ def test_each_new_id_is_added_once_even_on_a_replay(spark, land, target, tmp_pat
     assert values(target.read(), "product_id", "record_id") == [("a", 1), ("b", 5), ("old", None)]
 
 
+def test_new_rows_come_from_landed_pages_too(land, target):
+    first = [attempt(2, [{"id": "a"}, {"id": "b"}]), attempt(1, [5, {"id": "a"}])]
+    for pages in (first, [attempt(3, [{"id": "b"}, {"id": "c"}])]):
+        staging.stream_new_rows(land("fetch_log", *pages), PRODUCTS, target).awaitTermination()
+    assert values(target.read(), "product_id", "page", "pos") == [("a", 1, 1), ("b", 2, 1), ("c", 3, 1)]
+    assert values(target.read(REJECTS), "page", "pos") == [(1, 0)]
+
+
+def test_fifty_batches_leave_few_folders(spark, target, tmp_path):
+    spark.range(0, 50, 1, 50).write.parquet(str(tmp_path / "landing"))
+    stream, listed = read_landing(spark, tmp_path / "landing", spark.range(0).schema, max_files=1), []
+
+    def append(batch, change):
+        change.append(batch)
+        listed.append(len(change.paths()))
+
+    commit_batches(stream, target, append).awaitTermination()
+    assert len(listed) == 50 and max(listed) <= MAX_SMALL_APPENDS and values(target.read(), "id") == list(range(50))
+
+
+def test_micro_batches_leave_no_scratch_tables(spark, land, tmp_path):
+    scratch = Path(new_folder(spark, "any").removeprefix("file:")).parent
+    before = set(scratch.glob("*"))
+    invoices = land("invoice_records", record(1, {"id": "i1", "customer": {"id": "c"}}))
+    customers, staged = land("customer_records"), table(spark, "stg_customers")
+    queries = [
+        monitors.stream_extract_progress(land("fetch_log", attempt(1, [1])), Target(spark, tmp_path / "progress")),
+        monitors.stream_daily_sales(invoices, Target(spark, tmp_path / "sales")),
+        monitors.stream_late_customers(invoices, customers, staged, Target(spark, tmp_path / "late")),
+    ]
+    for query in queries:
+        query.awaitTermination()
+    assert set(scratch.glob("*")) == before
+
+
+def test_progress_runs_across_blocks_and_judges_only_the_touched_one(spark, land, target):
+    hole, last = monitors.PAGES_PER_BLOCK + 1, 3 * monitors.PAGES_PER_BLOCK
+    steps = [
+        ([attempt(page, [1, 2]) for page in range(1, last + 1) if page != hole], (hole - 1, 2 * hole - 2, "gap")),
+        ([attempt(hole, [1])], (last, 2 * last - 1, "gap")),
+        ([attempt(last + 1, [])], (last, 2 * last - 1, "end")),
+    ]
+    for landed, expected in steps:
+        monitors.stream_extract_progress(land("fetch_log", *landed), target).awaitTermination()
+        assert values(target.read(), "pages_kept", "records", "stop_reason") == [expected]
+    assert [spark.read.parquet(path).count() for path in target.begin().paths(monitors.BLOCKS)] == [3, 1, 1]
+
+
 def test_only_the_first_delivery_of_an_invoice_counts(land, target):
     invoice = {"id": "i1", "items": [{"id": "a"}]}
     first = [record(1, invoice, pos=0), record(2, "[", pos=1)]
@@ -86,6 +136,7 @@ def test_a_crash_right_after_a_commit_counts_nothing_twice(land, target, monkeyp
         (at(0), 3, 1, 1, 1),
     ]
     assert "rocksdb" in str(query.lastProgress["stateOperators"])
+    assert [store["operatorName"] for store in query.lastProgress["stateOperators"]].count("dedupe") == 1
 
 
 def test_a_newer_invoice_withdraws_the_older_one(land, target):
