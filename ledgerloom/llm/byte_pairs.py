@@ -26,7 +26,7 @@ FIELD_BITS = 20
 # Stands for "no token" at both ends of a word, and for the rank of a pair that is never merged.
 NOTHING = (1 << FIELD_BITS) - 1
 # Spark searches a map from end to end, so the rank map is cut into this many small ones. It is a prime.
-RANK_BUCKETS = 32_749
+RANK_BUCKETS = 16_381
 
 _KNOWN_WORDS = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.int32())})
 # A text as the ids of its known words, in runs. Between two runs stands the rare word that ``places`` points to.
@@ -45,14 +45,16 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, shared_bytes: int = 16 << 20
     """
     if max(vocabulary.ranks.values()) >= NOTHING:
         raise ValueError(f"Token ids must be less than {NOTHING}.")
-    splitter, ranks = WordSplitter(), _rank_map(vocabulary)
+    splitter, rank_map = WordSplitter(), _rank_map(vocabulary)
     byte_ids = large_literal([vocabulary.ranks[bytes([value])] for value in range(256)], "array<long>")
 
-    def encode_word(word: Column) -> Column:
+    def encode_word(word: Column, ranks: Column) -> Column:
         letters = F.split(F.decode(word, "ISO-8859-1"), "")
         return let(F.transform(letters, lambda letter: byte_ids[F.ascii(letter)]), lambda ids: _fold_merges(ids, ranks))
 
-    frequent = _frequent_words(docs, splitter, shared_bytes).select("word", encode_word(F.col("word")).alias("ids"))
+    # The map is bound outermost, because describing a plan copies a literal's text once for every level above it.
+    word_ids = let(rank_map, lambda ranks: encode_word(F.col("word"), ranks))
+    frequent = _frequent_words(docs, splitter, shared_bytes).select("word", word_ids.alias("ids"))
     known = docs.sparkSession.sparkContext.broadcast(_with_whole_tokens(frequent.toArrow(), vocabulary))
 
     def look_up(texts: pa.Array) -> pa.Array:
@@ -68,8 +70,11 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, shared_bytes: int = 16 << 20
 
         return F.flatten(F.zip_with(found["runs"], found["places"], extend))
 
+    def text_ids(ranks: Column) -> Column:
+        return let(F.transform(found["rare_words"], lambda word: encode_word(word, ranks)), splice)
+
     looked_up = docs.withColumn(name, F.arrow_udf(look_up, _LOOKED_UP)(text_bytes()))
-    return looked_up.withColumn("token_ids", let(F.transform(found["rare_words"], encode_word), splice)).drop(name)
+    return looked_up.withColumn("token_ids", let(rank_map, text_ids)).drop(name)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -90,18 +95,15 @@ def concatenate(ids: Column, pieces: Sequence[bytes | None]) -> Column:
 
 
 def _rank_map(vocabulary: Vocabulary) -> Column:
-    """The rank of every pair of token ids whose bytes together are a token, as a literal."""
-    ranks = vocabulary.ranks
+    """The rank of every pair of token ids that can be merged, as a literal."""
     buckets: list[dict[int, int]] = [{} for _ in range(RANK_BUCKETS)]
-    for piece, rank in ranks.items():
-        for cut in range(1, len(piece)):
-            if piece[:cut] in ranks and piece[cut:] in ranks:
-                pair = ranks[piece[:cut]] << FIELD_BITS | ranks[piece[cut:]]
-                buckets[pair % RANK_BUCKETS][pair] = rank
+    for left, right, rank in vocabulary.merges():
+        pair = left << FIELD_BITS | right
+        buckets[pair % RANK_BUCKETS][pair] = rank
     return large_literal(buckets, "array<map<string, long>>")
 
 
-def _fold_merges(ids: Column, rank_map: Column) -> Column:
+def _fold_merges(ids: Column, ranks: Column) -> Column:
     """The token ids of a word whose single bytes have ``ids``. Each step of the fold makes the best merge left."""
     nothing = F.lit(NOTHING).cast("long")
 
@@ -114,33 +116,30 @@ def _fold_merges(ids: Column, rank_map: Column) -> Column:
     def rank_of(part: Column) -> Column:
         return F.shiftright(part, 2 * FIELD_BITS)
 
-    def fold(ranks: Column) -> Column:
-        def part(token: Column, place: Column, next_token: Column) -> Column:
-            pair = F.shiftleft(token, FIELD_BITS).bitwiseOR(next_token)
-            rank = F.coalesce(ranks[pair % RANK_BUCKETS][pair.cast("string")], nothing)
-            return F.shiftleft(rank, 2 * FIELD_BITS).bitwiseOR(place).bitwiseOR(token)
-
-        def merge(parts: Column, best: Column, position: Column) -> Column:
-            before, after, token = parts[position - 2], parts[position + 1], rank_of(best)
-            pair = F.array(part(token_of(before), place_of(before), token), part(token, place_of(best), token_of(after)))
-            return F.concat(F.slice(parts, 1, position - 2), pair, F.slice(parts, position + 2, LONG_WORD))
+    def part(token: Column, place: Column, next_token: Column) -> Column:
+        pair = F.shiftleft(token, FIELD_BITS).bitwiseOR(next_token)
+        rank = F.coalesce(ranks[pair % RANK_BUCKETS][pair.cast("string")], nothing)
+        return F.shiftleft(rank, 2 * FIELD_BITS).bitwiseOR(place).bitwiseOR(token)
 
-        def step(parts: Column, _: Column) -> Column:
-            def if_ranked(best: Column) -> Column:
-                merged = let(F.array_position(parts, best).cast("int"), lambda position: merge(parts, best, position))
-                return F.when(rank_of(best) < nothing, merged).otherwise(parts)
+    def merge(parts: Column, best: Column, position: Column) -> Column:
+        before, after, token = parts[position - 2], parts[position + 1], rank_of(best)
+        pair = F.array(part(token_of(before), place_of(before), token), part(token, place_of(best), token_of(after)))
+        return F.concat(F.slice(parts, 1, position - 2), pair, F.slice(parts, position + 2, LONG_WORD))
 
-            return let(F.array_min(parts), if_ranked)
+    def step(parts: Column, _: Column) -> Column:
+        def if_ranked(best: Column) -> Column:
+            merged = let(F.array_position(parts, best).cast("int"), lambda position: merge(parts, best, position))
+            return F.when(rank_of(best) < nothing, merged).otherwise(parts)
 
-        def single_bytes(framed: Column) -> Column:
-            return F.transform(framed, lambda token, at: part(token, F.shiftleft(at, FIELD_BITS), F.get(framed, at + 1)))
+        return let(F.array_min(parts), if_ranked)
 
-        def tokens(parts: Column) -> Column:
-            return F.transform(F.slice(parts, 2, F.size(parts) - 2), lambda final: token_of(final).cast("int"))
+    def single_bytes(framed: Column) -> Column:
+        return F.transform(framed, lambda token, at: part(token, F.shiftleft(at, FIELD_BITS), F.get(framed, at + 1)))
 
-        return F.aggregate(ids, let(F.concat(F.array(nothing), ids, F.array(nothing)), single_bytes), step, tokens)
+    def tokens(parts: Column) -> Column:
+        return F.transform(F.slice(parts, 2, F.size(parts) - 2), lambda final: token_of(final).cast("int"))
 
-    return let(rank_map, fold)
+    return F.aggregate(ids, let(F.concat(F.array(nothing), ids, F.array(nothing)), single_bytes), step, tokens)
 
 
 def _frequent_words(docs: DataFrame, splitter: WordSplitter, max_bytes: int) -> DataFrame:
@@ -178,7 +177,7 @@ def _known_ids(words: pa.BinaryArray, known: pa.Table, vocabulary: Vocabulary) -
     entries = np.flatnonzero(matches >= 0)
     found, firsts = np.unique(matches[entries], return_index=True)
     long_words = np.setdiff1d(np.flatnonzero(pc.binary_length(words).to_numpy() > LONG_WORD), found, assume_unique=True)
-    long_ids = pa.array([vocabulary.encode_long_word(words[at].as_py()) for at in long_words], pa.list_(pa.int32()))
+    long_ids = pa.array([vocabulary.merge_bytes(words[at].as_py()) for at in long_words], pa.list_(pa.int32()))
     source = np.full(len(words), -1)
     source[np.concatenate([found, long_words])] = np.arange(len(found) + len(long_words))
     ids = pa.concat_arrays([*known["ids"].take(entries[firsts]).chunks, long_ids])

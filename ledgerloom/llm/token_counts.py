@@ -31,7 +31,7 @@ class _WordLengths(dict):
 
     def __missing__(self, word: str) -> int:
         if len(word) > LONG_WORD:
-            return len(self._vocabulary.encode_long_word(word.encode()))
+            return len(self._vocabulary.merge_bytes(word.encode()))
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
         self[word] = length = len(self._encoding.encode_ordinary(word))

@@ -3,6 +3,7 @@
 import base64
 import heapq
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -36,8 +37,17 @@ class Vocabulary:
         by_id = {rank: piece for piece, rank in self.ranks.items()}
         return [by_id.get(token) for token in range(max(by_id) + 1)]
 
-    def encode_long_word(self, word: bytes) -> list[int]:
-        """Merge the adjacent pair of least rank, leftmost first, until none is left, in n log n steps."""
+    def merges(self) -> Iterator[tuple[int, int, int]]:
+        """The ids of the left and right part from which a token is merged, and its own.
+
+        A token's bytes merge in the same order wherever they stand, so no other way of cutting it in two ever arises.
+        """
+        for piece, rank in self.ranks.items():
+            if len(parts := self.merge_bytes(piece, min_parts=2)) == 2:
+                yield *parts, rank
+
+    def merge_bytes(self, word: bytes, min_parts: int = 1) -> list[int]:
+        """The ids after merging the adjacent pair of least rank, leftmost first, while there is one. Takes n log n."""
         end_of = {start: start + 1 for start in range(len(word))}
         start_of = {end: start for start, end in end_of.items()}
         pairs: list[tuple[int, int, int]] = []
@@ -48,7 +58,7 @@ class Vocabulary:
 
         for start in range(len(word) - 1):
             offer(start, start + 2)
-        while pairs:
+        while pairs and len(end_of) > min_parts:
             _, start, end = heapq.heappop(pairs)
             middle = end_of.get(start)
             if end_of.get(middle) == end:
