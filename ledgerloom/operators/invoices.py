@@ -155,7 +155,9 @@ def recover_lines(rejects: DataFrame) -> DataFrame:
     empty_item = variants.read_as(F.parse_json(F.lit("{}")), _ITEM)
     padded = F.col("record").withField("items", F.transform("record.items", lambda item: F.coalesce(item, empty_item)))
     held_back = F.transform("record.items", lambda item, at: (at > F.col("item_pos")) & F.isnull(_item_fault(item)))
-    whole = checked.withColumns({"_held_back": held_back, "record": padded, "item_pos": F.lit(None).cast("int")})
+    # Within one projection, the lambda would see the cleared ``item_pos`` instead of the original.
+    marked = checked.withColumn("_held_back", held_back)
+    whole = marked.withColumns({"record": padded, "item_pos": F.lit(None).cast("int")})
     return invoice_lines(whole).where("get(_held_back, item_pos)").drop("_held_back")
 
 
