@@ -126,3 +126,17 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the lines that many documents share, and report each document's losses and a digest of what is left."""
     cleaned = repeated_lines.drop_repeated_lines(_read(spark, data_dir))
     return cleaned.select("doc_id", "n_lines", "n_dropped", _sha256(whole_text()).alias("kept_sha256"))
+
+
+JOBS = (
+    toxicity_scores,
+    token_length_histogram,
+    simhash_groups,
+    byte_pair_round_trip,
+    nearest_embeddings,
+    secret_findings,
+    predicted_languages,
+    quality_verdicts,
+    source_mix,
+    deduplicated_lines,
+)
