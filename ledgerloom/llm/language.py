@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import per_text, read_text, text_bytes
+from ledgerloom.llm.characters import code_points, members_of
 from ledgerloom.llm.columns import with_fields
 from ledgerloom.llm.examples import draw_examples, fit_on_sample
 
@@ -25,7 +26,7 @@ WINDOW = 1 << 19
 CALIBRATION_STEP = 6
 
 _LETTER = regex.compile(r"\p{L}")
-_GAP = regex.compile(r"[^\p{L}\p{M}]{2,}|[^\p{L}\p{M} ]")
+_IN_WORD = members_of(r"[\p{L}\p{M}]")
 
 Features = tuple[np.ndarray, np.ndarray]
 
@@ -34,7 +35,9 @@ def count_grams(text: str) -> Features:
     """The hash buckets of the text's n-grams, and their counts. Case is folded, and non-letters act as one blank."""
     if not _LETTER.search(text):
         return np.empty(0, np.int32), np.empty(0, np.int32)
-    points = np.frombuffer(_GAP.sub(" ", f" {text.lower()} ", concurrent=False).encode("utf-32-le"), np.uint32)
+    points = code_points(f" {text.lower()} ")
+    inside = _IN_WORD.take(points)
+    points = np.where(inside, points, ord(" "))[np.append(True, inside[1:] | inside[:-1])]
     windows = (_hash_grams(points[start : start + WINDOW + LONGEST_GRAM]) for start in range(0, len(points), WINDOW))
     buckets, counts = np.unique(next(windows), return_counts=True)
     for grams in windows:
@@ -168,8 +171,8 @@ def _inverse_frequencies(docs: DataFrame) -> np.ndarray:
                 holders[count_grams(read_text(text))[0]] += 1
         yield pa.record_batch({"bucket": np.flatnonzero(holders), "holders": holders[holders > 0]})
 
-    partial = docs.select(text_bytes().alias("text")).mapInArrow(count_holders, "bucket long, holders long")
-    summed = partial.groupBy("bucket").agg(F.sum("holders").alias("holders")).toArrow()
+    by_task = docs.select(text_bytes().alias("text")).mapInArrow(count_holders, "bucket long, holders long")
+    summed = by_task.groupBy("bucket").agg(F.sum("holders").alias("holders")).toArrow()
     holders = np.zeros((1 << BUCKET_BITS) + 1)
     holders[summed["bucket"].to_numpy()] = summed["holders"].to_numpy()
     return (1 + np.log((1 + holders[-1]) / (1 + holders[:-1]))).astype(np.float32)

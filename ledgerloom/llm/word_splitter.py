@@ -1,13 +1,13 @@
 """Cutting many texts at once into the words that a byte-level tokenizer encodes separately."""
 
-import sys
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-import regex
 
-OTHER, LETTER, NUMBER, SPACE = range(4)
+from ledgerloom.llm.characters import code_points, members_of
+
+OTHER, LETTER, NUMBER, SPACE = np.arange(4, dtype=np.uint8)
 # The endings that form a word together with the apostrophe before them.
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
@@ -16,17 +16,14 @@ class WordSplitter:
     """Finds the matches of ``vocabulary.SPLIT_PATTERN`` with array operations, creating no object per word."""
 
     def __init__(self):
-        every_character = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
-        self._kinds = np.full(len(every_character), OTHER, np.uint8)
-        for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\s+")):
-            for run in regex.finditer(pattern, every_character):
-                self._kinds[run.start() : run.end()] = kind
+        classes = [members_of(pattern) for pattern in (r"\p{L}", r"\p{N}", r"\s")]
+        self._kinds = np.select(classes, [LETTER, NUMBER, SPACE], OTHER)
 
     def split(self, texts: Sequence[str]) -> tuple[pa.BinaryArray, np.ndarray]:
         """The words of all texts as UTF-8, and the offsets at which each text's words begin and the last ones end."""
         joined = "".join(texts)
         bounds = np.cumsum([0, *map(len, texts)])
-        starts = np.flatnonzero(self._starts(np.frombuffer(joined.encode("utf-32-le"), np.uint32), bounds))
+        starts = np.flatnonzero(self._starts(code_points(joined), bounds))
         data = joined.encode() + b"\0"
         first_bytes = np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 != 0x80)
         buffers = [None, pa.py_buffer(first_bytes[starts].astype(np.int32)), pa.py_buffer(data)]
