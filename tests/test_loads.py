@@ -9,7 +9,7 @@ from ledgerloom.plans.loads import jobs
 from ledgerloom.plans.records.jobs import replay_quarantine
 from ledgerloom.sources.tables import read_lines
 from ledgerloom.sources.target import REJECTS, Target
-from tests.support import at, attempt, frame, log, plan_of, record, records, table, values
+from tests.support import at, attempt, frame, log, plan_of, record, records, table, values, write_tables
 
 
 def test_keys_compare_as_exact_text(spark):
