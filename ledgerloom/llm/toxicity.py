@@ -4,46 +4,64 @@ Besides a weight, every term has a short vector of factors, and each pair of ter
 of theirs. So an insult and the name of a group can count for much together and for little apart.
 """
 
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-import regex
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import per_text
+from ledgerloom.llm.characters import code_points, members_of
 from ledgerloom.llm.examples import draw_examples, fit_on_sample
 
 THRESHOLD = 0.5
 # So many first letters of a longer word are a term too, which carries what is learned over to its other forms.
-STEM_LETTERS = 4
+STEM_LETTERS = (4, 6)
 # The value of a term that is no sign of toxicity by itself, however often it occurs. It can still be one in a pair.
-PRESENCE = 0.5
+PRESENCE = 0.2
 # An example that is predicted this closely causes no update.
 SETTLED_ERROR = 1e-3
 
-_WORD = regex.compile(r"\w+")
+_IN_WORD = members_of(r"\w")
+# The multipliers with which MurmurHash3 mixes a 32-bit number.
+_MIXERS = np.array([0x85EBCA6B, 0xC2B2AE35], np.uint32)
+_CODE_POINT_BITS = 21
 
 Features = tuple[np.ndarray, np.ndarray]
 
 
 def count_terms(text: str) -> Features:
-    """The distinct 32-bit hashes of the text's lower-cased words and their stems, and how often each occurs."""
-    words = Counter(_WORD.findall(text.lower(), concurrent=False))
-    longer = [word for word in words if len(word) > STEM_LETTERS]
-    terms = [*words, *[word[:STEM_LETTERS] + "-" for word in longer]]
-    hashes = np.fromiter(map(xxhash.xxh32_intdigest, map(str.encode, terms)), np.uint32).view(np.int32)
-    distinct, places = np.unique(hashes, return_inverse=True)
-    return distinct, np.bincount(places, [*words.values(), *map(words.get, longer)]).astype(np.int32)
+    """The distinct 32-bit hashes of the text's lower-cased words and their stems, and how often each occurs.
+
+    A term's hash adds up one hash per character and place, so a single running sum serves all words and stems.
+    """
+    points = code_points(f" {text.lower()} ")
+    inside = _IN_WORD.take(points)
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    lengths = edges[1::2] - edges[::2]
+    starts, mixed = lengths.cumsum() - lengths, points[inside]
+
+    places = np.arange(1, len(mixed) + 1, dtype=np.uint32) - np.repeat(starts.astype(np.uint32), lengths)
+    mixed |= places << _CODE_POINT_BITS
+    for multiplier in _MIXERS:
+        mixed *= multiplier
+        mixed ^= mixed >> 15
+    sums = np.cumulative_sum(mixed, dtype=np.uint32, include_initial=True)
+
+    terms = [sums[starts + lengths] - sums[starts]]
+    for letters in STEM_LETTERS:
+        longer = starts[lengths > letters]
+        # Inverting the bits keeps a stem apart from the word that is spelled like it.
+        terms.append(~(sums[longer + letters] - sums[longer]))
+    distinct, counts = np.unique(np.concatenate(terms).view(np.int32), return_counts=True)
+    return distinct, counts.astype(np.int32)
 
 
 @dataclass
 class ToxicityModel:
-    """One row of ``salience``, ``weights`` and ``factors`` for each hash in ``terms``. Other terms count for nothing."""
+    """One row of ``salience``, ``weights`` and ``factors`` for each hash in ``terms``. Others count for nothing."""
 
     terms: pd.Index
     salience: np.ndarray
@@ -86,7 +104,7 @@ class Learner:
     max_terms: int = 1 << 18
     linear_epochs: int = 2
     joint_epochs: int = 6
-    rate: float = 0.5
+    rate: float = 0.2
     l2: float = 1e-4
     seed: int = 0
 

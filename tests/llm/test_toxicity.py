@@ -2,15 +2,17 @@
 
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import regex
 
 from ledgerloom.llm import jobs
-from ledgerloom.llm.toxicity import Learner, count_terms, drop_toxic, fit_toxicity, score_toxicity
-from tests.llm.corpus import assert_extra_columns_kept, documents, numbered, prose, with_extra_columns
+from ledgerloom.llm.toxicity import STEM_LETTERS, Learner, count_terms, drop_toxic, fit_toxicity, score_toxicity
+from tests.llm.corpus import ODD_TEXTS, assert_extra_columns_kept, documents, numbered, prose, with_extra_columns
 from tests.support import frame, read_rows, values
 
 LABELS = "doc_id long, toxic int"
@@ -37,6 +39,13 @@ def test_held_out_labels_have_no_effect(spark, corpus_dir, corpus, tmp_path):
     assert values(jobs.toxicity_scores(spark, str(tmp_path))) == values(jobs.toxicity_scores(spark, corpus_dir))
 
 
+def test_hashes_count_the_words_and_their_stems():
+    for text in [*ODD_TEXTS[1:], "ab ba abcd ABCDE abcdx", prose(1, 5000)]:
+        words = regex.findall(r"\w+", text.lower())
+        stems = [(word[:letters],) for word in words for letters in STEM_LETTERS if len(word) > letters]
+        assert sorted(count_terms(text)[1]) == sorted(Counter(words + stems).values())
+
+
 def test_pairs_explain_what_weights_cannot():
     # Made-up insults, each of which offends only one of two made-up groups.
     chance, texts, labels = random.Random(0), [], []
