@@ -66,10 +66,11 @@ def drop_near_duplicates(
     key, place = unused_name(docs, "document"), unused_name(docs, "place")
     leaders = groups.where("leader = first").select(F.col("leader.document").alias(key))
     values = F.xxhash64(F.struct("*").dropFields("text").cast("string"))
-    keyed = docs.withColumns({key: document_key(), place: values})
-    # Spark applies the limit of one row per key before the shuffle too, and the join reuses that shuffle.
-    single = keyed.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(place))).where(F.col(place) == 1)
-    return single.join(leaders, key, "left_semi").drop(key, place)
+    # Spark applies the limit of one row per key before the shuffle too. The join reuses that shuffle only if both
+    # keys have the very same type, down to which fields can be null.
+    keyed = docs.withColumns({key: document_key().cast(leaders.schema[key].dataType), place: values})
+    numbered = keyed.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(place)))
+    return numbered.where(F.col(place) == 1).join(leaders, key, "left_semi").drop(key, place)
 
 
 def _group(docs: DataFrame, shingle_words: int, max_distance: int, segments: int) -> tuple[DataFrame, DataFrame]:

@@ -1,6 +1,7 @@
 """SimHash groups equal those from comparing all pairs of fingerprints."""
 
 import random
+import re
 
 import pytest
 import xxhash
@@ -17,7 +18,7 @@ from tests.llm.corpus import (
     split_words,
     with_extra_columns,
 )
-from tests.support import frame, values
+from tests.support import frame, settings, values
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -80,6 +81,12 @@ def test_no_link_is_lost_in_chains_or_crowded_buckets(spark, distance, segments)
     assert len(links) < 8 * len(codes)
 
 
+def test_dropping_shuffles_the_texts_once(spark, corpus_dir, capsys):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        simhash.drop_near_duplicates(spark.read.parquet(f"{corpus_dir}/documents.parquet")).explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*\btext#", capsys.readouterr().out)) == 1
+
+
 def test_the_radii_leave_no_way_to_hide():
     for segments in (2, 3, 4, 7):
         for distance in range(30):
