@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import per_text
 from ledgerloom.llm.columns import document_key, large_literal, unused_name
+from ledgerloom.llm.components import label_components, local_roots
 from ledgerloom.llm.hamming import CODE_BITS, ball, pigeonhole
-from ledgerloom.operators.graph import connected_components
 from ledgerloom.operators.keyed import lookup
 from ledgerloom.workspace import materialize
 
@@ -80,7 +80,7 @@ def _group(docs: DataFrame, shingle_words: int, max_distance: int, segments: int
     first = F.expr("min(struct(document.doc_id IS NULL AS unnamed, document)) AS first")
     distinct = materialize(prints.groupBy("fingerprint").agg(first))
 
-    components = connected_components(link_fingerprints(distinct, max_distance, segments))
+    components = label_components(link_fingerprints(distinct, max_distance, segments))
     linked = components.withColumnRenamed("node", "fingerprint")
     leaders = linked.join(distinct, "fingerprint").groupBy("component").agg(F.min("first").alias("leader"))
     groups = lookup(distinct, lookup(linked, leaders, ["component"]), ["fingerprint"])
@@ -122,14 +122,6 @@ def _spanning_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     """Replace each batch's matches by one link from every fingerprint to the least one that they connect it to."""
     for batch in batches:
         probing = np.repeat(batch["fingerprint"].to_numpy(), batch["matches"].value_lengths().to_numpy())
-        nodes, ends = np.unique(np.concatenate([probing, batch["matches"].flatten().to_numpy()]), return_inverse=True)
-        left, right = ends.reshape(2, len(probing))
-        root = np.arange(len(nodes))
-        while (apart := left != right).any():
-            left, right = left[apart], right[apart]
-            np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-            while ((above := root[root]) != root).any():
-                root = above
-            left, right = root[left], root[right]
-        joined = nodes != nodes[root]
-        yield pa.record_batch({"node": nodes[joined], "other": nodes[root[joined]]})
+        nodes, roots = local_roots(probing, batch["matches"].flatten().to_numpy())
+        joined = nodes != roots
+        yield pa.record_batch({"node": nodes[joined], "other": roots[joined]})

@@ -7,6 +7,7 @@ import pytest
 import xxhash
 
 from ledgerloom.llm import jobs, simhash
+from ledgerloom.llm.components import label_components
 from ledgerloom.llm.hamming import pigeonhole
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -81,6 +82,15 @@ def test_no_link_is_lost_in_chains_or_crowded_buckets(spark, distance, segments)
     assert len(links) < 8 * len(codes)
 
 
+def test_chains_and_hubs_that_span_many_batches_are_joined(spark):
+    chain, hub = [(n, n + 1) for n in range(400)], [(-(2**63), -n) for n in range(1, 400)]
+    links = [*chain, *hub, *hub[:9], *((n, n + 1) for n in range(1000, 1100, 2))]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "200"}):
+        labels = dict(values(label_components(frame(spark, "node long, other long", *links))))
+    assert least_reachable(labels, labels.items()) == least_reachable({node for link in links for node in link}, links)
+    assert len(set(labels.values())) == 52
+
+
 def test_dropping_shuffles_the_texts_once(spark, corpus_dir, capsys):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         simhash.drop_near_duplicates(spark.read.parquet(f"{corpus_dir}/documents.parquet")).explain("formatted")
