@@ -2,18 +2,16 @@
 
 import pickle
 from collections.abc import Callable, Iterator
-from itertools import accumulate
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import per_text
 from ledgerloom.llm.columns import document_key, uniform
 from ledgerloom.operators.keyed import lookup
-from ledgerloom.sources.frames import small_table
 from ledgerloom.workspace import materialize
 
 FOLDS = 5
@@ -61,12 +59,11 @@ def draw_examples(
     candidates = materialize(lookup(sizes, known, ["doc_id"], "inner").where(F.col("bytes").between(1, max_bytes)))
     counted = lookup(candidates, candidates.groupBy("label").count(), ["label"])
     # A document's expected place among those of its label. Those far beyond the bound need not be ranked.
-    place = uniform("document") * F.col("count")
-    ranked = counted.where(place < 2 * max_examples).orderBy(place, "document").select("document", "label", "bytes")
+    placed = counted.withColumn("place", uniform("document") * F.col("count")).where(F.col("place") < 2 * max_examples)
+    first = placed.orderBy("place", "document").limit(max_examples)
+    fitting = first.withColumn("fits", F.sum("bytes").over(Window.orderBy("place", "document")) <= max_bytes)
 
-    first = [row.asDict(recursive=True) for row in ranked.limit(max_examples).collect()]
-    fitting = [row for row, used in zip(first, accumulate(row["bytes"] for row in first)) if used <= max_bytes]
-    chosen = F.broadcast(small_table(docs.sparkSession, fitting, ranked.schema))
+    chosen = F.broadcast(fitting.where("fits").select("document", "label"))
     described = docs.select(document_key().alias("document"), "text").join(chosen, "document").select(
         F.xxhash64(F.lit("order"), "document").alias("order"),
         "label",
