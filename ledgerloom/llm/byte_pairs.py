@@ -56,6 +56,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, shared_bytes: int = 16 << 20
     word_ids = let(rank_map, lambda ranks: encode_word(F.col("word"), ranks))
     frequent = _frequent_words(docs, splitter, shared_bytes).select("word", word_ids.alias("ids"))
     known = docs.sparkSession.sparkContext.broadcast(_with_whole_tokens(frequent.toArrow(), vocabulary))
+    # The session needs no copy of the table, but its allocator would hold on to the space.
+    pa.system_memory_pool().release_unused()
 
     def look_up(texts: pa.Array) -> pa.Array:
         slices = (splitter.split(some) for some in text_slices(texts))
