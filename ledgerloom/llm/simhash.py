@@ -50,7 +50,8 @@ def near_duplicate_groups(
     ``segments`` affects only the cost: more of them mean fewer probes but fuller buckets.
     """
     prints, groups = _group(docs, shingle_words, max_distance, segments)
-    return lookup(prints, groups, ["fingerprint"]).selectExpr(
+    # Once stored, the groups bring no partitioning along, so Spark may split a fingerprint that many copies share.
+    return lookup(prints, materialize(groups.drop("first")), ["fingerprint"]).selectExpr(
         "document.doc_id", "fingerprint", "leader.document.doc_id AS component_id"
     )
 
