@@ -5,6 +5,7 @@ they were given. An empty table passes through every stage as an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.llm import byte_pairs, mixing, repeated_lines, simhash, toxicity
 from ledgerloom.llm.jobs import default_rates, learn_toxicity
@@ -19,8 +20,14 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out the lines that many documents share. Every row stays, even if its text is null or becomes empty."""
-    return repeated_lines.drop_repeated_lines(docs, with_counts=False)
+    """Take out the lines that many documents share. Every row stays, even if its text is null or becomes empty.
+
+    ``n_chars`` is counted anew, so that it describes the text that is left. It is null for a null text.
+    """
+    trimmed = repeated_lines.drop_repeated_lines(docs, with_counts=False)
+    if "n_chars" not in docs.columns:
+        return trimmed
+    return trimmed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -43,6 +43,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, tokenizer)
     assert values(results[-1], "doc_id", "token_ids", "round_trips") == encoded
 
 
+def test_character_counts_describe_the_texts_that_are_left(spark, tmp_path):
+    text = f"é😀\n{NOTICE}"
+    docs = frame(spark, DOCUMENTS, *((i, text, None, None, len(text)) for i in range(5)), (5, None, None, None, None))
+    trimmed = corpus_pipeline.remove_repeated_lines(spark, docs, str(tmp_path))
+    assert values(trimmed, "doc_id", "n_chars") == [(0, 2), (1, 2), (2, 2), (3, 2), (4, len(text)), (5, None)]
+    assert "n_chars" not in corpus_pipeline.remove_repeated_lines(spark, docs.drop("n_chars"), str(tmp_path)).columns
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_folder(tmp_path, frame(spark, DOCUMENTS), frame(spark, LABELS)))
     assert result.collect() == [] and "token_ids" in result.columns
