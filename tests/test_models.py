@@ -127,6 +127,22 @@ def test_namesakes_stay_apart_and_duplicates_behind_them_merge(spark, large):
     assert [sizes[row["customer_id"]] for row in planted] == [1, *[9] * 9, 1, *[10] * 10]
 
 
+def test_a_misspelt_duplicate_is_found_behind_a_namesake_in_its_city(spark):
+    # Made-up accounts. The last two are the second again: the name reordered and misspelt, the address cut short.
+    typed = [
+        ("Wyxana Quobbleworth", "1 Zwickle Hill"),
+        ("Wyxana Quobbleworth", "Old Harbour Lane 148, flat 503"),
+        ("Wyxana Quobbleworth", "77 Mumblegate"),
+        *[("Quobleworth, Wyxana", "Harbour Lane 148")] * 2,
+    ]
+    accounts = [
+        {"account_id": key, "customer_name": name, "customer_address": address, "customer_city_name": "Far"}
+        for key, (name, address) in enumerate(typed)
+    ]
+    parties = match_counter_accounts(table(spark, "customer_accounts", *accounts))
+    assert values(parties, "account_id", "party_id") == [(0, 0), (1, 1), (2, 2), (3, 1), (4, 1)]
+
+
 def test_counter_accounts_are_matched_precisely_when_their_documents_are_hidden(spark, large):
     accounts = read_rows(large, "customer_accounts")
     truth = {row["account_id"]: row["checked_identification"] for row in accounts if row["checked_identification"]}
