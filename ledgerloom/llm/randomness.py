@@ -54,7 +54,12 @@ def departure(token: Column) -> Column:
         values = F.transform(F.split(token, ""), lambda character: F.instr(encoding["alphabet"], character) - 1)
         return F.when(encoding.isNotNull(), F.sqrt(total(F.transform(let(values, scores), lambda z: z * z))))
 
-    return let(F.get(F.filter(_encodings(), lambda encoding: F.btrim(token, encoding["alphabet"]) == ""), 0), battery)
+    return let(encoding_of(token), battery)
+
+
+def encoding_of(token: Column) -> Column:
+    """The smallest encoding that has all of the token's characters; null if there is none."""
+    return F.get(F.filter(_encodings(), lambda encoding: F.btrim(token, encoding["alphabet"]) == ""), 0)
 
 
 def _encodings() -> Column:

@@ -2,12 +2,13 @@
 
 import operator
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.columns import let, running, whole_text
-from ledgerloom.llm.randomness import structure_p_value
+from ledgerloom.llm.randomness import encoding_of, structure_p_value
 
 # The known forms, in the order in which spans with one start are listed: a pattern, and the group of a match
 # that must have at least so many characters.
@@ -22,6 +23,9 @@ KINDS = (*KNOWN_FORMS, RANDOM)
 # Runs of the characters of any encoding are tested, unless they are just words in one case or capitalised.
 TOKEN = r"[A-Za-z0-9+/_-]{16,}"
 PLAIN_WORDS = r"^(?:[A-Z]?[a-z+/_-]*+|[A-Z+/_-]*+)$"
+# A run that fits no encoding, such as a path, gives way to its parts between slashes. So does such a part in turn,
+# to those between hyphens and underscores, which always fit one.
+PARTS = (r"[^/]{16,}", r"[^_-]{16,}")
 
 
 def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFrame:
@@ -33,19 +37,38 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
     Besides the known forms, tokens are tested for randomness, and the Benjamini-Hochberg rule over the tokens of the
     text picks those of kind ``random``. One that lies within a known form is not listed again. A null or empty text has
     no findings. Only ``text`` is read, so repeated rows and null ids are like any others.
+
+    A run that mixes the characters of several encodings, as a URL may, is split, and its parts count as tokens.
     """
     text = whole_text()
 
     def known(kind: str, pattern: str, group: int, length: int) -> Column:
         return _spans(kind, _matches(text, pattern, lambda found: F.length(F.regexp_extract(found, pattern, group)) >= length))
 
-    tokens = _matches(text, TOKEN, lambda token: ~token.rlike(PLAIN_WORDS))
+    tokens = reduce(_split_misfits, PARTS, _tokens(text, TOKEN))
     tested = F.transform(tokens, lambda token: token.withField("p", structure_p_value(token["value"])))
     random = _spans(RANDOM, let(tested, lambda every: _discoveries(every, false_discovery_rate)))
     ordered = F.sort_array(F.concat(*(known(kind, *form) for kind, form in KNOWN_FORMS.items()), random))
     return docs.withColumn("secrets", let(ordered, _without_covered))
 
 
+def _tokens(text: Column, pattern: str) -> Column:
+    return _matches(text, pattern, lambda token: ~token.rlike(PLAIN_WORDS))
+
+
+def _split_misfits(tokens: Column, pattern: str) -> Column:
+    """Replace each token that fits no encoding by the tokens that ``pattern`` finds in it."""
+
+    def split(token: Column) -> Column:
+        def parts(start: Column) -> Column:
+            return F.transform(_tokens(token["value"], pattern), lambda part: part.withField("end", start + part["end"]))
+
+        fits = encoding_of(token["value"]).isNotNull()
+        return F.when(fits, F.array(token)).otherwise(let(token["end"] - F.length(token["value"]), parts))
+
+    return F.flatten(F.transform(tokens, split))
+
+
 def _matches(text: Column, pattern: str, accept: Callable[[Column], Column]) -> Column:
     """``value`` and ``end`` of the accepted matches. Positions add up the matches and the gaps between them."""
 

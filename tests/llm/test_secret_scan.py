@@ -67,6 +67,16 @@ def test_random_keys_of_every_encoding_are_found_once(spark):
     assert np.mean([[span[1:] for span in spans] == [(6, 46)] for spans in found]) >= 0.97
 
 
+@pytest.mark.parametrize(
+    ("before", "sign", "after"),
+    [("é example.com/api-v1/", "", ""), ("/srv/my_app/", "-", "/report-2"), ("example.com/v1/key_", "+", "-old")],
+)
+def test_keys_within_urls_and_paths_are_found(spark, before, sign, after):
+    tokens = [key[:20] + sign + key[20:] for key in keys(string.ascii_letters + string.digits, 40, 100)]
+    found = findings(documents(spark, *(before + token + after for token in tokens)))
+    assert np.mean([spans == [("random", len(before), len(before + tokens[0]))] for spans in found]) >= 0.97
+
+
 def test_the_scores_of_random_keys_are_standardised(spark):
     # Two of the four scores count only when they are positive, so their squares add up to 3 on average.
     departures = documents(spark, *keys(string.ascii_letters + string.digits, 200, 1000)).select(departure(F.col("text")))
