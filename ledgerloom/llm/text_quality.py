@@ -3,6 +3,8 @@
 Everything here runs in the JVM. Fitting the references aggregates over the corpus; judging shuffles nothing.
 """
 
+import math
+import zlib
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -25,6 +27,11 @@ CHARACTER_CLASSES = {
 }
 # Texts with fewer characters are too noisy to shape a reference.
 MIN_REFERENCE_LENGTH = 100
+# A word is not common below this share of its language, or if it was seen too seldom to tell.
+MIN_COMMON_SHARE = 1e-5
+MIN_COMMON_COUNT = 3
+# Common words are pooled into so many bins, so that chance moves a histogram equally far in every language.
+WORD_BINS = 12
 
 
 class Reference(NamedTuple):
@@ -53,13 +60,16 @@ class Limit(NamedTuple):
 
 
 def fit_references(
-    docs: DataFrame, common_words: int = 24, min_documents: int = 10, max_languages: int = 1000
+    docs: DataFrame, coverage: float = 0.5, min_documents: int = 10, max_languages: int = 1000
 ) -> list[Reference]:
     """A reference for every ``lang`` with ``min_documents`` texts of some length, from all those texts.
 
     Class shares are medians and word shares are means, both over documents, so junk and very long texts cannot pull
     them far. Rows without a language form a reference only if nothing else does. Repeated rows count each time.
     More than ``max_languages`` raise an error, which bounds what is collected.
+
+    The commonest words are taken until they make up ``coverage`` of the language. One whose words hardly recur, such
+    as a script without blanks, runs out of common words before that.
     """
     texts = docs.where(F.length("text") >= MIN_REFERENCE_LENGTH).select("lang", "text")
     shares = texts.select("lang", _class_shares(F.col("text")).alias("shares"))
@@ -73,18 +83,23 @@ def fit_references(
     split = texts.select("lang", words(F.col("text")).alias("words"))
     voted = split.select("lang", F.try_divide(F.lit(1.0), F.size("words")).alias("vote"), "words")
     votes = voted.select("lang", "vote", F.explode_outer("words").alias("word")).groupBy("lang", "word")
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("votes"), "word"))
-    ranked = votes.agg(F.round(F.sum("vote"), 6).alias("votes")).dropna(subset="votes").withColumn("place", place)
-    wanted = F.exists(F.lit([row["lang"] for row in languages]), lambda lang: lang.eqNullSafe(F.col("lang")))
-    common = ranked.where((F.col("place") <= common_words) & wanted).collect()
+    counted = votes.agg(F.round(F.sum("vote"), 6).alias("votes"), F.count("word").alias("seen"))
+    sizes = large_literal(
+        [{"lang": lang, "texts": count} for lang, count, _ in languages], "array<struct<lang: string, texts: long>>"
+    )
+    size = F.get(F.filter(sizes, lambda language: language["lang"].eqNullSafe(F.col("lang"))), 0)["texts"]
+    recurring = counted.where(F.col("seen") >= MIN_COMMON_COUNT).withColumn("share", F.col("votes") / size)
+    covered = F.sum("share").over(Window.partitionBy("lang").orderBy(F.desc("share"), "word")) - F.col("share")
+    ranked = recurring.where(F.col("share") >= MIN_COMMON_SHARE).withColumn("covered", covered)
+    common = ranked.where(F.col("covered") < coverage).select("lang", "word", "share").collect()
 
     references = [
         Reference(
             lang,
             [median / (sum(usual) or 1) for median in usual],
-            dict(sorted((row["word"], row["votes"] / count) for row in common if row["lang"] == lang)),
+            dict(sorted((row["word"], row["share"]) for row in common if row["lang"] == lang)),
         )
-        for lang, count, usual in languages
+        for lang, _, usual in languages
     ]
     return [reference for reference in references if reference.lang is not None] or references
 
@@ -106,10 +121,16 @@ def judge_quality(
     A text is kept unless it fails the base rules or a distance exceeds its limit. Only ``text`` is read, so a null or
     wrong language does no harm, and repeated rows agree. A null or empty text has counts of 0 and no distances, and
     is not kept. Without references there are no distances, and the base rules decide alone.
+
+    A reference with too few common words to turn away a text without any cannot vouch for just any text. Its word
+    distance counts only for texts whose characters lie nearest to it, or within the distance of ``class_limit``.
     """
     text = whole_text()
+    telling = large_literal([_is_telling(reference, word_limit) for reference in references], "array<boolean>")
 
-    def measure(found: Column) -> Column:
+    def measure(found: Column, class_distances: Column) -> Column:
+        near = F.greatest(F.array_min(class_distances), F.lit(class_limit.distance))
+        eligible = F.zip_with(telling, class_distances, lambda tells, distance: tells | (distance <= near))
         lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "")
         counts = {
             "n_words": F.size(found),
@@ -120,8 +141,8 @@ def judge_quality(
         }
         return F.struct(
             *(count.cast("long").alias(name) for name, count in counts.items()),
-            F.when(F.size(found) > 0, _class_distance(text, references)).alias("class_distance"),
-            F.when(F.size(found) > 0, _word_distance(found, references)).alias("word_distance"),
+            F.when(F.size(found) > 0, F.array_min(class_distances)).alias("class_distance"),
+            F.when(F.size(found) > 0, _word_distance(found, references, eligible)).alias("word_distance"),
         )
 
     n_words = F.col("n_words")
@@ -129,7 +150,8 @@ def judge_quality(
     odd_characters = class_limit.exceeded_by(F.col("class_distance"), n_words)
     odd_words = word_limit.exceeded_by(F.col("word_distance"), n_words)
     verdicts = {"base_failed": base_failed, "kept": ~(base_failed | odd_characters | odd_words)}
-    return with_fields(docs, let(words(text), measure)).withColumns(verdicts)
+    measures = let(_class_distances(text, references), lambda apart: let(words(text), lambda found: measure(found, apart)))
+    return with_fields(docs, measures).withColumns(verdicts)
 
 
 def _repeated_words(found: Column) -> Column:
@@ -169,20 +191,56 @@ def _class_shares(text: Column) -> Column:
     return let(F.concat(F.array(F.length(text)), lengths(without_blanks, list(CHARACTER_CLASSES.values()))), differences)
 
 
-def _class_distance(text: Column, references: Sequence[Reference]) -> Column:
+def _class_distances(text: Column, references: Sequence[Reference]) -> Column:
+    """The distance to each reference; null for an empty text."""
     usual = large_literal([reference.class_shares for reference in references], "array<array<double>>")
-    return let(_class_shares(text), lambda own: F.array_min(F.transform(usual, lambda other: _jensen_shannon(own, other))))
+    distances = let(_class_shares(text), lambda own: F.transform(usual, lambda other: _jensen_shannon(own, other)))
+    return F.when(text != "", distances)
 
 
-def _word_distance(found: Column, references: Sequence[Reference]) -> Column:
-    """The least distance over histograms with a bin for each common word of a language, and one for all others."""
-    histograms = [reference.word_shares for reference in references]
-    usual = large_literal(
-        [{"words": list(shares), "shares": [*shares.values(), 1 - sum(shares.values())]} for shares in histograms],
-        "array<struct<words: array<string>, shares: array<double>>>",
-    )
+def _is_telling(reference: Reference, limit: Limit) -> bool:
+    """Whether a text without any of the common words exceeds ``limit`` as soon as it is long enough to be judged."""
+    rest = max(1 - sum(reference.word_shares.values()), 0)
+    overlap = math.log2(1 + rest) + (rest * math.log2(1 + 1 / rest) if rest else 0)
+    return (1 - overlap / 2 - limit.distance**2) * limit.min_words > limit.noise
+
 
-    def own_shares(hits: Column) -> Column:
+def _word_bins(shares: Mapping[str, float]) -> list[list[str]]:
+    """All the words, commonest first, in :data:`WORD_BINS` bins of about equal share. Few words leave some empty."""
+    waiting, bins = sorted(shares, key=lambda word: (shares[word], word)), []
+    for left in range(WORD_BINS, 1, -1):
+        room, taken = sum(shares[word] for word in waiting) / left, []
+        while waiting and room > 0:
+            taken.append(waiting.pop())
+            room -= shares[taken[-1]]
+        bins.append(taken)
+    return [*bins, waiting]
+
+
+def _word_distance(found: Column, references: Sequence[Reference], eligible: Column) -> Column:
+    """The least distance to an ``eligible`` reference, over its bins of common words and one for all other words.
+
+    What the rarer half of the bins hold beyond their usual share counts among the other words. A text with many
+    copies lifts its own rare words into those bins, and is no worse for that.
+    """
+    # Spark searches a map from end to end, so the words are dealt into many small ones by a hash.
+    maps = [{} for _ in range(1 + sum(len(reference.word_shares) for reference in references) // 4)]
+    histograms = []
+    for at, reference in enumerate(references):
+        bins = dict(enumerate(_word_bins(reference.word_shares), at * WORD_BINS))
+        for number, members in bins.items():
+            for word in members:
+                maps[zlib.crc32(word.encode()) % len(maps)].setdefault(word, []).append(number)
+        shares = [sum(reference.word_shares[word] for word in members) for members in bins.values()]
+        most = [1 if place < WORD_BINS // 2 else share for place, share in enumerate(shares)]
+        histograms.append({"bins": list(bins), "most": most, "shares": [*shares, 1 - sum(shares)]})
+    usual = large_literal(histograms, "array<struct<bins: array<int>, most: array<double>, shares: array<double>>>")
+    table = large_literal(maps, "array<map<string, array<int>>>")
+
+    def bins_of(word: Column) -> Column:
+        return table[(F.crc32(word.cast("binary")) % len(maps)).cast("int")][word]
+
+    def own_counts(hits: Column) -> Column:
         def as_map(last: Column) -> Column:
             counts = F.transform(last, lambda end, at: end - F.coalesce(F.get(last, at - 1), F.lit(-1)))
             return F.map_from_arrays(F.transform(last, lambda end: hits[end]), counts)
@@ -190,14 +248,17 @@ def _word_distance(found: Column, references: Sequence[Reference]) -> Column:
         return let(F.filter(indexes(F.size(hits)), lambda at: ~hits[at].eqNullSafe(F.get(hits, at + 1))), as_map)
 
     def nearest(counts: Column) -> Column:
+        def share(number: Column, most: Column) -> Column:
+            return F.least(F.coalesce(counts[number], F.lit(0)) / F.size(found), most)
+
         def distance(other: Column) -> Column:
-            own = F.transform(other["words"], lambda word: F.coalesce(counts[word], F.lit(0)) / F.size(found))
+            own = F.zip_with(other["bins"], other["most"], share)
             return let(own, lambda shares: _jensen_shannon(F.concat(shares, F.array(1 - total(shares))), other["shares"]))
 
-        return F.array_min(F.transform(usual, distance))
+        return F.array_min(F.zip_with(usual, eligible, lambda other, allowed: F.when(allowed, distance(other))))
 
-    common = sorted({word for shares in histograms for word in shares})
-    return let(let(F.sort_array(F.filter(found, lambda word: word.isin(common))), own_shares), nearest)
+    hits = F.flatten(F.transform(found, lambda word: F.coalesce(bins_of(word), F.array().cast("array<int>"))))
+    return let(let(F.sort_array(hits), own_counts), nearest)
 
 
 def _jensen_shannon(one: Column, other: Column) -> Column:

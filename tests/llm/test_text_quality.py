@@ -1,6 +1,7 @@
 """Quality measures equal plain counts, and the verdict separates prose from junk."""
 
 import math
+import random
 from collections import Counter
 
 import numpy as np
@@ -80,6 +81,26 @@ def test_length_guards_null_languages_repeated_rows_and_clashing_columns(spark):
     assert_extra_columns_kept(judged, "fields", "words")
 
 
+@pytest.mark.parametrize("unspaced_texts", [0, 20])
+def test_a_text_without_common_words_fails_from_fifty_words_on(spark, unspaced_texts):
+    # Two made-up languages: one of 300 equally frequent words, and one with blanks only between its sentences.
+    chance = random.Random(0)
+    vocabulary = list(dict.fromkeys(word for word in prose(1, 5000).split() if len(word) > 4))
+    usual, rare = vocabulary[:300], vocabulary[300:]
+
+    def spaced(count: int) -> str:
+        return " ".join(chance.choices(usual, k=count))
+
+    def unspaced() -> str:
+        return " ".join("".join(chr(0x4E00 + chance.randrange(2000)) for _ in range(80)) for _ in range(60))
+
+    rows = [("spaced", spaced(300)) for _ in range(60)] + [("unspaced", unspaced()) for _ in range(unspaced_texts)]
+    references = fit_references(frame(spark, "lang string, text string", *rows))
+    texts = [*(" ".join(rare[:count]) for count in (49, 50, 1000)), spaced(50), spaced(1000), unspaced()]
+    judged = values(judge_quality(documents(spark, *texts), references), "doc_id", "kept")
+    assert [kept for _, kept in judged] == [True, False, False, True, True, unspaced_texts > 0]
+
+
 def test_an_empty_table_has_no_references(spark):
     docs = frame(spark, "doc_id long, text string, lang string")
     assert fit_references(docs) == [] and judge_quality(docs, []).collect() == []
