@@ -95,13 +95,12 @@ class ToxicityModel:
 
 @dataclass(frozen=True)
 class Learner:
-    """AdaGrad on the log loss, for the ``max_terms`` commonest hashes among those in several examples.
+    """AdaGrad on the log loss, for every hash that occurs in several examples.
 
     The weights are fitted alone at first, so that the factors take on only what single terms cannot explain.
     """
 
     rank: int = 8
-    max_terms: int = 1 << 18
     linear_epochs: int = 2
     joint_epochs: int = 6
     rate: float = 0.2
@@ -139,7 +138,7 @@ class Learner:
 
         terms = pd.DataFrame({"toxic": holders(toxic), "clean": holders(~toxic)}).fillna(0)
         terms["texts"] = terms["toxic"] + terms["clean"]
-        terms = terms[terms["texts"] > 1].nlargest(self.max_terms, "texts")
+        terms = terms[terms["texts"] > 1].sort_values("texts", ascending=False, kind="stable")
         prior_odds = (toxic.sum() + 1) / ((~toxic).sum() + 2)
         lift = np.log((terms["toxic"] + 1) / (terms["clean"] * prior_odds + 1)).to_numpy(np.float32)
         salience = lift.clip(min=0) ** 2

@@ -61,6 +61,15 @@ def test_pairs_explain_what_weights_cannot():
     assert accuracy(Learner()) > 0.95 and accuracy(Learner(rank=0)) < 0.8
 
 
+def test_a_rare_insult_is_learned_however_many_terms_are_commoner():
+    # Made-up examples: 300,000 hashes in three clean texts each, and the made-up insult "grubworm" in two toxic ones.
+    common = (np.arange(300_000, dtype=np.int32), np.ones(300_000, np.int32))
+    clean = [common] * 3 + [count_terms(prose(seed, 5)) for seed in range(20)]
+    model = Learner().fit([*clean, *[count_terms("grubworm")] * 2], [False] * len(clean) + [True] * 2)
+    assert np.isin(count_terms("grubworm")[0], model.terms).all()
+    assert model.score("grubworm") >= 0.5 > model.score("unheard")
+
+
 def test_odd_rows_and_clashing_columns(spark):
     # "grubworm" is a made-up insult.
     rows = [(i, prose(i, 60) + " grubworm" * (i % 5 == 0)) for i in range(400)]
