@@ -106,7 +106,8 @@ def link_fingerprints(prints: DataFrame, max_distance: int, segments: int) -> Da
     def is_near(member: Column) -> Column:
         return F.bit_count(member.bitwiseXOR(F.col("fingerprint"))).between(1, max_distance)
 
-    fetched = lookup(probes, _buckets(filed), ["segment", "value"], "inner")
+    # The planner takes the probes to be as small as the file that they are exploded from, and would broadcast them.
+    fetched = lookup(probes, _buckets(filed).hint("merge"), ["segment", "value"], "inner")
     verified = fetched.select("fingerprint", F.filter("members", is_near).alias("matches"))
     return verified.mapInArrow(_spanning_links, "node long, other long")
 

@@ -1,11 +1,14 @@
 """Every stage of the pipeline takes effect, on ordinary, odd and empty corpora."""
 
+import re
 from collections import Counter
 
 import corpus_pipeline
+from ledgerloom.llm import simhash
+from ledgerloom.llm.components import label_components
 from ledgerloom.workspace import materialize
 from tests.llm.corpus import assert_extra_columns_kept, prose, with_extra_columns
-from tests.support import frame, values
+from tests.support import frame, plan_of, values
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 LABELS = "doc_id long, quality int, toxic int"
@@ -51,6 +54,19 @@ def test_character_counts_describe_the_texts_that_are_left(spark, tmp_path):
     assert "n_chars" not in corpus_pipeline.remove_repeated_lines(spark, docs.drop("n_chars"), str(tmp_path)).columns
 
 
+def test_near_duplicates_are_linked_without_a_broadcast_of_the_probes(spark, tmp_path, monkeypatch):
+    joins = []
+
+    def label(links):
+        joins.extend(re.findall(r"(\w+Join) .*\bInner\b", plan_of(links)))
+        return label_components(links)
+
+    monkeypatch.setattr(simhash, "label_components", label)
+    docs = frame(spark, DOCUMENTS, *((i, prose(i % 2, 80), None, None, None) for i in range(4)))
+    assert values(corpus_pipeline.remove_near_duplicates(spark, docs, str(tmp_path)), "doc_id") == [0, 1]
+    assert joins == ["SortMergeJoin"]
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_folder(tmp_path, frame(spark, DOCUMENTS), frame(spark, LABELS)))
     assert result.collect() == [] and "token_ids" in result.columns
