@@ -19,7 +19,7 @@ from tests.llm.corpus import (
     split_words,
     with_extra_columns,
 )
-from tests.support import frame, settings, values
+from tests.support import frame, plan_of, settings, values
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -97,6 +97,12 @@ def test_dropping_shuffles_the_texts_once(spark, corpus_dir, capsys):
     assert len(re.findall(r"\) Exchange\nInput .*\btext#", capsys.readouterr().out)) == 1
 
 
+def test_the_probes_of_a_small_file_are_not_broadcast(spark, tmp_path):
+    spark.range(1000).selectExpr("xxhash64(id) AS fingerprint").write.parquet(str(tmp_path / "prints"))
+    links = simhash.link_fingerprints(spark.read.parquet(str(tmp_path / "prints")), 3, 2)
+    assert re.findall(r"(\w+Join) .*\bInner\b", plan_of(links)) == ["SortMergeJoin"]
+
+
 def test_the_radii_leave_no_way_to_hide():
     for segments in (2, 3, 4, 7):
         for distance in range(30):
