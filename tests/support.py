@@ -84,6 +84,18 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(rows: DataFrame, *columns: str) -> int:
+    """Run ``rows``, and count the records in the shuffles that carry all these ``columns``."""
+    rows.collect()
+    count, nodes = 0, [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    for node in nodes:
+        if node.nodeName() == "Exchange" and set(columns) <= set(node.schema().fieldNames()):
+            count += node.metrics().apply("shuffleRecordsWritten").value()
+        children = node.children()
+        nodes += [node.plan()] if "QueryStage" in node.nodeName() else map(children.apply, range(children.size()))
+    return count
+
+
 def write_tables(folder, **rows: list[dict]) -> str:
     """Write all input tables to ``folder``, empty unless rows are given."""
     for name, schema in TABLES.items():

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import graph, ordered, pairs, similarity
-from tests.support import frame, settings, values
+from tests.support import frame, settings, shuffled_rows, values
 
 
 def test_ordered_scans_equal_a_single_window(spark):
@@ -77,3 +77,21 @@ def test_splitting_crowded_buckets_loses_no_pair(spark, monkeypatch):
     unsplit = found()
     monkeypatch.setattr(similarity, "CROWDED", 3)
     assert found() == unsplit and len(unsplit) > 100
+
+
+def test_strangers_that_share_a_bucket_are_not_shuffled(spark):
+    chance, syllables = random.Random(1), ["vel", "cor", "tal", "bri", "gru", "dre", "mer", "zor", "fen", "yal"]
+    # Made-up names of few syllables, so that any two have some trigrams in common.
+    names = {"".join(chance.choices(syllables, k=12)) for _ in range(1000)}
+    similar = similarity.similar_texts(frame(spark, "text string", *zip(names)), 0.6)
+    assert 0 < shuffled_rows(similar, "item", "other") < 20 * len(names)
+
+
+def test_tiles_pair_every_host_with_every_member_once(spark, monkeypatch):
+    monkeypatch.setattr(pairs, "SLICE_SIZE", 4)
+    groups = {0: range(30), 1: range(1, 30, 3), 2: range(0, 30, 3), 3: range(0, 9, 3)}
+    rows = [(group, item, item % 3 == 0) for group, items in groups.items() for item in items]
+    members = frame(spark, "group long, item long, host boolean", *rows).selectExpr("*", "struct(item) AS member")
+    met = pairs.tiled_pairs(members.join(pairs.large_groups(members), "group", "left"))
+    expected = [(a, b) for items in groups.values() for a, b in combinations(items, 2) if a * b % 3 == 0]
+    assert values(met.selectExpr("least(a.item, b.item) AS a", "greatest(a.item, b.item) AS b")) == sorted(expected)
