@@ -44,14 +44,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def unless_set(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
-    """Briefly apply the ``settings`` that the session leaves open, for a stream or cache to copy as it starts."""
+def by_default(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Apply the ``settings`` that the session leaves open. Other threads see them, so they must change no result."""
     with _settings_lock:
         open_settings = [name for name in settings if spark.conf.get(name, None) is None]
         for name in open_settings:
             spark.conf.set(name, settings[name])
-        try:
-            yield
-        finally:
-            for name in open_settings:
-                spark.conf.unset(name)
+    try:
+        yield
+    finally:
+        for name in open_settings:
+            spark.conf.unset(name)
+
+
+@contextmanager
+def unless_set(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Briefly apply the ``settings`` that the session leaves open, for a stream or cache to copy as it starts."""
+    with _settings_lock, by_default(spark, settings):
+        yield

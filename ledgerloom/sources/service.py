@@ -6,7 +6,6 @@ missing total only changes the number of waves, since the paging rule alone deci
 """
 
 import http.client
-import itertools
 import sys
 import time
 import urllib.error
@@ -27,6 +26,7 @@ from ledgerloom.operators import paging
 from ledgerloom.operators.keyed import lacking, lookup
 from ledgerloom.operators.paging import EXTRACT, MAX_RETRIES, RETRY_WAIT_SECONDS, THROTTLED
 from ledgerloom.schemas import FETCH_LOG, INT, LONG, TEXT, layout
+from ledgerloom.session import by_default
 from ledgerloom.sources.fetch_log import LOG_TABLE, append_attempts
 from ledgerloom.sources.frames import small_table
 from ledgerloom.sources.target import Change, Target
@@ -43,6 +43,8 @@ EXTRACT_STATE = layout(NEW_EXTRACT, stop_page=INT, wave_end=INT, stop_reason=TEX
 NO_ANSWER = 0
 # A wave is at most this many times the pages fetched so far, in case the declared total is far too high.
 MAX_WAVE_GROWTH = 256
+# A task sends one request at a time, so it gains nothing from holding more bytes of them than this.
+REQUEST_BATCH_BYTES = 1 << 20
 
 Send = Callable[[Mapping[str, Any]], tuple[int, str | None]]
 
@@ -84,7 +86,7 @@ class Fetcher:
         send, max_retries, wait_seconds = self.send, self.max_retries, self.wait_seconds
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for page in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
+            for page in (row.as_py() for batch in batches for row in batch.to_struct_array()):
                 yield pa.RecordBatch.from_pylist(list(_attempts(page, send, max_retries, wait_seconds)), schema)
 
         return wanted.repartition(self.connections, *paging.PAGE).mapInArrow(fetch, FETCH_LOG)
@@ -163,7 +165,8 @@ def _stored(state: DataFrame) -> tuple[DataFrame, int]:
 
 def _fetch_wave(wave: DataFrame, fetcher: Fetcher, change: Change) -> tuple[DataFrame, int]:
     """Send one wave's requests, once, and log them. Returns the extracts' new state and how many are still open."""
-    attempts = materialize(fetcher.request(_wanted_pages(wave)))
+    with by_default(wave.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": REQUEST_BATCH_BYTES}):
+        attempts = materialize(fetcher.request(_wanted_pages(wave)))
     _, state = side_by_side(
         wave.sparkSession,
         lambda: append_attempts(change, attempts),

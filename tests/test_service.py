@@ -1,11 +1,14 @@
 """Fetching in waves, from services that are made up for the tests. No request leaves the process."""
 
+import gc
 import io
 import json
 import urllib.error
 import urllib.request
 import urllib.response
 
+import pyarrow as pa
+
 from ledgerloom.operators import paging
 from ledgerloom.sources import service
 from tests.support import values
@@ -61,6 +64,21 @@ def test_each_entity_keeps_its_own_parameters_when_it_is_resumed(spark, target):
     assert values(target.read(), "run_id", "entity", "body") == [(run, *row) for run in ("run", "run+1") for row in sent]
 
 
+def test_a_task_holds_few_of_its_requests_at_a_time(spark, target):
+    class PaddedFetcher(service.Fetcher):
+        def request(self, wanted):
+            return super().request(wanted.selectExpr("*", "rpad(string(page), 50000, '.') AS padding"))
+
+    def send(request):
+        if request["page"] == 100:
+            return 500, str(max(held.nbytes for held in gc.get_objects() if type(held) is pa.RecordBatch))
+        return 200, json.dumps({"results": [{"id": request["page"]}], "pagination": {"total_results": 300}})
+
+    service.fetch_extracts(service.new_extracts(spark, "run", ["products"]), PaddedFetcher(send, connections=1), target)
+    [largest_batch] = values(target.read().where("page = 100"), "body")
+    assert 50_000 < int(largest_batch) < 2_000_000 and target.read().count() == 301
+
+
 def test_every_http_outcome_becomes_a_status_and_a_body(monkeypatch):
     seen = []
 
