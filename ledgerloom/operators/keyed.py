@@ -1,6 +1,7 @@
 """Joins and per-key reductions that stay parallel when one key holds a large share of the rows."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,8 +9,8 @@ from pyspark.sql import functions as F
 # The order in which versions of one record supersede each other.
 NEWEST = ("fetched_at", "record_id")
 
-# Keys are sifted by so many hash values, which bounds the broadcast however many keys there are.
-SIEVE_SLOTS = 1 << 22
+# Keys are sifted by so many slots of 64 bits, which bounds the broadcast however many keys there are.
+SIEVE_SLOTS = 1 << 20
 
 
 def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -37,10 +38,26 @@ def lacking(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame
 
 
 def sift(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Split wide ``rows``, without a shuffle, into those whose key may occur in ``other`` and those whose cannot."""
-    slot = F.pmod(F.xxhash64(*keys), F.lit(SIEVE_SLOTS))
-    taken = F.broadcast(other.select(slot.alias("_slot")).distinct())
-    return rows.join(taken, slot == F.col("_slot"), "left_semi"), rows.join(taken, slot == F.col("_slot"), "left_anti")
+    """Split wide ``rows``, without a shuffle, into those whose key may occur in ``other`` and those whose cannot.
+
+    Each key of ``other`` sets three bits of one slot. Even ten million keys leave only a few percent of strangers
+    with all their bits set.
+    """
+    hashed = F.xxhash64(*keys)
+    slot = F.pmod(hashed, F.lit(SIEVE_SLOTS))
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52))
+    bits = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", F.expr("1L"), place) for place in places))
+    # Equal numbers of different types have different hashes.
+    typed = other.select(*(F.col(key).try_cast(rows.schema[key].dataType).alias(key) for key in keys))
+    taken = F.broadcast(typed.groupBy(slot.alias("_slot")).agg(F.bit_or(bits).alias("_bits")))
+    passes = (slot == F.col("_slot")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return rows.join(taken, passes, "left_semi"), rows.join(taken, passes, "left_anti")
+
+
+def lacking_few(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`lacking` for wide ``rows`` of which most stay. They are read twice, and only the doubtful shuffled."""
+    doubtful, plain = sift(rows, other, keys)
+    return plain.unionByName(lacking(doubtful, other, keys))
 
 
 def stored_keys_of(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

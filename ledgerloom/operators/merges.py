@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.text import non_blank
 from ledgerloom.operators.documents import drop_sound_docs, lineage, rejects
 from ledgerloom.operators.entities import INVOICES, Entity
-from ledgerloom.operators.keyed import NEWEST, latest, lookup
+from ledgerloom.operators.keyed import NEWEST, latest, lookup, sift
 from ledgerloom.operators.load_order import load_time
 from ledgerloom.operators.ordered import following, in_blocks, previous, scan_ordered, sum_before
 from ledgerloom.schemas import NO_KEY, TIME, layout
@@ -85,7 +85,9 @@ def replace_invoices(records: DataFrame, target: Target) -> dict[str, int]:
     identifier = non_blank("record.id")
     with cached(_requiring_id(INVOICES.check(records), identifier)) as checked, target.begin() as change:
         versions = checked.where("reason IS NULL").withColumn("invoice_id", identifier)
-        newest = lookup(latest(versions, ["invoice_id"]), _stored_versions(change, INVOICES, versions), ["invoice_id"])
+        stored = _stored_versions(change, INVOICES, versions)
+        # Both sides have one row per id and are divided by it already, so a plain join moves no record again.
+        newest = latest(versions, ["invoice_id"]).join(stored, "invoice_id", "left")
         judged = newest.selectExpr(
             "* EXCEPT (invoice_id, copies, stored_row)", "IF(copies IS NULL, 'inserted', 'replaced') AS action"
         )
@@ -95,7 +97,10 @@ def replace_invoices(records: DataFrame, target: Target) -> dict[str, int]:
 def with_actions(target: Target, entity: Entity) -> DataFrame:
     """The rows of a merged ``target``, each with the ``action`` that the last merge took on its id."""
     committed = target.begin()
-    return lookup(committed.read(), committed.read(ACTIONS), [entity.key]).fillna("kept", ["action"])
+    actions = committed.read(ACTIONS)
+    doubtful, plain = sift(committed.read(), actions, [entity.key])
+    marked = lookup(doubtful, actions, [entity.key]).unionByName(plain, allowMissingColumns=True)
+    return marked.fillna("kept", ["action"])
 
 
 def version_history(records: DataFrame, entity: Entity) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerloom.operators.keyed import having, lacking, latest
+from ledgerloom.operators.keyed import having, lacking, lacking_few, latest
 from ledgerloom.sources.files import Folder
 from ledgerloom.sources.frames import empty_table
 from ledgerloom.workspace import write_counted
@@ -192,7 +192,7 @@ class Change:
         own = [kept for folder in entry["folders"] for kept in spared(f"{self._path}/{table}/{folder}")]
         entry["folders"] = [path[path.rindex(f"{_WRITE_ID}=") :] for path in own]
         if rewritten:
-            self.append(lacking(self._scan(table, rewritten), doomed, keys), table)
+            self.append(lacking_few(self._scan(table, rewritten), doomed, keys), table)
 
     def overwrite(
         self, rows: DataFrame, table: str = ROWS, partition_by: Sequence[str] = (), regroup: bool = True
