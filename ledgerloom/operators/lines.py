@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.dates import month_label, parse_day
 from ledgerloom.functions.text import content_fingerprint, fingerprint
 from ledgerloom.operators.cleaning import parse_dates
-from ledgerloom.operators.keyed import having, lacking, lookup
+from ledgerloom.operators.keyed import having, lacking, lacking_few, lookup, sift
 from ledgerloom.sources.target import Target
 from ledgerloom.workspace import materialize
 
@@ -67,9 +67,18 @@ def regroup_fragments(staged: DataFrame) -> DataFrame:
     )
 
 
+def _repeated_invoices(staged: DataFrame) -> DataFrame:
+    """The ``invoice_id`` of every invoice that has several loads, or two rows with the same hash."""
+    hashed = staged.groupBy("invoice_id", "loaded_at", F.xxhash64(*staged.columns)).count()
+    repeated = F.expr("min(loaded_at) < max(loaded_at) OR max(count) > 1 AS repeated")
+    return hashed.groupBy("invoice_id").agg(repeated).where("repeated").select("invoice_id")
+
+
 def _typed_lines(staged: DataFrame) -> DataFrame:
+    """The current lines with their days and month. Only the lines of repeated invoices are shuffled to find them."""
     days = {"invoice_day": "invoice_date", "created_day": "created_date"}
-    current = from_last_load(staged.distinct(), staged)
+    doubtful, plain = sift(staged, materialize(_repeated_invoices(staged)), ["invoice_id"])
+    current = plain.unionByName(from_last_load(doubtful, doubtful).distinct())
     return parse_dates(current, days).withColumn("month", month_label("invoice_day"))
 
 
@@ -89,13 +98,14 @@ def refresh_monthly_lines(staged: DataFrame, target: Target, source: str | None
             change.overwrite(loads, LOADS)
             return None
         increment = having(staged, lacking(loads, change.read(LOADS), loads.columns), ["loaded_at"])
-        affected = materialize(having(staged, increment, ["invoice_id"]))
+        delivered = materialize(increment.select("invoice_id").distinct())
+        affected = materialize(having(sift(staged, delivered, ["invoice_id"])[0], delivered, ["invoice_id"]))
         placed = affected.select(month_label(parse_day("invoice_date")).alias("month"))
         # The calendar bounds this list, whatever the size of the increment.
-        touched = placed.union(having(change.read(), affected, ["invoice_id"]).select("month")).distinct().collect()
+        touched = placed.union(having(change.read(), delivered, ["invoice_id"]).select("month")).distinct().collect()
         months = sorted(row.month for row in touched)
         if months:
-            unaffected = lacking(change.read().where(F.col("month").isin(months)), affected, ["invoice_id"])
+            unaffected = lacking_few(change.read().where(F.col("month").isin(months)), delivered, ["invoice_id"])
             change.replace_partitions(unaffected.unionByName(_typed_lines(affected)), "month", months)
             change.overwrite(loads, LOADS)
     return months

@@ -9,7 +9,20 @@ from ledgerloom.plans.loads import jobs
 from ledgerloom.plans.records.jobs import replay_quarantine
 from ledgerloom.sources.tables import read_lines
 from ledgerloom.sources.target import REJECTS, Target
-from tests.support import at, attempt, frame, log, plan_of, record, records, table, values, write_tables
+from tests.support import (
+    at,
+    attempt,
+    frame,
+    log,
+    plan_of,
+    record,
+    records,
+    settings,
+    shuffled_rows,
+    table,
+    values,
+    write_tables,
+)
 
 
 def test_keys_compare_as_exact_text(spark):
@@ -119,6 +132,15 @@ def test_a_refresh_rewrites_only_touched_months(spark, target):
     assert files("2023-01") == january and not files("2023-02")
 
 
+def test_only_repeated_invoices_are_shuffled_to_find_the_monthly_lines(spark):
+    once = [{"invoice_id": f"i{n:03}", "notes": "first"} for n in range(500)]
+    staged = table(spark, "stg_invoices", *once, once[1], once[0] | {"notes": "again", "loaded_at": at(1)})
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        current = lines._typed_lines(staged)
+        assert 0 < shuffled_rows(current, "notes") <= 10
+    assert values(current, "invoice_id", "notes") == [(f"i{n:03}", "first" if n else "again") for n in range(500)]
+
+
 def test_reports_read_the_monthly_lines_only_while_they_are_up_to_date(spark, tmp_path):
     def merge(date: str) -> None:
         merges.replace_invoices(records(spark, {"id": "i1", "date": date}), Target(spark, tmp_path / "stg_invoices"))
