@@ -1,5 +1,6 @@
 """Connected components of links between 64-bit numbers. Every task contracts the links that it holds."""
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -8,9 +9,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.keyed import lookup
+from ledgerloom.operators.keyed import lookup_shuffled
 from ledgerloom.workspace import materialize, materialize_with
 
+# Small files are read together, up to about so many links a task. Thinly spread links would need more passes.
+LINKS_PER_TASK = 100_000
+
 
 def label_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, one of its nodes, for both ends of all ``links`` (``node``, ``other``).
@@ -22,14 +26,15 @@ def label_components(links: DataFrame) -> DataFrame:
     links, remaining = materialize_with(links.distinct(), "count(1)")
     merges = []
     while remaining:
-        rooted = materialize(links.mapInArrow(partial(_contract, len(merges)), "node long, root long, order long"))
+        packed = links.coalesce(math.ceil(remaining / LINKS_PER_TASK))
+        rooted = materialize(packed.mapInArrow(partial(_contract, len(merges)), "node long, root long, order long"))
         merges.append(rooted.groupBy("node").agg(F.min_by("root", "order").alias("component")))
-        crossing = lookup(rooted, merges[-1], ["node"]).where("root != component")
+        crossing = lookup_shuffled(rooted, merges[-1], ["node"]).where("root != component")
         contracted = crossing.selectExpr("root AS node", "component AS other")
         links, remaining = materialize_with(contracted.distinct(), "count(1)")
     labels = links.toDF("node", "component").limit(0)
     for merged in reversed(merges):
-        later = lookup(merged, labels.toDF("component", "later"), ["component"])
+        later = lookup_shuffled(merged, labels.toDF("component", "later"), ["component"])
         labels = later.selectExpr("node", "coalesce(later, component) AS component")
     return materialize(labels)
 

@@ -13,7 +13,7 @@ from ledgerloom.llm.batches import per_text
 from ledgerloom.llm.columns import document_key, large_literal, unused_name
 from ledgerloom.llm.components import label_components, local_roots
 from ledgerloom.llm.hamming import CODE_BITS, ball, pigeonhole
-from ledgerloom.operators.keyed import lookup
+from ledgerloom.operators.keyed import lookup_shuffled
 from ledgerloom.workspace import materialize
 
 HASH_SEED = 42
@@ -51,7 +51,7 @@ def near_duplicate_groups(
     """
     prints, groups = _group(docs, shingle_words, max_distance, segments)
     # Once stored, the groups bring no partitioning along, so Spark may split a fingerprint that many copies share.
-    return lookup(prints, materialize(groups.drop("first")), ["fingerprint"]).selectExpr(
+    return lookup_shuffled(prints, materialize(groups.drop("first")), ["fingerprint"]).selectExpr(
         "document.doc_id", "fingerprint", "leader.document.doc_id AS component_id"
     )
 
@@ -71,7 +71,7 @@ def drop_near_duplicates(
     # keys have the very same type, down to which fields can be null.
     keyed = docs.withColumns({key: document_key().cast(leaders.schema[key].dataType), place: values})
     numbered = keyed.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(place)))
-    return numbered.where(F.col(place) == 1).join(leaders, key, "left_semi").drop(key, place)
+    return numbered.where(F.col(place) == 1).join(leaders.hint("merge"), key, "left_semi").drop(key, place)
 
 
 def _group(docs: DataFrame, shingle_words: int, max_distance: int, segments: int) -> tuple[DataFrame, DataFrame]:
@@ -83,8 +83,9 @@ def _group(docs: DataFrame, shingle_words: int, max_distance: int, segments: int
 
     components = label_components(link_fingerprints(distinct, max_distance, segments))
     linked = components.withColumnRenamed("node", "fingerprint")
-    leaders = linked.join(distinct, "fingerprint").groupBy("component").agg(F.min("first").alias("leader"))
-    groups = lookup(distinct, lookup(linked, leaders, ["component"]), ["fingerprint"])
+    members = linked.join(distinct.hint("merge"), "fingerprint")
+    leaders = members.groupBy("component").agg(F.min("first").alias("leader"))
+    groups = lookup_shuffled(distinct, lookup_shuffled(linked, leaders, ["component"]), ["fingerprint"])
     return prints, groups.selectExpr("fingerprint", "first", "coalesce(leader, first) AS leader")
 
 
@@ -107,7 +108,7 @@ def link_fingerprints(prints: DataFrame, max_distance: int, segments: int) -> Da
         return F.bit_count(member.bitwiseXOR(F.col("fingerprint"))).between(1, max_distance)
 
     # The planner takes the probes to be as small as the file that they are exploded from, and would broadcast them.
-    fetched = lookup(probes, _buckets(filed).hint("merge"), ["segment", "value"], "inner")
+    fetched = lookup_shuffled(probes, _buckets(filed), ["segment", "value"], "inner")
     verified = fetched.select("fingerprint", F.filter("members", is_near).alias("matches"))
     return verified.mapInArrow(_spanning_links, "node long, other long")
 
@@ -115,7 +116,7 @@ def link_fingerprints(prints: DataFrame, max_distance: int, segments: int) -> Da
 def _buckets(filed: DataFrame) -> DataFrame:
     """The fingerprints filed under each ``segment`` and ``value``, as ``members`` in rows of bounded size."""
     sizes = filed.groupBy("segment", "value").agg(F.ceil(F.count("*") / BUCKET_ROW_SIZE).alias("rows"))
-    sized = lookup(filed, sizes.where("rows > 1"), ["segment", "value"])
+    sized = lookup_shuffled(filed, sizes.where("rows > 1"), ["segment", "value"])
     row = F.expr("pmod(xxhash64(fingerprint), coalesce(rows, 1)) AS row")
     return sized.groupBy("segment", "value", row).agg(F.collect_list("fingerprint").alias("members")).drop("row")
 

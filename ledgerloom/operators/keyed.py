@@ -27,6 +27,14 @@ def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "l
     return joined if how in ("left_semi", "left_anti") else joined.drop(*aliases.values())
 
 
+def lookup_shuffled(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """:func:`lookup` without a broadcast, for narrow sides that both grow with the input.
+
+    Spark judges a side by its compressed size. Exploded, or as a hash table in the session, it takes many times that.
+    """
+    return lookup(rows, other.hint("merge"), keys, how)
+
+
 def having(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``other``, however often."""
     return lookup(rows, other.select(*keys).distinct(), keys, "left_semi")

@@ -6,7 +6,8 @@ import re
 import pytest
 import xxhash
 
-from ledgerloom.llm import jobs, simhash
+from ledgerloom import workspace
+from ledgerloom.llm import components, jobs, simhash
 from ledgerloom.llm.components import label_components
 from ledgerloom.llm.hamming import pigeonhole
 from tests.llm.corpus import (
@@ -48,6 +49,20 @@ def all_pairs_groups(prints: dict[int, int], distance: int = 3) -> dict[int, int
     return least_reachable(prints, near)
 
 
+@pytest.fixture
+def stored_plans(monkeypatch) -> list[str]:
+    """The plans of all intermediate results that get stored."""
+    plans, store = [], workspace.materialize
+
+    def record(rows):
+        plans.append(plan_of(rows))
+        return store(rows)
+
+    for module in (workspace, components, simhash):
+        monkeypatch.setattr(module, "materialize", record)
+    return plans
+
+
 def test_the_sample_corpus_matches_all_pairs(spark, corpus_dir, corpus):
     prints = {row["doc_id"]: plain_fingerprint(row["text"]) for row in corpus}
     groups = all_pairs_groups(prints)
@@ -103,6 +118,21 @@ def test_the_probes_of_a_small_file_are_not_broadcast(spark, tmp_path):
     assert re.findall(r"(\w+Join) .*\bInner\b", plan_of(links)) == ["SortMergeJoin"]
 
 
+@pytest.mark.parametrize("operator", [simhash.near_duplicate_groups, simhash.drop_near_duplicates])
+def test_no_step_of_grouping_is_broadcast(spark, stored_plans, operator):
+    result = operator(documents(spark, *(f"{prose(0, 3000)} {prose(100 + edit, 5 * edit)}" for edit in range(8))))
+    assert any("min_by" in plan for plan in stored_plans)
+    assert set(re.findall(r"\w+Join\b", "".join([*stored_plans, plan_of(result)]))) == {"SortMergeJoin"}
+
+
+def test_links_in_many_small_files_are_contracted_in_one_pass(spark, stored_plans):
+    chain = frame(spark, "node long, other long", *((n, n + 1) for n in range(40)))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        labels = dict(values(label_components(chain)))
+    assert sorted(labels) == list(range(41)) and len(set(labels.values())) == 1
+    assert sum("MapInArrow" in plan for plan in stored_plans) == 1
+
+
 def test_the_radii_leave_no_way_to_hide():
     for segments in (2, 3, 4, 7):
         for distance in range(30):
