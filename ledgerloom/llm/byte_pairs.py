@@ -5,17 +5,16 @@ are folded once and shared with all tasks, in a table of bounded size. Any other
 holds it. Python cuts the texts into words and looks them up; neither texts nor tokens are ever shuffled.
 """
 
-import base64
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import text_bytes, text_slices
-from ledgerloom.llm.columns import large_literal, let, unused_name
+from ledgerloom.llm.columns import large_literal, let, table_constant, unused_name, with_constants
 from ledgerloom.llm.vocabulary import LONG_WORD, Vocabulary
 from ledgerloom.llm.word_splitter import WordSplitter
 from ledgerloom.workspace import materialize
@@ -45,16 +44,16 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, shared_bytes: int = 16 << 20
     """
     if max(vocabulary.ranks.values()) >= NOTHING:
         raise ValueError(f"Token ids must be less than {NOTHING}.")
-    splitter, rank_map = WordSplitter(), _rank_map(vocabulary)
+    splitter, rank_map = WordSplitter(), _rank_map(docs.sparkSession, vocabulary)
     byte_ids = large_literal([vocabulary.ranks[bytes([value])] for value in range(256)], "array<long>")
 
     def encode_word(word: Column, ranks: Column) -> Column:
         letters = F.split(F.decode(word, "ISO-8859-1"), "")
         return let(F.transform(letters, lambda letter: byte_ids[F.ascii(letter)]), lambda ids: _fold_merges(ids, ranks))
 
-    # The map is bound outermost, because describing a plan copies a literal's text once for every level above it.
+    # The map is bound outermost, so that a task gets one copy of it and not one for each place that uses it.
     word_ids = let(rank_map, lambda ranks: encode_word(F.col("word"), ranks))
-    frequent = _frequent_words(docs, splitter, shared_bytes).select("word", word_ids.alias("ids"))
+    frequent = with_constants(_frequent_words(docs, splitter, shared_bytes), "ids", word_ids)
     known = docs.sparkSession.sparkContext.broadcast(_with_whole_tokens(frequent.toArrow(), vocabulary))
     # The session needs no copy of the table, but its allocator would hold on to the space.
     pa.system_memory_pool().release_unused()
@@ -76,7 +75,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, shared_bytes: int = 16 << 20
         return let(F.transform(found["rare_words"], lambda word: encode_word(word, ranks)), splice)
 
     looked_up = docs.withColumn(name, F.arrow_udf(look_up, _LOOKED_UP)(text_bytes()))
-    return looked_up.withColumn("token_ids", let(rank_map, text_ids)).drop(name)
+    return with_constants(looked_up, "token_ids", let(rank_map, text_ids)).drop(name)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -85,24 +84,24 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     An id that is null or unknown gives U+FFFD. The result is binary, because a slice of the ids may end within a
     character. Cast it to get the text.
     """
-    return encoded.withColumn("decoded", concatenate(F.col("token_ids"), vocabulary.pieces()))
+    return concatenate(encoded, "decoded", vocabulary.pieces())
 
 
-def concatenate(ids: Column, pieces: Sequence[bytes | None]) -> Column:
-    """The ``pieces`` at the places ``ids`` as one binary value, with U+FFFD where there is none."""
-    table = large_literal([piece and base64.b64encode(piece).decode() for piece in pieces], "array<binary>")
+def concatenate(encoded: DataFrame, name: str, pieces: Sequence[bytes | None]) -> DataFrame:
+    """Add or replace ``name``: the ``pieces`` at the places ``token_ids``, joined, with U+FFFD where there is none."""
+    table = table_constant(encoded.sparkSession, pieces, "array<binary>")
     # Only strings can be joined in one step. The casts leave the bytes as they are, valid UTF-8 or not.
-    parts = F.transform(ids, lambda token: F.get(table.cast("array<string>"), token))
-    return F.array_join(parts, "", "\N{REPLACEMENT CHARACTER}").cast("binary")
+    parts = F.transform("token_ids", lambda token: F.get(table, token).cast("string"))
+    return with_constants(encoded, name, F.array_join(parts, "", "\N{REPLACEMENT CHARACTER}").cast("binary"))
 
 
-def _rank_map(vocabulary: Vocabulary) -> Column:
-    """The rank of every pair of token ids that can be merged, as a literal."""
+def _rank_map(spark: SparkSession, vocabulary: Vocabulary) -> Column:
+    """The rank of every pair of token ids that can be merged, as a constant."""
     buckets: list[dict[int, int]] = [{} for _ in range(RANK_BUCKETS)]
     for left, right, rank in vocabulary.merges():
         pair = left << FIELD_BITS | right
         buckets[pair % RANK_BUCKETS][pair] = rank
-    return large_literal(buckets, "array<map<string, long>>")
+    return table_constant(spark, buckets, "array<map<long, long>>")
 
 
 def _fold_merges(ids: Column, ranks: Column) -> Column:
@@ -120,7 +119,7 @@ def _fold_merges(ids: Column, ranks: Column) -> Column:
 
     def part(token: Column, place: Column, next_token: Column) -> Column:
         pair = F.shiftleft(token, FIELD_BITS).bitwiseOR(next_token)
-        rank = F.coalesce(ranks[pair % RANK_BUCKETS][pair.cast("string")], nothing)
+        rank = F.coalesce(ranks[pair % RANK_BUCKETS][pair], nothing)
         return F.shiftleft(rank, 2 * FIELD_BITS).bitwiseOR(place).bitwiseOR(token)
 
     def merge(parts: Column, best: Column, position: Column) -> Column:

@@ -4,8 +4,12 @@ import json
 from collections.abc import Callable
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from ledgerloom.session import unless_set
+from ledgerloom.sources.frames import small_table
 
 # The ASCII white space that separates words.
 SPACES = " \t\n\x0b\x0c\r"
@@ -73,3 +77,19 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 def large_literal(value: Any, data_type: str) -> Column:
     """A constant of many elements. It reaches the JVM as one string, which the optimizer folds into a literal."""
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
+
+
+def table_constant(spark: SparkSession, value: Any, data_type: str) -> Column:
+    """A constant of megabytes, as a subquery of one row. Add the columns that use it by :func:`with_constants`.
+
+    A literal would be spelled out in every description of a plan, and the session keeps those after the query ends.
+    """
+    return small_table(spark, [{"value": value}], StructType.fromDDL(f"value {data_type}")).scalar()
+
+
+def with_constants(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add or replace the column ``name``, whose higher-order functions may use a :func:`table_constant`."""
+    # Spark bars subqueries there because they cannot see a lambda's variables. A constant needs none.
+    allowed = {"spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions": "true"}
+    with unless_set(rows.sparkSession, allowed):
+        return rows.withColumn(name, value)

@@ -69,10 +69,10 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str, ranks_path: str | N
     vocabulary = Vocabulary.load(ranks_path)
     decoded = byte_pairs.decode(byte_pairs.encode(_read(spark, data_dir), vocabulary), vocabulary)
     packed_ids = [token.to_bytes(4, "little") for token in range(len(vocabulary.pieces()))]
-    return decoded.select(
+    return byte_pairs.concatenate(decoded, "packed", packed_ids).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        _sha256(byte_pairs.concatenate(F.col("token_ids"), packed_ids)).alias("ids_sha256"),
+        _sha256("packed").alias("ids_sha256"),
         _sha256("decoded").alias("decoded_sha256"),
     )
 

@@ -39,6 +39,15 @@ def test_the_sample_corpus_round_trips_with_the_library_ids(spark, corpus_dir, c
     assert values(result) == sorted(expected)
 
 
+def test_the_vocabulary_is_not_spelled_out_in_the_plan(spark, vocabulary):
+    before = spark.conf.getAll
+    result = decode(encode(documents(spark, "zuke zuke", "plim"), vocabulary), vocabulary)
+    assert len(plan_of(result)) < 50_000
+    assert spark.conf.getAll == before
+    same = result.where("size(token_ids) > 0").join(result.select("token_ids"), "token_ids")
+    assert values(same, "decoded") == [b"plim", b"zuke zuke"]
+
+
 @pytest.mark.parametrize("shared_bytes", [0, 2000])
 def test_odd_and_long_texts_do_not_depend_on_the_shared_table(spark, vocabulary, tokenizer, shared_bytes):
     long_words = ["a" * length for length in (LONG_WORD, LONG_WORD + 1, 100_000)]
