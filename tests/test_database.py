@@ -3,7 +3,7 @@
 import pytest
 
 from ledgerloom.plans.loads.jobs import name_refused_rows
-from ledgerloom.sources.database import SETTING, DatabaseTable, RefusedRow
+from ledgerloom.sources.database import SETTING, DatabaseTable, RefusedRow, _first_refused
 from tests.support import frame, select, settings, values
 
 COLUMNS = "id string, name string"
@@ -54,6 +54,35 @@ def test_a_refused_run_stores_nothing_and_the_others_everything(spark, datasets,
     assert found == sorted(expected)
 
 
+@pytest.mark.parametrize("partitions", ["1", "3"])
+def test_a_refused_load_costs_few_refused_trials_whatever_follows_it(spark, products, monkeypatch, partitions):
+    errors = {}
+
+    def watched_search(offer, low, high):
+        return _first_refused(lambda *bounds: errors.setdefault(bounds, offer(*bounds)), low, high)
+
+    monkeypatch.setattr("ledgerloom.sources.database._first_refused", watched_search)
+    first = {run: 25 * run + run % 25 for run in range(50) if run % 7 in (0, 1, 3)}
+    too_long = {line for run in first for line in (first[run], 25 * run + 24)}
+    rows = [(f"{n} is too long" if n in too_long else f"k{n}", f"run {n // 25}", n) for n in range(1250)]
+    split = {"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, split):
+        inserted, refused = products.append_loads(frame(spark, f"{COLUMNS}, line int", *rows), ["name"], ["line"])
+
+    stored = [key for key, _, line in rows if line // 25 not in first]
+    assert inserted == len(stored) and values(products.read(), "id") == sorted(["a", *stored])
+    assert values(refused, "line") == sorted(first.values())
+    assert all(key in error for key, error in values(refused, "id", "error"))
+    assert sum(map(bool, errors.values())) <= 2 * len(first)
+
+
+def test_rows_that_are_refused_only_together_store_nothing(spark, products):
+    products._execute('CREATE UNIQUE INDEX unique_ids ON products ("id")')
+    with pytest.raises(RuntimeError, match="only together.*duplicate key"):
+        products.append(frame(spark, COLUMNS, ("b", "first"), ("b", "second"), ("c", "third")))
+    assert values(products.read(), "id") == ["a"]
+
+
 def test_a_task_retried_after_its_commit_adds_no_duplicates(spark, products, monkeypatch):
     write, retries = DatabaseTable._write, [1]
 
